@@ -51,8 +51,8 @@ def forecast_door_traffic(crossings: DataFrame, train_from: datetime, split_at:
 def _daily_rhythm(hours: range, totals: dict[int, int]) -> list[float]:
     """Return each hour of the day's traffic relative to the mean.
 
-    The hours' means are pulled towards 1 by the share of their spread that day-to-day noise explains, so that a
-    short or erratic history gives a flat rhythm rather than an invented one.
+    Each hour's mean is blended with its neighbours', and pulled towards 1 by the share of the means' spread that
+    day-to-day noise explains. So a short or erratic history gives a flat rhythm rather than an invented one.
     """
     by_hour_of_day = [
         [totals.get(hour, 0) for hour in hours if hour % _HOURS_PER_DAY == hour_of_day]
@@ -63,4 +63,5 @@ def _daily_rhythm(hours: range, totals: dict[int, int]) -> list[float]:
     spread = means.var(ddof=1)
     if spread <= noise:
         return [1.0] * _HOURS_PER_DAY
-    return (1 + (1 - noise / spread) * (means / means.mean() - 1)).tolist()
+    blended = (np.roll(means, 1) + 2 * means + np.roll(means, -1)) / 4
+    return (1 + (1 - noise / spread) * (blended / means.mean() - 1)).tolist()

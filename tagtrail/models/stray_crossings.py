@@ -1,10 +1,13 @@
 """Telling real door crossings from stray reads, without labels.
 
 Nobody marks which crossings were real. But strays differ in several ways at once: the reader is unsure of them,
-they echo an earlier crossing of the same door, and the ceiling readers see the tag stay where it was. A two-class
-mixture fitted by expectation-maximisation learns from their agreement how much each sign is worth at this site.
+they echo an earlier crossing of the same door, and the ceiling readers see the tag stay where it was. A mixture
+fitted by expectation-maximisation learns from their agreement how much each sign is worth at this site. It has one
+class for real crossings and two for strays, because a tag that bounces while it passes a door looks nothing like
+one that lingers beside it.
 """
 
+import json
 from datetime import timedelta
 
 import numpy as np
@@ -20,6 +23,7 @@ from tagtrail.session import checkpoint
 
 TIME = THRESHOLD.time
 SIGNS = ("certainty", "echo", "movement")
+KINDS = ("real", "bounce", "lingering")
 
 BOUNCE_WITHIN = timedelta(minutes=1)
 # Two reads this many metres apart may be position noise rather than a move.
@@ -33,10 +37,12 @@ _ITERATIONS = 200
 def score_stray_crossings(crossings: DataFrame, events: DataFrame) -> DataFrame:
     """Give every crossing its signs, the probability `stray_score` that it is a stray, and the verdict `stray`."""
     signs = checkpoint(crossing_signs(crossings, events))
-    # Each sign has a handful of values, so there are at most a few hundred patterns.
-    patterns = pd.DataFrame(signs.groupBy(*SIGNS).count().collect(), columns=[*SIGNS, "count"])
-    log_odds = _fit_log_odds(patterns.sort_values(list(SIGNS))) if len(patterns) else F.lit(0.0)
-    return signs.withColumns({"stray_score": 1 / (1 + F.exp(-log_odds)), "stray": log_odds > 0})
+    # Each sign has a handful of values, so there are at most 165 patterns.
+    patterns = pd.DataFrame(sorted(signs.groupBy(*SIGNS).count().collect()), columns=[*SIGNS, "count"])
+    names = patterns[list(SIGNS)].astype(str).itertuples(index=False)
+    scores = dict(zip(map(" ".join, names), 1 - _fit_mixture(patterns)[:, KINDS.index("real")], strict=True))
+    score = F.from_json(F.lit(json.dumps(scores)), "map<string, double>")[F.concat_ws(" ", *SIGNS)]
+    return signs.withColumn("stray_score", score).withColumn("stray", F.col("stray_score") > 0.5)
 
 
 def crossing_signs(crossings: DataFrame, events: DataFrame) -> DataFrame:
@@ -87,27 +93,19 @@ def _movement() -> Column:
     )
 
 
-def _fit_log_odds(patterns: pd.DataFrame) -> Column:
-    """Fit the mixture to the counts of each pattern of signs, and return a crossing's log odds of being a stray."""
-    counts = patterns["count"]
-    # Starting from the readers' own doubt decides which of the two classes is the stray one.
-    doubt = 1 - (patterns["certainty"] + 0.5) / _CERTAINTY_BANDS
-    stray_share = doubt.where(patterns["certainty"] != _UNKNOWN_CERTAINTY, 0.5)
+def _fit_mixture(patterns: pd.DataFrame) -> np.ndarray:
+    """Fit the mixture to the counts of each pattern of signs, and return each pattern's probability of each kind."""
+    counts, certainty = patterns[["count"]].to_numpy(float), patterns["certainty"].to_numpy(float)
+    # The start, from the readers' own doubt, only decides which class comes to mean which kind.
+    doubt = np.where(certainty == _UNKNOWN_CERTAINTY, 0.5, 1 - (certainty + 0.5) / _CERTAINTY_BANDS)
+    bounced = (patterns["echo"] == "bounce").to_numpy()
+    shares = np.column_stack([1 - doubt, doubt * bounced, doubt * ~bounced])
+    indicators = [pd.get_dummies(patterns[sign]).to_numpy(float) for sign in SIGNS]
     for _ in range(_ITERATIONS):
-        stray, real = (counts * stray_share).to_numpy(), (counts * (1 - stray_share)).to_numpy()
-        prior = np.log((stray.sum() + 1) / (real.sum() + 1))
-        evidence = {sign: _log_likelihood(patterns[sign], stray) - _log_likelihood(patterns[sign], real) for sign in SIGNS}
-        stray_share = 1 / (1 + np.exp(-prior - sum(evidence.values())))
-    return sum((_lookup(sign, patterns[sign], evidence[sign]) for sign in SIGNS), F.lit(float(prior)))
-
-
-def _log_likelihood(values: pd.Series, mass: np.ndarray) -> np.ndarray:
-    """Return, for each pattern, the smoothed log probability of its value within one class."""
-    codes, _ = pd.factorize(values)
-    totals = np.bincount(codes, mass) + 1
-    return np.log(totals / totals.sum())[codes]
-
-
-def _lookup(sign: str, values: pd.Series, numbers: np.ndarray) -> Column:
-    table = dict(zip(values.tolist(), numbers.tolist(), strict=True))
-    return F.map_from_arrays(F.lit(list(table)), F.lit(list(table.values())))[F.col(sign)]
+        mass = counts * shares
+        joint = mass.sum(axis=0)
+        for has_value in indicators:
+            smoothed = has_value.T @ mass + 1
+            joint = joint * (has_value @ (smoothed / smoothed.sum(axis=0)))
+        shares = joint / joint.sum(axis=1, keepdims=True)
+    return shares

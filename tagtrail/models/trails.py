@@ -13,7 +13,7 @@ from tagtrail.session import checkpoint
 # Where a tag came from tells flicker at a border from real progress. Facilities have their own layouts, and
 # borrow from each other where they have seen too little.
 _NEXT_ZONE_CONTEXTS = (
-    Context(("facility", "zone_name", "prev_zone"), min_votes=5),
+    Context(("facility", "zone_name", "prev_zone"), min_votes=20),
     Context(("zone_name", "prev_zone"), min_votes=3),
     Context(("zone_name",)),
     Context(()),

@@ -12,7 +12,7 @@ from tagtrail.models.votes import Context, predict_by_votes
 
 # Side lengths in metres of the squares that vote, with the votes each needs. Small squares follow zone borders
 # closely but only where reads are plenty; larger ones fill the gaps.
-SQUARES = {1: 4, 2: 1, 4: 1}
+SQUARES = {1: 2, 2: 1, 4: 1, 8: 1}
 
 
 def predict_zones(events: DataFrame, split_at: datetime) -> DataFrame:
