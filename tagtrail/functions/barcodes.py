@@ -1,5 +1,7 @@
 """Expressions on GS1 barcodes (GTIN-8, UPC-A, EAN-13 and GTIN-14)."""
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,14 +11,10 @@ BARCODE_LENGTHS = (8, 12, 13, 14)
 _WEIGHTS = (3, 1, 3, 1, 3, 1, 3, 1, 3, 1, 3, 1, 3)
 
 
-def check_digit(body: Column) -> Column:
-    """Return the check digit of a body of up to 13 digits, given as a number.
-
-    The expression names `body` once per digit, so pass a column rather than a computation.
-    """
-    terms = [
-        F.call_function("div", body, F.lit(10**power)) * weight for power, weight in enumerate(reversed(_WEIGHTS))
-    ]
+@cache
+def check_digit(body: str) -> Column:
+    """Return the check digit of a body of up to 13 digits, given as a numeric column."""
+    terms = [F.call_function("div", body, F.lit(10**power)) * weight for power, weight in enumerate(_WEIGHTS[::-1])]
     # Each quotient ends in the digit wanted; its higher digits add only multiples of ten.
     return F.pmod(-sum(terms[1:], terms[0]), F.lit(10)).cast("int")
 

@@ -1,5 +1,7 @@
 """Expressions on the two sides of an item event: where the tag was, and where it is now."""
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ def changed_zone() -> Column:
     return ~F.col("from_zone").eqNullSafe(F.col("to_zone"))
 
 
+@cache
 def or_zero(name: str) -> Column:
     """Return a numeric column with 0 where it is null."""
     return F.coalesce(name, F.lit(0.0))
@@ -37,6 +40,7 @@ def has_known_place() -> Column:
     return is_known("to_fac") & is_known("to_zone")
 
 
+@cache
 def is_located() -> Column:
     """Tell whether the event gives a usable position on a named floor. Readers report (0, 0) for 'unknown'."""
     x, y = F.col("to_x"), F.col("to_y")

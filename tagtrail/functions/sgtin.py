@@ -1,21 +1,25 @@
 """Expressions on SGTIN-96 tags, as the GS1 EPC Tag Data Standard defines them.
 
 From the left, the 96 bits hold a header (8), a filter (3), a partition (3), company and item (44 together) and a
-serial number (38). A tag is written as 24 hex digits or as a URI. No Spark number is that wide, so each field is
-taken from, or put into, a stretch of hex digits short enough for a long.
+serial number (38). A tag is written as 24 hex digits or as a URI. No Spark number is that wide, so what follows the
+header is handled as two longs: a `front` of 13 hex digits, which ends in the serial's top two bits, and a `back` of
+9 digits with the rest of the serial.
+
+Decoded tags are the five columns named in FIELDS, and the expressions that write tags read those columns.
 """
 
-from typing import NamedTuple
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tagtrail.functions.text import zero_padded
 
+FIELDS = ("filter_value", "partition_value", "company_prefix", "item_reference", "serial_no")
+
 HEADER = 0x30
 URI_PREFIX = "urn:epc:tag:sgtin-96:"
-SERIAL_BITS = 38
-SERIAL_LIMIT = 2**SERIAL_BITS
+SERIAL_LIMIT = 2**38
 
 # Company and item share 44 bits and 13 digits. These are the company's bits in partitions 0 to 6.
 PRODUCT_BITS = 44
@@ -23,101 +27,32 @@ PRODUCT_DIGITS = 13
 COMPANY_BITS = (40, 37, 34, 30, 27, 24, 20)
 MIN_COMPANY_DIGITS, MAX_COMPANY_DIGITS = 6, 12
 
+_BACK_BITS = 36
 _URI = rf"\A(?:{URI_PREFIX})?[0-9]++(?:\.[0-9]++){{3}}\z"
 
 
-class Sgtin(NamedTuple):
-    """The fields of a tag, each as an expression."""
-
-    filter_value: Column
-    partition_value: Column
-    company_prefix: Column
-    item_reference: Column
-    serial_no: Column
-
-    @classmethod
-    def from_columns(cls) -> "Sgtin":
-        """Take the fields from the columns of the same names."""
-        return cls(*map(F.col, cls._fields))
-
-    @classmethod
-    def from_hex(cls, tag: Column) -> "Sgtin":
-        """Take the fields from a valid hex tag."""
-        partition = _bits(tag, 11, 3).cast("int")
-        product = _bits(tag, 14, PRODUCT_BITS)
-        item_bits = PRODUCT_BITS - F.get(F.lit(list(COMPANY_BITS)), partition)
-        item_mask = F.call_function("shiftleft", F.lit(1), item_bits) - 1
-        return cls(
-            filter_value=_bits(tag, 8, 3).cast("int"),
-            partition_value=partition,
-            company_prefix=F.call_function("shiftright", product, item_bits),
-            item_reference=product.bitwiseAND(item_mask),
-            serial_no=_bits(tag, 58, SERIAL_BITS),
-        )
-
-    @classmethod
-    def from_uri(cls, tag: Column) -> "Sgtin":
-        """Take the fields from a URI of four digit groups. A number too large for its type is null."""
-        filter_value, company, item, serial = _uri_groups(tag)
-        return cls(
-            filter_value=filter_value.try_cast("int"),
-            partition_value=F.length(item) - 1,
-            company_prefix=company.try_cast("bigint"),
-            item_reference=item.try_cast("bigint"),
-            serial_no=serial.try_cast("bigint"),
-        )
-
-    def struct(self) -> Column:
-        """Return the fields as one struct."""
-        return F.struct(*(value.alias(name) for name, value in self._asdict().items()))
-
-    def hex(self) -> Column:
-        """Write the tag as 24 upper-case hex digits."""
-        item_bits = PRODUCT_BITS - F.get(F.lit(list(COMPANY_BITS)), self.partition_value)
-        product = F.call_function("shiftleft", self.company_prefix, item_bits) + self.item_reference
-        # After the header come 13 digits that end in the serial's top two bits, then 9 digits with the rest of it.
-        front = (
-            F.shiftleft((self.filter_value * 8 + self.partition_value).cast("bigint"), PRODUCT_BITS + 2)
-            + F.shiftleft(product, 2)
-            + F.shiftright(self.serial_no, 36)
-        )
-        back = self.serial_no.bitwiseAND(2**36 - 1)
-        return F.concat(F.lit(f"{HEADER:02X}"), F.lpad(F.hex(front), 13, "0"), F.lpad(F.hex(back), 9, "0"))
-
-    def uri(self) -> Column:
-        """Write the tag as its canonical URI."""
-        company = zero_padded(self.company_prefix, MAX_COMPANY_DIGITS - self.partition_value)
-        item = zero_padded(self.item_reference, self.partition_value + 1)
-        return F.concat(F.lit(URI_PREFIX), F.concat_ws(".", self.filter_value, company, item, self.serial_no))
-
-    def code_stem(self) -> Column:
-        """Return the product code without its check digit.
-
-        Company and item each lose one leading zero, which leaves the 11 digits of a UPC. A field that has no zero
-        to lose stays whole and makes the code longer. Partition 0 contributes no item digits.
-        """
-        company = zero_padded(self.company_prefix, MAX_COMPANY_DIGITS - 1 - self.partition_value)
-        item = zero_padded(self.item_reference, self.partition_value)
-        return F.concat(company, F.when(self.partition_value > 0, item).otherwise(""))
-
-
-def tag_class(tag: Column) -> Column:
+@cache
+def tag_class(tag: str) -> Column:
     """Return 'valid_hex', 'valid_uri' or the first thing that is wrong with a tag. A dot marks a URI."""
-    return F.when(tag.contains("."), _uri_class(tag)).otherwise(hex_class(tag))
+    return F.when(F.col(tag).contains("."), _uri_class(tag)).otherwise(hex_class(tag))
 
 
-def hex_class(tag: Column) -> Column:
+@cache
+def hex_class(tag: str) -> Column:
     """Return 'valid_hex' or the first thing that keeps a tag from being a hex SGTIN."""
+    text = F.col(tag)
+    # Partition 7 does not exist. Its bits are the last of the third digit and the first two of the fourth.
+    valid = rf"\A{HEADER:02X}(?![13579BDFbdf][C-Fc-f])[0-9A-Fa-f]{{22}}\z"
     return (
-        F.when(F.length(tag) != 24, "hex_length")
-        .when(~tag.rlike(r"\A[0-9A-Fa-f]*+\z"), "hex_characters")
-        .when(~tag.startswith(f"{HEADER:02X}"), "hex_header")
-        .when(_bits(tag, 11, 3) >= len(COMPANY_BITS), "hex_partition")
-        .when(tag.isNotNull(), "valid_hex")
+        F.when(text.rlike(valid), "valid_hex")
+        .when(F.length(text) != 24, "hex_length")
+        .when(text.rlike("[^0-9A-Fa-f]"), "hex_characters")
+        .when(~text.startswith(f"{HEADER:02X}"), "hex_header")
+        .when(text.isNotNull(), "hex_partition")
     )
 
 
-def _uri_class(tag: Column) -> Column:
+def _uri_class(tag: str) -> Column:
     filter_value, company, item, serial = _uri_groups(tag)
     company_digits = F.length(company)
     digits_fit = company_digits.between(MIN_COMPANY_DIGITS, MAX_COMPANY_DIGITS) & (
@@ -125,7 +60,7 @@ def _uri_class(tag: Column) -> Column:
     )
     # A double holds a digit group of any length, and is exact up to the limits compared with.
     return (
-        F.when(~tag.rlike(_URI), "uri_syntax")
+        F.when(~F.col(tag).rlike(_URI), "uri_syntax")
         .when(filter_value.try_cast("double") > 7, "uri_filter")
         .when(~digits_fit, "uri_digits")
         .when(serial.try_cast("double") >= SERIAL_LIMIT, "uri_serial")
@@ -133,13 +68,76 @@ def _uri_class(tag: Column) -> Column:
     )
 
 
-def _uri_groups(tag: Column) -> list[Column]:
+def _uri_groups(tag: str) -> list[Column]:
     groups = F.substring_index(tag, ":", -1)
     return [F.substring_index(F.substring_index(groups, ".", count), ".", -1) for count in (1, 2, 3, 4)]
 
 
-def _bits(tag: Column, offset: int, width: int) -> Column:
-    """Return the `width` bits that follow the first `offset` bits of a hex string."""
-    first_digit, end_digit = offset // 4, -(-(offset + width) // 4)
-    covering = F.conv(F.substring(tag, first_digit + 1, end_digit - first_digit), 16, 10).try_cast("bigint")
-    return F.shiftright(covering, end_digit * 4 - offset - width).bitwiseAND(2**width - 1)
+@cache
+def hex_halves(tag: str) -> Column:
+    """Return the struct of `front` and `back` of a valid hex tag."""
+    front, back = F.substring(tag, 3, 13), F.substring(tag, 16, 9)
+    return F.struct(F.conv(front, 16, 10).cast("bigint").alias("front"), F.conv(back, 16, 10).cast("bigint").alias("back"))
+
+
+@cache
+def fields_from_halves(halves: str) -> Column:
+    """Return the struct of FIELDS from a column of `hex_halves`."""
+    front, back = F.col(halves)["front"], F.col(halves)["back"]
+    partition = F.shiftright(front, PRODUCT_BITS + 2).bitwiseAND(7).cast("int")
+    product = F.shiftright(front, 2).bitwiseAND(2**PRODUCT_BITS - 1)
+    item_bits = _item_bits(partition)
+    return _fields(
+        F.shiftright(front, PRODUCT_BITS + 5).cast("int"),
+        partition,
+        F.call_function("shiftright", product, item_bits),
+        product.bitwiseAND(F.call_function("shiftleft", F.lit(1), item_bits) - 1),
+        F.shiftleft(front.bitwiseAND(3), _BACK_BITS) + back,
+    )
+
+
+@cache
+def fields_from_uri(tag: str) -> Column:
+    """Return the struct of FIELDS of a valid URI."""
+    filter_value, company, item, serial = _uri_groups(tag)
+    numbers = (group.cast("bigint") for group in (company, item, serial))
+    return _fields(filter_value.cast("int"), F.length(item) - 1, *numbers)
+
+
+def _fields(*values: Column) -> Column:
+    return F.struct(*(value.alias(name) for name, value in zip(FIELDS, values, strict=True)))
+
+
+def _item_bits(partition: Column) -> Column:
+    return PRODUCT_BITS - F.get(F.lit(list(COMPANY_BITS)), partition)
+
+
+@cache
+def as_hex() -> Column:
+    """Write a decoded tag as 24 upper-case hex digits."""
+    filter_value, partition, company, item, serial = map(F.col, FIELDS)
+    product = F.call_function("shiftleft", company, _item_bits(partition)) + item
+    layout = (filter_value * 8 + partition).cast("bigint")
+    front = F.shiftleft(layout, PRODUCT_BITS + 2) + F.shiftleft(product, 2) + F.shiftright(serial, _BACK_BITS)
+    back = serial.bitwiseAND(2**_BACK_BITS - 1)
+    return F.concat(F.lit(f"{HEADER:02X}"), F.lpad(F.hex(front), 13, "0"), F.lpad(F.hex(back), 9, "0"))
+
+
+@cache
+def as_uri() -> Column:
+    """Write a decoded tag as its canonical URI."""
+    filter_value, partition, company, item, serial = map(F.col, FIELDS)
+    digits = zero_padded(company, MAX_COMPANY_DIGITS - partition), zero_padded(item, partition + 1)
+    return F.concat(F.lit(URI_PREFIX), F.concat_ws(".", filter_value, *digits, serial))
+
+
+@cache
+def code_stem() -> Column:
+    """Return a decoded tag's product code without its check digit.
+
+    Company and item each lose one leading zero, which leaves the 11 digits of a UPC. A field that has no zero to
+    lose stays whole and makes the code longer. Partition 0 contributes no item digits.
+    """
+    _, partition, company, item, _ = map(F.col, FIELDS)
+    item_digits = F.when(partition > 0, zero_padded(item, partition)).otherwise("")
+    return F.concat(zero_padded(company, MAX_COMPANY_DIGITS - 1 - partition), item_digits)

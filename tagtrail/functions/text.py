@@ -1,5 +1,7 @@
 """Expressions on text values."""
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ def is_known(name: str) -> Column:
     return is_filled(name) & (F.col(name) != ABSENT)
 
 
+@cache
 def or_absent(name: str) -> Column:
     """Return a text column with the placeholder where it is null or empty."""
     return F.when(F.col(name) != "", F.col(name)).otherwise(ABSENT)

@@ -17,16 +17,16 @@ from tagtrail.sources.tables import Table, TableSpec
 from tagtrail.sources.xml_files import XmlExport
 
 
-def _events(feed: Feed) -> TableSpec:
-    return TableSpec(feed.schema | schemas.DELIVERY, tuple(feed.key), feed.time)
+def _events(feed: Feed, staging: bool = False) -> TableSpec:
+    return TableSpec(feed.schema | schemas.DELIVERY, tuple(feed.key), feed.time, staging)
 
 
 # One entry for each field of `TableNames`.
 SPECS = {
     "item_history": _events(ITEM),
-    "item_staging": _events(ITEM),
+    "item_staging": _events(ITEM, staging=True),
     "threshold_history": _events(THRESHOLD),
-    "threshold_staging": _events(THRESHOLD),
+    "threshold_staging": _events(THRESHOLD, staging=True),
     "smoothed_history": TableSpec(schemas.SMOOTHED, (TAG, "calc_time")),
     "tag_master": TableSpec(schemas.TAG_MASTER | ORIGIN, (TAG,)),
     "inventory": TableSpec(schemas.INVENTORY | {"old_qty": "bigint"}, tuple(schemas.CELL), "last_updt_time"),

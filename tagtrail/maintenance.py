@@ -1,4 +1,4 @@
-"""Batch jobs on an installation's tables: refresh, retention and backfill.
+"""Batch jobs on an installation's tables: refresh, retention, backfill and snapshots.
 
 Each step is atomic and idempotent, so a job that failed anywhere can simply be run again.
 """
@@ -20,6 +20,7 @@ from tagtrail.operators.smoothing import order_smoothed, smooth_history
 from tagtrail.schemas import DELIVERY, with_missing
 from tagtrail.session import checkpoint, concurrently
 from tagtrail.sources.csv_files import parse_legacy_csv
+from tagtrail.sources.dataset import STORED, TABLES, Dataset
 
 STOCK_TABLES = ("tag_master", "inventory", "catalog", "departments")
 
@@ -101,3 +102,10 @@ def backfill_from_csv(site: Installation, feed: Feed, files: DataFrame) -> DataF
         ],
     )
     return lines
+
+
+def write_snapshot(site: Installation, folder: str) -> None:
+    """Copy the histories, tag master and inventory into a new data folder, as plain Parquet that any tool can read."""
+    data = Dataset(site.spark, folder)
+    for role, name in STORED.items():
+        site.table(role).read().select(*TABLES[name]).write.parquet(data.source(name).path)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tagtrail.feeds import ITEM, TAG
 from tagtrail.functions.movement import is_located
+from tagtrail.iteration import IterationState
 from tagtrail.operators.relational import with_group_totals
 from tagtrail.operators.sightings import latest_events
 from tagtrail.session import checkpoint
@@ -19,7 +20,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 FLOOR = ["facility", "floor"]
 
-_GRID_CELLS_PER_SIDE = 64
+_GRID_CELLS_PER_SIDE = 128
 _RESTARTS = 8
 _MAX_SEEDING_ITERATIONS = 50
 # Means are rounded to this many decimals, so that the order in which tasks add up numbers does not show.
@@ -34,18 +35,21 @@ def cluster_positions(events: DataFrame, clusters: int, tolerance: float = 0.25,
     """
     located = events.where(is_located()).select(*ITEM.key, "to_fac", "to_floor", "to_x", "to_y")
     points = checkpoint(latest_events(located, ITEM).drop(ITEM.time).toDF(TAG, *FLOOR, "x_coord", "y_coord"))
-    seeded = _grid_summary(points).groupBy(*FLOOR).applyInPandas(
+    # The grids are small but costly, so they are spread over all cores rather than left to be coalesced.
+    grids = _grid_summary(points).repartition(events.sparkSession.sparkContext.defaultParallelism, *FLOOR)
+    seeded = grids.groupBy(*FLOOR).applyInPandas(
         lambda cells: _seed_centres(cells, clusters, seed),
         "facility string, floor string, cluster_no int, centre_x double, centre_y double",
     )
-    centres = checkpoint(seeded)
+    state = IterationState(events.sparkSession)
+    centres = state.advance(seeded)
     while True:
         assigned = _assign(points, centres)
         means = assigned.groupBy(*centres.columns).agg(_mean("x_coord"), _mean("y_coord"))
         drift = F.hypot(F.col("x_coord") - F.col("centre_x"), F.col("y_coord") - F.col("centre_y"))
         if means.where(drift > tolerance).isEmpty():
             return assigned
-        centres = checkpoint(means.drop("centre_x", "centre_y").toDF(*centres.columns))
+        centres = state.advance(means.drop("centre_x", "centre_y").toDF(*centres.columns))
 
 
 def _mean(name: str) -> Column:
@@ -111,4 +115,4 @@ def _lloyd(positions: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> n
 
 
 def _squared_distances(positions: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return ((positions[:, None] - centres) ** 2).sum(axis=2)
+    return (positions[:, :1] - centres[:, 0]) ** 2 + (positions[:, 1:] - centres[:, 1]) ** 2

@@ -69,11 +69,13 @@ def _band_offsets(events: DataFrame, bands: Bands) -> DataFrame:
 
 def _losses(trails: DataFrame, candidates: Sequence[Sequence[float]]) -> dict[Sequence[float], float]:
     """Return the loss of each candidate; nothing if no read has a trail."""
-    literal = ", ".join(f"array({', '.join(f'{weight}D' for weight in weights)})" for weights in candidates)
-    tried = trails.select("*", F.posexplode(F.expr(f"array({literal})")).alias("candidate", "weights"))
-    reads, dx, dy = (
-        sum(F.col("weights")[no] * F.col(f"{name}_{no}") for no in range(len(candidates[0])))
-        for name in ("reads", "x", "y")
-    )
-    losses = tried.groupBy("candidate").agg(F.avg(F.sqrt(dx * dx + dy * dy) / reads))
-    return {candidates[no]: loss for no, loss in sorted(losses.collect())}
+
+    def weighted(name: str, weights: Sequence[float]) -> str:
+        return "(" + " + ".join(f"{weight}D * {name}_{no}" for no, weight in enumerate(weights)) + ")"
+
+    def loss(weights: Sequence[float]) -> str:
+        reads, dx, dy = (weighted(name, weights) for name in ("reads", "x", "y"))
+        return f"sum(sqrt({dx} * {dx} + {dy} * {dy}) / {reads})"
+
+    count, *totals = trails.selectExpr("count(*)", *map(loss, candidates)).first()
+    return {weights: total / count for weights, total in zip(candidates, totals, strict=True) if count}

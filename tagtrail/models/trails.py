@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tagtrail.functions.text import or_absent
 from tagtrail.models.votes import Context, predict_by_votes
-from tagtrail.operators.zones import ZONE, with_previous_visit
+from tagtrail.operators.zones import ZONE
 from tagtrail.session import checkpoint
 
 # Where a tag came from tells flicker at a border from real progress. Facilities have their own layouts, and
@@ -22,9 +22,7 @@ _NEXT_ZONE_CONTEXTS = (
 
 def predict_next_zones(visits: DataFrame, split_at: datetime) -> DataFrame:
     """Learn from the visits left before `split_at`, and add `predicted_zone` to the finished ones entered since."""
-    examples = checkpoint(
-        with_previous_visit(visits).where(F.col("left_at").isNotNull()).withColumn("prev_zone", or_absent("prev_zone"))
-    )
+    examples = checkpoint(visits.where(F.col("left_at").isNotNull()).withColumn("prev_zone", or_absent("prev_zone")))
     training = examples.where(F.col("left_at") < F.lit(split_at))
     held_out = examples.where(F.col("entered_at") >= F.lit(split_at))
     return predict_by_votes(training, held_out, "next_zone", _NEXT_ZONE_CONTEXTS, "predicted_zone")

@@ -15,7 +15,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagtrail.session import checkpoint
+from tagtrail.iteration import IterationState
 
 # Tasks get this module's functions by value, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -35,8 +35,9 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
 
     # Contracting before the shuffle leaves a hub one link per chunk, so that it cannot overload a task after it.
     links = contract(edges.toDF("node", "root"))
+    state = IterationState(edges.sparkSession)
     while True:
-        links = checkpoint(contract(links.repartition("node").sortWithinPartitions("node")))
+        links = state.advance(contract(links.repartition("node").sortWithinPartitions("node")))
         if _are_stars(links):
             return links.distinct()
         links = _skip_a_generation(links)

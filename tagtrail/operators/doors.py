@@ -70,7 +70,7 @@ def dock_to_stock_times(crossings: DataFrame, events: DataFrame) -> DataFrame:
     timeline = arrivals.unionByName(stockings, allowMissingColumns=True)
     stocking = F.when(F.col("next.stocked"), F.col("next"))
     return (
-        with_next(timeline, TAG, "at", ["at", "stocked", "to_fac"], ties=["stocked"])
+        with_next(timeline, TAG, ["at", "stocked"], ["at", "stocked", "to_fac"])
         .where(~F.col("stocked"))
         .select(
             TAG,
@@ -89,7 +89,7 @@ def site_transfers(crossings: DataFrame) -> DataFrame:
     before = F.col("previous")
     seconds = seconds_between(before[TIME], TIME)
     return (
-        with_previous(passages.select(TAG, TIME, *DIRECTION), TAG, TIME, [TIME, *DIRECTION])
+        with_previous(passages.select(TAG, TIME, *DIRECTION), TAG, [TIME], [TIME, *DIRECTION])
         .where((before["to_zone"] == OUTSIDE) & (F.col("to_zone") == INSIDE))
         .where(before["threshold"] != F.col("threshold"))
         .groupBy(before["threshold"].alias("from_door"), F.col("threshold").alias("to_door"))

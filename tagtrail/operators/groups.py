@@ -46,7 +46,7 @@ def travel_groups(crossings: DataFrame) -> DataFrame:
     """Group the tags that went from one door to another in the same two loads. Lone tags are left out."""
     passages = checkpoint(with_loads(crossings).select(*THRESHOLD.key, *LOAD))
     legs = checkpoint(
-        with_previous(passages, TAG, THRESHOLD.time, LOAD)
+        with_previous(passages, TAG, [THRESHOLD.time], LOAD)
         .where(F.col("previous.threshold") != F.col("threshold"))
         .select(TAG, "previous", *LOAD)
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtrail.functions.barcodes import check_digit, format_fault, gtin14
-from tagtrail.functions.sgtin import MAX_COMPANY_DIGITS, MIN_COMPANY_DIGITS, SERIAL_LIMIT, Sgtin
+from tagtrail.functions.sgtin import MAX_COMPANY_DIGITS, MIN_COMPANY_DIGITS, SERIAL_LIMIT, as_hex, as_uri
 from tagtrail.operators.relational import with_computed_once, with_group_totals
 from tagtrail.operators.timeline import time_slice, with_running_sum
 
@@ -26,7 +26,7 @@ def with_barcode_status(rows: DataFrame, barcode: str) -> DataFrame:
         "_body", F.when(fault.isNull(), F.substring(padded, 1, GTIN_LENGTH - 1).try_cast("bigint"))
     )
     matches = F.col(barcode).endswith(F.col("check_digit").cast("string"))
-    return with_computed_once(well_formed, "check_digit", check_digit(F.col("_body"))).select(
+    return with_computed_once(well_formed, "check_digit", check_digit("_body")).select(
         *rows.columns,
         F.coalesce(fault, F.when(matches, "valid").otherwise("wrong_check_digit")).alias("status"),
         "check_digit",
@@ -65,15 +65,14 @@ def check_requests(requests: DataFrame) -> DataFrame:
 def commission(requests: DataFrame) -> DataFrame:
     """Encode each distinct valid request as a tag, in `epc_uri` and `epc_hex`. Other requests are left out."""
     prefix_len = F.col("prefix_len")
-    tag = Sgtin(
-        filter_value=F.lit(RETAIL_FILTER),
-        partition_value=MAX_COMPANY_DIGITS - prefix_len,
-        company_prefix=F.left("product", prefix_len).try_cast("bigint"),
-        item_reference=F.concat(F.lit("0"), F.substr("product", prefix_len + 1)).try_cast("bigint"),
-        serial_no=F.col("serial_no"),
-    )
-    valid = check_requests(requests.select(*LABEL).distinct()).where(F.col("problem").isNull())
-    return with_computed_once(valid, "epc_hex", tag.hex()).select(*LABEL, tag.uri().alias("epc_uri"), "epc_hex")
+    fields = {
+        "filter_value": F.lit(RETAIL_FILTER),
+        "partition_value": MAX_COMPANY_DIGITS - prefix_len,
+        "company_prefix": F.left("product", prefix_len).try_cast("bigint"),
+        "item_reference": F.concat(F.lit("0"), F.substr("product", prefix_len + 1)).try_cast("bigint"),
+    }
+    tags = check_requests(requests.select(*LABEL).distinct()).where(F.col("problem").isNull()).withColumns(fields)
+    return with_computed_once(tags, "epc_hex", as_hex()).select(*LABEL, as_uri().alias("epc_uri"), "epc_hex")
 
 
 def allocate_serials(requests: DataFrame) -> DataFrame:

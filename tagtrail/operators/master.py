@@ -1,5 +1,7 @@
 """The tag master: every tag ever seen, at its last known place."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from tagtrail.schemas import DELIVERY, with_missing
 ORIGIN = {"source": "string", **DELIVERY}
 
 
+@cache
 def _precedence() -> Column:
     """Rank the candidates for a tag's master row; the greatest wins.
 

@@ -1,6 +1,7 @@
 """From raw JSON messages to typed events, and what went wrong with the others."""
 
 from datetime import timedelta
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,18 +31,11 @@ def inspect_messages(messages: DataFrame, feed: Feed, batch_period: timedelta =
     first that applies of 'malformed', 'no_epc', 'bad_time' and 'too_long'. Missing numbers become 0.
     """
     parsed = _with_members(messages, feed)
-    members = F.col("_members")
-    numbers = feed.fields_of("double")
-    (time,) = feed.fields_of("timestamp")
-    typed = F.struct(
-        parse_iso_time(members[time.json_member]).alias(time.column),
-        *(parse_decimal(members[field.json_member]).alias(field.column) for field in numbers),
-    )
-    texts = [members[field.json_member].alias(field.column) for field in feed.fields_of("string")]
-    events = with_computed_once(parsed, "_typed", typed).select(*parsed.columns, "_typed.*", *texts)
     return (
-        events.withColumns({"reason": _rejection(feed), "batch_id": period_no("received_at", batch_period)})
-        .withColumns({field.column: or_zero(field.column) for field in numbers})
+        with_computed_once(parsed, "_event", _event(feed))
+        .select(*parsed.columns, "_event.*")
+        .withColumns({"reason": _rejection(feed), "batch_id": period_no("received_at", batch_period)})
+        .withColumns({field.column: or_zero(field.column) for field in feed.fields_of("double")})
         .select(*messages.columns, "batch_id", "reason", *feed.columns)
     )
 
@@ -62,6 +56,14 @@ def _with_members(messages: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
+@cache
+def _event(feed: Feed) -> Column:
+    parsers = {"string": lambda text: text, "double": parse_decimal, "timestamp": parse_iso_time}
+    members = F.col("_members")
+    return F.struct(*(parsers[field.kind](members[field.json_member]).alias(field.column) for field in feed.fields))
+
+
+@cache
 def _rejection(feed: Feed) -> Column:
     members = F.col("_members")
     bad_number = any_of(

@@ -29,7 +29,7 @@ def lost_event_gaps(events: DataFrame) -> DataFrame:
     before = F.col("previous")
     continuous = all_of(F.col(start).eqNullSafe(before[end]) for start, end in sides.items())
     return (
-        with_previous(reads, TAG, TIME, list(sides.values()))
+        with_previous(reads, TAG, [TIME], list(sides.values()))
         .groupBy("job_id")
         .agg(
             F.count("*").alias("event_count"),
@@ -46,7 +46,7 @@ def cloned_tag_suspects(events: DataFrame, least_travel: timedelta) -> DataFrame
     gap = micros_between(f"previous.{TIME}", TIME)
     jump = (F.col("previous.to_fac") != F.col("to_fac")) & (gap <= micros(least_travel))
     return (
-        with_previous(reads, TAG, TIME, [TIME, "to_fac"])
+        with_previous(reads, TAG, [TIME], [TIME, "to_fac"])
         .groupBy(TAG)
         .agg(
             F.count_if(jump).alias("jumps"),
@@ -65,7 +65,7 @@ def read_gap_percentiles(events: DataFrame) -> DataFrame:
     gap = seconds_between(f"previous.{TIME}", TIME)
     estimates = F.percentile_approx(gap, list(percentiles.values()), _PERCENTILE_ACCURACY)
     return (
-        with_previous(reads, TAG, TIME, [TIME])
+        with_previous(reads, TAG, [TIME], [TIME])
         .where(F.col("previous").isNotNull())
         .groupBy("facility")
         .agg(F.count("*").alias("gaps"), *(estimates[no].alias(name) for no, name in enumerate(percentiles)))

@@ -5,7 +5,7 @@ as a difference of running totals instead, within short slices of time, so the c
 task holds more than a slice of one tag.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -64,13 +64,14 @@ def smooth_batches(
         .join(needed, [TAG, "slice"])
         .where(F.col("stored_in").isNull() | (F.col("stored_in") <= F.col("batch_id")))
     )
-    trails = _sum_trails(visible, [TAG, "slice", "batch_id"], list(_COORDINATES), ages)
+    has_faults = _has_faults(context, _COORDINATES.values())
+    trails = _sum_trails(visible, [TAG, "slice", "batch_id"], list(_COORDINATES), ages, has_faults)
     return _per_batch(trails.where(F.col("stored_in") == F.col("batch_id")), period, bands)
 
 
 def with_trail_sums(reads: DataFrame, values: Sequence[str], ages: Sequence[timedelta]) -> DataFrame:
     """Add, for the i-th of the ascending `ages`, `reads_i` and `<value>_i`: count and sums of reads up to that age."""
-    return _sum_trails(_sliced(reads, ages), [TAG, "slice"], values, ages)
+    return _sum_trails(_sliced(reads, ages), [TAG, "slice"], values, ages, _has_faults(reads, values))
 
 
 def _coordinates(events: DataFrame, *others: Column) -> DataFrame:
@@ -87,31 +88,48 @@ def _sliced(reads: DataFrame, ages: Sequence[timedelta]) -> DataFrame:
     return reads.withColumn("slice", F.explode(F.sequence(own, reached))).withColumn("lent", F.col("slice") != own)
 
 
-def _sum_trails(sliced: DataFrame, keys: Sequence[str], values: Sequence[str], ages: Sequence[timedelta]) -> DataFrame:
+def _sum_trails(
+    sliced: DataFrame, keys: Sequence[str], values: Sequence[str], ages: Sequence[timedelta], has_faults: bool
+) -> DataFrame:
     """Sum the trails within each slice, and drop the lent reads.
 
-    A NaN or a huge value would spoil every later running total, also for trails that do not contain it. The rare
-    slices that hold one are summed trail by trail.
+    A NaN or a huge value would spoil every later running total, also for trails that do not contain it. If the
+    data has such faults, the slices that hold one are summed trail by trail.
     """
     ordered = Window.partitionBy(*keys).orderBy("at")
-    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    faulty = F.bool_or(any_of(F.abs(value) > COORDINATE_LIMIT for value in values)).over(whole)
-    reads = sliced.withColumns({"at": F.unix_micros(ITEM.time), "reads": F.lit(1)}).withColumn("faulty", faulty)
-    frames = {f"{value}_{no}": (value, micros(age)) for value in ("reads", *values) for no, age in enumerate(ages)}
-    sound = reads.where(~F.col("faulty")).withColumns(
-        {name: _by_running_totals(value, age, ordered) for name, (value, age) in frames.items()}
-    )
-    spoiled = reads.where("faulty").withColumns(
-        {name: F.sum(value).over(ordered.rangeBetween(-age, 0)) for name, (value, age) in frames.items()}
-    )
-    return sound.unionByName(spoiled).where(~F.col("lent")).drop("slice", "lent", "at", "reads", "faulty")
+    reads = sliced.withColumns({"at": F.unix_micros(ITEM.time), "reads": F.lit(1)})
+
+    def summed(rows: DataFrame, method: Callable[[str, Sequence[timedelta], WindowSpec], list[Column]]) -> DataFrame:
+        sums = {value: method(value, ages, ordered) for value in ("reads", *values)}
+        return rows.withColumns({f"{value}_{no}": total for value in sums for no, total in enumerate(sums[value])})
+
+    if has_faults:
+        judged = reads.withColumn("faulty", F.bool_or(_is_faulty(values)).over(Window.partitionBy(*keys)))
+        sound, faulty = judged.where(~F.col("faulty")), judged.where("faulty")
+        trails = summed(sound, _by_running_totals).unionByName(summed(faulty, _by_sliding_frames))
+    else:
+        trails = summed(reads, _by_running_totals)
+    return trails.where(~F.col("lent")).drop("slice", "lent", "at", "reads", "faulty")
+
+
+def _is_faulty(values: Iterable[str]) -> Column:
+    return any_of(F.abs(value) > COORDINATE_LIMIT for value in values)
+
+
+def _has_faults(reads: DataFrame, values: Iterable[str]) -> bool:
+    return reads.where(_is_faulty(values)).count() > 0
+
+
+def _by_running_totals(value: str, ages: Sequence[timedelta], ordered: WindowSpec) -> list[Column]:
+    """Sum up to each age in linear time: Spark extends a running total row by row, but re-adds a sliding frame."""
+    total = F.sum(value)
+    until_now = total.over(ordered.rangeBetween(Window.unboundedPreceding, 0))
+    too_old = (total.over(ordered.rangeBetween(Window.unboundedPreceding, -micros(age) - 1)) for age in ages)
+    return [until_now - F.coalesce(older, F.lit(0)) for older in too_old]
 
 
-def _by_running_totals(value: str, age: int, ordered: WindowSpec) -> Column:
-    """Sum the last `age` microseconds. Spark extends a running total row by row, but re-adds a sliding frame."""
-    until_now = F.sum(value).over(ordered.rangeBetween(Window.unboundedPreceding, 0))
-    too_old = F.sum(value).over(ordered.rangeBetween(Window.unboundedPreceding, -age - 1))
-    return until_now - F.coalesce(too_old, F.lit(0))
+def _by_sliding_frames(value: str, ages: Sequence[timedelta], ordered: WindowSpec) -> list[Column]:
+    return [F.sum(value).over(ordered.rangeBetween(-micros(age), 0)) for age in ages]
 
 
 def _with_totals(trails: DataFrame, values: Sequence[str], bands: Bands) -> DataFrame:

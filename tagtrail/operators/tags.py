@@ -4,22 +4,21 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagtrail.feeds import TAG
+from tagtrail.functions import sgtin
 from tagtrail.functions.barcodes import check_digit
-from tagtrail.functions.sgtin import HEADER, PRODUCT_DIGITS, Sgtin, hex_class, tag_class
 from tagtrail.operators.relational import with_computed_once
 
-FIELDS = Sgtin._fields
 ENCODING = ("partition_value", "company_prefix", "item_reference")
 
 
 def with_tag_fields(rows: DataFrame) -> DataFrame:
     """Add `tag_form` ('hex' or 'uri') and the decoded fields; all are null where the tag is no valid SGTIN."""
-    tag, form = F.col(TAG), F.col("tag_form")
-    classified = with_computed_once(rows, "_class", tag_class(tag)).withColumn(
-        "tag_form", F.when(F.col("_class") == "valid_hex", "hex").when(F.col("_class") == "valid_uri", "uri")
-    )
-    fields = F.when(form == "hex", Sgtin.from_hex(tag).struct()).when(form == "uri", Sgtin.from_uri(tag).struct())
-    return with_computed_once(classified, "_fields", fields).select(*rows.columns, "tag_form", "_fields.*")
+    is_hex, is_uri = F.col("_class") == "valid_hex", F.col("_class") == "valid_uri"
+    classified = with_computed_once(rows, "_class", sgtin.tag_class(TAG))
+    halved = classified.withColumn("_halves", F.when(is_hex, sgtin.hex_halves(TAG)))
+    fields = F.when(is_hex, sgtin.fields_from_halves("_halves")).when(is_uri, sgtin.fields_from_uri(TAG))
+    form = F.when(is_hex, "hex").when(is_uri, "uri")
+    return with_computed_once(halved, "_fields", fields).select(*rows.columns, form.alias("tag_form"), "_fields.*")
 
 
 def decode_tags(rows: DataFrame) -> DataFrame:
@@ -29,31 +28,31 @@ def decode_tags(rows: DataFrame) -> DataFrame:
 
 def filter_sgtin_tags(rows: DataFrame) -> DataFrame:
     """Keep the rows whose tag is a valid SGTIN, without decoding it."""
-    return rows.where(tag_class(F.col(TAG)).startswith("valid_"))
+    return rows.where(sgtin.tag_class(TAG).startswith("valid_"))
 
 
 def with_hex_fields(rows: DataFrame) -> DataFrame:
     """Add `header` and the fields of a hex tag, ignoring the spaces that some readers insert; else nulls."""
-    digits = F.col("_digits")
-    fields = F.when(hex_class(digits) == "valid_hex", Sgtin.from_hex(digits).struct())
-    header = F.when(F.col("_fields").isNotNull(), HEADER).alias("header")
-    unspaced = rows.withColumn("_digits", F.replace(TAG, F.lit(" ")))
-    return unspaced.withColumn("_fields", fields).select(*rows.columns, header, "_fields.*")
+    halves = F.when(sgtin.hex_class("_digits") == "valid_hex", sgtin.hex_halves("_digits"))
+    halved = with_computed_once(rows.withColumn("_digits", F.replace(TAG, F.lit(" "))), "_halves", halves)
+    valid = F.col("_halves").isNotNull()
+    decoded = halved.withColumn("_fields", F.when(valid, sgtin.fields_from_halves("_halves")))
+    return decoded.select(*rows.columns, F.when(valid, sgtin.HEADER).alias("header"), "_fields.*")
 
 
 def with_sgtin_code(decoded: DataFrame, name: str) -> DataFrame:
     """Add the product code that follows from decoded fields: the stem and its check digit."""
-    stemmed = with_computed_once(decoded, "_stem", Sgtin.from_columns().code_stem())
+    stemmed = with_computed_once(decoded, "_stem", sgtin.code_stem())
     # Only the first 13 digits of an overlong stem are weighted.
-    weighted = stemmed.withColumn("_body", F.substring("_stem", 1, PRODUCT_DIGITS).cast("bigint"))
-    code = F.concat("_stem", check_digit(F.col("_body")).cast("string"))
+    weighted = stemmed.withColumn("_body", F.substring("_stem", 1, sgtin.PRODUCT_DIGITS).cast("bigint"))
+    code = F.concat("_stem", check_digit("_body").cast("string"))
     return with_computed_once(weighted, name, code).drop("_stem", "_body")
 
 
 def audit_tags(reads: DataFrame) -> DataFrame:
     """Count reads and distinct tags per class of tag: valid in either form, or invalid for a given reason."""
     per_tag = reads.groupBy(TAG).agg(F.count("*").alias("read_count"))
-    return per_tag.groupBy(tag_class(F.col(TAG)).alias("tag_class")).agg(
+    return per_tag.groupBy(sgtin.tag_class(TAG).alias("tag_class")).agg(
         F.sum("read_count").alias("read_count"), F.count("*").alias("tags")
     )
 
@@ -62,7 +61,7 @@ def physical_tags(tag_reads: DataFrame) -> DataFrame:
     """Merge the spellings of each SGTIN (hex in any case, or a URI) into one row with its fields."""
     return (
         decode_tags(tag_reads)
-        .groupBy(*FIELDS)
+        .groupBy(*sgtin.FIELDS)
         .agg(
             F.count("*").alias("spellings"),
             F.sum("read_count").alias("read_count"),
@@ -74,20 +73,18 @@ def physical_tags(tag_reads: DataFrame) -> DataFrame:
 
 def tag_registry(tag_reads: DataFrame) -> DataFrame:
     """List each physical tag under its canonical hex and URI forms."""
-    tag = Sgtin.from_columns()
-    return physical_tags(tag_reads).select(
-        tag.hex().alias("epc_hex"), tag.uri().alias("epc_uri"), "spellings", "read_count", "first_seen", "last_seen"
-    )
+    forms = sgtin.as_hex().alias("epc_hex"), sgtin.as_uri().alias("epc_uri")
+    return physical_tags(tag_reads).select(*forms, "spellings", "read_count", "first_seen", "last_seen")
 
 
 def count_by_product_class(tag_reads: DataFrame) -> DataFrame:
     """Count physical tags and reads per product class, which is a tag's URI with serial number 0."""
-    class_uri = Sgtin.from_columns()._replace(serial_no=F.lit(0)).uri()
     return (
         physical_tags(tag_reads)
         .groupBy("filter_value", *ENCODING)
         .agg(F.count("*").alias("tags"), F.sum("read_count").alias("read_count"))
-        .select(class_uri.alias("class_uri"), "tags", "read_count")
+        .withColumn("serial_no", F.lit(0))
+        .select(sgtin.as_uri().alias("class_uri"), "tags", "read_count")
     )
 
 

@@ -1,77 +1,112 @@
-"""Ordered operations per key that never send a whole key through one task.
+"""Ordered operations per key that never send a hot key through one task.
 
-A tag stuck beside an antenna can produce a third of all reads, so a plain window over the tag will not do. Each
-operation here cuts a key's rows into slices, works on all slices independently, and then repairs the slice borders
-in a second pass that sees only a few rows per slice. The first pass is bounded by what one key can report within a
-slice, the second by the length of the calendar.
+A tag stuck beside an antenna can produce a third of all reads, so a plain window over the tag will not do. The
+operations here find such keys from a sample and cut their rows into slices of time, which tasks handle
+independently. What a slice must know about the others is worked out from a few rows per slice and handed to it.
+All other keys stay whole and cost what a plain window costs. Which keys count as hot never changes a result.
 """
 
 from collections.abc import Callable, Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagtrail.functions.times import micros, micros_between, period_no
+from tagtrail.operators.relational import first_per_key
 
-SLICE_SETTING = "spark.tagtrail.sliceSeconds"
-DEFAULT_SLICE_SECONDS = 600
+# Session settings, and their defaults.
+SLICE_SECONDS = ("spark.tagtrail.sliceSeconds", "300")
+SAMPLE_FRACTION = ("spark.tagtrail.hotKeySampleFraction", "0.01")
+
+# A key is hot if it would fill this share of a shuffle partition, and the sample shows it this often.
+_HOT_SHARE = 0.25
+_MIN_SAMPLED_ROWS = 10
+
+Direction = Callable[[str], Column]
+
+
+def hot_keys(rows: DataFrame, key: str) -> list:
+    """Return the keys that would unbalance a shuffle. There are at most four per shuffle partition."""
+    conf = rows.sparkSession.conf
+    limit = int(int(conf.get("spark.sql.shuffle.partitions")) / _HOT_SHARE)
+    sample = rows.select(key).sample(float(conf.get(*SAMPLE_FRACTION)), seed=0).dropna()
+    # The rollup adds the total, under a null key.
+    counts = dict(sample.rollup(key).count().orderBy(F.desc("count")).take(limit + 1))
+    least = max(counts.pop(None, 0) / limit, _MIN_SAMPLED_ROWS)
+    return [value for value, count in counts.items() if count >= least]
 
 
 def time_slice(rows: DataFrame, time: str) -> Column:
-    """Return the slice of each row. Its length is a session setting, and never affects a result."""
-    seconds = float(rows.sparkSession.conf.get(SLICE_SETTING, str(DEFAULT_SLICE_SECONDS)))
-    return period_no(time, timedelta(seconds=seconds))
+    """Return the number of the slice of time that each row falls into."""
+    return period_no(time, timedelta(seconds=float(rows.sparkSession.conf.get(*SLICE_SECONDS))))
+
+
+def _sliced(rows: DataFrame, key: str, time: str) -> tuple[DataFrame, DataFrame]:
+    """Add `_slice`, which varies only within hot keys. Returns all rows, and those of the hot keys."""
+    hot = hot_keys(rows, key)
+    is_hot = F.col(key).isin(hot) if hot else F.lit(False)
+    sliced = rows.withColumn("_slice", F.when(is_hot, time_slice(rows, time)).otherwise(0))
+    return sliced, sliced.where(is_hot)
 
 
 def with_previous(
-    rows: DataFrame, key: str, time: str, columns: Sequence[str], names: Sequence[str] = ("previous",)
+    rows: DataFrame,
+    key: str,
+    order: Sequence[str],
+    columns: Sequence[str],
+    names: Sequence[str] = ("previous",),
 ) -> DataFrame:
     """Add a struct with `columns` of the key's row before, null in its first row.
 
-    Further `names` reach further back: the second holds the row before that, and so on.
+    `order` is a time column, followed by whatever makes it unique per key. Further `names` reach further back: the
+    second holds the row before that, and so on.
     """
-    return _with_lags(rows, key, time, [F.asc(time)], columns, names)
+    return _with_lags(rows, key, order, F.struct(*columns), names, F.asc, F.desc)
 
 
-def with_next(rows: DataFrame, key: str, time: str, columns: Sequence[str], ties: Sequence[str] = ()) -> DataFrame:
-    """Add the struct `next` with `columns` of the key's following row. `ties` orders rows of the same time."""
-    return _with_lags(rows, key, time, [F.desc(name) for name in (time, *ties)], columns, ["next"])
+def with_next(rows: DataFrame, key: str, order: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Add the struct `next` with `columns` of the key's following row. This mirrors `with_previous`."""
+    return _with_lags(rows, key, order, F.struct(*columns), ["next"], F.desc, F.asc)
 
 
 def _with_lags(
-    rows: DataFrame, key: str, time: str, order: Sequence[Column], columns: Sequence[str], names: Sequence[str]
+    rows: DataFrame,
+    key: str,
+    order: Sequence[str],
+    value: Column,
+    names: Sequence[str],
+    forward: Direction,
+    backward: Direction,
 ) -> DataFrame:
-    def lags(window: WindowSpec) -> dict[str, Column]:
-        return {name: F.lag(F.struct(*columns), steps).over(window) for steps, name in enumerate(names, start=1)}
-
-    in_slice = Window.partitionBy(key, "_slice").orderBy(*order)
-    sliced = _sliced(rows, key, time).withColumns(
-        {
-            "_opens": F.row_number().over(in_slice) <= len(names),
-            "_closes": F.lead(time, len(names)).over(in_slice).isNull(),
-            **lags(in_slice),
-        }
+    steps = range(1, len(names) + 1)
+    sliced, hot = _sliced(rows, key, order[0])
+    # The rows that close a slice are lent to the slices whose first rows look back at them.
+    closing = first_per_key(hot, [key, "_slice"], [backward(name) for name in order], len(names))
+    across = Window.partitionBy(key).orderBy(*map(forward, order))
+    borrowers = F.array_compact(F.array(*(F.lead("_slice", step).over(across) for step in steps)))
+    lent = closing.withColumn("_to", borrowers).withColumn("_slice", F.explode(F.array_except("_to", F.array("_slice"))))
+    in_slice = Window.partitionBy(key, "_slice").orderBy(*map(forward, order))
+    return (
+        _with_lent(sliced, lent.drop("_to"))
+        .withColumns({name: F.lag(value, step).over(in_slice) for name, step in zip(names, steps, strict=True)})
+        .where(~F.col("_lent"))
+        .drop("_slice", "_lent")
     )
-    # Only the rows that open a slice look beyond it, and only as far as the rows that close earlier ones.
-    borders = sliced.where(F.col("_opens") | F.col("_closes"))
-    repaired = borders.withColumns(lags(Window.partitionBy(key).orderBy(*order))).where("_opens")
-    return sliced.where(~F.col("_opens")).unionByName(repaired).drop("_slice", "_opens", "_closes")
 
 
-def _sliced(rows: DataFrame, key: str, time: str) -> DataFrame:
-    """Add `_slice`. Ruling out nulls here keeps Catalyst from doing so in one pass only, so both share a shuffle."""
-    return rows.withColumn("_slice", time_slice(rows, time)).where(F.col(key).isNotNull() & F.col("_slice").isNotNull())
+def _with_lent(sliced: DataFrame, lent: DataFrame) -> DataFrame:
+    """Add rows that only inform their slice about others. They need no join, just a place in the same shuffle."""
+    own = sliced.withColumn("_lent", F.lit(False))
+    return own.unionByName(lent.withColumn("_lent", F.lit(True)), allowMissingColumns=True)
 
 
 def with_running_sum(
-    rows: DataFrame, name: str, value: str, keys: Sequence[str], slice_by: Column, order: Sequence[Column | str]
+    rows: DataFrame, name: str, value: str, keys: Sequence[str], slice_by: Column, order: Sequence[str]
 ) -> DataFrame:
     """Add the sum of `value` over the key's rows up to this one, ordered by `slice_by` and then by `order`."""
     sliced = rows.withColumn("_slice", slice_by)
-    scanned = _scan(sliced, keys, F.sum, value, F.asc, order)
-    total = F.col("_within") + F.coalesce("_carried", F.lit(0))
-    return scanned.withColumn(name, total).drop("_slice", "_within", "_carried")
+    return _scan(sliced, sliced, keys, F.sum, value, F.asc, order).withColumnRenamed("_so_far", name)
 
 
 def join_as_of(probes: DataFrame, marks: DataFrame, key: str, time: str, name: str, forward: bool = False) -> DataFrame:
@@ -84,90 +119,101 @@ def join_as_of(probes: DataFrame, marks: DataFrame, key: str, time: str, name: s
     merged = probes.unionByName(marks.select(key, time, payload.alias("_mark")), allowMissingColumns=True)
     nearest, direction = (F.min, F.desc) if forward else (F.max, F.asc)
     is_probe = F.col("_mark").isNull()
-    scanned = _scan(_sliced(merged, key, time), [key], nearest, "_mark", direction, [direction(time), is_probe])
-    return scanned.where(is_probe).select(*probes.columns, F.coalesce("_within", "_carried").alias(name))
+    scanned = _scan(*_sliced(merged, key, time), [key], nearest, "_mark", direction, [direction(time), is_probe])
+    return scanned.where(is_probe).select(*probes.columns, F.col("_so_far").alias(name))
 
 
 def _scan(
     sliced: DataFrame,
+    split: DataFrame,
     keys: Sequence[str],
     combine: Callable[[str], Column],
     value: str,
-    direction: Callable[[str], Column],
+    direction: Direction,
     order: Sequence[Column | str],
 ) -> DataFrame:
-    """Combine `value` over the slice up to each row (`_within`) and over all slices before it (`_carried`).
+    """Add `_so_far`, the sum, minimum or maximum of `value` over the key's rows up to this one.
 
-    Every slice is reduced to one row first, so `combine` must be a sum, minimum or maximum.
+    `split` holds the rows of the keys that have several slices. Each of their slices is lent one row that stands
+    for all slices before it.
     """
-    so_far = Window.partitionBy(*keys, "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     before = Window.partitionBy(*keys).orderBy(direction("_slice")).rowsBetween(Window.unboundedPreceding, -1)
-    per_slice = sliced.groupBy(*keys, "_slice").agg(combine(value).alias(value))
-    carried = per_slice.select(*keys, "_slice", combine(value).over(before).alias("_carried"))
-    return sliced.withColumn("_within", combine(value).over(so_far)).join(carried, [*keys, "_slice"])
+    per_slice = split.groupBy(*keys, "_slice").agg(combine(value).alias(value))
+    lent = per_slice.withColumn(value, combine(value).over(before))
+    in_slice = Window.partitionBy(*keys, "_slice").orderBy(F.desc("_lent"), *order)
+    return (
+        _with_lent(sliced, lent)
+        .withColumn("_so_far", combine(value).over(in_slice.rowsBetween(Window.unboundedPreceding, 0)))
+        .where(~F.col("_lent"))
+        .drop("_slice", "_lent")
+    )
 
 
 def runs(rows: DataFrame, key: str, time: str, columns: Sequence[str]) -> DataFrame:
     """Collapse each key's consecutive rows that agree in `columns` into one row. Key and time must be unique.
 
-    The result has the key, `columns`, `run_no` (from 1), `started_at`, `row_count`, and of the following run
-    `next_started_at` and `next_<column>`, which are null in a key's last run.
+    The result has the key, `run_no` (from 1), `started_at`, `next_started_at` and `row_count`, and the structs
+    `state`, `previous` and `next` with the `columns` of this run and its neighbours, null where there is none.
     """
+    sliced, hot = _sliced(rows.select(key, time, F.struct(*columns).alias("state")), key, time)
+    borders = _stitch_slices(_pieces(hot, key, time).where(F.col("piece_no") == 1), key, time)
+    following = F.coalesce("next_piece", "next_beyond")
+    return (
+        _pieces(sliced, key, time)
+        .join(borders, [key, "_slice"], "left")
+        .where((F.col("piece_no") > 1) | ~F.col("state").eqNullSafe(F.col("state_before")))
+        .select(
+            key,
+            (F.coalesce("runs_before", F.lit(0)) + F.col("piece_no")).alias("run_no"),
+            F.col(time).alias("started_at"),
+            following[time].alias("next_started_at"),
+            (F.coalesce(following["row_no"], F.col("slice_rows") + 1) - F.col("row_no")).alias("row_count"),
+            "state",
+            F.coalesce("previous", "state_before").alias("previous"),
+            following["state"].alias("next"),
+        )
+    )
+
+
+def _pieces(sliced: DataFrame, key: str, time: str) -> DataFrame:
+    """Return the first row of every piece, which is the part of a run that lies within one slice."""
     in_slice = Window.partitionBy(key, "_slice").orderBy(time)
     whole_slice = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    state = F.col("state")
-    # A piece is the part of a run that lies within one slice.
-    pieces = (
-        _sliced(rows, key, time)
-        .select(key, "_slice", time, F.struct(*columns).alias("state"))
-        .withColumns(
+    return (
+        sliced.withColumns(
             {
                 "row_no": F.row_number().over(in_slice).cast("bigint"),
                 "slice_rows": F.count("*").over(whole_slice),
-                "changed": ~state.eqNullSafe(F.lag(state).over(in_slice)),
+                "previous": F.lag("state").over(in_slice),
             }
         )
-        .where("changed")
+        .where(~F.col("state").eqNullSafe(F.col("previous")))
         .withColumns(
             {
                 "piece_no": F.row_number().over(in_slice),
                 "slice_pieces": F.count("*").over(whole_slice),
-                "last_state": F.last(state).over(whole_slice),
+                "last_state": F.last("state").over(whole_slice),
                 "next_piece": F.lead(F.struct(time, "state", "row_no")).over(in_slice),
             }
         )
     )
-    following = F.coalesce("next_piece", "next_beyond")
-    return (
-        pieces.join(_stitch_slices(pieces.where(F.col("piece_no") == 1), key, time), [key, "_slice"])
-        .where((F.col("piece_no") > 1) | ~F.col("continues"))
-        .select(
-            key,
-            (F.col("runs_before") + F.col("piece_no")).alias("run_no"),
-            "state.*",
-            F.col(time).alias("started_at"),
-            (following["row_no"] - F.col("row_no")).alias("row_count"),
-            following[time].alias("next_started_at"),
-            *(following["state"][column].alias(f"next_{column}") for column in columns),
-        )
-    )
 
 
 def _stitch_slices(first_pieces: DataFrame, key: str, time: str) -> DataFrame:
     """Work out, from the first piece of every slice, what each slice must know about the others.
 
-    `continues` tells that the first piece belongs to an earlier run, and `runs_before` turns piece numbers into run
-    numbers. `next_beyond` is the first run that starts after the slice, with its row number counted from the start
-    of this slice; past the key's last row it holds only that number.
+    `state_before` is how the slice before ended, and `runs_before` turns piece numbers into run numbers.
+    `next_beyond` is the first run that starts after the slice, with its row number counted from the start of this
+    slice; past the key's last row it holds only that number.
     """
     onward = Window.partitionBy(key).orderBy("_slice")
     backward = Window.partitionBy(key).orderBy(F.desc("_slice"))
-    continues, rows_before = F.col("continues"), F.col("rows_before")
+    continues = F.col("state").eqNullSafe(F.col("state_before"))
+    rows_before, beyond = F.col("rows_before"), F.col("beyond")
     opened = F.when(continues, F.col("next_piece")).otherwise(F.struct(time, "state", "row_no"))
     opened = opened.withField("row_no", opened["row_no"] + rows_before)
-    beyond = F.col("beyond")
     return (
-        first_pieces.withColumn("continues", F.col("state").eqNullSafe(F.lag("last_state").over(onward)))
+        first_pieces.withColumn("state_before", F.lag("last_state").over(onward))
         .withColumns(
             {
                 "runs_through": F.sum(F.col("slice_pieces") - continues.cast("int")).over(onward),
@@ -183,7 +229,7 @@ def _stitch_slices(first_pieces: DataFrame, key: str, time: str) -> DataFrame:
         .select(
             key,
             "_slice",
-            "continues",
+            "state_before",
             (F.col("runs_through") - F.col("slice_pieces")).alias("runs_before"),
             F.struct(
                 beyond[time].alias(time),

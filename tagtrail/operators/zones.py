@@ -6,48 +6,34 @@ from pyspark.sql import functions as F
 from tagtrail.feeds import ITEM, TAG
 from tagtrail.functions.movement import has_known_place
 from tagtrail.functions.text import or_absent
-from tagtrail.functions.times import floor_div, seconds_between
+from tagtrail.functions.times import seconds_between
 from tagtrail.operators.timeline import runs, time_slice, with_previous, with_running_sum
 from tagtrail.session import checkpoint
 
 ZONE = ("facility", "zone_name")
+VISIT = (TAG, "visit_no", *ZONE, "entered_at", "left_at", "read_count")
 
-_VISITS_PER_BLOCK = 1_000
 _DWELL_SLICES_PER_DOUBLING = 64
 
 
 def zone_visits(events: DataFrame) -> DataFrame:
     """Turn item events into visits: runs of a tag's consecutive reads in one zone. Unplaced reads are ignored.
 
-    A visit lasts until the tag's next one, which is in `next_facility` and `next_zone`. Those and `left_at` are
-    null in a tag's last visit.
+    A visit lasts until the tag's next one. Besides the columns of VISIT it has `prev_facility`, `prev_zone`,
+    `next_facility` and `next_zone`, which like `left_at` are null where the tag has no such visit.
     """
-    reads = events.where(has_known_place()).select(*ITEM.key, "to_fac", "to_zone")
-    return runs(reads, TAG, ITEM.time, ["to_fac", "to_zone"]).select(
+    return runs(events.where(has_known_place()), TAG, ITEM.time, ["to_fac", "to_zone"]).selectExpr(
         TAG,
-        F.col("run_no").alias("visit_no"),
-        F.col("to_fac").alias("facility"),
-        F.col("to_zone").alias("zone_name"),
-        F.col("started_at").alias("entered_at"),
-        F.col("next_started_at").alias("left_at"),
-        F.col("row_count").alias("read_count"),
-        F.col("next_to_fac").alias("next_facility"),
-        F.col("next_to_zone").alias("next_zone"),
-    )
-
-
-def with_previous_visit(visits: DataFrame) -> DataFrame:
-    """Add `prev_facility` and `prev_zone`, null in a tag's first visit.
-
-    A tag's visits are handled in blocks, and the last of each block is lent to the next.
-    """
-    own, lent_to = (floor_div(F.col("visit_no") + step, _VISITS_PER_BLOCK) for step in (0, 1))
-    in_block = Window.partitionBy(TAG, "_block").orderBy("visit_no")
-    return (
-        visits.withColumn("_block", F.explode(F.sequence(own, lent_to)))
-        .withColumns({"prev_facility": F.lag("facility").over(in_block), "prev_zone": F.lag("zone_name").over(in_block)})
-        .where(F.col("_block") == own)
-        .drop("_block")
+        "run_no AS visit_no",
+        "state.to_fac AS facility",
+        "state.to_zone AS zone_name",
+        "started_at AS entered_at",
+        "next_started_at AS left_at",
+        "row_count AS read_count",
+        "previous.to_fac AS prev_facility",
+        "previous.to_zone AS prev_zone",
+        "next.to_fac AS next_facility",
+        "next.to_zone AS next_zone",
     )
 
 
@@ -94,8 +80,7 @@ def common_routes(visits: DataFrame, top: int) -> DataFrame:
     facility, route = F.col("facility"), ["zone_1", "zone_2", "zone_3"]
     rank = F.row_number().over(Window.partitionBy(facility).orderBy(F.desc("tags"), *route))
     return (
-        with_previous_visit(visits)
-        .where((F.col("prev_facility") == facility) & (F.col("next_facility") == facility))
+        visits.where((F.col("prev_facility") == facility) & (F.col("next_facility") == facility))
         .withColumnsRenamed(dict(zip(["prev_zone", "zone_name", "next_zone"], route, strict=True)))
         .groupBy(facility, *route)
         .agg(F.count("*").alias("trips"), F.count_distinct(TAG).alias("tags"))
@@ -111,13 +96,16 @@ def peak_occupancy(sightings: DataFrame) -> DataFrame:
     its start, and the slices' net changes then lift those peaks to their true level.
     """
     time, zone = "last_obsv_time", F.struct(*ZONE)
-    moves = with_previous(sightings.select(TAG, time, *ZONE), TAG, time, ZONE).where(~zone.eqNullSafe(F.col("previous")))
+    # A crossing that shares its time with an item event is left in the same instant, so its steps cancel out.
+    placed = sightings.select(TAG, time, *ZONE, (F.col("source") == ITEM.name).alias("prevails"))
+    moves = with_previous(placed, TAG, [time, "prevails"], ZONE).where(~zone.eqNullSafe(F.col("previous")))
     steps = (
         moves.select(time, F.stack(F.lit(2), zone, F.lit(1), "previous", F.lit(-1)).alias("zone", "step"))
         .where(F.col("zone").isNotNull())
         .select(time, "zone.*", "step")
         .groupBy(*ZONE, time)
         .agg(F.sum("step").alias("step"))
+        .where(F.col("step") != 0)
         .withColumn("slice", time_slice(sightings, time))
     )
     earliness = -F.unix_micros(time)

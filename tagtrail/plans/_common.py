@@ -11,19 +11,11 @@ from tagtrail.feeds import FEEDS, Feed
 from tagtrail.installation import Installation
 from tagtrail.session import work_folder
 from tagtrail.settings import FeedSettings, Settings
-from tagtrail.sources.dataset import MESSAGES, Dataset
+from tagtrail.sources.dataset import MESSAGES, STORED, Dataset
 
 # The instant at which a data folder's stored tables were taken, unless a job is told otherwise.
 AS_OF = datetime(2025, 3, 15, tzinfo=UTC)
 
-# The tables of an installation that a data folder has stored rows for.
-STORED = {
-    "item_history": "item_event_hist",
-    "threshold_history": "threshold_hist",
-    "tag_master": "epc_master",
-    "inventory": "upc_inv_loc",
-}
-
 
 def feed_settings(data: Dataset, feeds: Iterable[Feed] = FEEDS) -> dict[Feed, FeedSettings]:
     """Describe feeds that deliver the data folder's messages, unfiltered."""

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tagtrail.feeds import ITEM, THRESHOLD
 from tagtrail.operators import doors, groups, zones
-from tagtrail.operators.sightings import merge_sightings
+from tagtrail.operators.sightings import all_sightings
 from tagtrail.sources.dataset import Dataset
 
 
 def zone_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn raw reads into each tag's trail of zone visits, with entry and exit times."""
-    return zones.zone_visits(Dataset(spark, data_dir).history(ITEM)).drop("next_facility", "next_zone")
+    return zones.zone_visits(Dataset(spark, data_dir).history(ITEM)).select(*zones.VISIT)
 
 
 def zone_dwell_times(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +30,7 @@ def common_routes(spark: SparkSession, data_dir: str, *, top: int = 10) -> DataF
 
 def zone_peak_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the greatest number of tags that each zone held at once, and when."""
-    return zones.peak_occupancy(merge_sightings(*Dataset(spark, data_dir).histories()))
+    return zones.peak_occupancy(all_sightings(*Dataset(spark, data_dir).histories()))
 
 
 def read_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:

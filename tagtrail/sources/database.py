@@ -13,39 +13,19 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import datetime
-from typing import Any, NamedTuple, Self
+from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtrail.schemas import conform, ddl, empty
+from tagtrail.sources.dialects import DIALECTS, Dialect
 from tagtrail.sources.tables import Receipt, Table, TableSpec
 
 DIGEST = "key_digest"
 _DIGEST_LENGTH = 32
 
 
-class Dialect(NamedTuple):
-    """A database's names for Spark's column types, and whether it can compare its text type."""
-
-    string: str
-    double: str
-    timestamp: str
-    compares_text: bool = True
-
-    def type_of(self, spark_type: str) -> str:
-        """Return the column type for a Spark type. Whole numbers are called the same everywhere."""
-        return self._asdict().get(spark_type, spark_type.upper())
-
-
-DIALECTS = {
-    "postgresql": Dialect(string="TEXT", double="DOUBLE PRECISION", timestamp="TIMESTAMP WITH TIME ZONE"),
-    "sqlserver": Dialect(string="NVARCHAR(MAX)", double="FLOAT", timestamp="DATETIME2(6)"),
-    # Spark binds null text as a CLOB, which Derby accepts for no other column type.
-    "derby": Dialect(string="CLOB", double="DOUBLE", timestamp="TIMESTAMP", compares_text=False),
-}
-
-
 @dataclass(frozen=True)
 class Database:
     """A connection: its JDBC `url`, `properties` such as user and password, and how many tasks may use it at once."""
@@ -84,24 +64,30 @@ class DatabaseTable(Table):
         self._key = [DIGEST, *(column for column in spec.key if spec.schema[column] != "string")]
 
     def create(self) -> None:
-        if self._exists():
+        if self._exists(self.name):
             return
-        definition = self._definition(self.name, f"PRIMARY KEY ({_listed(self._key)})")
+        primary_key = f"PRIMARY KEY ({_listed(self._key)})"
+        definition = self._definition(self.name, [] if self.spec.staging else [primary_key])
         if self._adopt is None:
             self._execute(definition)
             return
-        with self._loaded(self._spark.read.schema(ddl(self.spec.schema)).parquet(self._adopt)) as scratch:
-            self._execute(definition, self._insert(scratch))
+        adopted = self._spark.read.schema(ddl(self.spec.schema)).parquet(self._adopt)
+        with self._loaded(adopted) as scratch:
+            if self._database.dialect.embedded:
+                # No row can have been loaded twice, so the scratch table needs no second copy.
+                self._execute(f'ALTER TABLE "{scratch}" ADD {primary_key}', f'RENAME TABLE "{scratch}" TO "{self.name}"')
+            else:
+                self._execute(definition, self._insert(scratch))
 
     def read(self) -> DataFrame:
-        if not self._exists():
+        if not self._exists(self.name):
             return empty(self._spark, self.spec.schema)
         database = self._database
         properties = {**database.properties, "fetchsize": str(database.batch_size)}
         rows = self._spark.read.jdbc(
             database.url, f'"{self.name}"', predicates=_digest_ranges(database.connections), properties=properties
         )
-        return conform(rows, self.spec.schema)
+        return database.dialect.restored(conform(rows, self.spec.schema))
 
     def append(self, rows: DataFrame, receipt: Receipt | None = None) -> None:
         self.create()
@@ -116,15 +102,20 @@ class DatabaseTable(Table):
         self.create()
         with self._loaded(rows) as scratch:
             self._execute(f'CREATE INDEX "{scratch}_key" ON "{scratch}" ({_listed(self._key)})')
-            self._execute(f'DELETE FROM "{self.name}" WHERE {self._matched_in(scratch, self.name)}', self._insert(scratch))
+            delete = f'DELETE FROM "{self.name}" WHERE {self._matched_in(scratch, self.name)}'
+            self._execute(delete, self._insert(scratch))
 
     def replace(self, rows: DataFrame) -> None:
         self.create()
+        if self.spec.staging:
+            self._execute(f'TRUNCATE TABLE "{self.name}"')
+            self._load(rows, self.name)
+            return
         with self._loaded(rows) as scratch:
             self._execute(f'DELETE FROM "{self.name}"', self._insert(scratch))
 
     def expire(self, before: datetime, received_before: datetime | None = None) -> None:
-        if not self._exists():
+        if not self._exists(self.name):
             return
         sql, times = f'DELETE FROM "{self.name}" WHERE "{self.spec.time}" < ?', [before]
         if received_before is not None:
@@ -135,7 +126,7 @@ class DatabaseTable(Table):
                 statement.setTimestamp(position, time)
             statement.executeUpdate()
 
-    def _definition(self, name: str, *constraints: str) -> str:
+    def _definition(self, name: str, constraints: Sequence[str] = ()) -> str:
         types = {column: self._database.dialect.type_of(kind) for column, kind in self.spec.schema.items()}
         types[DIGEST] = f"CHAR({_DIGEST_LENGTH})"
         columns = [f'"{column}" {kind}{" NOT NULL" if column in self._key else ""}' for column, kind in types.items()]
@@ -143,8 +134,8 @@ class DatabaseTable(Table):
 
     def _insert(self, source: str) -> str:
         columns = _listed([*self.spec.schema, DIGEST])
-        # A task that is retried after its commit loads its rows twice. Embedded Derby has no executors to lose.
-        select = "SELECT DISTINCT" if self._database.dialect.compares_text else "SELECT"
+        # A task that is retried after its commit loads its rows twice. An embedded database has no executor to lose.
+        select = "SELECT" if self._database.dialect.embedded else "SELECT DISTINCT"
         return f'INSERT INTO "{self.name}" ({columns}) {select} {columns} FROM "{source}"'
 
     def _insert_missing(self, source: str) -> str:
@@ -154,28 +145,33 @@ class DatabaseTable(Table):
         same_key = " AND ".join(f'"{inner}"."{column}" = "{outer}"."{column}"' for column in self._key)
         return f'EXISTS (SELECT 1 FROM "{inner}" WHERE {same_key})'
 
+    def _load(self, rows: DataFrame, name: str) -> None:
+        database = self._database
+        texts = F.array(*(column for column in self.spec.key if self.spec.schema[column] == "string"))
+        digest = F.substring(F.sha2(F.to_json(texts), 256), 1, _DIGEST_LENGTH)
+        # The shuffle keeps the limit on connections from also limiting the tasks that compute the rows.
+        keyed = conform(rows, self.spec.schema).repartition(database.connections).withColumn(DIGEST, digest)
+        properties = {**database.properties, "batchsize": str(database.batch_size)}
+        database.dialect.storable(keyed).write.jdbc(database.url, f'"{name}"', "append", properties)
+
     @contextmanager
     def _loaded(self, rows: DataFrame) -> Iterator[str]:
         """Bulk-load rows into a new scratch table, yield its name, and drop it afterwards."""
-        database, scratch = self._database, f"load_{uuid.uuid4().hex}"
-        texts = F.array(*(column for column in self.spec.key if self.spec.schema[column] == "string"))
-        digest = F.substring(F.sha2(F.to_json(texts), 256), 1, _DIGEST_LENGTH)
-        options = {"batchsize": str(database.batch_size), "numPartitions": str(database.connections)}
+        scratch = f"load_{uuid.uuid4().hex}"
         self._execute(self._definition(scratch))
         try:
-            # The shuffle keeps the limit on connections from also limiting the tasks that compute the rows.
-            keyed = conform(rows, self.spec.schema).withColumn(DIGEST, digest).repartition(database.connections)
-            keyed.write.jdbc(database.url, f'"{scratch}"', "append", {**database.properties, **options})
+            self._load(rows, scratch)
             yield scratch
         finally:
-            self._execute(f'DROP TABLE "{scratch}"')
+            if self._exists(scratch):
+                self._execute(f'DROP TABLE "{scratch}"')
 
-    def _exists(self) -> bool:
+    def _exists(self, name: str) -> bool:
         with self._transaction() as connection:
-            tables = connection.getMetaData().getTables(None, connection.getSchema(), self.name, None)
+            tables = connection.getMetaData().getTables(None, connection.getSchema(), name, None)
             while tables.next():
                 # In the pattern an underscore matches any character.
-                if tables.getString("TABLE_NAME") == self.name:
+                if tables.getString("TABLE_NAME") == name:
                     return True
         return False
 

@@ -27,6 +27,14 @@ TABLES = {
 MESSAGES = {ITEM: "item_messages", THRESHOLD: "threshold_messages"}
 HISTORY = {ITEM: "item_event_hist", THRESHOLD: "threshold_hist"}
 
+# The tables of an installation that a data folder holds too, and their names here.
+STORED = {
+    "item_history": "item_event_hist",
+    "threshold_history": "threshold_hist",
+    "tag_master": "epc_master",
+    "inventory": "upc_inv_loc",
+}
+
 
 @dataclass(frozen=True)
 class Dataset:

@@ -12,11 +12,15 @@ from tagtrail.schemas import Schema
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's columns, the `key` that identifies its rows, and the `time` column that retention looks at."""
+    """A table's columns, the `key` that identifies its rows, and the `time` column that retention looks at.
+
+    A `staging` table is refilled from elsewhere before each use, so its writes need not be atomic.
+    """
 
     schema: Schema
     key: tuple[str, ...]
     time: str | None = None
+    staging: bool = False
 
 
 class Receipt(NamedTuple):
