@@ -80,10 +80,11 @@ class DatabaseTable(Table):
                 self._execute(definition, self._insert(scratch))
 
     def read(self) -> DataFrame:
-        if not self._exists(self.name):
+        if self._adopt is None and not self._exists(self.name):
             return empty(self._spark, self.spec.schema)
+        self.create()
         database = self._database
-        properties = {**database.properties, "fetchsize": str(database.batch_size)}
+        properties = {**database.dialect.read_options, **database.properties, "fetchsize": str(database.batch_size)}
         rows = self._spark.read.jdbc(
             database.url, f'"{self.name}"', predicates=_digest_ranges(database.connections), properties=properties
         )
@@ -115,8 +116,7 @@ class DatabaseTable(Table):
             self._execute(f'DELETE FROM "{self.name}"', self._insert(scratch))
 
     def expire(self, before: datetime, received_before: datetime | None = None) -> None:
-        if not self._exists(self.name):
-            return
+        self.create()
         sql, times = f'DELETE FROM "{self.name}" WHERE "{self.spec.time}" < ?', [before]
         if received_before is not None:
             sql, times = sql + ' AND ("received_at" IS NULL OR "received_at" < ?)', [before, received_before]

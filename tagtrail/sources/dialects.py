@@ -2,7 +2,8 @@
 
 import math
 import sys
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from types import MappingProxyType
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -26,6 +27,7 @@ class Dialect(NamedTuple):
     timestamp: str
     number_stand_ins: Sequence[tuple[float, float]] = ()
     character_stand_ins: Sequence[tuple[str, str]] = ()
+    read_options: Mapping[str, str] = MappingProxyType({})
     embedded: bool = False
 
     def type_of(self, spark_type: str) -> str:
@@ -51,7 +53,9 @@ def _replaced(rows: DataFrame, numbers: Sequence[tuple[float, float]], character
 
 DIALECTS = {
     "postgresql": Dialect("TEXT", "DOUBLE PRECISION", "TIMESTAMP WITH TIME ZONE", character_stand_ins=_NUL),
-    "sqlserver": Dialect("NVARCHAR(MAX)", "FLOAT", "DATETIME2(6)", number_stand_ins=_NON_FINITE),
-    # Spark binds null text as a CLOB, which Derby accepts for no other column type.
-    "derby": Dialect("CLOB", "DOUBLE", "TIMESTAMP", number_stand_ins=_NON_FINITE, embedded=True),
+    "sqlserver": Dialect("NVARCHAR(MAX) COLLATE Latin1_General_100_BIN2", "FLOAT", "DATETIME2(6)", _NON_FINITE),
+    # Spark binds null text as a CLOB, which Derby accepts for no other column type and cannot filter on.
+    "derby": Dialect(
+        "CLOB", "DOUBLE", "TIMESTAMP", _NON_FINITE, read_options={"pushDownPredicate": "false"}, embedded=True
+    ),
 }

@@ -27,7 +27,9 @@ _XML_SPACE = " \t\r\n"
 
 def _swapped(text: Column, these: str, those: str) -> Column:
     pattern = "[" + "".join(rf"\x{{{ord(character):X}}}" for character in these) + "]"
-    return F.when(text.rlike(pattern), F.translate(text, these, those)).otherwise(text)
+    # To `translate`, a NUL as the replacement means "delete", so the first pair is swapped apart.
+    swapped = F.replace(F.translate(text, these[1:], those[1:]), F.lit(these[0]), F.lit(those[0]))
+    return F.when(text.rlike(pattern), swapped).otherwise(text)
 
 
 class XmlExport(Export):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tagtrail.feeds import ITEM, TAG
 from tagtrail.functions.text import or_absent
 from tagtrail.functions.times import interval
-from tagtrail.sources.tables import TableSpec
+from tagtrail.sources.tables import Receipt, TableSpec
 from tagtrail.streaming.runner import LiveTable, StreamFolder, start_batches
 
 KEY = ("window_start", "facility", "zone_name")
@@ -55,4 +55,9 @@ def start_zone_traffic(
     table = home.table("zone_traffic", TRAFFIC)
     if max_lateness is not None:
         events = events.withWatermark(ITEM.time, interval(max_lateness))
-    return LiveTable(start_batches(zone_traffic(events), table.upsert, home.checkpoint, every, "update"), table)
+
+    def store(counts: DataFrame, receipt: Receipt) -> None:
+        # A replay is written again rather than skipped, because only computing it commits Spark's state.
+        table.upsert(counts)
+
+    return LiveTable(start_batches(zone_traffic(events), store, home.checkpoint, every, "update"), table)

@@ -64,9 +64,10 @@ def frame(spark: SparkSession, records: Iterable[Record], schema: Schema) -> Dat
 
 
 def deliver(folder: Path, records: Iterable[Record], schema: Schema) -> None:
-    """Add one Parquet file to a folder that a stream reads."""
+    """Add one Parquet file to a folder that a stream reads. It stays hidden until it is complete."""
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow(records, schema), folder / f"{len(list(folder.iterdir())):04d}.parquet")
+    pq.write_table(arrow(records, schema), folder / "_draft")
+    (folder / "_draft").rename(folder / f"{len(list(folder.iterdir())):04d}.parquet")
 
 
 def records(rows: DataFrame | pa.Table) -> list[Record]:
@@ -75,8 +76,8 @@ def records(rows: DataFrame | pa.Table) -> list[Record]:
 
 
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
-    """Return some columns of all rows, sorted."""
-    return sorted((tuple(row.values()) for row in records(rows.select(*columns or rows.columns))), key=_order)
+    """Return the given columns, or else all, of all rows, sorted."""
+    return sorted((tuple(row.values()) for row in records(rows.select(*columns or "*"))), key=_order)
 
 
 def duck(data_dir: str, sql: str) -> pa.Table:
