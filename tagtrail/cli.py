@@ -41,11 +41,14 @@ def smooth(arguments: Arguments) -> None:
 
 
 def backfill(arguments: Arguments) -> None:
-    """Restore a history from a folder of old unquoted CSV exports."""
+    """Restore a history from a folder of old exports."""
     site = _installation(arguments)
     feed = next(feed for feed in FEEDS if feed.name == arguments.feed)
-    lines = maintenance.backfill_from_csv(site, feed, read_export_files(site.spark, arguments.folder))
-    lines.groupBy("status").count().orderBy("status").show()
+    files = read_export_files(site.spark, arguments.folder)
+    if arguments.format == "xml":
+        print(f"{maintenance.backfill_from_xml(site, feed, files).count()} events added")
+    else:
+        maintenance.backfill_from_csv(site, feed, files).groupBy("status").count().orderBy("status").show()
 
 
 def snapshot(arguments: Arguments) -> None:
@@ -109,6 +112,7 @@ def _parser() -> argparse.ArgumentParser:
     backfill_options = command(backfill)
     backfill_options.add_argument("feed", choices=[feed.name for feed in FEEDS])
     backfill_options.add_argument("folder")
+    backfill_options.add_argument("--format", choices=["csv", "xml"], default="csv")
     command(snapshot).add_argument("folder")
     command(unused)
     command(jobs, takes_settings=False)

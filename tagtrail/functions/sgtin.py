@@ -76,8 +76,8 @@ def _uri_groups(tag: str) -> list[Column]:
 @cache
 def hex_halves(tag: str) -> Column:
     """Return the struct of `front` and `back` of a valid hex tag."""
-    front, back = F.substring(tag, 3, 13), F.substring(tag, 16, 9)
-    return F.struct(F.conv(front, 16, 10).cast("bigint").alias("front"), F.conv(back, 16, 10).cast("bigint").alias("back"))
+    halves = {"front": F.substring(tag, 3, 13), "back": F.substring(tag, 16, 9)}
+    return F.struct(*(F.conv(digits, 16, 10).cast("bigint").alias(name) for name, digits in halves.items()))
 
 
 @cache

@@ -71,6 +71,11 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
     return micros_between(start, end) / micros(SECOND)
 
 
+def not_before(time: str, limit: datetime) -> Column:
+    """Tell whether retention keeps a row: its time is the limit or later, or unknown."""
+    return F.col(time).isNull() | (F.col(time) >= F.lit(limit))
+
+
 def parse_iso_time(text: Column) -> Column:
     """Read a time like '2025-03-15T08:30:05.25+02:00', as UTC if it has no offset; null for anything else."""
     zoned = F.when(text.rlike(rf"{_ISO_LOCAL}{_ISO_OFFSET}\z"), text)

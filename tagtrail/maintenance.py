@@ -9,18 +9,22 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagtrail.feeds import FEEDS, ITEM, Feed
+from tagtrail.feeds import FEEDS, ITEM, TAG, Feed
+from tagtrail.functions.text import is_filled
+from tagtrail.functions.times import not_before
 from tagtrail.installation import Installation
-from tagtrail.operators.history import classify_backfill
+from tagtrail.operators.history import classify_backfill, new_events
 from tagtrail.operators.inventory import count_cells, upsert_inventory
 from tagtrail.operators.master import master_updates
 from tagtrail.operators.product_codes import assign_product_codes
+from tagtrail.operators.relational import first_per_key
 from tagtrail.operators.sightings import all_sightings
 from tagtrail.operators.smoothing import order_smoothed, smooth_history
 from tagtrail.schemas import DELIVERY, with_missing
 from tagtrail.session import checkpoint, concurrently
 from tagtrail.sources.csv_files import parse_legacy_csv
 from tagtrail.sources.dataset import STORED, TABLES, Dataset
+from tagtrail.sources.xml_files import salvage_xml
 
 STOCK_TABLES = ("tag_master", "inventory", "catalog", "departments")
 
@@ -34,14 +38,8 @@ def refresh(site: Installation, as_of: datetime, received_before: datetime | Non
     periods = site.settings.periods
     site.create_tables(STOCK_TABLES)
     refresh_master(site, received_before)
-    recount_inventory(site, as_of)
-    concurrently(
-        site.spark,
-        [
-            partial(expire_history, site, as_of, periods.history_retention, received_before),
-            partial(expire_inventory, site, as_of, periods.inventory_retention),
-        ],
-    )
+    recount_inventory(site, as_of, periods.inventory_retention)
+    expire_history(site, as_of, periods.history_retention, received_before)
 
 
 def refresh_master(site: Installation, received_before: datetime | None = None) -> None:
@@ -61,11 +59,17 @@ def apply_sightings(site: Installation, sightings: DataFrame) -> None:
     master.upsert(assign_product_codes(updates, site.item_file(), settings.code_mode, settings.prefix_lengths))
 
 
-def recount_inventory(site: Installation, as_of: datetime) -> None:
-    """Count the whole tag master and upsert the counts into the inventory table."""
+def recount_inventory(site: Installation, as_of: datetime, limit: timedelta | None = None) -> None:
+    """Count the whole tag master and upsert the counts into the inventory table.
+
+    With a `limit`, the same write also does what `expire_inventory` would.
+    """
     inventory = site.table("inventory")
     counts = count_cells(site.table("tag_master").read())
-    inventory.replace(upsert_inventory(inventory.read(), counts, as_of, site.settings.vacated))
+    cells = upsert_inventory(inventory.read(), counts, as_of, site.settings.vacated)
+    if limit is not None:
+        cells = cells.where(not_before("last_updt_time", as_of - limit))
+    inventory.replace(cells)
 
 
 def expire_history(
@@ -104,6 +108,19 @@ def backfill_from_csv(site: Installation, feed: Feed, files: DataFrame) -> DataF
     return lines
 
 
+def backfill_from_xml(site: Installation, feed: Feed, files: DataFrame) -> DataFrame:
+    """Append to a history the events of old XML exports that it lacks, and return those.
+
+    Of records with the same tag and time, the one in the lowest-numbered file wins, and then the least by value.
+    """
+    history = site.history(feed)
+    records = salvage_xml(files, feed).where(is_filled(TAG) & F.col(feed.time).isNotNull())
+    distinct = checkpoint(first_per_key(records, feed.key, ["file_id", *feed.columns]))
+    added = checkpoint(new_events(distinct, history.read(), feed.key, feed.time))
+    history.append(with_missing(added, DELIVERY))
+    return added
+
+
 def write_snapshot(site: Installation, folder: str) -> None:
     """Copy the histories, tag master and inventory into a new data folder, as plain Parquet that any tool can read."""
     data = Dataset(site.spark, folder)

@@ -14,7 +14,9 @@ from tagtrail.session import checkpoint
 _HOURS_PER_DAY = DAY // HOUR
 
 
-def forecast_door_traffic(crossings: DataFrame, train_from: datetime, split_at: datetime, horizon: timedelta) -> DataFrame:
+def forecast_door_traffic(
+    crossings: DataFrame, train_from: datetime, split_at: datetime, horizon: timedelta
+) -> DataFrame:
     """Forecast each door's crossings for every hour of `horizon` after `split_at`, from the time before only.
 
     The forecast is the door's hourly mean (`baseline`) times a daily rhythm. Goods pass in loads, so one door's
@@ -51,7 +53,7 @@ def forecast_door_traffic(crossings: DataFrame, train_from: datetime, split_at:
 def _daily_rhythm(hours: range, totals: dict[int, int]) -> list[float]:
     """Return each hour of the day's traffic relative to the mean.
 
-    Each hour's mean is blended with its neighbours', and pulled towards 1 by the share of the means' spread that
+    Each hour's mean is pulled towards its neighbours' and then towards 1, by the share of the means' spread that
     day-to-day noise explains. So a short or erratic history gives a flat rhythm rather than an invented one.
     """
     by_hour_of_day = [
@@ -63,5 +65,6 @@ def _daily_rhythm(hours: range, totals: dict[int, int]) -> list[float]:
     spread = means.var(ddof=1)
     if spread <= noise:
         return [1.0] * _HOURS_PER_DAY
-    blended = (np.roll(means, 1) + 2 * means + np.roll(means, -1)) / 4
-    return (1 + (1 - noise / spread) * (blended / means.mean() - 1)).tolist()
+    trust = 1 - noise / spread
+    blended = trust * means + (1 - trust) * (np.roll(means, 1) + np.roll(means, -1)) / 2
+    return (1 + trust * (blended / means.mean() - 1)).tolist()

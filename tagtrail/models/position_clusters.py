@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tagtrail.feeds import ITEM, TAG
 from tagtrail.functions.movement import is_located
 from tagtrail.iteration import IterationState
-from tagtrail.operators.relational import with_group_totals
+from tagtrail.operators.relational import join_summary, with_group_totals
 from tagtrail.operators.sightings import latest_events
 from tagtrail.session import checkpoint
 
@@ -80,7 +80,7 @@ def _assign(points: DataFrame, centres: DataFrame) -> DataFrame:
         return F.struct((dx * dx + dy * dy).alias("distance"), centre.alias("centre"))
 
     nearest = F.array_min(F.transform("all", by_distance))["centre"]
-    return points.join(per_floor, FLOOR).withColumn("nearest", nearest).select(*points.columns, "nearest.*")
+    return join_summary(points, per_floor, FLOOR).withColumn("nearest", nearest).select(*points.columns, "nearest.*")
 
 
 def _seed_centres(cells: pd.DataFrame, clusters: int, seed: int) -> pd.DataFrame:

@@ -45,6 +45,12 @@ def score_stray_crossings(crossings: DataFrame, events: DataFrame) -> DataFrame:
     return signs.withColumn("stray_score", score).withColumn("stray", F.col("stray_score") > 0.5)
 
 
+def without_strays(crossings: DataFrame, events: DataFrame) -> DataFrame:
+    """Leave out the stray crossings, except those of tags that no ceiling reader has placed anywhere."""
+    strays = score_stray_crossings(crossings, events).where(F.col("stray") & (F.col("movement") != "unread"))
+    return crossings.join(strays.select(*THRESHOLD.key), THRESHOLD.key, "left_anti")
+
+
 def crossing_signs(crossings: DataFrame, events: DataFrame) -> DataFrame:
     """Describe each crossing by three signs.
 

@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tagtrail.operators.relational import join_summary
 from tagtrail.session import checkpoint
 
 
@@ -36,7 +37,7 @@ def predict_by_votes(
             .agg(F.min(F.struct(-F.col("votes"), label))[label].alias(answer))
         )
         if context.features:
-            answered = answered.join(winners, list(context.features), "left")
+            answered = join_summary(answered, winners, context.features, "left")
         else:
             answered = answered.withColumn(answer, winners.scalar())
     return answered.select(*rows.columns, F.coalesce(*answers).alias(prediction))

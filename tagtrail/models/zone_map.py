@@ -14,14 +14,14 @@ from tagtrail.models.votes import Context, predict_by_votes
 # closely but only where reads are plenty; larger ones fill the gaps.
 SQUARES = {1: 2, 2: 1, 4: 1, 8: 1}
 
+_FLOOR = ("to_fac", "to_floor")
+_CONTEXTS = (*(Context((*_FLOOR, f"x_{side}", f"y_{side}"), votes) for side, votes in SQUARES.items()), Context(_FLOOR))
+
 
 def predict_zones(events: DataFrame, split_at: datetime) -> DataFrame:
     """Learn each floor's map from the located reads before `split_at`, and add `predicted_zone` to the later ones."""
     squares = {f"{axis}_{side}": F.floor(F.col(f"to_{axis}") / side) for side in SQUARES for axis in "xy"}
     located = events.where(is_located()).withColumns(squares)
     earlier = F.col(ITEM.time) < F.lit(split_at)
-    floor = ("to_fac", "to_floor")
-    contexts = [Context((*floor, f"x_{side}", f"y_{side}"), votes) for side, votes in SQUARES.items()]
     training = located.where(earlier & is_known("to_zone"))
-    predicted = predict_by_votes(training, located.where(~earlier), "to_zone", [*contexts, Context(floor)], "predicted_zone")
-    return predicted.drop(*squares)
+    return predict_by_votes(training, located.where(~earlier), "to_zone", _CONTEXTS, "predicted_zone").drop(*squares)

@@ -2,7 +2,7 @@
 
 This is the alternating star contraction of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014),
 which takes a logarithmic number of passes. As in Park et al., "Partition Aware Connected Component Computation in
-Distributed Systems" (2016), each task also contracts whatever its own share of the edges connects.
+Distributed Systems" (2016), each task also merges whatever its own share of the edges connects.
 """
 
 import sys
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtrail.iteration import IterationState
+from tagtrail.operators.relational import join_summary
 
 # Tasks get this module's functions by value, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -31,13 +32,15 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
     """
 
     def contract(links: DataFrame) -> DataFrame:
-        return links.mapInArrow(lambda batches: _contract(batches, edges_per_chunk), "node string, root string")
+        # Sorting brings a node's links together, and makes a task that is run again cut the same chunks.
+        ordered = links.sortWithinPartitions("node", "root")
+        return ordered.mapInArrow(lambda batches: _contract(batches, edges_per_chunk), "node string, root string")
 
     # Contracting before the shuffle leaves a hub one link per chunk, so that it cannot overload a task after it.
     links = contract(edges.toDF("node", "root"))
     state = IterationState(edges.sparkSession)
     while True:
-        links = state.advance(contract(links.repartition("node").sortWithinPartitions("node")))
+        links = state.advance(contract(links.repartition("node")))
         if _are_stars(links):
             return links.distinct()
         links = _skip_a_generation(links)
@@ -46,7 +49,7 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
 def _skip_a_generation(links: DataFrame) -> DataFrame:
     """Point each link at its root's own least root. This is a join, so Spark can split a root with many links."""
     elders = links.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("elder"))
-    return links.join(elders, "root", "left").select("node", F.coalesce("elder", "root").alias("root"))
+    return join_summary(links, elders, ["root"], "left").select("node", F.coalesce("elder", "root").alias("root"))
 
 
 def _are_stars(links: DataFrame) -> bool:

@@ -21,7 +21,8 @@ LOAD_GAP = timedelta(seconds=30)
 
 def door_throughput(crossings: DataFrame) -> DataFrame:
     """Count each door's crossings per hour, with the running `balance` of inbound minus outbound."""
-    hourly = crossings.groupBy(or_absent("threshold").alias("threshold"), truncated(TIME, HOUR).alias("hour_start")).agg(
+    door, hour = or_absent("threshold").alias("threshold"), truncated(TIME, HOUR).alias("hour_start")
+    hourly = crossings.groupBy(door, hour).agg(
         F.count("*").alias("crossings"),
         F.count_distinct(TAG).alias("tags"),
         F.count_if(F.col("to_zone") == INSIDE).alias("inbound"),
@@ -50,8 +51,8 @@ def with_loads(crossings: DataFrame, gap: timedelta = LOAD_GAP) -> DataFrame:
 
 def door_loads(crossings: DataFrame, item_file: DataFrame, gap: timedelta = LOAD_GAP) -> DataFrame:
     """List each load's contents by product. A tag that bounces in the doorway counts once."""
-    tags = with_loads(crossings, gap).select(*LOAD, "load_end", TAG).distinct()
-    contents = assign_product_codes(tags, item_file).groupBy(*LOAD, "load_end", "upc_nbr").agg(F.count("*").alias("qty"))
+    tags = assign_product_codes(with_loads(crossings, gap).select(*LOAD, "load_end", TAG).distinct(), item_file)
+    contents = tags.groupBy(*LOAD, "load_end", "upc_nbr").agg(F.count("*").alias("qty"))
     # The window sees one row per product, not per crossing.
     return contents.withColumn("load_qty", F.sum("qty").over(Window.partitionBy(*LOAD)))
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tagtrail.feeds import TAG, Feed
 from tagtrail.functions.movement import or_zero
 from tagtrail.functions.times import SECOND, shifted, truncated
-from tagtrail.operators.relational import first_per_key, time_span
+from tagtrail.operators.relational import first_per_key, join_summary, time_span
 from tagtrail.session import checkpoint
 
 ARRIVAL_ORDER = ("received_at", "msg_id")
@@ -57,7 +57,7 @@ def repeated_deliveries(events: DataFrame, history: DataFrame, feed: Feed) -> Da
         *feed.key, F.col("msg_id").alias("kept_msg_id"), F.col("values").alias("kept_values")
     )
     return (
-        messages.join(winners, feed.key)
+        join_summary(messages, winners, feed.key)
         .where(~F.col("msg_id").eqNullSafe(F.col("kept_msg_id")))
         .select(
             F.lit(feed.name).alias("feed"),
@@ -91,5 +91,6 @@ def classify_backfill(lines: DataFrame, history: DataFrame, feed: Feed) -> DataF
         .distinct()
     )
     status = F.when(F.col("stored"), "stored").when(position > F.col("first"), "repeat").otherwise("added")
-    judged = good.join(firsts.join(stored, feed.key, "left"), feed.key).select(*lines.columns, status.alias("status"))
-    return judged.unionByName(lines.where(~F.col("readable")).withColumn("status", F.lit("bad")))
+    judged = join_summary(good, firsts.join(stored, feed.key, "left"), feed.key)
+    bad = lines.where(~F.col("readable")).withColumn("status", F.lit("bad"))
+    return judged.select(*lines.columns, status.alias("status")).unionByName(bad)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tagtrail.functions.barcodes import check_digit, format_fault, gtin14
 from tagtrail.functions.sgtin import MAX_COMPANY_DIGITS, MIN_COMPANY_DIGITS, SERIAL_LIMIT, as_hex, as_uri
-from tagtrail.operators.relational import with_computed_once, with_group_totals
+from tagtrail.operators.relational import join_summary, with_computed_once, with_group_totals
 from tagtrail.operators.timeline import time_slice, with_running_sum
 
 UPC_LENGTH = 12
@@ -91,7 +91,8 @@ def allocate_serials(requests: DataFrame) -> DataFrame:
         F.coalesce(time_slice(wanted, "requested_at"), F.shiftright("order_no", 16)).alias("no"),
     )
     numbered = with_running_sum(wanted, "through", "count", ["product"], slices, ["requested_at", "order_no"])
-    ranges = numbered.join(tops, "product", "left").withColumn("last", F.coalesce("top", F.lit(0)) + F.col("through"))
+    last = F.coalesce("top", F.lit(0)) + F.col("through")
+    ranges = join_summary(numbered, tops, ["product"], "left").withColumn("last", last)
     # A huge range is cut into blocks, which are spread over tasks before they become rows.
     starts = F.sequence(F.col("last") - F.col("count") + 1, "last", F.lit(_SERIALS_PER_BLOCK))
     blocks = ranges.withColumn("first", F.explode(starts)).repartition(
@@ -112,7 +113,7 @@ def label_read_rates(labels: DataFrame, registry: DataFrame) -> DataFrame:
         .join(registry.select("epc_hex", F.lit(True).alias("was_read")), "epc_hex", "left")
     )
     return (
-        printed.join(facts, "epc_hex")
+        join_summary(printed, facts, ["epc_hex"])
         .groupBy("order_no")
         .agg(
             F.count("*").alias("label_count"),

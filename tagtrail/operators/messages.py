@@ -3,7 +3,7 @@
 from datetime import timedelta
 from functools import cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagtrail.feeds import TAG, Feed
@@ -12,6 +12,7 @@ from tagtrail.functions.movement import or_zero
 from tagtrail.functions.text import is_filled, parse_decimal
 from tagtrail.functions.times import micros, micros_between, parse_iso_time, period_no
 from tagtrail.operators.relational import with_computed_once
+from tagtrail.operators.timeline import bursts
 from tagtrail.schemas import DELIVERY, QUARANTINE
 
 BATCH_PERIOD = timedelta(seconds=25)
@@ -105,3 +106,16 @@ def batch_statistics(inspected: DataFrame, feed: Feed, late_after: timedelta) ->
         F.count_if(delay < 0).alias("early"),
         F.max(delay).alias("max_delay_us"),
     )
+
+
+def silences(messages: DataFrame, longer_than: timedelta) -> DataFrame:
+    """Find, per `feed`, the pauses between consecutive arrivals that exceed a given length."""
+    # The window sees one row per period of that length, however many messages arrive.
+    last_before = F.lag("last_at").over(Window.partitionBy("feed").orderBy("burst_no"))
+    pause = micros_between("silent_from", "silent_until")
+    return (
+        bursts(messages, ["feed"], "received_at", longer_than)
+        .select("feed", last_before.alias("silent_from"), F.col("first_at").alias("silent_until"))
+        .withColumn("pause_us", pause)
+        .where(F.col("pause_us") > micros(longer_than))
+    )

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtrail.feeds import TAG
+from tagtrail.operators.relational import join_summary
 from tagtrail.operators.tags import decode_tags, with_sgtin_code, with_tag_fields
 
 # A site-made tag starts with its product's code, which has one of these lengths.
@@ -31,18 +32,18 @@ def lookup_custom_codes(
     """
     codes = (
         item_file.where(F.length("upc").isin(*prefix_lengths))
-        .groupBy(F.col("upc").alias("_prefix"))
-        .agg(F.min("line_no").alias("_line_no"))
+        .groupBy("upc")
+        .agg(F.min("line_no").alias("line_no"))
+        .selectExpr("upc AS _prefix", "struct(line_no, upc) AS _match")
     )
-    match = F.struct(F.col("_line_no").alias("line_no"), F.col("_prefix").alias("code"))
-    matched = rows.withColumn("_best", F.lit(None).cast("struct<line_no: bigint, code: string>"))
-    for length in prefix_lengths:
+    matched, matches = rows, {length: f"_match_{length}" for length in prefix_lengths}
+    for length, name in matches.items():
         # A shorter tag is looked up whole, which can only find a line that its own length finds too.
-        candidates = matched.withColumn("_prefix", F.substring(TAG, 1, length)).join(codes, "_prefix", "left")
-        best = F.least("_best", F.when(F.col("_line_no").isNotNull(), match))
-        matched = candidates.select(*rows.columns, best.alias("_best"))
-    code = F.coalesce("_best.code", F.substring(TAG, 1, max(prefix_lengths)))
-    return matched.select(*rows.columns, code.alias("upc_nbr"), "_best.line_no")
+        prefixed = matched.withColumn("_prefix", F.substring(TAG, 1, length))
+        matched = join_summary(prefixed, codes.withColumnRenamed("_match", name), ["_prefix"], "left")
+    first = F.array_min(F.array(*matches.values()))
+    code = F.coalesce(first["upc"], F.substring(TAG, 1, max(prefix_lengths)))
+    return matched.withColumns({"upc_nbr": code, "line_no": first["line_no"]}).drop("_prefix", *matches.values())
 
 
 def assign_product_codes(

@@ -34,12 +34,21 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return rows.withColumn("_rank", rank).where(F.col("_rank") <= count).drop("_rank")
 
 
+def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows to a table that was aggregated by the join keys, so that a hot key can be split over tasks.
+
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle. Spark would reuse the
+    aggregate's partitioning instead, and so is kept from recognising it.
+    """
+    return rows.join(with_computed_once(summary, keys[0], F.col(keys[0])), list(keys), how)
+
+
 def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:
     """Add aggregates of each row's group, whose keys must not be null.
 
     A window would send a whole group through one task; an aggregate and a join can both split it.
     """
-    return rows.join(rows.groupBy(*keys).agg(*totals), list(keys))
+    return join_summary(rows, rows.groupBy(*keys).agg(*totals), keys)
 
 
 def time_span(rows: DataFrame, time: str) -> tuple[datetime, datetime] | None:

@@ -80,11 +80,11 @@ def misplaced_tags(master: DataFrame, catalog: DataFrame, departments: DataFrame
 
 def missing_tags(master: DataFrame, catalog: DataFrame, as_of: datetime, unseen_for: timedelta) -> DataFrame:
     """List the tags that never left through a door but have not been seen for longer than `unseen_for`."""
-    days_unseen = floor_div(micros_between("last_obsv_time", F.lit(as_of)), micros(DAY))
+    days_unseen = floor_div(micros_between("last_obsv_time", F.lit(as_of)), micros(DAY)).alias("days_unseen")
     return (
         master.where((F.col("facility") != OUTSIDE) & (F.col("last_obsv_time") < F.lit(as_of - unseen_for)))
         .join(catalog, "upc_nbr", "left")
-        .select(TAG, "upc_nbr", "facility", "zone_name", "last_obsv_time", days_unseen.alias("days_unseen"), "item_cost")
+        .select(TAG, "upc_nbr", "facility", "zone_name", "last_obsv_time", days_unseen, "item_cost")
     )
 
 

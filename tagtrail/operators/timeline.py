@@ -84,11 +84,12 @@ def _with_lags(
     # The rows that close a slice are lent to the slices whose first rows look back at them.
     closing = first_per_key(hot, [key, "_slice"], [backward(name) for name in order], len(names))
     across = Window.partitionBy(key).orderBy(*map(forward, order))
-    borrowers = F.array_compact(F.array(*(F.lead("_slice", step).over(across) for step in steps)))
-    lent = closing.withColumn("_to", borrowers).withColumn("_slice", F.explode(F.array_except("_to", F.array("_slice"))))
+    following = F.array_compact(F.array(*(F.lead("_slice", step).over(across) for step in steps)))
+    addressed = closing.withColumn("_borrowers", F.array_except(following, F.array("_slice")))
+    lent = addressed.withColumn("_slice", F.explode("_borrowers")).drop("_borrowers")
     in_slice = Window.partitionBy(key, "_slice").orderBy(*map(forward, order))
     return (
-        _with_lent(sliced, lent.drop("_to"))
+        _with_lent(sliced, lent)
         .withColumns({name: F.lag(value, step).over(in_slice) for name, step in zip(names, steps, strict=True)})
         .where(~F.col("_lent"))
         .drop("_slice", "_lent")

@@ -7,6 +7,7 @@ from tagtrail.feeds import ITEM, TAG
 from tagtrail.functions.movement import has_known_place
 from tagtrail.functions.text import or_absent
 from tagtrail.functions.times import seconds_between
+from tagtrail.operators.relational import join_summary
 from tagtrail.operators.timeline import runs, time_slice, with_previous, with_running_sum
 from tagtrail.session import checkpoint
 
@@ -51,7 +52,7 @@ def dwell_times(visits: DataFrame) -> DataFrame:
     ranked = with_running_sum(dwells.groupBy(*ZONE, "dwell").count(), "rank", "count", ZONE, value_range, ["dwell"])
     percentiles = {"median_s": 50, "p90_s": 90, "max_s": 100}
     return (
-        ranked.join(totals, list(ZONE))
+        join_summary(ranked, totals, ZONE)
         .groupBy(*totals.columns)
         .agg(
             *(

@@ -34,7 +34,8 @@ def _commission(data: Dataset, digits: int) -> DataFrame:
 def rejected_label_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, per print order, the requests for which no tag can be encoded, by their first problem."""
     checked = labels.check_requests(Dataset(spark, data_dir).table("label_requests"))
-    return checked.where(F.col("problem").isNotNull()).groupBy("order_no", "problem").agg(F.count("*").alias("requests"))
+    rejected = checked.where(F.col("problem").isNotNull())
+    return rejected.groupBy("order_no", "problem").agg(F.count("*").alias("requests"))
 
 
 def allocate_serials(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tagtrail.feeds import ITEM, TAG, THRESHOLD
 from tagtrail.models import door_traffic, position_clusters, smoothing_weights, stray_crossings, trails, zone_map
+from tagtrail.operators.inventory import count_cells
+from tagtrail.operators.product_codes import assign_product_codes
+from tagtrail.operators.sightings import last_known_location
 from tagtrail.operators.zones import zone_visits
 from tagtrail.places import CHECKOUT
 from tagtrail.plans._common import AS_OF
@@ -60,3 +63,11 @@ def score_stray_crossings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each crossing as real or stray from its confidence, bounces and the reads around it."""
     data = Dataset(spark, data_dir)
     return stray_crossings.score_stray_crossings(data.history(THRESHOLD), data.history(ITEM))
+
+
+def inventory_without_strays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count stock per product and place from the histories, with stray crossings kept from moving any tag."""
+    data = Dataset(spark, data_dir)
+    events, crossings = data.histories()
+    located = last_known_location(events, stray_crossings.without_strays(crossings, events))
+    return count_cells(assign_product_codes(located, data.item_file()))

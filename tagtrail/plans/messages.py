@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from tagtrail.feeds import FEEDS, ITEM, THRESHOLD, Feed
 from tagtrail.functions.movement import squared_distance
 from tagtrail.operators import history
-from tagtrail.operators.messages import batch_statistics, inspect_messages, parse_events, rejected_messages
+from tagtrail.operators.messages import batch_statistics, inspect_messages, parse_events, rejected_messages, silences
 from tagtrail.operators.relational import union_all
 from tagtrail.operators.subscriptions import Subscription, filter_events, route_events
-from tagtrail.plans._common import new_installation
+from tagtrail.plans._common import named, new_installation
 from tagtrail.session import concurrently
 from tagtrail.settings import Periods
 from tagtrail.sources.dataset import Dataset
@@ -55,6 +55,12 @@ def batch_row_counts(
     return union_all(batch_statistics(inspect_messages(data.messages(feed), feed), feed, late_after) for feed in FEEDS)
 
 
+def feed_outages(spark: SparkSession, data_dir: str, *, longer_than: timedelta = Periods.batch) -> DataFrame:
+    """List the times during which a feed delivered nothing for longer than one batch period."""
+    data = Dataset(spark, data_dir)
+    return silences(union_all(named(feed, data.messages(feed)) for feed in FEEDS), longer_than)
+
+
 def route_item_subscriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliver each item event to every subscription whose conditions it meets."""
     data = Dataset(spark, data_dir)

@@ -28,4 +28,5 @@ def statement(name: str) -> str:
         definitions[relation] = text
 
     define(name)
-    return "WITH " + ",\n".join(f"{used} AS (\n{text})" for used, text in definitions.items()) + f"\nSELECT * FROM {name}"
+    clauses = ",\n".join(f"{used} AS (\n{text})" for used, text in definitions.items())
+    return f"WITH {clauses}\nSELECT * FROM {name}"

@@ -8,7 +8,8 @@ WITH split_files AS (
     SELECT file_id, line_no, feed, string_split(line, ',') AS f,
         try_strptime(f[if(feed = 'item', 14, 2)], '%m/%d/%Y %I:%M:%S %p') AT TIME ZONE 'UTC' AS line_time,
         len(f) = if(feed = 'item', 14, 8) AND f[1] <> '' AND line_time IS NOT NULL AND list_bool_and([
-            regexp_full_match(n, '([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?)?') FOR n IN if(feed = 'item', f[10:13], f[6:6])
+            regexp_full_match(n, '([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?)?')
+            FOR n IN if(feed = 'item', f[10:13], f[6:6])
         ]) AS good,
         if(good, f[1], NULL) AS epc_nbr,
         if(good, line_time, NULL) AS event_time,

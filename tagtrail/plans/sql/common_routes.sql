@@ -6,7 +6,8 @@ WITH routes AS (
     JOIN zone_visits c ON c.epc_nbr = a.epc_nbr AND c.facility = a.facility AND c.visit_no = a.visit_no + 2
     GROUP BY ALL
 )
-SELECT facility, row_number() OVER (PARTITION BY facility ORDER BY tags DESC, zone_1, zone_2, zone_3)::INT AS route_rank,
+SELECT facility,
+    row_number() OVER (PARTITION BY facility ORDER BY tags DESC, zone_1, zone_2, zone_3)::INT AS route_rank,
     zone_1, zone_2, zone_3, trips, tags
 FROM routes
 QUALIFY route_rank <= 10

@@ -1,5 +1,6 @@
 WITH counted AS (
-    SELECT upc_nbr, coalesce(nullif(floor, ''), 'ABSENT') AS floor, coalesce(nullif(zone_name, ''), 'ABSENT') AS zone_name,
+    SELECT upc_nbr, coalesce(nullif(floor, ''), 'ABSENT') AS floor,
+        coalesce(nullif(zone_name, ''), 'ABSENT') AS zone_name,
         coalesce(nullif(facility, ''), 'ABSENT') AS facility, count(*) AS qty
     FROM refresh_tag_master
     GROUP BY ALL

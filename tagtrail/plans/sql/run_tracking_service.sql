@@ -4,9 +4,12 @@ WITH refreshes AS (
     WHERE reason IS NULL
 ), masters AS (
     SELECT * FROM refreshes JOIN master_candidates ON received_at IS NULL OR received_at < as_of
-    QUALIFY row_number() OVER (PARTITION BY as_of, epc_nbr ORDER BY last_obsv_time DESC NULLS LAST, source NULLS FIRST) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY as_of, epc_nbr ORDER BY last_obsv_time DESC NULLS LAST, source NULLS FIRST
+    ) = 1
 ), versions AS (
-    SELECT upc_nbr, coalesce(nullif(floor, ''), 'ABSENT') AS floor, coalesce(nullif(zone_name, ''), 'ABSENT') AS zone_name,
+    SELECT upc_nbr, coalesce(nullif(floor, ''), 'ABSENT') AS floor,
+        coalesce(nullif(zone_name, ''), 'ABSENT') AS zone_name,
         coalesce(nullif(facility, ''), 'ABSENT') AS facility, count(*) AS qty, as_of AS last_updt_time, as_of
     FROM masters
     GROUP BY ALL

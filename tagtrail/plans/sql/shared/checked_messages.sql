@@ -6,7 +6,8 @@ WITH documents AS (
     FROM (
         SELECT 'item' AS feed, *,
             ['fromX', 'fromY', 'toX', 'toY'] AS numbers,
-            ['epc', 'tagId', 'jobId', 'fromZone', 'fromFloor', 'toZone', 'toFloor', 'fromFacility', 'toFacility'] AS texts
+            ['epc', 'tagId', 'jobId', 'fromZone', 'fromFloor', 'toZone', 'toFloor', 'fromFacility', 'toFacility']
+                AS texts
         FROM item_messages
         UNION ALL
         SELECT 'threshold', *, ['confidence'], ['epc', 'fromZone', 'toZone', 'threshold', 'jobId', 'jobName']

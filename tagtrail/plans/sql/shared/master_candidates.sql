@@ -2,4 +2,5 @@
 SELECT * FROM epc_master
 UNION ALL BY NAME
 SELECT s.*, last_obsv_time AS last_updt_time, upc_nbr
-FROM (SELECT * FROM stored_sightings UNION ALL BY NAME SELECT * FROM live_sightings) s JOIN product_codes USING (epc_nbr)
+FROM (SELECT * FROM stored_sightings UNION ALL BY NAME SELECT * FROM live_sightings) s
+JOIN product_codes USING (epc_nbr)

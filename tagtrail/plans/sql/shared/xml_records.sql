@@ -1,7 +1,9 @@
 -- The complete records of the XML exports, as maps from child to text. Covers flat records and named entities.
 WITH records AS (
     SELECT file_id, feed,
-        unnest(regexp_extract_all(file_text, '(?s)<is_(?:item_event|thresh)>(.*?)</is_(?:item_event|thresh)>', 1)) AS xml
+        unnest(regexp_extract_all(
+            file_text, '(?s)<is_(?:item_event|thresh)>(.*?)</is_(?:item_event|thresh)>', 1
+        )) AS xml
     FROM export_files
     WHERE file_format = 'xml'
 )

@@ -1,5 +1,6 @@
 WITH passages AS (
-    SELECT to_zone, threshold AS to_door, lag(to_zone) OVER by_tag AS side_before, lag(threshold) OVER by_tag AS from_door,
+    SELECT to_zone, threshold AS to_door,
+        lag(to_zone) OVER by_tag AS side_before, lag(threshold) OVER by_tag AS from_door,
         (epoch_us(observation_time) - epoch_us(lag(observation_time) OVER by_tag)) / 1000000 AS transit
     FROM threshold_hist
     WHERE to_zone IN ('IN', 'OUT') AND threshold <> ''

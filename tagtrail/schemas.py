@@ -123,4 +123,4 @@ def with_missing(rows: DataFrame, schema: Schema) -> DataFrame:
     """Add those of the schema's columns that `rows` lacks, as nulls."""
     present = set(rows.columns)
     nulls = [f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in schema.items() if name not in present]
-    return rows.selectExpr("*", *nulls)
+    return rows.selectExpr("*", *nulls) if nulls else rows

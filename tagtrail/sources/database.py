@@ -75,7 +75,8 @@ class DatabaseTable(Table):
         with self._loaded(adopted) as scratch:
             if self._database.dialect.embedded:
                 # No row can have been loaded twice, so the scratch table needs no second copy.
-                self._execute(f'ALTER TABLE "{scratch}" ADD {primary_key}', f'RENAME TABLE "{scratch}" TO "{self.name}"')
+                self._execute(f'ALTER TABLE "{scratch}" ADD {primary_key}')
+                self._execute(f'RENAME TABLE "{scratch}" TO "{self.name}"')
             else:
                 self._execute(definition, self._insert(scratch))
 

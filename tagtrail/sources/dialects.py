@@ -44,7 +44,9 @@ class Dialect(NamedTuple):
         return _replaced(rows, numbers, [(new, old) for old, new in self.character_stand_ins])
 
 
-def _replaced(rows: DataFrame, numbers: Sequence[tuple[float, float]], characters: Sequence[tuple[str, str]]) -> DataFrame:
+def _replaced(
+    rows: DataFrame, numbers: Sequence[tuple[float, float]], characters: Sequence[tuple[str, str]]
+) -> DataFrame:
     texts = [name for name, kind in rows.dtypes if kind == "string"]
     for old, new in characters:
         rows = rows.withColumns({name: F.replace(name, F.lit(old), F.lit(new)) for name in texts})

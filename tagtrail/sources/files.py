@@ -88,27 +88,24 @@ class Journal:
         self._initial = initial
         self._lock = threading.Lock()
 
-    def exists(self) -> bool:
-        """Tell whether the document was ever saved."""
-        return self._version() > 0
+    def version(self) -> int:
+        """Return how many times the document has been saved."""
+        names = self._folder.names()
+        return max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
 
     def read(self) -> Any:
         """Return the document as last saved."""
         with self._lock:
-            return self._load(self._version())
+            return self._load(self.version())
 
     def update(self, change: Callable[[Any], Any]) -> None:
         """Save `change(document)`. Threads may share a journal, but only one process may write it."""
         with self._lock:
-            version = self._version()
+            version = self.version()
             self._folder.write_text(_file_name(version + 1), json.dumps(change(self._load(version)), indent=1))
             # The version before stays for readers in other processes that have just listed it.
             self._folder.discard(_file_name(version - 1))
 
-    def _version(self) -> int:
-        names = self._folder.names()
-        return max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
-
     def _load(self, version: int) -> Any:
         return json.loads(self._folder.read_text(_file_name(version))) if version else self._initial
 

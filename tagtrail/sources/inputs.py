@@ -21,7 +21,7 @@ class Source:
 
     path: str = ""
     format: str = "parquet"
-    options: Mapping[str, str] = field(default_factory=dict)
+    options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
 
 def stream_files(spark: SparkSession, source: Source, schema: Schema) -> DataFrame:

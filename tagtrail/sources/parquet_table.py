@@ -14,6 +14,7 @@ from typing import Any, Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagtrail.functions.times import not_before
 from tagtrail.operators.history import new_events
 from tagtrail.operators.relational import union_all
 from tagtrail.schemas import conform, ddl, empty
@@ -28,6 +29,9 @@ MAX_PARTS = 16
 _ADDED = "added"
 _UPSERTED = "upserted"
 
+# An extra column in every part: the version of the index when the part was written.
+_VERSION = "_version"
+
 
 class ParquetTable(Table):
     """A table in a folder.
@@ -47,7 +51,7 @@ class ParquetTable(Table):
         self._rewriting = threading.RLock()
 
     def create(self) -> None:
-        if not self._index.exists():
+        if self._index.version() == 0:
             self._index.update(lambda index: index)
 
     def read(self) -> DataFrame:
@@ -67,8 +71,7 @@ class ParquetTable(Table):
             self._commit(rows, _ADDED, instead_of=self._parts())
 
     def expire(self, before: datetime, received_before: datetime | None = None) -> None:
-        expired = F.col(self.spec.time) < F.lit(before)
-        kept = F.col(self.spec.time).isNull() | ~expired
+        expired, kept = F.col(self.spec.time) < F.lit(before), not_before(self.spec.time, before)
         if received_before is not None:
             waiting = F.col("received_at") >= F.lit(received_before)
             expired, kept = expired & (F.col("received_at").isNull() | ~waiting), kept | waiting
@@ -95,26 +98,22 @@ class ParquetTable(Table):
         return self._index.read()["parts"]
 
     def _scan(self, parts: Sequence[str]) -> DataFrame:
-        if not parts:
-            return empty(self._spark, self.spec.schema)
-        paths = [part if _is_adopted(part) else self._folder.path_of(part) for part in parts]
-        return self._spark.read.schema(ddl(self.spec.schema)).parquet(*paths)
+        """Read parts as they are. Adopted data gets a scan of its own, since it may lie in partition folders."""
+        schema = {**self.spec.schema, _VERSION: "bigint"}
+        own = [self._folder.path_of(part) for part in parts if not _is_adopted(part)]
+        groups = [paths for paths in (own, list(filter(_is_adopted, parts))) if paths]
+        scans = [self._spark.read.schema(ddl(schema)).parquet(*paths) for paths in groups]
+        return union_all(scans) if scans else empty(self._spark, schema)
 
     def _merged(self, parts: Sequence[str]) -> DataFrame:
-        """Read parts, oldest first, leaving out the rows whose key a later part upserts."""
-        upserts = [(no, part) for no, part in enumerate(parts) if no > 0 and _is_upsert(part)]
-        if not upserts:
-            # Adopted data gets its own scan, since it may be laid out in partition folders.
-            adopted = [part for part in parts if _is_adopted(part)]
-            own = [part for part in parts if not _is_adopted(part)]
-            return self._scan(own).unionByName(self._scan(adopted)) if adopted else self._scan(own)
-        numbered = [self._scan([part]).withColumn("_part_no", F.lit(no)) for no, part in enumerate(parts)]
-        newest = union_all(numbered[no] for no, _ in upserts).groupBy(*self.spec.key).max("_part_no")
-        newest = newest.toDF(*(f"_new_{name}" for name in (*self.spec.key, "part_no")))
-        same_key = [F.col(name) == F.col(f"_new_{name}") for name in self.spec.key]
-        outdated = [*same_key, F.col("_part_no") < F.col("_new_part_no")]
-        current = union_all(numbered[:-1]).join(newest, outdated, "left_anti").unionByName(numbered[-1])
-        return current.select(*self.spec.schema)
+        """Read parts, given oldest first, leaving out the rows whose key a later part upserts."""
+        rows = self._scan(parts)
+        if upserts := list(filter(_is_upsert, parts[1:])):
+            newest = self._scan(upserts).groupBy(*self.spec.key).agg(F.max(_VERSION).alias(_VERSION))
+            same_key = " AND ".join(f"stored.{name} = newest.{name}" for name in self.spec.key)
+            outdated = F.expr(f"{same_key} AND coalesce(stored.{_VERSION}, -1) < newest.{_VERSION}")
+            rows = rows.alias("stored").join(newest.alias("newest"), outdated, "left_anti")
+        return rows.selectExpr(*self.spec.schema)
 
     def _add(self, rows: DataFrame, kind: str, receipt: Receipt | None) -> None:
         if receipt is None or not self.has_seen(receipt):
@@ -140,7 +139,8 @@ class ParquetTable(Table):
     ) -> None:
         part = self._folder.reserve(kind)
         try:
-            conform(rows, self.spec.schema).write.parquet(self._folder.path_of(part))
+            versioned = conform(rows, self.spec.schema).selectExpr("*", f"{self._index.version()}L AS {_VERSION}")
+            versioned.write.parquet(self._folder.path_of(part))
         except Exception:
             self._folder.discard(part)
             raise

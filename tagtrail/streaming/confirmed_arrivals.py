@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tagtrail.feeds import ITEM, TAG, THRESHOLD
 from tagtrail.operators.doors import confirm_arrivals
 from tagtrail.operators.history import near_in_time
+from tagtrail.operators.relational import join_summary
 from tagtrail.places import INSIDE
 from tagtrail.session import checkpoint
 from tagtrail.sources.tables import Receipt, TableSpec
@@ -53,4 +54,4 @@ def start_confirmed_arrivals(
 
 def _near(stored: DataFrame, rows: DataFrame, time: str, **margins: timedelta) -> DataFrame:
     """Narrow a table to the tags of `rows` and the time around them."""
-    return near_in_time(stored, rows, time, **margins).join(rows.select(TAG).distinct(), TAG, "left_semi")
+    return join_summary(near_in_time(stored, rows, time, **margins), rows.select(TAG).distinct(), [TAG], "left_semi")

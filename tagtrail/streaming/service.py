@@ -4,8 +4,7 @@ import logging
 import threading
 from collections.abc import Callable
 from datetime import UTC, datetime
-
-from pyspark.sql import functions as F
+from typing import Any
 
 from tagtrail.functions.times import EPOCH, instant, micros, period_no
 from tagtrail.installation import Installation
@@ -28,8 +27,8 @@ class TrackingService:
         self._site = site
         self._clock = clock
         self._stopping = threading.Event()
-        # The ends of the periods that still await their refresh, in epoch microseconds.
-        self._due = Journal(site.spark, site.checkpoint_folder("refreshes"), initial=[])
+        # The ends, in epoch microseconds, of the periods that await their refresh and of the last that had one.
+        self._refreshes = Journal(site.spark, site.checkpoint_folder("refreshes"), initial={"due": [], "last": 0})
 
     def run(self) -> None:
         """Work once per batch period until `stop` is called."""
@@ -43,7 +42,7 @@ class TrackingService:
         now = self._clock()
         self._site.create_tables(STOCK_TABLES)
         catch_up(self._site, extra_sinks=[self._note_refreshes])
-        for end in self._due.read():
+        for end in self._refreshes.read()["due"]:
             if instant(end) > now or self._stopping.is_set():
                 break
             self._refresh(end)
@@ -54,12 +53,17 @@ class TrackingService:
 
     def _note_refreshes(self, batch: Batch) -> None:
         period = self._site.settings.periods.refresh
-        end = (period_no("received_at", period) + 1) * F.lit(micros(period))
+        period_end = (period_no("received_at", period) + 1) * micros(period)
         # One number per period that the batch spans, however many events it has.
-        ends = [row[0] for row in batch.events.select(end).distinct().collect()]
-        self._due.update(lambda due: sorted({*due, *ends}))
+        ends = [row[0] for row in batch.events.select(period_end).distinct().collect()]
+
+        def add_due(refreshes: dict[str, Any]) -> dict[str, Any]:
+            # Messages that turn up after their period's refresh make the last one run again; time never goes back.
+            return refreshes | {"due": sorted({max(end, refreshes["last"]) for end in refreshes["due"] + ends})}
+
+        self._refreshes.update(add_due)
 
     def _refresh(self, end: int) -> None:
         refresh(self._site, as_of=instant(end), received_before=instant(end))
-        self._due.update(lambda due: [other for other in due if other != end])
+        self._refreshes.update(lambda refreshes: {"due": [due for due in refreshes["due"] if due > end], "last": end})
         log.info("refreshed the tag master and inventory as of %s", instant(end))

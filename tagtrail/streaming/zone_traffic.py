@@ -11,11 +11,8 @@ from tagtrail.functions.times import interval
 from tagtrail.sources.tables import Receipt, TableSpec
 from tagtrail.streaming.runner import LiveTable, StreamFolder, start_batches
 
-KEY = ("window_start", "facility", "zone_name")
-TRAFFIC = TableSpec(
-    {"window_start": "timestamp", "facility": "string", "zone_name": "string", "event_count": "bigint", "tags": "bigint"},
-    KEY,
-)
+_KEY = {"window_start": "timestamp", "facility": "string", "zone_name": "string"}
+TRAFFIC = TableSpec(_KEY | {"event_count": "bigint", "tags": "bigint"}, tuple(_KEY))
 
 WINDOW = timedelta(minutes=2)
 SLIDE = timedelta(minutes=1)

@@ -46,7 +46,8 @@ TAGS = [
 ]
 CODES = ["123456123458", "00123456123458", "123456123459", "96385074", "4006381333931", "E200", "12-34", "１２３", "", "7"]
 BLANKS = [None, "", "ABSENT"]
-ZONES = ["STOCKROOM", "CHECKOUT", "DENIM"] * 4 + ["denim", "DENIM ", " ", 'TV <55">, & \\', "a\r\nb", "～", "😀" * 128, *BLANKS]
+ODD_ZONES = ["denim", "DENIM ", " ", 'TV <55">, & \\', "a\r\nb", "～", "😀" * 128]
+ZONES = ["STOCKROOM", "CHECKOUT", "DENIM"] * 4 + ODD_ZONES + BLANKS
 FACILITIES = ["S1"] * 12 + ["S2", "S2", "OUT", *BLANKS]
 FLOORS = ["1"] * 6 + ["2", *BLANKS]
 DOORS = ["DC-CENTRAL/SHIP-1", "S1/DOCK", "S1/EXIT"] * 3 + ["s1/exit", *BLANKS]
@@ -54,6 +55,24 @@ SIDES = ["IN", "OUT"] * 5 + ["in", *BLANKS]
 NUMBERS = [0.0, 3.0, -0.5, 0.1 + 0.2, 12.25, 1e-7, None]
 FAULTS = [float("nan"), float("inf"), 3e38]
 DAY = 86_400
+ARRIVALS = [at(second) for second in (0, 10, 24.999999, 25, 25, 110, 119.999999, 120, 120, 124)]
+STORED_TIMES = [None, at(0), at(-7 * DAY), at(-7 * DAY - 1e-6), at(-7 * DAY + 120), at(-30 * DAY), at(DAY)]
+STORED_CELLS = {
+    "upc_nbr": CODES[:1] * 4 + ["E200", "unlisted", "ABSENT"],
+    "zone_name": ["STOCKROOM", "DENIM", "CHECKOUT", ""],
+    "facility": ["S1", "S1", "OUT", ""],
+}
+ITEM_LINES = ["a,E2001234567", "b,E200", '"c,d",E201', "c,E201,x", "d,E20112345", "e,E200", "", "E2", ",", "f,😀😀😀😀"]
+DEPARTMENT_ZONES = ["DENIM", "DENIM", "CHECKOUT", None]
+CONDITIONS = {
+    "job_id": ["J1"],
+    "epc": [CHATTY],
+    "from_zone": ["DENIM"],
+    "to_zone": ["DENIM ", "ABSENT"],
+    "from_facility": ["S1"],
+    "to_facility": ["S2"],
+    "threshold": ["S1/EXIT", "s1/exit"],
+}
 
 
 def write_awkward_data(folder: Path, seed: int = 1) -> str:
@@ -74,6 +93,7 @@ def _unique(rows: list[Record], *key: str) -> list[Record]:
 
 class _Maker(random.Random):
     def row(self, **options: list) -> Record:
+        """Pick one of the options for each column."""
         return {name: self.choice(values) for name, values in options.items()}
 
     def time(self) -> datetime:
@@ -97,7 +117,8 @@ class _Maker(random.Random):
     def members(self, feed: Feed, event: Record) -> Record:
         zone = timezone(timedelta(minutes=self.choice([0, 120, -210])))
         times = [event[feed.time].astimezone(zone).isoformat(), f"{event[feed.time]:%Y-%m-%dT%H:%M:%S.%f}9"]
-        return {field.json_member: event[field.column] for field in feed.fields} | {"observationTime": self.choice(times)}
+        members = {field.json_member: event[field.column] for field in feed.fields}
+        return members | {"observationTime": self.choice(times)}
 
     def messages(self, feed: Feed, history: list[Record]) -> list[Record]:
         events = [self.event(feed, NUMBERS) for _ in range(150)]
@@ -118,10 +139,10 @@ class _Maker(random.Random):
             for event in events + events[:30] + history[:30]
         ]
         good = json.dumps(self.members(feed, events[0]))
-        bodies += [None, "", "null", "7", "{}", f"[{good}]", good[:-9], good + good, good + "]}", good.replace('"', "'")]
+        bodies += [None, "", "null", "7", "{}"]
+        bodies += [f"[{good}]", good[:-9], good + good, good + "]}", good.replace('"', "'")]
         self.shuffle(bodies)
-        arrivals = [0, 10, 24.999999, 25, 25, 110, 119.999999, 120, 120, 124]
-        return [{"msg_id": no, "received_at": at(self.choice(arrivals)), "body": body} for no, body in enumerate(bodies)]
+        return [self.row(msg_id=[no], received_at=ARRIVALS, body=[body]) for no, body in enumerate(bodies)]
 
     def csv_file(self, feed: Feed, events: list[Record]) -> str:
         def field(value: object) -> str:
@@ -151,72 +172,59 @@ class _Maker(random.Random):
                 files += [{"feed": feed.name, "file_format": file_format, "file_text": copy} for copy in damaged]
         return [{"file_id": no, **file} for no, file in enumerate(files)]
 
+    def history(self, feed: Feed, count: int) -> list[Record]:
+        # Some tags are read only once or twice, so that either feed may have the last word on them.
+        tags = [{}] * count + [{"epc_nbr": f"RARE{no % 25}"} for no in range(40)]
+        return _unique([self.event(feed, NUMBERS * 15 + FAULTS) | tag for tag in tags], *feed.key)
+
+    def master(self, events: list[Record]) -> list[Record]:
+        newest = {row["epc_nbr"]: row[ITEM.time] for row in sorted(events, key=lambda row: row[ITEM.time])}
+        return [
+            self.row(epc_nbr=[tag], last_obsv_time=STORED_TIMES + [newest.get(tag)] * 3, floor=FLOORS, **STORED_CELLS)
+            for tag in TAGS[::2] + [f"RARE{no}" for no in range(10, 120)]
+        ]
+
+    def inventory(self) -> list[Record]:
+        options = {"floor": ["1", "", "ABSENT"], "qty": [0, 5, None], "last_updt_time": STORED_TIMES, **STORED_CELLS}
+        return _unique([self.row(**options) for _ in range(80)], "floor", *STORED_CELLS)
+
+    def catalog(self) -> list[Record]:
+        jeans = {"upc_nbr": CODES[0], "dept_nbr": 1, "retail_price": 9.99, "item_desc": "jeans", "shelf_qty": 20}
+        return [jeans] + [
+            self.row(upc_nbr=[code], dept_nbr=[2, 3, 99, None], item_cost=NUMBERS, on_hand=[-1, 4, None])
+            | self.row(avg_rate_of_sale=NUMBERS + FAULTS, shelf_qty=[0, 9, None])
+            for code in CODES[1:]
+        ]
+
+    def label_requests(self) -> list[Record]:
+        return [
+            self.row(order_no=[1, 2, 3, 70_000], barcode=CODES[:2] * 9 + CODES + ["10123456123455", None])
+            | self.row(prefix_len=[5, 6, 7, 7, 7, 12, 13, None], requested_at=STORED_TIMES)
+            | self.row(serial_no=[None, None, None, 0, 7, 12345678901, -1, 2**38 - 3, 2**38])
+            for _ in range(400)
+        ]
+
+    def subscriptions(self) -> list[Record]:
+        conditions = {name: [None] * 9 + ["", *values] for name, values in CONDITIONS.items()}
+        return [
+            self.row(filter_id=[no], feed=["item", "threshold", "other"], min_distance=[None, -1, 0, 3, 2**31 - 1])
+            | self.row(zone_transitions_only=[None, True, False], **conditions)
+            for no in range(40)
+        ]
+
     def tables(self) -> dict[str, list[Record]]:
-        # Most tags are read only a few times, so that either feed may have the last word on them.
-        rare = [{"epc_nbr": f"RARE{no % 25}"} for no in range(40)]
-        histories = {
-            feed: _unique([self.event(feed, NUMBERS * 15 + FAULTS) | tag for tag in [{}] * count + rare], *feed.key)
-            for feed, count in ((ITEM, 900), (THRESHOLD, 300))
-        }
-        newest = {row["epc_nbr"]: row[ITEM.time] for row in sorted(histories[ITEM], key=lambda row: row[ITEM.time])}
-        times = [None, at(0), at(-7 * DAY), at(-7 * DAY - 1e-6), at(-7 * DAY + 120), at(-30 * DAY), at(DAY)]
-        named = {"zone_name": ["STOCKROOM", "DENIM", "CHECKOUT", ""], "facility": ["S1", "S1", "OUT", ""]}
-        products = CODES[:1] * 4 + ["E200", "unlisted", "ABSENT"]
-        condition = {
-            name: [None] * 9 + ["", *values]
-            for name, values in {
-                "job_id": ["J1"],
-                "epc": [CHATTY],
-                "from_zone": ["DENIM"],
-                "to_zone": ["DENIM ", "ABSENT"],
-                "from_facility": ["S1"],
-                "to_facility": ["S2"],
-                "threshold": ["S1/EXIT", "s1/exit"],
-            }.items()
-        }
+        histories = {ITEM: self.history(ITEM, 900), THRESHOLD: self.history(THRESHOLD, 300)}
         return {
             "item_event_hist": histories[ITEM],
             "threshold_hist": histories[THRESHOLD],
             "item_messages": self.messages(ITEM, histories[ITEM]),
             "threshold_messages": self.messages(THRESHOLD, histories[THRESHOLD]),
             "export_files": self.export_files(histories),
-            "epc_master": [
-                self.row(epc_nbr=[tag], last_obsv_time=times + [newest.get(tag)] * 3, floor=FLOORS, upc_nbr=products, **named)
-                for tag in TAGS[::2] + [f"RARE{no}" for no in range(10, 120)]
-            ],
-            "upc_inv_loc": _unique(
-                [
-                    self.row(upc_nbr=products, floor=["1", "", "ABSENT"], qty=[0, 5, None], last_updt_time=times, **named)
-                    for _ in range(80)
-                ],
-                "upc_nbr",
-                "floor",
-                *named,
-            ),
-            "item_catalog": [
-                {"upc_nbr": CODES[0], "dept_nbr": 1, "retail_price": 9.99, "item_desc": "jeans", "shelf_qty": 20},
-                *(
-                    self.row(upc_nbr=[code], dept_nbr=[2, 3, 99, None], item_cost=NUMBERS, on_hand=[-1, 4, None])
-                    | self.row(avg_rate_of_sale=NUMBERS + FAULTS, shelf_qty=[0, 9, None])
-                    for code in CODES[1:]
-                ),
-            ],
-            "dept": [{"dept_nbr": no, "zone_name": zone} for no, zone in enumerate(["DENIM", "DENIM", "CHECKOUT", None])],
-            "item_file": [
-                {"line_no": no, "line": line}
-                for no, line in enumerate(
-                    ["a,E2001234567", "b,E200", '"c,d",E201', "c,E201,x", "d,E20112345", "e,E200", "", "E2", ",", "f,😀😀😀😀"]
-                )
-            ],
-            "label_requests": [
-                self.row(order_no=[1, 2, 3, 70_000], barcode=CODES[:2] * 9 + CODES + ["10123456123455", None])
-                | self.row(prefix_len=[5, 6, 7, 7, 7, 12, 13, None], requested_at=times)
-                | self.row(serial_no=[None, None, None, 0, 7, 12345678901, -1, 2**38 - 3, 2**38])
-                for _ in range(400)
-            ],
-            "queue_filters": [
-                self.row(filter_id=[no], feed=["item", "threshold", "other"], min_distance=[None, -1, 0, 3, 2**31 - 1])
-                | self.row(zone_transitions_only=[None, True, False], **condition)
-                for no in range(40)
-            ],
+            "epc_master": self.master(histories[ITEM]),
+            "upc_inv_loc": self.inventory(),
+            "item_catalog": self.catalog(),
+            "dept": [{"dept_nbr": no, "zone_name": zone} for no, zone in enumerate(DEPARTMENT_ZONES)],
+            "item_file": [{"line_no": no, "line": line} for no, line in enumerate(ITEM_LINES)],
+            "label_requests": self.label_requests(),
+            "queue_filters": self.subscriptions(),
         }

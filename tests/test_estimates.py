@@ -39,7 +39,8 @@ def test_a_tag_counts_once_in_a_total_even_if_it_is_empty_text(spark):
 def test_gap_percentiles_are_within_half_a_percent_of_their_rank(spark, data_dir):
     gap = "(epoch_us(obsv_time) - epoch_us(lag(obsv_time) OVER (PARTITION BY epc_nbr ORDER BY obsv_time))) / 1e6"
     gaps = defaultdict(list)
-    for row in records(duck(data_dir, f"SELECT {FACILITY}, {gap} AS gap FROM item_event_hist QUALIFY gap > 0 ORDER BY gap")):
+    ascending = f"SELECT {FACILITY}, {gap} AS gap FROM item_event_hist QUALIFY gap > 0 ORDER BY gap"
+    for row in records(duck(data_dir, ascending)):
         gaps[row["facility"]].append(row["gap"])
 
     rows = tuples(reader_health.approx_read_gaps(spark, data_dir))

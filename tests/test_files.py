@@ -13,7 +13,8 @@ from tagtrail.sources.tables import Receipt
 from tagtrail.sources.xml_files import XmlExport, salvage_xml
 from tests.support import at, crossing, frame, read, tuples
 
-TEXTS = [None, " ", " a ", "a,b", '"', '""', "\\", '\\"', "a\r\nb", "\r", "\n", "#", "null", "<&>]]>", "雑貨😀", "\0\x01￿"]
+TEXTS = [None, " ", " a ", "a,b", '"', '""', "\\", '\\"', "a\r\nb", "\r", "\n", "#", "null", "<&>]]>", "雑貨😀"]
+TEXTS += ["\0\x01\uffff"]
 RECEIPT = Receipt("stream", 0)
 
 
@@ -39,7 +40,8 @@ def test_a_failed_delivery_leaves_nothing_behind(spark, tmp_path):
 
 
 def test_other_programs_can_read_the_csv(spark, tmp_path):
-    CsvExport(spark, str(tmp_path), ITEM).append(frame(spark, [read("a", 0.5, 'x,"y"', to_x=1.5)], ITEM.schema), RECEIPT)
+    events = frame(spark, [read("a", 0.5, 'x,"y"', to_x=1.5)], ITEM.schema)
+    CsvExport(spark, str(tmp_path), ITEM).append(events, RECEIPT)
     (path,) = tmp_path.rglob("*.csv")
     header, line = csv.reader(path.read_text().splitlines())
     assert header == (

@@ -69,7 +69,8 @@ def test_chip_identity_groups(spark, data_dir):
 
 
 def test_unknown_chips_link_nothing(spark):
-    chips = [("a", "1"), ("b", "1"), ("b", "2"), ("c", "2"), ("d", "3"), ("a", ""), ("d", ""), ("e", "ABSENT"), ("f", None)]
+    chips = [("a", "1"), ("b", "1"), ("b", "2"), ("c", "2"), ("d", "3")]
+    chips += [("a", ""), ("d", ""), ("e", "ABSENT"), ("f", None)]
     events = frame(spark, [read(tag, no, tag_id=chip) for no, (tag, chip) in enumerate(chips)], ITEM.schema)
     assert tuples(groups.chip_identity_groups(events)) == [
         ("a", "a", 3, 2),
@@ -92,7 +93,8 @@ def test_travel_groups(spark, data_dir):
 def test_sharing_one_load_is_not_travelling_together(spark):
     shipped = [crossing(tag, 0, "SHIP", "OUT") for tag in "abc"]
     arrived = [crossing("a", 1000), crossing("b", 1030), crossing("c", 1060.000001), crossing("b", 500, door=None)]
-    assert tuples(groups.travel_groups(frame(spark, shipped + arrived, THRESHOLD.schema))) == [("a", "a", 2), ("b", "a", 2)]
+    found = groups.travel_groups(frame(spark, shipped + arrived, THRESHOLD.schema))
+    assert tuples(found) == [("a", "a", 2), ("b", "a", 2)]
 
 
 def test_read_hotspots(spark, data_dir):
@@ -107,9 +109,8 @@ def test_read_hotspots(spark, data_dir):
         """,
     )
     weights = {tuple(row.values())[:4]: row["weight"] for row in records(dense)}
-    around = (
-        ((*floor, x, y), (*floor, x + dx, y + dy)) for *floor, x, y in weights for dx, dy in product((-1, 0, 1), repeat=2)
-    )
+    steps = list(product((-1, 0, 1), repeat=2))
+    around = (((*floor, x, y), (*floor, x + dx, y + dy)) for *floor, x, y in weights for dx, dy in steps)
     areas = components((square, other) for square, other in around if other in weights)
     expected = [(*min(area), len(area), sum(map(weights.get, area))) for area in areas]
     assert tuples(movement.read_hotspots(spark, data_dir)) == sorted(expected)

@@ -95,4 +95,5 @@ def test_a_read_that_breaks_the_order_is_set_aside_rather_than_dropped(spark, tm
         deliver(tmp_path / "item_event_hist.parquet", reads, ITEM.schema)
         changes = start_settled_zones(Dataset(spark, str(tmp_path)).stream("item_event_hist"), folder).final_rows()
     assert tuples(changes) == [("a", at(4), "S", "A", None, None)]
-    assert tuples(StreamFolder(spark, folder).table("out_of_order_reads", OUT_OF_ORDER).read()) == [("a", at(2), "S", "B")]
+    set_aside = StreamFolder(spark, folder).table("out_of_order_reads", OUT_OF_ORDER)
+    assert tuples(set_aside.read()) == [("a", at(2), "S", "B")]

@@ -96,9 +96,8 @@ def test_next_zone_learns_from_nothing_after_the_split(spark):
 
 
 def test_checkout_reach_equals_walking_every_visit(spark, data_dir):
-    places = {
-        (row["epc_nbr"], row["visit_no"]): (row["facility"], row["zone_name"]) for row in stated(data_dir, "zone_visits")
-    }
+    visits = stated(data_dir, "zone_visits")
+    places = {(row["epc_nbr"], row["visit_no"]): (row["facility"], row["zone_name"]) for row in visits}
     leads_to = defaultdict(list)
     for (tag, number), place in places.items():
         leads_to[place].append(places.get((tag, number + 1)))
@@ -140,8 +139,9 @@ def test_learnt_weights_are_at_least_as_good_as_any_on_a_grid(spark, data_dir):
         total, dx, dy = (np.bincount(entries.read_no, weight * value) for value in (1, entries.dx, entries.dy))
         return np.mean(np.hypot(dx, dy) / total)
 
-    bands, pairs, weights, losses, defaults = zip(*tuples(learning.learn_smoothing_weights(spark, data_dir)), strict=True)
+    result = learning.learn_smoothing_weights(spark, data_dir)
 
+    bands, pairs, weights, losses, defaults = zip(*tuples(result), strict=True)
     assert bands == (1, 2, 3, 4)
     assert list(pairs) == np.bincount(entries.band).tolist()
     assert min(weights) >= 0.01 and sum(weights) == pytest.approx(1)
@@ -215,7 +215,8 @@ def test_forecast_learns_a_rhythm_and_ignores_the_future(spark):
     past = [crossing(f"t{no}", day * DAY + 9 * 3600) for day in range(4) for no in range(6)]
     future = [crossing("t", 4 * DAY + no) for no in range(50)] + [crossing("t", 4 * DAY + 99, door="NEW")]
     crossings = frame(spark, [*past, *future, crossing("u", 0, door=None), crossing("v", 0, door="")], THRESHOLD.schema)
-    forecast = dict(tuples(forecast_door_traffic(crossings, at(0), at(4 * DAY), timedelta(days=1)), "hour_start", "forecast"))
+    result = forecast_door_traffic(crossings, at(0), at(4 * DAY), timedelta(days=1))
+    forecast = dict(tuples(result, "hour_start", "forecast"))
     assert forecast == {at(4 * DAY + hour * 3600): pytest.approx(6 * (hour == 9)) for hour in range(24)}
 
 
@@ -250,5 +251,8 @@ def test_strays_are_found_without_being_labelled(spark):
     assert accuracy(lambda row: row["stray"]) > 0.97 > accuracy(lambda row: (row["confidence"] or 1) < 0.55)
 
 
-def test_scoring_no_crossings_gives_no_rows(spark):
-    assert score_stray_crossings(frame(spark, [], THRESHOLD.schema), frame(spark, [], ITEM.schema)).isEmpty()
+def test_ignoring_strays_moves_some_tags_but_loses_none(spark, data_dir):
+    plain = stated(data_dir, "inventory_by_location")
+    cleaned = records(learning.inventory_without_strays(spark, data_dir))
+    assert sum(cell["qty"] for cell in cleaned) == sum(cell["qty"] for cell in plain)
+    assert any(cell not in plain for cell in cleaned)

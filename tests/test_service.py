@@ -151,6 +151,14 @@ def test_staging_keeps_the_latest_batch_that_had_events(spark, fresh, tmp_path):
     assert not (tmp_path / "home/xml").exists()
 
 
+def test_a_message_that_misses_its_refresh_is_counted_without_turning_time_back(spark, fresh, tmp_path):
+    site = Installation(spark, replace(fresh, feeds={ITEM: fresh.feeds[ITEM]}, sinks=Sinks.only("history")))
+    for delivery in (message(2, 130, "b", 130, toZone="B"), message(1, 5, "a", 5, toZone="A")):
+        deliver(tmp_path / "item", [delivery], schemas.MESSAGE)
+        TrackingService(site).run_once()
+    assert inventory(site) == [("A", 1, at(240)), ("B", 1, at(240))]
+
+
 def wait_for(condition):
     deadline = time.monotonic() + 180
     while not condition():

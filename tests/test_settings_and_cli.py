@@ -70,6 +70,8 @@ def test_an_installation_from_first_start_to_snapshot(command, tmp_path, capsys)
         'feeds.item.source = { format = "text", path = "${root}/spool" }',
         "spool/1.jsonl": json.dumps({"epc": "new", "toZone": "DENIM", "observationTime": "2025-03-15T00:00:00Z"}),
         "old/doors.csv": "header\nold,3/14/2025 11:59:00 PM,OUT,IN,DOCK,0.9,job,doors\nnot a crossing\n",
+        "older/doors.xml": "<is_thresh><epc>older</epc>"
+        "<observationTime>2025-03-01T00:00:00Z</observationTime></is_thresh>",
     }.items():
         (tmp_path / name).parent.mkdir(exist_ok=True)
         (tmp_path / name).write_text(text)
@@ -79,13 +81,17 @@ def test_an_installation_from_first_start_to_snapshot(command, tmp_path, capsys)
     for status in ("added", "stored"):
         command("backfill", *site, "threshold", tmp_path / "old")
         assert status in capsys.readouterr().out
+    for count in (1, 0):
+        command("backfill", *site, "threshold", tmp_path / "older", "--format", "xml")
+        assert f"{count} events added" in capsys.readouterr().out
     command("smooth", *site)
     command("refresh", *site, "--as-of", "2025-03-15T00:00:00")
     command("snapshot", *site, tmp_path / "snapshot")
 
     cells = pq.read_table(tmp_path / "snapshot/upc_inv_loc.parquet").to_pylist()
-    assert sorted((cell["upc_nbr"], cell["zone_name"], cell["qty"]) for cell in cells) == [("new", "DENIM", 1), ("old", "DOCK", 1)]
-    assert pq.read_table(tmp_path / "snapshot/threshold_hist.parquet").num_rows == 1
+    stock = {(cell["upc_nbr"], cell["zone_name"]): cell["qty"] for cell in cells}
+    assert stock == {("new", "DENIM"): 1, ("old", "DOCK"): 1, ("older", "ABSENT"): 1}
+    assert pq.read_table(tmp_path / "snapshot/threshold_hist.parquet")["epc_nbr"].to_pylist() == ["old"]
     assert {"stock", "item", "dept", "epc_master"} <= {path.name for path in (tmp_path / "home/tables").iterdir()}
 
     command("refresh", *site)

@@ -51,7 +51,7 @@ def tags(spark, values):
 
 def test_known_tags_decode_and_broken_ones_are_left_out(spark):
     every_tag = tags(spark, [row[0] for row in KNOWN] + INVALID)
-    decoded = with_sgtin_code(decode_tags(every_tag), "code").select(sgtin.as_hex().alias("hex"), sgtin.as_uri(), "code")
+    decoded = with_sgtin_code(decode_tags(every_tag), "code").select(sgtin.as_hex(), sgtin.as_uri(), "code")
     assert tuples(decoded) == sorted((tag, sgtin.URI_PREFIX + uri, code) for tag, uri, code in KNOWN)
     assert tuples(filter_sgtin_tags(every_tag)) == sorted(row[:1] for row in KNOWN)
 
@@ -80,7 +80,8 @@ def test_a_uri_survives_the_trip_through_hex(spark, values):
 
 def test_the_item_files_order_decides_between_prefixes(spark, tmp_path):
     path = tmp_path / "items.csv"
-    path.write_bytes(b"long,E2001234567\r\nshort,E200\nno comma\n\nshort,E201,extra\nlong,E20112345\nfive,E2041\nhex,3034")
+    lines = ["long,E2001234567\r", "short,E200", "no comma", "", "short,E201,extra", "long,E20112345"]
+    path.write_text("\n".join([*lines, "five,E2041", "hex,3034"]))
     item_file = read_item_file(spark, Source(str(path), "text"))
     given_tags = tags(spark, ["30340789000C0E42DFDC1C35", "E2", "E2001234567xx", "E2011234567xx", "E2041234567xx"])
     custom = [("E2", "fallback"), ("E2001234567", "listed"), ("E201", "listed"), ("E2041234567", "fallback")]

@@ -19,7 +19,8 @@ def make_trails():
     trails = {}
     for key, count, start in (("hot", 400, 0), ("old", 60, -at(40).timestamp()), ("cold", 5, 0), ("lone", 1, 0)):
         seconds = accumulate(chance.choice([1, 1, 1, 2, 30]) for _ in range(count))
-        values = [value for _ in range(count) for value in [chance.choice(["a", "b", None])] * chance.choice([1, 1, 25])]
+        stays = ([chance.choice(["a", "b", None])] * chance.choice([1, 1, 25]) for _ in range(count))
+        values = [value for stay in stays for value in stay]
         trails[key] = [(at(start + second), value) for second, value in zip(seconds, values, strict=False)]
     return trails
 
@@ -66,7 +67,8 @@ def test_runs(rows):
         starts = [run[0][0] for run in runs] + [None]
         states = [{"value": run[0][1]} for run in runs] + [None]
         for no, run in enumerate(runs):
-            expected.append((key, no + 1, starts[no], starts[no + 1], len(run), states[no], states[no - 1], states[no + 1]))
+            neighbours = states[no - 1], states[no + 1]
+            expected.append((key, no + 1, starts[no], starts[no + 1], len(run), states[no], *neighbours))
     assert tuples(timeline.runs(rows, "key", "time", ["value"])) == expected
 
 
