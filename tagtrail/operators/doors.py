@@ -9,6 +9,7 @@ from tagtrail.feeds import ITEM, TAG, THRESHOLD
 from tagtrail.functions.text import is_filled, or_absent
 from tagtrail.functions.times import HOUR, micros_between, period_no, seconds_between, shifted, truncated
 from tagtrail.operators.product_codes import assign_product_codes
+from tagtrail.operators.relational import join_summary
 from tagtrail.operators.timeline import bursts, join_as_of, with_next, with_previous, with_session_start
 from tagtrail.places import CHECKOUT, EXIT_SUFFIX, INSIDE, OUTSIDE, STOCKROOM
 
@@ -46,7 +47,8 @@ def with_loads(crossings: DataFrame, gap: timedelta = LOAD_GAP) -> DataFrame:
         F.col("session_start").alias("load_start"),
         F.max("last_at").over(Window.partitionBy(*DIRECTION, "session_start")).alias("load_end"),
     )
-    return named.withColumn("burst_no", period_no(TIME, gap)).join(loads, [*DIRECTION, "burst_no"]).drop("burst_no")
+    numbered = named.withColumn("burst_no", period_no(TIME, gap))
+    return join_summary(numbered, loads, [*DIRECTION, "burst_no"]).drop("burst_no")
 
 
 def door_loads(crossings: DataFrame, item_file: DataFrame, gap: timedelta = LOAD_GAP) -> DataFrame:

@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tagtrail.functions.logic import all_of
 from tagtrail.functions.times import instant
 
 
@@ -37,10 +38,13 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
 def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows to a table that was aggregated by the join keys, so that a hot key can be split over tasks.
 
-    Adaptive execution splits a skewed join only if both sides come straight from a shuffle. Spark would reuse the
-    aggregate's partitioning instead, and so is kept from recognising it.
+    Adaptive execution splits a skewed join, or turns it into a broadcast, only if that disturbs no partitioning
+    that Spark meant to reuse: the aggregate's before the join, or the join's after it. So on both sides a key is
+    replaced by an equal value that Spark does not recognise as such.
     """
-    return rows.join(with_computed_once(summary, keys[0], F.col(keys[0])), list(keys), how)
+    key = keys[0]
+    joined = rows.join(with_computed_once(summary, key, F.col(key)), list(keys), how)
+    return joined.withColumn(key, F.least(key, key))
 
 
 def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:
@@ -48,7 +52,9 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) ->
 
     A window would send a whole group through one task; an aggregate and a join can both split it.
     """
-    return join_summary(rows, rows.groupBy(*keys).agg(*totals), keys)
+    # Catalyst would infer this filter for one side only, and the two would no longer share the work on `rows`.
+    keyed = rows.where(all_of(F.col(key).isNotNull() for key in keys))
+    return join_summary(keyed, keyed.groupBy(*keys).agg(*totals), keys)
 
 
 def time_span(rows: DataFrame, time: str) -> tuple[datetime, datetime] | None:
