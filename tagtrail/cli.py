@@ -41,7 +41,7 @@ def smooth(arguments: Arguments) -> None:
 
 
 def backfill(arguments: Arguments) -> None:
-    """Restore a history from a folder of old exports."""
+    """Restore a history from a folder of old exports, and update the tag master with it."""
     site = _installation(arguments)
     feed = next(feed for feed in FEEDS if feed.name == arguments.feed)
     files = read_export_files(site.spark, arguments.folder)
@@ -49,6 +49,7 @@ def backfill(arguments: Arguments) -> None:
         print(f"{maintenance.backfill_from_xml(site, feed, files).count()} events added")
     else:
         maintenance.backfill_from_csv(site, feed, files).groupBy("status").count().orderBy("status").show()
+    maintenance.refresh_master(site)
 
 
 def snapshot(arguments: Arguments) -> None:
@@ -57,11 +58,11 @@ def snapshot(arguments: Arguments) -> None:
 
 
 def unused(arguments: Arguments) -> None:
-    """List the folders that earlier runs left behind and that no table reads any more."""
+    """List the paths that earlier runs left behind and that no table reads any more."""
     site = _installation(arguments)
     for table in map(site.table, SPECS):
-        for folder in table.unused_parts() if isinstance(table, ParquetTable) else ():
-            print(folder)
+        for path in table.unused_paths() if isinstance(table, ParquetTable) else ():
+            print(path)
 
 
 def jobs(arguments: Arguments) -> None:

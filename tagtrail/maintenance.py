@@ -1,6 +1,7 @@
 """Batch jobs on an installation's tables: refresh, retention, backfill and snapshots.
 
-Each step is atomic and idempotent, so a job that failed anywhere can simply be run again.
+Each step is atomic and idempotent, so a job that failed anywhere can simply be run again. The service looks only
+at newly received events, so follow a backfill with `refresh_master`.
 """
 
 from datetime import datetime, timedelta
@@ -29,24 +30,27 @@ from tagtrail.sources.xml_files import salvage_xml
 STOCK_TABLES = ("tag_master", "inventory", "catalog", "departments")
 
 
-def refresh(site: Installation, as_of: datetime, received_before: datetime | None = None) -> None:
-    """Update the tag master, recount the inventory, and then apply both retention limits.
-
-    With `received_before`, events whose message arrived then or later are neither counted nor expired. They wait
-    for a later refresh, so retention never hides an event from the master.
-    """
+def refresh(site: Installation, as_of: datetime) -> None:
+    """Update the tag master from the whole histories, recount the inventory, and apply both retention limits."""
     periods = site.settings.periods
     site.create_tables(STOCK_TABLES)
-    refresh_master(site, received_before)
+    refresh_master(site)
     recount_inventory(site, as_of, periods.inventory_retention)
-    expire_history(site, as_of, periods.history_retention, received_before)
+    expire_history(site, as_of, periods.history_retention)
 
 
-def refresh_master(site: Installation, received_before: datetime | None = None) -> None:
-    """Bring the tag master up to date with both histories. A missing history counts as empty."""
+def refresh_master(
+    site: Installation, received_since: datetime | None = None, received_before: datetime | None = None
+) -> None:
+    """Bring the tag master up to date with both histories. A missing history counts as empty.
+
+    The bounds select events by when their message arrived. Those that came by other means count as the earliest.
+    """
     sightings = all_sightings(*(site.history(feed).read() for feed in FEEDS))
+    received_at = F.col("received_at")
+    if received_since is not None:
+        sightings = sightings.where(received_at >= F.lit(received_since))
     if received_before is not None:
-        received_at = F.col("received_at")
         sightings = sightings.where(received_at.isNull() | (received_at < F.lit(received_before)))
     apply_sightings(site, sightings)
 
@@ -75,7 +79,10 @@ def recount_inventory(site: Installation, as_of: datetime, limit: timedelta | No
 def expire_history(
     site: Installation, as_of: datetime, limit: timedelta, received_before: datetime | None = None
 ) -> None:
-    """Remove from both histories the events observed strictly more than `limit` before `as_of`."""
+    """Remove from both histories the events observed strictly more than `limit` before `as_of`.
+
+    With `received_before`, events whose message arrived then or later stay, since the master has yet to see them.
+    """
     concurrently(site.spark, [partial(site.history(feed).expire, as_of - limit, received_before) for feed in FEEDS])
 
 

@@ -21,7 +21,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 FLOOR = ["facility", "floor"]
 
 _GRID_CELLS_PER_SIDE = 128
-_RESTARTS = 8
+_RESTARTS = 4
 _MAX_SEEDING_ITERATIONS = 50
 # Means are rounded to this many decimals, so that the order in which tasks add up numbers does not show.
 _DECIMALS = 7
@@ -30,7 +30,7 @@ _DECIMALS = 7
 def cluster_positions(events: DataFrame, clusters: int, tolerance: float = 0.25, seed: int = 0) -> DataFrame:
     """Assign each tag's last located position to the nearest of its floor's centres.
 
-    A floor is first reduced to a grid of bounded size, on which one task can afford many k-means restarts. Lloyd
+    A floor is first reduced to a grid of bounded size, on which one task can afford several k-means restarts. Lloyd
     iterations over all positions then run on Spark until each centre is within `tolerance` of its tags' mean.
     """
     located = events.where(is_located()).select(*ITEM.key, "to_fac", "to_floor", "to_x", "to_y")

@@ -1,6 +1,7 @@
 """Jobs that keep their tables in a relational database.
 
-Without a `database` they use an embedded one, which only a local session can reach.
+The database is the `database` argument, or else the JDBC URL in the session setting `spark.tagtrail.database.url`.
+With neither, the jobs use an embedded one, which only a local session can reach.
 """
 
 from collections.abc import Iterator
@@ -22,6 +23,8 @@ from tagtrail.sources.dataset import Dataset
 from tagtrail.sources.embedded_database import embedded_database
 from tagtrail.streaming.ingest import catch_up
 
+URL_SETTING = "spark.tagtrail.database.url"
+
 _EITHER_EVENT = {
     "epc_nbr": "string",
     "event_time": "timestamp",
@@ -68,5 +71,7 @@ def recount_database_inventory(
 
 @contextmanager
 def _installation(data: Dataset, database: Database | None, **settings: Any) -> Iterator[Installation]:
+    if database is None and (url := data.spark.conf.get(URL_SETTING, None)):
+        database = Database(url)
     with nullcontext(database) if database else embedded_database(data.spark) as opened:
         yield new_installation(data, database=opened, **settings)

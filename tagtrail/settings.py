@@ -50,10 +50,14 @@ class Sinks:
 
 @dataclass(frozen=True)
 class Periods:
-    """How often things happen and how long rows are kept."""
+    """How often things happen and how long rows are kept.
+
+    Expiring history rewrites the rows beside the expired ones, so with a long retention, make `expiry` long too.
+    """
 
     batch: timedelta = BATCH_PERIOD
     refresh: timedelta = timedelta(seconds=120)
+    expiry: timedelta = timedelta(seconds=120)
     history_retention: timedelta = timedelta(seconds=120)
     inventory_retention: timedelta = timedelta(days=7)
 

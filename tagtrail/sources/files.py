@@ -106,6 +106,11 @@ class Journal:
             # The version before stays for readers in other processes that have just listed it.
             self._folder.discard(_file_name(version - 1))
 
+    def outdated_files(self) -> list[str]:
+        """List the files other than the current version."""
+        current = _file_name(self.version())
+        return sorted(self._folder.path_of(name) for name in self._folder.names() if name != current)
+
     def _load(self, version: int) -> Any:
         return json.loads(self._folder.read_text(_file_name(version))) if version else self._initial
 

@@ -3,7 +3,7 @@
 Spark can neither overwrite a folder that it is reading nor undo a half-finished append. So every write goes to a
 new sub-folder, a part, and takes effect when a small index file starts to list it. A failed write changes nothing.
 
-A part that drops out of the index is deleted only by the run that wrote it. `unused_parts` lists the others.
+A part that drops out of the index is deleted only by the run that wrote it. `unused_paths` lists the others.
 """
 
 import threading
@@ -61,7 +61,9 @@ class ParquetTable(Table):
         self._add(rows, _ADDED, receipt)
 
     def add_missing(self, staging: Self) -> None:
-        self.append(new_events(staging.read(), self.read(), list(self.spec.key), self.spec.time))
+        missing = new_events(staging.read(), self.read(), list(self.spec.key), self.spec.time)
+        # In time order, later batches and retention can skip most pages by their statistics.
+        self.append(missing.sortWithinPartitions(self.spec.time))
 
     def upsert(self, rows: DataFrame, receipt: Receipt | None = None) -> None:
         self._add(rows, _UPSERTED, receipt)
@@ -88,11 +90,14 @@ class ParquetTable(Table):
         """Tell whether this micro-batch, or a later one of its stream, has been written."""
         return self._index.read()["receipts"].get(receipt.stream_id, -1) >= receipt.batch_no
 
-    def unused_parts(self) -> list[str]:
-        """List the folders that the table no longer reads. While nothing writes it, they are safe to delete."""
+    def unused_paths(self) -> list[str]:
+        """List the parts and index files that the table no longer reads.
+
+        While nothing writes the table, they are safe to delete.
+        """
         listed = self._parts()
         parts = [name for name in self._folder.names() if name.startswith((_ADDED, _UPSERTED))]
-        return sorted(self._folder.path_of(name) for name in parts if name not in listed)
+        return sorted(self._folder.path_of(name) for name in parts if name not in listed) + self._index.outdated_files()
 
     def _parts(self) -> list[str]:
         return self._index.read()["parts"]

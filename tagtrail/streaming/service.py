@@ -2,19 +2,40 @@
 
 import logging
 import threading
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
-from typing import Any
+from typing import NamedTuple
 
+from tagtrail import maintenance
 from tagtrail.functions.times import EPOCH, instant, micros, period_no
 from tagtrail.installation import Installation
-from tagtrail.maintenance import STOCK_TABLES, refresh
 from tagtrail.sources.files import Journal
 from tagtrail.streaming.ingest import Batch, catch_up
 
 log = logging.getLogger(__name__)
 
 
+class Progress(NamedTuple):
+    """How far the refreshes have come. Times are in epoch microseconds.
+
+    `due` holds the ends of the periods that await their refresh, and `last` the end of the latest that had one.
+    The master has seen all events received before `seen_until`; until the first refresh it has seen none.
+    """
+
+    due: Sequence[int] = ()
+    last: int = 0
+    seen_until: int | None = None
+
+    def after_arrivals(self, starts: Sequence[int], period: int) -> "Progress":
+        """Note events in the periods with these starts. Those that missed their refresh make the last run again."""
+        due = sorted({*self.due, *(max(start + period, self.last) for start in starts)})
+        return Progress(due, self.last, None if self.seen_until is None else min(self.seen_until, *starts))
+
+    def after_refresh(self, end: int) -> "Progress":
+        """Note that the period with this end has had its refresh."""
+        return Progress([due for due in self.due if due > end], end, end)
+
+
 class TrackingService:
     """Alternates between catching up on the feeds and running the refreshes that have fallen due.
 
@@ -25,24 +46,30 @@ class TrackingService:
 
     def __init__(self, site: Installation, clock: Callable[[], datetime] = lambda: datetime.now(UTC)) -> None:
         self._site = site
+        self._periods = site.settings.periods
         self._clock = clock
         self._stopping = threading.Event()
-        # The ends, in epoch microseconds, of the periods that await their refresh and of the last that had one.
-        self._refreshes = Journal(site.spark, site.checkpoint_folder("refreshes"), initial={"due": [], "last": 0})
+        self._progress = Journal(site.spark, site.checkpoint_folder("refreshes"), Progress()._asdict())
 
     def run(self) -> None:
         """Work once per batch period until `stop` is called."""
-        period = self._site.settings.periods.batch
+        period = self._periods.batch
         while not self._stopping.is_set():
             self.run_once()
             self._stopping.wait((period - (self._clock() - EPOCH) % period).total_seconds())
 
     def run_once(self) -> None:
-        """Ingest what has arrived, and run the refresh of every period that was over when this call began."""
+        """Ingest what has arrived, and run the refresh of every period that was over when this call began.
+
+        Without the history sink there is nothing to refresh from, and the service only ingests.
+        """
+        if not self._site.settings.sinks.history:
+            catch_up(self._site)
+            return
         now = self._clock()
-        self._site.create_tables(STOCK_TABLES)
-        catch_up(self._site, extra_sinks=[self._note_refreshes])
-        for end in self._refreshes.read()["due"]:
+        self._site.create_tables(maintenance.STOCK_TABLES)
+        catch_up(self._site, extra_sinks=[self._note_arrivals])
+        for end in self._progress.read()["due"]:
             if instant(end) > now or self._stopping.is_set():
                 break
             self._refresh(end)
@@ -51,19 +78,20 @@ class TrackingService:
         """Ask the service to return after the step it is in. Any thread or signal handler may call this."""
         self._stopping.set()
 
-    def _note_refreshes(self, batch: Batch) -> None:
-        period = self._site.settings.periods.refresh
-        period_end = (period_no("received_at", period) + 1) * micros(period)
+    def _note_arrivals(self, batch: Batch) -> None:
+        period = micros(self._periods.refresh)
         # One number per period that the batch spans, however many events it has.
-        ends = [row[0] for row in batch.events.select(period_end).distinct().collect()]
-
-        def add_due(refreshes: dict[str, Any]) -> dict[str, Any]:
-            # Messages that turn up after their period's refresh make the last one run again; time never goes back.
-            return refreshes | {"due": sorted({max(end, refreshes["last"]) for end in refreshes["due"] + ends})}
-
-        self._refreshes.update(add_due)
+        numbers = batch.events.select(period_no("received_at", self._periods.refresh)).distinct().collect()
+        starts = [number * period for (number,) in numbers]
+        self._progress.update(lambda saved: Progress(**saved).after_arrivals(starts, period)._asdict())
 
     def _refresh(self, end: int) -> None:
-        refresh(self._site, as_of=instant(end), received_before=instant(end))
-        self._refreshes.update(lambda refreshes: {"due": [due for due in refreshes["due"] if due > end], "last": end})
-        log.info("refreshed the tag master and inventory as of %s", instant(end))
+        site, periods, as_of = self._site, self._periods, instant(end)
+        progress = Progress(**self._progress.read())
+        since = None if progress.seen_until is None else instant(progress.seen_until)
+        maintenance.refresh_master(site, received_since=since, received_before=as_of)
+        maintenance.recount_inventory(site, as_of, periods.inventory_retention)
+        if end // micros(periods.expiry) > progress.last // micros(periods.expiry):
+            maintenance.expire_history(site, as_of, periods.history_retention, received_before=as_of)
+        self._progress.update(lambda saved: Progress(**saved).after_refresh(end)._asdict())
+        log.info("refreshed the tag master and inventory as of %s", as_of)

@@ -1,6 +1,7 @@
 """Live tables end up the same however their input is cut, and whether or not a micro-batch is replayed."""
 
 import random
+from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -57,6 +58,14 @@ def test_zone_traffic(run_in_pieces, whole):
     assert_same_rows(run_in_pieces(start, ["item_messages"]), stated(whole.folder, "stream_zone_traffic"))
 
 
+def test_a_lateness_limit_drops_only_what_is_later(spark, tmp_path):
+    for reads in ([read("a", 3600)], [read("too late", 0), read("late", 3540)]):
+        deliver(tmp_path / "item_event_hist.parquet", reads, ITEM.schema)
+        events = Dataset(spark, str(tmp_path)).stream("item_event_hist")
+        counts = start_zone_traffic(events, str(tmp_path / "stream"), max_lateness=timedelta(minutes=5)).final_rows()
+    assert tuples(counts, "window_start", "tags") == [(at(3480), 1), (at(3540), 2), (at(3600), 1)]
+
+
 def test_late_reads_join_sessions(run_in_pieces, whole):
     def start(data, folder):
         return start_read_sessions(data.stream("item_event_hist"), folder)

@@ -159,6 +159,23 @@ def test_a_message_that_misses_its_refresh_is_counted_without_turning_time_back(
     assert inventory(site) == [("A", 1, at(240)), ("B", 1, at(240))]
 
 
+def test_a_long_history_is_expired_only_once_per_expiry_period(spark, fresh, tmp_path):
+    periods = Periods(expiry=timedelta(hours=1))
+    site = Installation(spark, replace(fresh, feeds={ITEM: fresh.feeds[ITEM]}, periods=periods))
+    for tag, received, kept in (("a", 10, "a"), ("b", 1000, "ab"), ("c", 3590, "c")):
+        deliver(tmp_path / "item", [message(received, received, tag, received)], schemas.MESSAGE)
+        TrackingService(site).run_once()
+        assert tuples(site.history(ITEM).read(), "epc_nbr") == list(zip(kept))
+
+
+def test_without_the_history_sink_the_service_only_exports(spark, fresh, tmp_path):
+    site = Installation(spark, replace(fresh, sinks=Sinks.only("csv")))
+    deliver(tmp_path / "item", [message(1, 0, "a", 0)], schemas.MESSAGE)
+    TrackingService(site).run_once()
+    assert site.csv_export(ITEM).read().count() == 1
+    assert [path.name for path in (tmp_path / "home/tables").iterdir()] == ["quarantine"]
+
+
 def wait_for(condition):
     deadline = time.monotonic() + 180
     while not condition():

@@ -2,10 +2,12 @@
 
 import math
 
+import pyarrow.parquet as pq
 import pytest
 
 from tagtrail.feeds import ITEM
 from tagtrail.operators.smoothing import rolling_positions, smooth_batches, smooth_history
+from tagtrail.plans import locations
 from tagtrail.schemas import DELIVERY
 from tests.support import at, frame, read, tuples
 
@@ -37,6 +39,12 @@ def test_trails_reach_into_the_period_and_slice_before(spark):
     assert tuples(smoothed, "calc_time", "tox_ma") == [(at(100), 8.0), (at(125), 20.0)]
 
 
+def test_smoothed_files_are_ordered_by_tag(spark, data_dir):
+    files = locations.smooth_history(spark, data_dir).inputFiles()
+    tags_by_file = [pq.read_table(name)["epc_nbr"].to_pylist() for name in files]
+    assert tags_by_file and all(tags == sorted(tags) for tags in tags_by_file)
+
+
 @pytest.mark.parametrize("fault", [math.nan, -math.inf, 1e300])
 def test_a_faulty_coordinate_spoils_only_the_trails_that_hold_it(spark, fault):
     means = dict(tuples(rolling_positions(history(spark, {1: fault, 11: 1.0, 12: 2.0})), "obsv_time", "x_wma"))

@@ -166,7 +166,7 @@ def test_a_run_deletes_only_parts_that_it_wrote(spark, rows, tmp_path):
     table = ParquetTable(spark, str(tmp_path), SPEC)
     for value in range(4):
         table.replace(rows(a=value))
-    assert earlier in table.unused_parts()
+    assert earlier in table.unused_paths()
     assert len(list(tmp_path.glob("added-*"))) == 3
 
 
