@@ -1,6 +1,7 @@
 """Jobs that run the feeds through an installation."""
 
-from pathlib import Path
+from importlib.resources import files
+from importlib.resources.abc import Traversable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,10 +18,12 @@ from tagtrail.streaming.runner import await_all
 from tagtrail.streaming.service import TrackingService
 from tagtrail.streaming.tag_master import start_tag_master
 
-SETTINGS_FILE = Path(__file__).with_name("tracking_service.toml")
+SETTINGS_FILE = files(__package__) / "tracking_service.toml"
 
 
-def run_tracking_service(spark: SparkSession, data_dir: str, *, settings_file: Path = SETTINGS_FILE) -> DataFrame:
+def run_tracking_service(
+    spark: SparkSession, data_dir: str, *, settings_file: str | Traversable = SETTINGS_FILE
+) -> DataFrame:
     """Run the whole service from a settings file until it has caught up, and return the inventory."""
     site = Installation(spark, load_settings(settings_file, {"data": data_dir, "home": work_folder(spark)}))
     TrackingService(site).run_once()

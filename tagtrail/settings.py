@@ -5,6 +5,7 @@ import tomllib
 from collections.abc import Mapping
 from dataclasses import dataclass, field, fields
 from datetime import timedelta
+from importlib.resources.abc import Traversable
 from pathlib import Path
 from string import Template
 from typing import Any
@@ -110,12 +111,13 @@ class Settings:
             raise ValueError(f"There are no tables to adopt data as {sorted(unknown)}.")
 
 
-def load_settings(path: str | Path, variables: Mapping[str, str] | None = None) -> Settings:
+def load_settings(path: str | Traversable, variables: Mapping[str, str] | None = None) -> Settings:
     """Read a settings file. An unknown key is an error rather than a setting that silently does nothing.
 
     `${name}` in a value is taken from `variables` or else the environment, which keeps passwords out of the file.
     """
-    document = _substituted(tomllib.loads(Path(path).read_text("utf-8")), {**os.environ, **(variables or {})})
+    text = (Path(path) if isinstance(path, str) else path).read_text("utf-8")
+    document = _substituted(tomllib.loads(text), {**os.environ, **(variables or {})})
     try:
         return Settings(**{key: _SECTIONS.get(key, lambda same: same)(value) for key, value in document.items()})
     except TypeError as error:

@@ -40,7 +40,7 @@ class TrackingService:
     """Alternates between catching up on the feeds and running the refreshes that have fallen due.
 
     A refresh belongs to an epoch-aligned period of arrival time in which a wanted event came. It runs once that
-    period is over, as of its end, and sees exactly the messages received before then. The tables therefore depend
+    period is over, as of its end, and sees exactly the messages received before then. Master and inventory thus depend
     only on the messages: a service that was stopped for an hour ends up where one that kept running is.
     """
 
