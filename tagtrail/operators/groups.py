@@ -10,7 +10,7 @@ from tagtrail.functions.movement import is_located
 from tagtrail.functions.text import is_known
 from tagtrail.operators.components import connected_components
 from tagtrail.operators.doors import LOAD, with_loads
-from tagtrail.operators.relational import with_group_totals
+from tagtrail.operators.relational import join_summary, with_group_totals
 from tagtrail.operators.timeline import with_previous
 from tagtrail.session import checkpoint
 
@@ -33,13 +33,12 @@ def _linked_tags(memberships: DataFrame, shared: Sequence[str]) -> DataFrame:
 def chip_identity_groups(events: DataFrame) -> DataFrame:
     """Group the tag numbers that were read from the same chips, directly or through other tag numbers."""
     pairs = checkpoint(events.where(is_known("tag_id")).select(TAG, "tag_id").distinct())
-    grouped = pairs.join(_linked_tags(pairs, ["tag_id"]), TAG, "left").withColumn(
-        "group_epc", F.coalesce("group_epc", TAG)
-    )
+    linked = join_summary(pairs, _linked_tags(pairs, ["tag_id"]), [TAG], "left")
+    grouped = linked.withColumn("group_epc", F.coalesce("group_epc", TAG))
     sizes = grouped.groupBy("group_epc").agg(
         F.count_distinct(TAG).alias("group_tags"), F.count_distinct("tag_id").alias("group_chips")
     )
-    return grouped.select(TAG, "group_epc").distinct().join(sizes, "group_epc").select(TAG, *sizes.columns)
+    return join_summary(grouped.select(TAG, "group_epc").distinct(), sizes, ["group_epc"]).select(TAG, *sizes.columns)
 
 
 def travel_groups(crossings: DataFrame) -> DataFrame:
@@ -53,7 +52,7 @@ def travel_groups(crossings: DataFrame) -> DataFrame:
     followers = _linked_tags(legs, ["previous", *LOAD])
     sizes = followers.groupBy("group_epc").agg((F.count("*") + 1).alias("group_tags"))
     leaders = sizes.select(F.col("group_epc").alias(TAG), *sizes.columns)
-    return leaders.unionByName(followers.join(sizes, "group_epc"))
+    return leaders.unionByName(join_summary(followers, sizes, ["group_epc"]))
 
 
 def read_hotspots(events: DataFrame, density: int = 2) -> DataFrame:

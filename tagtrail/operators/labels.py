@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tagtrail.functions.barcodes import check_digit, format_fault, gtin14
 from tagtrail.functions.sgtin import MAX_COMPANY_DIGITS, MIN_COMPANY_DIGITS, SERIAL_LIMIT, as_hex, as_uri
 from tagtrail.operators.relational import join_summary, with_computed_once, with_group_totals
-from tagtrail.operators.timeline import time_slice, with_running_sum
+from tagtrail.operators.timeline import with_running_sum
 
 UPC_LENGTH = 12
 GTIN_LENGTH = 14
@@ -80,17 +80,13 @@ def allocate_serials(requests: DataFrame) -> DataFrame:
 
     `fits` tells whether the number still fits into a tag.
     """
-    serial_no, requested_at = F.col("serial_no"), F.col("requested_at")
+    serial_no = F.col("serial_no")
     usable = check_requests(requests).where(F.col("product").isNotNull())
     tops = usable.where(serial_no.between(0, SERIAL_LIMIT - 1)).groupBy("product").agg(F.max(serial_no).alias("top"))
     # Identical requests are interchangeable, so they are counted and given one range of numbers.
     wanted = usable.where(serial_no.isNull()).groupBy("product", "requested_at", "order_no").count()
-    # Undated requests come last, by order alone, and are sliced by ranges of orders.
-    slices = F.struct(
-        requested_at.isNull().alias("undated"),
-        F.coalesce(time_slice(wanted, "requested_at"), F.shiftright("order_no", 16)).alias("no"),
-    )
-    numbered = with_running_sum(wanted, "through", "count", ["product"], slices, ["requested_at", "order_no"])
+    order = [F.asc_nulls_last("requested_at"), F.asc("order_no")]
+    numbered = with_running_sum(wanted, "through", "count", ["product"], order)
     last = F.coalesce("top", F.lit(0)) + F.col("through")
     ranges = join_summary(numbered, tops, ["product"], "left").withColumn("last", last)
     # A huge range is cut into blocks, which are spread over tasks before they become rows.

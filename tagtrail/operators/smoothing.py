@@ -1,8 +1,9 @@
 """Smoothing noisy positions over each read's trail: the same tag's reads of the seconds before.
 
 A trail is defined by pairs of reads, but a chatty tag would make a join of them quadratic. Here each trail is summed
-as a difference of running totals instead, within short slices of time, so the cost is linear in the reads and no
-task holds more than a slice of one tag.
+as a difference of running totals instead, so the cost is linear in the reads. The work is divided by tag and into
+slices of 100 seconds. A burst within one slice is not divided further, but a tag has at most one read per
+microsecond, so a slice stays bounded however large the history grows.
 """
 
 from collections.abc import Callable, Iterable, Mapping, Sequence

@@ -71,7 +71,7 @@ def shelf_replenishment(master: DataFrame, catalog: DataFrame, departments: Data
 def misplaced_tags(master: DataFrame, catalog: DataFrame, departments: DataFrame) -> DataFrame:
     """List the tags that lie in the selling zone of a department other than their own."""
     return (
-        master.join(departments.select("zone_name").distinct(), "zone_name", "left_semi")
+        master.join(departments.select("zone_name"), "zone_name", "left_semi")
         .join(_home_zones(catalog, departments), "upc_nbr")
         .where(F.col("zone_name") != F.col("home_zone"))
         .select(TAG, "upc_nbr", "facility", "floor", "zone_name", "x_coord", "y_coord", "dept_nbr", "home_zone")

@@ -1,7 +1,7 @@
 """Ordered operations per key that never send a hot key through one task.
 
 A tag stuck beside an antenna can produce a third of all reads, so a plain window over the tag will not do. The
-operations here find such keys from a sample and cut their rows into slices of time, which tasks handle
+operations here find such keys from a sample and cut their rows into even slices of time, which tasks handle
 independently. What a slice must know about the others is worked out from a few rows per slice and handed to it.
 All other keys stay whole and cost what a plain window costs. Which keys count as hot never changes a result.
 """
@@ -14,39 +14,19 @@ from pyspark.sql import functions as F
 
 from tagtrail.functions.times import micros, micros_between, period_no
 from tagtrail.operators.relational import first_per_key
-
-# Session settings, and their defaults.
-SLICE_SECONDS = ("spark.tagtrail.sliceSeconds", "300")
-SAMPLE_FRACTION = ("spark.tagtrail.hotKeySampleFraction", "0.01")
-
-# A key is hot if it would fill this share of a shuffle partition, and the sample shows it this often.
-_HOT_SHARE = 0.25
-_MIN_SAMPLED_ROWS = 10
+from tagtrail.operators.slicing import even_cuts, hot_keys, with_slice
+from tagtrail.session import checkpoint
 
 Direction = Callable[[str], Column]
 
 
-def hot_keys(rows: DataFrame, key: str) -> list:
-    """Return the keys that would unbalance a shuffle. There are at most four per shuffle partition."""
-    conf = rows.sparkSession.conf
-    limit = int(int(conf.get("spark.sql.shuffle.partitions")) / _HOT_SHARE)
-    sample = rows.select(key).sample(float(conf.get(*SAMPLE_FRACTION)), seed=0).dropna()
-    # The rollup adds the total, under a null key.
-    counts = dict(sample.rollup(key).count().orderBy(F.desc("count")).take(limit + 1))
-    least = max(counts.pop(None, 0) / limit, _MIN_SAMPLED_ROWS)
-    return [value for value, count in counts.items() if count >= least]
-
-
-def time_slice(rows: DataFrame, time: str) -> Column:
-    """Return the number of the slice of time that each row falls into."""
-    return period_no(time, timedelta(seconds=float(rows.sparkSession.conf.get(*SLICE_SECONDS))))
-
-
 def _sliced(rows: DataFrame, key: str, time: str) -> tuple[DataFrame, DataFrame]:
     """Add `_slice`, which varies only within hot keys. Returns all rows, and those of the hot keys."""
-    hot = hot_keys(rows, key)
-    is_hot = F.col(key).isin(hot) if hot else F.lit(False)
-    sliced = rows.withColumn("_slice", F.when(is_hot, time_slice(rows, time)).otherwise(0))
+    is_hot, cuts = F.lit(False), []
+    if hot := hot_keys(rows, key):
+        is_hot = F.col(key).isin(*hot)
+        cuts = even_cuts(rows.where(is_hot), F.unix_micros(time), row_count=sum(hot.values()))
+    sliced = with_slice(rows, "_slice", F.when(is_hot, F.unix_micros(time)).otherwise(0), cuts)
     return sliced, sliced.where(is_hot)
 
 
@@ -102,11 +82,12 @@ def _with_lent(sliced: DataFrame, lent: DataFrame) -> DataFrame:
     return own.unionByName(lent.withColumn("_lent", F.lit(True)), allowMissingColumns=True)
 
 
-def with_running_sum(
-    rows: DataFrame, name: str, value: str, keys: Sequence[str], slice_by: Column, order: Sequence[str]
-) -> DataFrame:
-    """Add the sum of `value` over the key's rows up to this one, ordered by `slice_by` and then by `order`."""
-    sliced = rows.withColumn("_slice", slice_by)
+def with_running_sum(rows: DataFrame, name: str, value: str, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """Add the sum of `value` over the key's rows up to this one. `order` must be unique per key.
+
+    The slices are the partitions of a range shuffle, so the order may be anything. The checkpoint fixes their bounds.
+    """
+    sliced = checkpoint(rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
     return _scan(sliced, sliced, keys, F.sum, value, F.asc, order).withColumnRenamed("_so_far", name)
 
 

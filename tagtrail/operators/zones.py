@@ -8,14 +8,13 @@ from tagtrail.functions.movement import has_known_place
 from tagtrail.functions.text import or_absent
 from tagtrail.functions.times import seconds_between
 from tagtrail.operators.relational import join_summary
-from tagtrail.operators.timeline import runs, time_slice, with_previous, with_running_sum
+from tagtrail.operators.slicing import even_cuts, with_slice
+from tagtrail.operators.timeline import runs, with_previous, with_running_sum
 from tagtrail.session import checkpoint
 
 ZONE = ("facility", "zone_name")
 VISIT = (TAG, "visit_no", *ZONE, "entered_at", "left_at", "read_count")
 
-_DWELL_SLICES_PER_DOUBLING = 64
-
 
 def zone_visits(events: DataFrame) -> DataFrame:
     """Turn item events into visits: runs of a tag's consecutive reads in one zone. Unplaced reads are ignored.
@@ -41,15 +40,14 @@ def zone_visits(events: DataFrame) -> DataFrame:
 def dwell_times(visits: DataFrame) -> DataFrame:
     """Describe how long finished visits to each zone lasted, with exact median and 90th percentile.
 
-    Dwells are ranked within narrow ranges of their value, so a busy zone is never sorted by a single task.
+    Dwells are ranked by a sliced running sum, so a busy zone is never sorted by a single task.
     """
     finished = visits.where(F.col("left_at").isNotNull())
     dwells = checkpoint(finished.select(*ZONE, TAG, seconds_between("entered_at", "left_at").alias("dwell")))
     totals = dwells.groupBy(*ZONE).agg(
         F.count("*").alias("visits"), F.count_distinct(TAG).alias("tags"), F.avg("dwell").alias("mean_s")
     )
-    value_range = F.floor(F.log2("dwell") * _DWELL_SLICES_PER_DOUBLING)
-    ranked = with_running_sum(dwells.groupBy(*ZONE, "dwell").count(), "rank", "count", ZONE, value_range, ["dwell"])
+    ranked = with_running_sum(dwells.groupBy(*ZONE, "dwell").count(), "rank", "count", ZONE, [F.asc("dwell")])
     percentiles = {"median_s": 50, "p90_s": 90, "max_s": 100}
     return (
         join_summary(ranked, totals, ZONE)
@@ -107,13 +105,13 @@ def peak_occupancy(sightings: DataFrame) -> DataFrame:
         .groupBy(*ZONE, time)
         .agg(F.sum("step").alias("step"))
         .where(F.col("step") != 0)
-        .withColumn("slice", time_slice(sightings, time))
     )
-    earliness = -F.unix_micros(time)
+    instant = F.unix_micros(time)
     slices = (
-        steps.withColumn("level", F.sum("step").over(Window.partitionBy(*ZONE, "slice").orderBy(time)))
+        with_slice(steps, "slice", instant, even_cuts(sightings, instant))
+        .withColumn("level", F.sum("step").over(Window.partitionBy(*ZONE, "slice").orderBy(time)))
         .groupBy(*ZONE, "slice")
-        .agg(F.sum("step").alias("net"), F.max(F.struct("level", earliness.alias("earliness"))).alias("peak"))
+        .agg(F.sum("step").alias("net"), F.max(F.struct("level", (-instant).alias("earliness"))).alias("peak"))
     )
     start_level = F.sum("net").over(Window.partitionBy(*ZONE).orderBy("slice")) - F.col("net")
     return (

@@ -18,11 +18,12 @@ WINDOW = timedelta(minutes=2)
 SLIDE = timedelta(minutes=1)
 
 
-def zone_traffic(events: DataFrame, window: timedelta = WINDOW, slide: timedelta = SLIDE) -> DataFrame:
-    """Count distinct events and distinct tags per window and zone, in a batch or a stream.
+def _marks(events: DataFrame, window: timedelta, slide: timedelta) -> DataFrame:
+    """Return the distinct marks of each micro-batch, and whether each `is_new` to the stream.
 
-    Streams have no distinct count. Instead each event leaves two marks, one for itself and one for its tag, and
-    the first of each mark is counted. State is keyed by mark, so a busy zone is spread over all tasks.
+    Streams have no distinct count. Instead an event leaves two marks per window, one for itself and one (without
+    `read_at`) for its tag, and each mark is counted when it first appears. An aggregate remembers them rather than
+    `dropDuplicates`, because only it merges a flood of repeats before the shuffle.
     """
     marks = events.select(
         F.window(ITEM.time, interval(window), interval(slide)),
@@ -31,17 +32,32 @@ def zone_traffic(events: DataFrame, window: timedelta = WINDOW, slide: timedelta
         TAG,
         F.unix_micros(ITEM.time).alias("read_at"),
     ).withColumn("read_at", F.explode(F.array("read_at", F.lit(None))))
-    return (
-        marks.dropDuplicates()
-        .groupBy("window", "facility", "zone_name")
+    # In a stream this is the time of the micro-batch, which a replay keeps.
+    stamped = marks.withColumn("batch_time", F.current_timestamp())
+    return stamped.groupBy(*marks.columns).agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+
+
+def _raised_counts(stored: DataFrame, marks: DataFrame) -> DataFrame:
+    """Return the counts of the windows and zones that have new marks."""
+    added = (
+        marks.where("is_new")
+        .groupBy(F.col("window.start").alias("window_start"), "facility", "zone_name")
         .agg(F.count("read_at").alias("event_count"), F.count_if(F.col("read_at").isNull()).alias("tags"))
-        .withColumn("window_start", F.col("window.start"))
-        .select(*TRAFFIC.schema)
+    )
+    return (
+        added.unionByName(stored.join(added, list(_KEY), "left_semi"))
+        .groupBy(*_KEY)
+        .agg(F.sum("event_count").alias("event_count"), F.sum("tags").alias("tags"))
     )
 
 
 def start_zone_traffic(
-    events: DataFrame, folder: str, every: timedelta | None = None, max_lateness: timedelta | None = None
+    events: DataFrame,
+    folder: str,
+    every: timedelta | None = None,
+    window: timedelta = WINDOW,
+    slide: timedelta = SLIDE,
+    max_lateness: timedelta | None = None,
 ) -> LiveTable:
     """Keep the traffic counts current in a table under `folder`, upserting only the counts that changed.
 
@@ -53,8 +69,11 @@ def start_zone_traffic(
     if max_lateness is not None:
         events = events.withWatermark(ITEM.time, interval(max_lateness))
 
-    def store(counts: DataFrame, receipt: Receipt) -> None:
-        # A replay is written again rather than skipped, because only computing it commits Spark's state.
-        table.upsert(counts)
+    def count(marks: DataFrame, receipt: Receipt) -> None:
+        if table.has_seen(receipt):
+            # A replay has nothing to add, but Spark commits its state only once the batch has been computed.
+            marks.count()
+        else:
+            table.upsert(_raised_counts(table.read(), marks), receipt)
 
-    return LiveTable(start_batches(zone_traffic(events), store, home.checkpoint, every, "update"), table)
+    return LiveTable(start_batches(_marks(events, window, slide), count, home.checkpoint, every, "update"), table)

@@ -5,7 +5,7 @@ from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
-from tagtrail.operators.timeline import SAMPLE_FRACTION, SLICE_SECONDS
+from tagtrail.operators.slicing import MIN_HOT_ROWS_SETTING
 from tagtrail.plans import all_jobs
 from tagtrail.plans.sql import stated_jobs
 from tests.awkward_data import write_awkward_data, write_tables
@@ -14,7 +14,7 @@ from tests.support import assert_same_rows, records, session_conf, stated
 JOBS = all_jobs()
 
 # Makes a small table take the paths of a large one: hot keys, many slices and no broadcast.
-AS_IF_LARGE = {SAMPLE_FRACTION[0]: "1", SLICE_SECONDS[0]: "7", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+AS_IF_LARGE = {MIN_HOT_ROWS_SETTING: "1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 def run_selected(request, spark, folder: str) -> Iterator[dict[str, Future]]:

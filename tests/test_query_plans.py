@@ -11,7 +11,7 @@ from tagtrail.operators.history import new_events
 from tagtrail.operators.relational import with_group_totals
 from tagtrail.operators.smoothing import rolling_positions
 from tagtrail.operators.subscriptions import Subscription, filter_events
-from tagtrail.operators.timeline import join_as_of, with_previous
+from tagtrail.operators.timeline import join_as_of, with_previous, with_running_sum
 from tagtrail.operators.zones import zone_visits
 from tagtrail.plans import all_jobs
 from tagtrail.sources.dataset import Dataset
@@ -78,9 +78,13 @@ def test_a_batch_reads_only_its_own_span_of_the_history(spark, data_dir):
     assert "GreaterThanOrEqual(obsv_time," in plan and "LessThanOrEqual(obsv_time," in plan
 
 
+STEADY = "timestamp_seconds(id)"
+MOSTLY_IN_ONE_SECOND = "if(id % 10 IN (2, 4, 6, 8), timestamp_micros(id), timestamp_seconds(id))"
+
+
 @pytest.fixture
-def skewed(spark):
-    """Two days of reads, every second one from the same tag, on a cluster-like session with 32 partitions."""
+def skewed_reads(spark):
+    """Make two days of reads, half of them of one tag, on a cluster-like session with 32 partitions."""
     conf = {
         "spark.sql.shuffle.partitions": "32",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -89,9 +93,9 @@ def skewed(spark):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k",
     }
     with session_conf(spark, conf):
-        yield spark.range(0, 160_000, numPartitions=16).selectExpr(
+        yield lambda time: spark.range(0, 160_000, numPartitions=16).selectExpr(
             "if(id % 2 = 0, 'hot', string(id % 9999)) AS epc_nbr",
-            "timestamp_seconds(id) AS obsv_time",
+            f"{time} AS obsv_time",
             "'S' AS to_fac",
             "string(hash(id) % 2) AS to_zone",
             "double(id % 50) AS to_x",
@@ -99,18 +103,28 @@ def skewed(spark):
         )
 
 
+def largest_task_share(rows: DataFrame) -> float:
+    # Hashing all columns keeps the optimizer from dropping the work that computes them.
+    per_task = rows.select(F.spark_partition_id().alias("task"), F.hash("*").alias("row"))
+    sizes = [row["rows"] for row in per_task.groupBy("task").agg(F.count("*").alias("rows"), F.max("row")).collect()]
+    return max(sizes) / sum(sizes)
+
+
+@pytest.mark.parametrize("time", [STEADY, MOSTLY_IN_ONE_SECOND], ids=["steady", "burst"])
 @pytest.mark.parametrize(
     "operation",
     [
         zone_visits,
-        rolling_positions,
         lambda reads: with_previous(reads, "epc_nbr", ["obsv_time"], ["to_zone"]),
         lambda reads: join_as_of(reads, reads.where("to_x < 5"), "epc_nbr", "obsv_time", "mark"),
+        lambda reads: with_running_sum(reads, "total", "to_x", ["epc_nbr"], [F.asc("obsv_time")]),
         lambda reads: with_group_totals(reads, ["epc_nbr"], F.sum("to_x").alias("total")),
     ],
-    ids=["visits", "smoothing", "previous", "as of", "totals"],
+    ids=["visits", "previous", "as of", "running sum", "totals"],
 )
-def test_no_task_gets_a_large_share_of_a_hot_tag(skewed, operation):
-    per_task = operation(skewed).select(F.spark_partition_id().alias("task"), F.hash("*").alias("row"))
-    sizes = [row["rows"] for row in per_task.groupBy("task").agg(F.count("*").alias("rows"), F.max("row")).collect()]
-    assert max(sizes) < 0.1 * sum(sizes)
+def test_no_task_gets_a_large_share_of_a_hot_tag(skewed_reads, operation, time):
+    assert largest_task_share(operation(skewed_reads(time))) < 0.1
+
+
+def test_smoothing_spreads_a_hot_tag_over_its_slices_of_time(skewed_reads):
+    assert largest_task_share(rolling_positions(skewed_reads(STEADY))) < 0.1

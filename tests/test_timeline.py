@@ -7,7 +7,7 @@ from itertools import accumulate, groupby
 import pytest
 from pyspark.sql import functions as F
 
-from tagtrail.operators import timeline
+from tagtrail.operators import slicing, timeline
 from tests.support import at, frame, session_conf, tuples
 
 SCHEMA = {"key": "string", "time": "timestamp", "value": "string"}
@@ -28,18 +28,18 @@ def make_trails():
 TRAILS = make_trails()
 
 
-@pytest.fixture(params=["1", "7", "100000"], ids=lambda seconds: f"slices of {seconds}s")
+@pytest.fixture(params=["1", "8", "120"], ids=["few slices", "many slices", "a slice per row"])
 def rows(request, spark):
     shuffled = [{"key": key, "time": time, "value": value} for key, trail in TRAILS.items() for time, value in trail]
     random.Random(0).shuffle(shuffled)
-    with session_conf(spark, {timeline.SLICE_SECONDS[0]: request.param, timeline.SAMPLE_FRACTION[0]: "1"}):
+    with session_conf(spark, {"spark.sql.shuffle.partitions": request.param, slicing.MIN_HOT_ROWS_SETTING: "10"}):
         yield frame(spark, shuffled, SCHEMA)
 
 
 def test_only_keys_with_a_large_share_are_hot(spark):
-    keys = spark.range(90_000).select(F.when(F.col("id") < 30_000, -1).otherwise(F.col("id")).alias("key"))
-    assert timeline.hot_keys(keys, "key") == [-1]
-    assert timeline.hot_keys(keys.where("key >= 0"), "key") == []
+    keys = spark.range(900_000).select(F.when(F.col("id") < 300_000, -1).otherwise(F.col("id")).alias("key"))
+    assert slicing.hot_keys(keys, "key") == {-1: pytest.approx(300_000, rel=0.2)}
+    assert slicing.hot_keys(keys.where("key >= 0"), "key") == {}
 
 
 def test_previous_rows(rows):
@@ -74,7 +74,7 @@ def test_runs(rows):
 
 def test_running_sums(rows):
     ones = rows.withColumn("one", F.lit(1))
-    found = timeline.with_running_sum(ones, "total", "one", ["key"], timeline.time_slice(rows, "time"), ["time"])
+    found = timeline.with_running_sum(ones, "total", "one", ["key"], [F.asc("time")])
     assert tuples(found, "key", "time", "total") == sorted(
         (key, time, no) for key, trail in TRAILS.items() for no, (time, _) in enumerate(trail, start=1)
     )
