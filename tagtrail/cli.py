@@ -1,10 +1,12 @@
 """The command line: run the service, maintain its tables, or run a ready-made job."""
 
 import argparse
+import inspect
 import logging
 import signal
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
+from typing import Any
 
 from tagtrail import maintenance
 from tagtrail.feeds import FEEDS
@@ -53,7 +55,7 @@ def backfill(arguments: Arguments) -> None:
 
 
 def snapshot(arguments: Arguments) -> None:
-    """Copy the histories, tag master and inventory into a new data folder, for the ready-made jobs or other tools."""
+    """Copy the stored tables into a new data folder, for the ready-made jobs or other tools."""
     maintenance.write_snapshot(_installation(arguments), arguments.folder)
 
 
@@ -66,14 +68,16 @@ def unused(arguments: Arguments) -> None:
 
 
 def jobs(arguments: Arguments) -> None:
-    """List the ready-made jobs."""
+    """List the ready-made jobs, with their options."""
     for name, job in sorted(all_jobs().items()):
-        print(f"{name:32}{job.__doc__}")
+        print(f"{name:32}{job.__doc__}", *(f"[{option}]" for option in _defaults(job)))
 
 
 def run(arguments: Arguments) -> None:
     """Run a ready-made job on a data folder."""
-    result = all_jobs()[arguments.job](build_session(), arguments.data_dir)
+    job = all_jobs()[arguments.job]
+    options = {name: _option(job, name, text) for name, text in arguments.set}
+    result = job(build_session(), arguments.data_dir, **options)
     if arguments.output:
         result.write.parquet(arguments.output)
     else:
@@ -85,6 +89,21 @@ def _installation(arguments: Arguments) -> Installation:
     return Installation(build_session(), settings)
 
 
+def _defaults(job: Callable) -> dict[str, Any]:
+    """Return those of a job's options that can be given as text, with their default values."""
+    defaults = inspect.getfullargspec(job).kwonlydefaults or {}
+    readable = (str, int, float, datetime, timedelta)
+    return {name: value for name, value in defaults.items() if isinstance(value, readable)}
+
+
+def _option(job: Callable, name: str, text: str) -> Any:
+    """Read an option as the type of its default. A time span is given in seconds."""
+    if name not in _defaults(job):
+        raise SystemExit(f"{job.__name__} has no option {name!r}.")
+    kind = type(_defaults(job)[name])
+    return {datetime: _instant, timedelta: lambda seconds: timedelta(seconds=float(seconds))}.get(kind, kind)(text)
+
+
 def _variable(text: str) -> tuple[str, str]:
     name, value = text.split("=", 1)
     return name, value
@@ -95,6 +114,10 @@ def _instant(text: str) -> datetime:
     return time if time.tzinfo else time.replace(tzinfo=UTC)
 
 
+def _add_set(options: argparse.ArgumentParser, meaning: str) -> None:
+    options.add_argument("--set", type=_variable, action="append", default=[], metavar="NAME=VALUE", help=meaning)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tagtrail", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -104,7 +127,7 @@ def _parser() -> argparse.ArgumentParser:
         options.set_defaults(action=action)
         if takes_settings:
             options.add_argument("settings", help="the settings file")
-            options.add_argument("--set", type=_variable, action="append", default=[], metavar="NAME=VALUE")
+            _add_set(options, "a value for ${NAME} in the settings")
         return options
 
     command(serve).add_argument("--once", action="store_true", help="catch up and exit")
@@ -121,6 +144,7 @@ def _parser() -> argparse.ArgumentParser:
     run_options.add_argument("job", choices=sorted(all_jobs()), metavar="job")
     run_options.add_argument("data_dir")
     run_options.add_argument("--output", help="a new folder for the result as Parquet; default: show its first rows")
+    _add_set(run_options, "an option of the job; instants in ISO-8601, time spans in seconds")
     return parser
 
 

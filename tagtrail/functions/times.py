@@ -71,6 +71,12 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
     return micros_between(start, end) / micros(SECOND)
 
 
+def is_storable(time: str) -> Column:
+    """Tell whether an instant is known and falls into the UTC years 1 to 9999, which every sink can hold."""
+    first, last = (micros(limit.replace(tzinfo=UTC) - EPOCH) for limit in (datetime.min, datetime.max))
+    return F.col(time).isNotNull() & F.unix_micros(time).between(first, last)
+
+
 def not_before(time: str, limit: datetime) -> Column:
     """Tell whether retention keeps a row: its time is the limit or later, or unknown."""
     return F.col(time).isNull() | (F.col(time) >= F.lit(limit))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tagtrail.feeds import FEEDS, ITEM, TAG, Feed
 from tagtrail.functions.text import is_filled
-from tagtrail.functions.times import not_before
+from tagtrail.functions.times import is_storable, not_before
 from tagtrail.installation import Installation
 from tagtrail.operators.history import classify_backfill, new_events
 from tagtrail.operators.inventory import count_cells, upsert_inventory
@@ -121,7 +121,7 @@ def backfill_from_xml(site: Installation, feed: Feed, files: DataFrame) -> DataF
     Of records with the same tag and time, the one in the lowest-numbered file wins, and then the least by value.
     """
     history = site.history(feed)
-    records = salvage_xml(files, feed).where(is_filled(TAG) & F.col(feed.time).isNotNull())
+    records = salvage_xml(files, feed).where(is_filled(TAG) & is_storable(feed.time))
     distinct = checkpoint(first_per_key(records, feed.key, ["file_id", *feed.columns]))
     added = checkpoint(new_events(distinct, history.read(), feed.key, feed.time))
     history.append(with_missing(added, DELIVERY))
@@ -129,7 +129,8 @@ def backfill_from_xml(site: Installation, feed: Feed, files: DataFrame) -> DataF
 
 
 def write_snapshot(site: Installation, folder: str) -> None:
-    """Copy the histories, tag master and inventory into a new data folder, as plain Parquet that any tool can read."""
-    data = Dataset(site.spark, folder)
-    for role, name in STORED.items():
-        site.table(role).read().select(*TABLES[name]).write.parquet(data.source(name).path)
+    """Copy the stored tables and the item file into a new data folder, as plain Parquet that any tool can read."""
+    tables = {name: site.table(role).read() for role, name in STORED.items()}
+    tables["item_file"] = site.item_file().withColumn("line", F.concat_ws(",", "description", "upc"))
+    for name, rows in tables.items():
+        rows.select(*TABLES[name]).write.parquet(Dataset(site.spark, folder).source(name).path)

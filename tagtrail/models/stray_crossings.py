@@ -67,8 +67,7 @@ def crossing_signs(crossings: DataFrame, events: DataFrame) -> DataFrame:
         F.when(is_located(), F.struct("to_floor", "to_x", "to_y")).alias("spot"),
     )
     echoed = with_previous(passages, TAG, [TIME], [TIME, "threshold"]).withColumn("echo", _echo()).drop("previous")
-    preceded = checkpoint(join_as_of(checkpoint(echoed), reads, TAG, TIME, "before"))
-    surrounded = join_as_of(preceded, reads, TAG, TIME, "after", forward=True)
+    surrounded = join_as_of(checkpoint(echoed), reads, TAG, TIME, before="before", after="after")
     return surrounded.select(*passages.columns, _certainty().alias("certainty"), "echo", _movement().alias("movement"))
 
 

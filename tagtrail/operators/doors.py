@@ -110,7 +110,7 @@ def confirm_arrivals(arrivals: DataFrame, reads: DataFrame, within: timedelta) -
     marks = reads.select(TAG, F.col(ITEM.time).alias("arrived_at"))
     read_at = F.col("next_read.arrived_at")
     confirmed_at = F.when(read_at <= shifted("arrived_at", within), read_at)
-    return join_as_of(arrivals.select(TAG, "arrived_at"), marks, TAG, "arrived_at", "next_read", forward=True).select(
+    return join_as_of(arrivals.select(TAG, "arrived_at"), marks, TAG, "arrived_at", after="next_read").select(
         TAG, "arrived_at", confirmed_at.isNotNull().alias("confirmed"), confirmed_at.alias("confirmed_at")
     )
 
@@ -125,4 +125,4 @@ def unpaid_exits(exits: DataFrame, events: DataFrame, grace: timedelta) -> DataF
     """Keep the exits whose tag was not read at the checkout within `grace` before."""
     checkouts = events.where(F.col("to_zone") == CHECKOUT).select(TAG, F.col(ITEM.time).alias(TIME))
     paid = F.col(f"checkout.{TIME}") >= shifted(TIME, -grace)
-    return join_as_of(exits, checkouts, TAG, TIME, "checkout").where(~paid.eqNullSafe(True)).drop("checkout")
+    return join_as_of(exits, checkouts, TAG, TIME, before="checkout").where(~paid.eqNullSafe(True)).drop("checkout")

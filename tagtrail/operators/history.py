@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tagtrail.feeds import TAG, Feed
 from tagtrail.functions.movement import or_zero
-from tagtrail.functions.times import SECOND, shifted, truncated
+from tagtrail.functions.times import SECOND, micros, truncated
 from tagtrail.operators.relational import first_per_key, join_summary, time_span
 from tagtrail.session import checkpoint
 
@@ -26,8 +26,8 @@ def near_in_time(
     span = time_span(rows, time)
     if span is None:
         return history.limit(0)
-    first, last = map(F.lit, span)
-    return history.where(F.col(time).between(shifted(first, -before), shifted(last, after)))
+    first, last = F.lit(span[0] - micros(before)), F.lit(span[1] + micros(after))
+    return history.where(F.col(time).between(F.timestamp_micros(first), F.timestamp_micros(last)))
 
 
 def new_events(batch: DataFrame, history: DataFrame, key: list[str], time: str) -> DataFrame:

@@ -10,7 +10,7 @@ from tagtrail.feeds import TAG, Feed
 from tagtrail.functions.logic import any_of
 from tagtrail.functions.movement import or_zero
 from tagtrail.functions.text import is_filled, parse_decimal
-from tagtrail.functions.times import micros, micros_between, parse_iso_time, period_no
+from tagtrail.functions.times import is_storable, micros, micros_between, parse_iso_time, period_no
 from tagtrail.operators.relational import with_computed_once
 from tagtrail.operators.timeline import bursts
 from tagtrail.schemas import DELIVERY, QUARANTINE
@@ -35,6 +35,7 @@ def inspect_messages(messages: DataFrame, feed: Feed, batch_period: timedelta =
     return (
         with_computed_once(parsed, "_event", _event(feed))
         .select(*parsed.columns, "_event.*")
+        .withColumn(feed.time, F.when(is_storable(feed.time), F.col(feed.time)))
         .withColumns({"reason": _rejection(feed), "batch_id": period_no("received_at", batch_period)})
         .withColumns({field.column: or_zero(field.column) for field in feed.fields_of("double")})
         .select(*messages.columns, "batch_id", "reason", *feed.columns)

@@ -1,14 +1,12 @@
 """Small relational building blocks that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Iterable, Sequence
-from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagtrail.functions.logic import all_of
-from tagtrail.functions.times import instant
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
@@ -57,10 +55,10 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) ->
     return join_summary(keyed, keyed.groupBy(*keys).agg(*totals), keys)
 
 
-def time_span(rows: DataFrame, time: str) -> tuple[datetime, datetime] | None:
-    """Return the least and greatest value of a time column, or None without rows.
+def time_span(rows: DataFrame, time: str) -> tuple[int, int] | None:
+    """Return the least and greatest value of a time column in epoch microseconds, or None without rows.
 
     Given to a scan as literals, the bounds let it skip files and pages by their statistics.
     """
     first, last = rows.agg(F.min(F.unix_micros(time)), F.max(F.unix_micros(time))).first()
-    return None if first is None else (instant(first), instant(last))
+    return None if first is None else (first, last)

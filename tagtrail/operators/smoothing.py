@@ -45,7 +45,10 @@ def rolling_positions(events: DataFrame, bands: Bands = BANDS) -> DataFrame:
 def smooth_history(events: DataFrame, period: timedelta = BATCH_PERIOD, bands: Bands = BANDS) -> DataFrame:
     """Smooth each tag once per period of observation time, over the trails of all its reads in that period."""
     trails = with_trail_sums(_coordinates(events), list(_COORDINATES), sorted(bands))
-    return _per_batch(trails.withColumn("batch_id", period_no(ITEM.time, period)), period, bands)
+    # Where periods nest in slices, as by default, grouping by the slice too saves a second shuffle.
+    nested = not (max(bands) * _TRAILS_PER_SLICE) % period
+    keys = [TAG, "slice"] if nested else [TAG]
+    return _per_batch(trails.withColumn("batch_id", period_no(ITEM.time, period)), keys, period, bands)
 
 
 def smooth_batches(
@@ -67,7 +70,7 @@ def smooth_batches(
     )
     has_faults = _has_faults(context, _COORDINATES.values())
     trails = _sum_trails(visible, [TAG, "slice", "batch_id"], list(_COORDINATES), ages, has_faults)
-    return _per_batch(trails.where(F.col("stored_in") == F.col("batch_id")), period, bands)
+    return _per_batch(trails.where(F.col("stored_in") == F.col("batch_id")), [TAG], period, bands)
 
 
 def with_trail_sums(reads: DataFrame, values: Sequence[str], ages: Sequence[timedelta]) -> DataFrame:
@@ -110,7 +113,7 @@ def _sum_trails(
         trails = summed(sound, _by_running_totals).unionByName(summed(faulty, _by_sliding_frames))
     else:
         trails = summed(reads, _by_running_totals)
-    return trails.where(~F.col("lent")).drop("slice", "lent", "at", "reads", "faulty")
+    return trails.where(~F.col("lent")).drop("lent", "at", "reads", "faulty")
 
 
 def _is_faulty(values: Iterable[str]) -> Column:
@@ -153,13 +156,13 @@ def _means(values: Sequence[str]) -> list[Column]:
     ]
 
 
-def _per_batch(trails: DataFrame, period: timedelta, bands: Bands) -> DataFrame:
+def _per_batch(trails: DataFrame, keys: Sequence[str], period: timedelta, bands: Bands) -> DataFrame:
     """Pool the trails of each tag and batch, so that a read counts once for every trail it is in."""
     values = list(_COORDINATES)
     totals = [f"{value}_{total}" for value in ("reads", *values) for total in ("plain", "weighted")]
     return (
         _with_totals(trails, values, bands)
-        .groupBy(TAG, "batch_id")
+        .groupBy(*keys, "batch_id")
         .agg(*(F.sum(total).alias(total) for total in totals))
         .select(TAG, *_means(values), period_start(F.col("batch_id") + 1, period).alias("calc_time"))
     )

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagtrail.functions.times import micros, micros_between, period_no
-from tagtrail.operators.relational import first_per_key
+from tagtrail.operators.relational import first_per_key, union_all
 from tagtrail.operators.slicing import even_cuts, hot_keys, with_slice
 from tagtrail.session import checkpoint
 
@@ -88,47 +88,46 @@ def with_running_sum(rows: DataFrame, name: str, value: str, keys: Sequence[str]
     The slices are the partitions of a range shuffle, so the order may be anything. The checkpoint fixes their bounds.
     """
     sliced = checkpoint(rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
-    return _scan(sliced, sliced, keys, F.sum, value, F.asc, order).withColumnRenamed("_so_far", name)
+    in_slice = Window.partitionBy(*keys, "_slice").orderBy(F.desc("_lent"), *order)
+    return (
+        _with_lent(sliced, _carried(sliced, keys, F.sum, value, F.asc))
+        .withColumn(name, F.sum(value).over(in_slice.rowsBetween(Window.unboundedPreceding, 0)))
+        .where(~F.col("_lent"))
+        .drop("_slice", "_lent")
+    )
 
 
-def join_as_of(probes: DataFrame, marks: DataFrame, key: str, time: str, name: str, forward: bool = False) -> DataFrame:
-    """Give each probe the key's latest mark at or before its time, or with `forward` the earliest at or after it.
+def join_as_of(
+    probes: DataFrame, marks: DataFrame, key: str, time: str, before: str | None = None, after: str | None = None
+) -> DataFrame:
+    """Give each probe the key's latest mark at or before its time, the earliest at or after it, or both.
 
-    Both tables have the columns `key` and `time`. The struct `name` holds the mark's time and other columns, and is
-    null where there is no such mark. Probes and marks are merged and scanned in order, never paired.
+    Both tables have the columns `key` and `time`. `before` and `after` name the structs to add, which hold the
+    mark's time and other columns or are null. Probes and marks are merged and scanned in order, never paired.
     """
+    sides = {name: side for name, side in ((before, (F.max, F.asc)), (after, (F.min, F.desc))) if name}
     payload = F.struct(time, *(column for column in marks.columns if column not in (key, time)))
     merged = probes.unionByName(marks.select(key, time, payload.alias("_mark")), allowMissingColumns=True)
-    nearest, direction = (F.min, F.desc) if forward else (F.max, F.asc)
+    sliced, hot = _sliced(merged, key, time)
+    carried = (_carried(hot, [key], nearest, "_mark", direction) for nearest, direction in sides.values())
+    # A carried mark keeps its own time, which puts it before or after the whole of the slice that borrows it.
+    lent = union_all(carried).dropna(subset="_mark").withColumn(time, F.col("_mark")[time])
     is_probe = F.col("_mark").isNull()
-    scanned = _scan(*_sliced(merged, key, time), [key], nearest, "_mark", direction, [direction(time), is_probe])
-    return scanned.where(is_probe).select(*probes.columns, F.col("_so_far").alias(name))
-
-
-def _scan(
-    sliced: DataFrame,
-    split: DataFrame,
-    keys: Sequence[str],
-    combine: Callable[[str], Column],
-    value: str,
-    direction: Direction,
-    order: Sequence[Column | str],
-) -> DataFrame:
-    """Add `_so_far`, the sum, minimum or maximum of `value` over the key's rows up to this one.
+    in_slice = Window.partitionBy(key, "_slice").rowsBetween(Window.unboundedPreceding, 0)
+    found = {
+        name: F.last("_mark", ignorenulls=True).over(in_slice.orderBy(direction(time), is_probe))
+        for name, (_, direction) in sides.items()
+    }
+    return _with_lent(sliced, lent).withColumns(found).where(is_probe).select(*probes.columns, *sides)
 
-    `split` holds the rows of the keys that have several slices. Each of their slices is lent one row that stands
-    for all slices before it.
-    """
+
+def _carried(
+    sliced: DataFrame, keys: Sequence[str], combine: Callable[[str], Column], value: str, direction: Direction
+) -> DataFrame:
+    """Return one row per slice with the sum, minimum or maximum of `value` over the key's slices before it."""
     before = Window.partitionBy(*keys).orderBy(direction("_slice")).rowsBetween(Window.unboundedPreceding, -1)
-    per_slice = split.groupBy(*keys, "_slice").agg(combine(value).alias(value))
-    lent = per_slice.withColumn(value, combine(value).over(before))
-    in_slice = Window.partitionBy(*keys, "_slice").orderBy(F.desc("_lent"), *order)
-    return (
-        _with_lent(sliced, lent)
-        .withColumn("_so_far", combine(value).over(in_slice.rowsBetween(Window.unboundedPreceding, 0)))
-        .where(~F.col("_lent"))
-        .drop("_slice", "_lent")
-    )
+    per_slice = sliced.groupBy(*keys, "_slice").agg(combine(value).alias(value))
+    return per_slice.withColumn(value, combine(value).over(before))
 
 
 def runs(rows: DataFrame, key: str, time: str, columns: Sequence[str]) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tagtrail import maintenance, schemas
 from tagtrail.feeds import ITEM, THRESHOLD, Feed
+from tagtrail.functions.times import instant
 from tagtrail.installation import Installation
 from tagtrail.operators.relational import time_span
 from tagtrail.plans._common import feed_settings, new_installation
@@ -76,5 +77,5 @@ def first_start_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     site.create_tables(maintenance.STOCK_TABLES)
     catch_up(site)
     if arrivals := time_span(site.table("batch_log").read(), "last_received_at"):
-        maintenance.refresh(site, as_of=max(arrivals))
+        maintenance.refresh(site, as_of=instant(max(arrivals)))
     return site.table("inventory").read().select(*schemas.INVENTORY)

@@ -33,6 +33,8 @@ STORED = {
     "threshold_history": "threshold_hist",
     "tag_master": "epc_master",
     "inventory": "upc_inv_loc",
+    "catalog": "item_catalog",
+    "departments": "dept",
 }
 
 

@@ -63,6 +63,7 @@ class TestAwkwardData:
 
 
 class TestEmptyData:
+    # The smoothing weights have a row per band even without reads.
     @pytest.mark.parametrize("name", sorted(set(JOBS) - {"learn_smoothing_weights"}))
     def test_job_returns_no_rows(self, empty, name):
         assert empty[name].result() == []

@@ -42,6 +42,8 @@ REASONS = {
     body(time="2025-02-29T00:00:00Z"): "bad_time",
     body(time="2025-03-15T24:00:00Z"): "bad_time",
     body(time="2025-03-15T00:00:60Z"): "bad_time",
+    body(time="0001-01-01T00:00:00+02:00"): "bad_time",
+    body(time="9999-12-31T23:00:00-02:00"): "bad_time",
     body(time="2025-03-15T00:00:00+0200"): "bad_time",
     body(time=" 2025-03-15T00:00:00Z"): "bad_time",
     body(time="2025-03-15T00:00:00Z\\n"): "bad_time",

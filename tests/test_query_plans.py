@@ -116,7 +116,7 @@ def largest_task_share(rows: DataFrame) -> float:
     [
         zone_visits,
         lambda reads: with_previous(reads, "epc_nbr", ["obsv_time"], ["to_zone"]),
-        lambda reads: join_as_of(reads, reads.where("to_x < 5"), "epc_nbr", "obsv_time", "mark"),
+        lambda reads: join_as_of(reads, reads.where("to_x < 5"), "epc_nbr", "obsv_time", before="mark"),
         lambda reads: with_running_sum(reads, "total", "to_x", ["epc_nbr"], [F.asc("obsv_time")]),
         lambda reads: with_group_totals(reads, ["epc_nbr"], F.sum("to_x").alias("total")),
     ],

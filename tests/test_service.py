@@ -2,8 +2,9 @@
 
 import threading
 import time
+from contextlib import nullcontext
 from dataclasses import replace
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 from itertools import pairwise
 
 import pyarrow.parquet as pq
@@ -176,6 +177,21 @@ def test_without_the_history_sink_the_service_only_exports(spark, fresh, tmp_pat
     assert [path.name for path in (tmp_path / "home/tables").iterdir()] == ["quarantine"]
 
 
+@pytest.mark.parametrize("back_end", [lambda spark: nullcontext(), embedded_database], ids=["parquet", "database"])
+def test_the_first_and_last_possible_times_pass_through_all_sinks(spark, fresh, tmp_path, back_end):
+    times = [limit.replace(tzinfo=UTC) for limit in (datetime.min, datetime.max)]
+    with back_end(spark) as database:
+        sinks = Sinks(smoothing=True, xml=True)
+        site = Installation(spark, replace(fresh, feeds={ITEM: fresh.feeds[ITEM]}, sinks=sinks, database=database))
+        for first_id in (0, 2):
+            messages = [message(no, 0, "a", 0, observationTime=t.isoformat()) for no, t in enumerate(times, first_id)]
+            deliver(tmp_path / "item", messages, schemas.MESSAGE)
+            catch_up(site)
+        assert tuples(site.history(ITEM).read(), ITEM.time) == list(zip(times))
+        for export in (site.csv_export(ITEM), site.xml_export(ITEM)):
+            assert tuples(export.read(), ITEM.time) == sorted(zip(times * 2))
+
+
 def wait_for(condition):
     deadline = time.monotonic() + 180
     while not condition():

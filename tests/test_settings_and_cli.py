@@ -12,6 +12,7 @@ from tagtrail.feeds import ITEM
 from tagtrail.plans import all_jobs
 from tagtrail.plans.service import SETTINGS_FILE
 from tagtrail.settings import Settings, load_settings
+from tests.support import at
 
 
 def test_the_example_file_shows_the_defaults():
@@ -94,6 +95,8 @@ def test_an_installation_from_first_start_to_snapshot(command, tmp_path, capsys)
     assert pq.read_table(tmp_path / "snapshot/threshold_hist.parquet")["epc_nbr"].to_pylist() == ["old"]
     assert {"stock", "item", "dept", "epc_master"} <= {path.name for path in (tmp_path / "home/tables").iterdir()}
 
+    command("run", "inventory_by_location", tmp_path / "snapshot")
+    assert "DENIM" in capsys.readouterr().out
     command("refresh", *site)
     command("unused", *site)
     assert f"{tmp_path}/home/tables/stock/" in capsys.readouterr().out
@@ -102,5 +105,9 @@ def test_an_installation_from_first_start_to_snapshot(command, tmp_path, capsys)
 def test_jobs_can_be_listed_and_run(command, data_dir, tmp_path, capsys):
     command("jobs")
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == sorted(all_jobs())
-    command("run", "inventory_rollup", data_dir, "--output", tmp_path / "rollup")
-    assert pq.read_table(tmp_path / "rollup").num_rows > 0
+    options = ["--set", "as_of=2025-03-15T01:00:00+01:00", "--set", "limit=60"]
+    command("run", "expire_history", data_dir, *options, "--output", tmp_path / "kept")
+    oldest = min(pq.read_table(tmp_path / "kept")["event_time"].to_pylist())
+    assert at(-60) <= oldest < at(-50)
+    with pytest.raises(SystemExit, match="no option 'colour'"):
+        command("run", "expire_history", data_dir, "--set", "colour=red")

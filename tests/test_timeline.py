@@ -80,16 +80,15 @@ def test_running_sums(rows):
     )
 
 
-@pytest.mark.parametrize("forward", [False, True])
-def test_as_of_join_includes_marks_at_the_same_instant(rows, forward):
-    def nearest(trail, time):
-        marks = [mark for mark, value in trail if value == "a" and (mark >= time if forward else mark <= time)]
-        return (min if forward else max)(marks, default=None)
-
-    found = timeline.join_as_of(rows, rows.where("value = 'a'"), "key", "time", "mark", forward)
-    assert tuples(found.selectExpr("key", "time", "mark.time AS marked")) == sorted(
-        (key, time, nearest(trail, time)) for key, trail in TRAILS.items() for time, _ in trail
-    )
+def test_as_of_join_includes_marks_at_the_same_instant(rows):
+    expected = []
+    for key, trail in sorted(TRAILS.items()):
+        marks = [time for time, value in trail if value == "a"]
+        for time, _ in trail:
+            before, after = [mark for mark in marks if mark <= time], [mark for mark in marks if mark >= time]
+            expected.append((key, time, max(before, default=None), min(after, default=None)))
+    found = timeline.join_as_of(rows, rows.where("value = 'a'"), "key", "time", before="earlier", after="later")
+    assert tuples(found.selectExpr("key", "time", "earlier.time AS earlier", "later.time AS later")) == expected
 
 
 def test_a_silence_of_exactly_the_gap_continues_a_session(spark):
