@@ -6,7 +6,7 @@ WITH paused AS (
     WINDOW by_door AS (PARTITION BY threshold, to_zone ORDER BY observation_time)
 ), numbered AS (
     SELECT *,
-        count(*) FILTER (pause > 30000000) OVER (PARTITION BY threshold, to_zone ORDER BY observation_time) AS load_no
+        sum(if(pause > 30000000, 1, 0)) OVER (PARTITION BY threshold, to_zone ORDER BY observation_time) AS load_no
     FROM paused
 )
 SELECT *, min(observation_time) OVER by_load AS load_start, max(observation_time) OVER by_load AS load_end
