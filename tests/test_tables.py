@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tagtrail.sources import parquet_table
 from tagtrail.sources.database import Database, DatabaseTable
-from tagtrail.sources.dialects import DIALECTS
+from tagtrail.sources.dialects import DIALECTS, Dialect
 from tagtrail.sources.embedded_database import embedded_database
 from tagtrail.sources.parquet_table import ParquetTable
 from tagtrail.sources.tables import Receipt, TableSpec
@@ -170,6 +170,19 @@ def test_a_run_deletes_only_parts_that_it_wrote(spark, rows, tmp_path):
     assert len(list(tmp_path.glob("added-*"))) == 3
 
 
+def test_rows_that_a_retried_task_loads_twice_are_stored_once(spark, database, tmp_path, monkeypatch):
+    """Derby is made to take the statements meant for a database server, which it can while no text is null."""
+    monkeypatch.setitem(DIALECTS, "derby", Dialect("VARCHAR(20)", "DOUBLE", "TIMESTAMP"))
+    schema = {"tag": "string", "value": "double"}
+    deliver(tmp_path, [{"tag": "a", "value": 1.0}] * 2, schema)
+    table = DatabaseTable(spark, database, "retried", TableSpec(schema, ("tag",)), adopt=str(tmp_path))
+    staging = DatabaseTable(spark, database, "retried_staging", TableSpec(schema, ("tag",), staging=True))
+    for write, tag in ((table.append, "b"), (table.upsert, "c"), (staging.replace, "d")):
+        write(frame(spark, [{"tag": tag, "value": 1.0}] * 2, schema))
+    table.add_missing(staging)
+    assert content(table) == [(tag, 1) for tag in "abcd"]
+
+
 def test_postgresql_is_sent_no_nul_character(spark):
     dialect, rows = DIALECTS["postgresql"], frame(spark, [{"tag": "a\0b"}], SCHEMA)
     assert "\0" not in dialect.storable(rows).first()["tag"]
