@@ -1,4 +1,4 @@
-"""Column expressions. All are built from Spark's own functions, and none fails on bad input.
+"""Column expressions. All are built from Spark's own functions; parsers and checks never fail on bad input.
 
 Every step of building an expression is a call into the JVM, and a stream builds the same ones for each batch.
 Expressions are immutable and belong to no session, so the large ones take column names and are cached.

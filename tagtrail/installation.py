@@ -61,7 +61,7 @@ class Installation:
             return DatabaseTable(self.spark, settings.database, name, SPECS[role], adopt)
         return ParquetTable(self.spark, f"{settings.home}/tables/{name}", SPECS[role], adopt)
 
-    def create_tables(self, roles: Iterable[str] = tuple(SPECS)) -> None:
+    def create_tables(self, roles: Iterable[str]) -> None:
         """Create those of the tables that are missing."""
         for role in roles:
             self.table(role).create()

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tagtrail.feeds import ITEM, TAG
 from tagtrail.functions.movement import is_located
 from tagtrail.iteration import IterationState
+from tagtrail.operators.groups import FLOOR
 from tagtrail.operators.relational import join_summary, with_group_totals
 from tagtrail.operators.sightings import latest_events
 from tagtrail.session import checkpoint
@@ -18,8 +19,6 @@ from tagtrail.session import checkpoint
 # Tasks get this module's functions by value, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-FLOOR = ["facility", "floor"]
-
 _GRID_CELLS_PER_SIDE = 128
 _RESTARTS = 4
 _MAX_SEEDING_ITERATIONS = 50
@@ -91,7 +90,7 @@ def _seed_centres(cells: pd.DataFrame, clusters: int, seed: int) -> pd.DataFrame
     runs = (_lloyd(positions, weights, _spread_out(positions, weights, clusters, random)) for _ in range(_RESTARTS))
     best = min(runs, key=lambda centres: weights @ _squared_distances(positions, centres).min(axis=1))
     x, y = np.unique(best, axis=0).T
-    floor = cells.iloc[0][FLOOR].to_dict()
+    floor = {name: cells[name].iloc[0] for name in FLOOR}
     return pd.DataFrame({**floor, "cluster_no": range(len(x)), "centre_x": x, "centre_y": y})
 
 

@@ -68,7 +68,7 @@ def _band_offsets(events: DataFrame, bands: Bands) -> DataFrame:
 
 
 def _losses(trails: DataFrame, candidates: Sequence[Sequence[float]]) -> dict[Sequence[float], float]:
-    """Return the loss of each candidate; nothing if no read has a trail."""
+    """Return the loss of each candidate, as one sum per candidate in one pass; nothing if no read has a trail."""
 
     def weighted(name: str, weights: Sequence[float]) -> str:
         return "(" + " + ".join(f"{weight}D * {name}_{no}" for no, weight in enumerate(weights)) + ")"

@@ -1,6 +1,6 @@
 """Connected components of a graph of any size.
 
-This is the alternating star contraction of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014),
+This follows the star contraction of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014),
 which takes a logarithmic number of passes. As in Park et al., "Partition Aware Connected Component Computation in
 Distributed Systems" (2016), each task also merges whatever its own share of the edges connects.
 """
@@ -28,7 +28,7 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
     """Map the nodes of a graph to the least node of their component.
 
     `edges` has two text columns. The result has `node` and `root`, for every node that is not itself a root.
-    No task holds more than `edges_per_chunk` edges at once, however large a component is.
+    A task holds about `edges_per_chunk` edges at once, however large a component is.
     """
 
     def contract(links: DataFrame) -> DataFrame:
