@@ -27,14 +27,15 @@ EDGES_PER_CHUNK = 1_000_000
 def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUNK) -> DataFrame:
     """Map the nodes of a graph to the least node of their component.
 
-    `edges` has two text columns. The result has `node` and `root`, for every node that is not itself a root.
-    A task holds about `edges_per_chunk` edges at once, however large a component is.
+    `edges` has two text or two integer columns. The result has `node` and `root`, for every node that is not itself
+    a root. A task holds about `edges_per_chunk` edges at once, however large a component is.
     """
+    kind = edges.dtypes[0][1]
 
     def contract(links: DataFrame) -> DataFrame:
         # Sorting brings a node's links together, and makes a task that is run again cut the same chunks.
         ordered = links.sortWithinPartitions("node", "root")
-        return ordered.mapInArrow(lambda batches: _contract(batches, edges_per_chunk), "node string, root string")
+        return ordered.mapInArrow(lambda batches: _contract(batches, edges_per_chunk), f"node {kind}, root {kind}")
 
     # Contracting before the shuffle leaves a hub one link per chunk, so that it cannot overload a task after it.
     links = contract(edges.toDF("node", "root"))
