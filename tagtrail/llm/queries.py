@@ -7,17 +7,25 @@ turn, role, text), `embeddings` (vec_id, embedding) and `pages` (page_id, url, h
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagtrail.llm.bit_slices import build_bit_slices, top_inner_products
+from tagtrail.llm.chat import rotate_perspectives
+from tagtrail.llm.html_extraction import extract_main_text
 from tagtrail.llm.language import fit_languages, identify_languages
 from tagtrail.llm.near_duplicates import find_near_duplicates
 from tagtrail.llm.packing import cut_pieces, pack_best_fit
+from tagtrail.llm.piece_coding import encode_pieces, load_codec
 from tagtrail.llm.secret_scan import BASE_RULES, find_secrets
 from tagtrail.llm.tables import is_held_out, read_table
 from tagtrail.llm.tokenizing import tokenizer_file
 from tagtrail.llm.toxicity import fit_toxicity, score_toxicity
+from tagtrail.llm.vantage_trees import build_vantage_trees, nearest_neighbours, tune_relaxation
 
 PACKING_TOKENIZER = "word_bpe_49k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 
+# The vector searches ask for the neighbours of every row whose id is divisible by this.
+QUERY_STRIDE = 50
+
 
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the secrets in each document as `kind:start:end`, with counts and a digest of the three base kinds."""
@@ -43,6 +51,13 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_near_duplicates(read_table(spark, data_dir, "documents")).drop("n_rows")
 
 
+def piece_encodings(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode each document with a SentencePiece model, checking its ids against the original and by decoding them."""
+    codec = load_codec(tokenizer_file(PIECE_MODEL, tokenizer_dir))
+    encoded = encode_pieces(read_table(spark, data_dir, "documents"), codec, verify=True, keep=["doc_id"])
+    return encoded.withColumn("n_tokens", F.size("token_ids").cast("bigint"))
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each document for toxicity, learning from the labels of those that are not held out."""
     docs = read_table(spark, data_dir, "documents")
@@ -52,6 +67,27 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Render each conversation from every participant's view, with the spans to train on as `start:end`."""
+    examples = rotate_perspectives(read_table(spark, data_dir, "conversations"))
+    spans = F.transform("mask", lambda span: F.concat_ws(":", span.start, span.end))
+    trained = F.aggregate("mask", F.lit(0).cast("bigint"), lambda total, span: total + span.end - span.start)
+    return examples.withColumn("n_trained_chars", trained).withColumn("mask", F.array_join(spans, ","))
+
+
+def highest_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the exact five highest quantised inner products of each query vector."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return top_inner_products(build_bit_slices(vectors), vectors.where(F.col("vec_id") % QUERY_STRIDE == 0))
+
+
+def cosine_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find five near neighbours of each query vector, pruning as boldly as the measured recall allows."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    index, queries = build_vantage_trees(vectors), vectors.where(F.col("vec_id") % QUERY_STRIDE == 0)
+    return nearest_neighbours(index, queries, relaxation=tune_relaxation(index, queries))
+
+
 def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Place every piece of the documents in a training sequence, with a checksum in place of its token ids."""
     pieces = cut_pieces(docs, tokenizer_file(PACKING_TOKENIZER, tokenizer_dir))
@@ -63,6 +99,12 @@ def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     return packing_plan(read_table(spark, data_dir, "documents"), tokenizer_dir)
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the main text of each web page."""
+    texts = extract_main_text(read_table(spark, data_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict each document's language, learning from those that are not held out."""
     docs = read_table(spark, data_dir, "documents")
