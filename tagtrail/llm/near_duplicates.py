@@ -146,7 +146,7 @@ def _components(
 
     labelled = members.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     labelled = labelled.select("doc_id", "weight", "family", "tile", F.coalesce("root", "doc_id").alias("component"))
-    unsettled = space.save(_unsettled_postings(space.save(labelled.join(prefixes.select("doc_id", "prefix"), "doc_id"))))
+    unsettled = space.save(_unsettled(space.save(labelled.join(prefixes.select("doc_id", "prefix"), "doc_id"))))
     if unsettled.isEmpty():
         return components
     seats = _seats_across_tiles(unsettled, block_bytes, space)
@@ -175,11 +175,12 @@ def _differs(column: str) -> Column:
     return F.min(column) != F.max(column)
 
 
-def _unsettled_postings(labelled: DataFrame) -> DataFrame:
-    """Return the entries of the prefix lists that span several components and several tiles."""
+def _unsettled(labelled: DataFrame) -> DataFrame:
+    """Return the documents in prefix lists that span several components and several tiles, with those `tokens`."""
     posted = labelled.withColumn("token", F.explode("prefix")).drop("prefix")
     lists = posted.groupBy("token").agg((_differs("component") & _differs("tile")).alias("open"))
-    return join_summary(posted, lists.where("open").select("token"), ["token"], "left_semi")
+    entries = join_summary(posted, lists.where("open").select("token"), ["token"], "left_semi")
+    return entries.groupBy(*posted.columns[:-1]).agg(F.collect_list("token").alias("tokens"))
 
 
 def _seats_across_tiles(unsettled: DataFrame, block_bytes: int, space: Workspace) -> DataFrame:
@@ -187,11 +188,10 @@ def _seats_across_tiles(unsettled: DataFrame, block_bytes: int, space: Workspace
 
     A large component is a group whose blocks need not meet each other. What remains of a family is another group.
     """
-    members = space.save(unsettled.drop("token").distinct())
-    members = with_group_totals(members, ["component"], (2 * F.sum("weight") > block_bytes).alias("solid"))
+    members = with_group_totals(unsettled, ["component"], (2 * F.sum("weight") > block_bytes).alias("solid"))
     group = F.xxhash64("solid", F.when(F.col("solid"), F.col("component")).otherwise(F.col("family")))
     members = space.save(_in_blocks(members.withColumn("group", group), "group", block_bytes))
-    posted = unsettled.select("doc_id", "token").join(members, "doc_id")
+    posted = members.withColumn("token", F.explode("tokens"))
     hosts = posted.groupBy("token", F.col("group").alias("host"), F.col("n_blocks").alias("host_blocks")).agg(
         (_differs("component") & _differs("tile")).alias("meets_itself")
     )
