@@ -120,10 +120,14 @@ class WordCache:
             self._known, self._size = {}, 0
         known, coded = self._known, words.flatten().dictionary_encode()
         distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        fresh = [word for word in distinct if word not in known]
+        values = list(map(known.get, distinct))
+        places = [place for place, value in enumerate(values) if value is None]
+        fresh = [distinct[place] for place in places]
         converted = convert(fresh)
+        for place, value in zip(places, converted, strict=True):
+            values[place] = value
         known.update(zip(fresh, converted, strict=True))
         self._size += sum(map(len, fresh)) + sum(map(len, converted)) + self.ENTRY_BYTES * len(fresh)
-        flat, bounds = flat_values(pa.array([known[word] for word in distinct], pa.large_binary()).take(coded.indices))
+        flat, bounds = flat_values(pa.array(values, pa.large_binary()).take(coded.indices))
         offsets = words.offsets.to_numpy()
         return cut_values(flat, bounds[offsets - offsets[0]])

@@ -19,11 +19,14 @@ from tokenizers import Tokenizer
 
 from tagtrail.llm.batches import chunks, cut_values, flat_values, ranges
 from tagtrail.llm.tables import Workspace, lookup, numbered
-from tagtrail.llm.tokenizing import ID_TYPE, TextEncoder, smallest_unit, use_threads
+from tagtrail.llm.tokenizing import ID_TYPE, TextEncoder, finest_cutting, use_threads
 from tagtrail.operators.relational import union_all
 
 SEQUENCE_TOKENS = 2048
 
+# The larger a chunk, the more of its words are repeats that need no lookup.
+_CHUNK_BYTES = 4 << 20
+
 _PIECE_COLUMNS = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
 
@@ -37,13 +40,13 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_TO
     tokenizer = Tokenizer.from_file(tokenizer_path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    definition, unit = tokenizer.to_str(), smallest_unit(tokenizer)
+    definition, cutting = tokenizer.to_str(), finest_cutting(tokenizer)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         use_threads(1)
         encoder = None
-        for chunk in chunks(batches, "text", 2 << 20):
-            encoder = encoder or TextEncoder(Tokenizer.from_str(definition), unit)
+        for chunk in chunks(batches, "text", _CHUNK_BYTES):
+            encoder = encoder or TextEncoder(Tokenizer.from_str(definition), cutting)
             ids, bounds = flat_values(encoder.encode(chunk["text"]), ID_TYPE)
             ids, bounds = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
             counts = -(-np.diff(bounds) // capacity)

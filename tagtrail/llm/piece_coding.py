@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 
 from tagtrail.llm.batches import WordCache, annotate, bounds_of, flat_values
 from tagtrail.llm.piece_model import CONTROL, MARKER, PieceModel
-from tagtrail.llm.tokenizing import BARE_WORDS, ID_TYPE, PROBES, WHOLE_TEXTS, TextEncoder, cut_at, use_threads
+from tagtrail.llm.tokenizing import ID_TYPE, PROBES, Cutting, TextEncoder, cut_at, use_threads
 
 
 @dataclass(frozen=True)
@@ -26,7 +26,7 @@ class PieceCodec:
 
     proto: bytes
     definition: str
-    unit: str
+    cutting: Cutting
     drops_first_space: bool
     starts_word: np.ndarray
     is_control: np.ndarray
@@ -36,16 +36,18 @@ def load_codec(model_path: str) -> PieceCodec:
     """Rebuild a SentencePiece model, and make sure that it encodes some awkward texts as the original does."""
     proto = Path(model_path).read_bytes()
     model = PieceModel.parse(proto)
-    tokenizer, unit = model.tokenizer(), BARE_WORDS if model.encodes_words_alone else WHOLE_TEXTS
-    rebuilt = _as_lists(TextEncoder(tokenizer, unit).encode(pa.array(PROBES))).to_pylist()
+    tokenizer, starts_word = model.tokenizer(), np.array([piece.text.startswith(MARKER) for piece in model.pieces])
+    by_words = Cutting(at_spaces=True, drops_spaces=True, starts_word=starts_word)
+    cutting = by_words if model.encodes_words_alone else Cutting()
+    rebuilt = _as_lists(TextEncoder(tokenizer, cutting).encode(pa.array(PROBES))).to_pylist()
     if rebuilt != SentencePieceProcessor(model_proto=proto).encode(list(PROBES), num_threads=1):
         raise ValueError(f"The rebuilt tokenizer does not encode like {model_path}.")
     return PieceCodec(
         proto,
         tokenizer.to_str(),
-        unit,
+        cutting,
         model.adds_prefix or model.trims_spaces,
-        np.array([piece.text.startswith(MARKER) for piece in model.pieces]),
+        starts_word,
         np.array([piece.kind == CONTROL for piece in model.pieces]),
     )
 
@@ -67,7 +69,7 @@ def encode_pieces(
         tokenizer = Tokenizer.from_str(codec.definition)
         if verify:
             return _VerifyingEncoder(codec, tokenizer).encode
-        encoder = TextEncoder(tokenizer, codec.unit)
+        encoder = TextEncoder(tokenizer, codec.cutting)
         return lambda texts: [_as_lists(encoder.encode(texts))]
 
     checks = ", parity boolean, round_trip boolean" if verify else ""
@@ -119,7 +121,8 @@ class _VerifyingEncoder:
 
     def __init__(self, codec: PieceCodec, tokenizer: Tokenizer) -> None:
         self._original = SentencePieceProcessor(model_proto=codec.proto)
-        self._encoder, self._decoder = TextEncoder(tokenizer, codec.unit, self._compare), _Decoder(codec, tokenizer)
+        self._encoder = TextEncoder(tokenizer, codec.cutting, self._compare)
+        self._decoder = _Decoder(codec, tokenizer)
         self._deviating: set[bytes] = set()
 
     def encode(self, texts: pa.Array) -> list:
@@ -130,7 +133,6 @@ class _VerifyingEncoder:
             parity[words.value_parent_indices().filter(deviates).to_numpy()] = False
         return [ids, parity, pc.equal(self._decoder.decode(ids), texts.fill_null(""))]
 
-    def _compare(self, words: list[bytes], texts: list[str], ids: list[list[int]]) -> None:
-        expected = self._original.encode(texts, num_threads=1)
-        if ids != expected:
-            self._deviating.update(word for word, got, wanted in zip(words, ids, expected, strict=True) if got != wanted)
+    def _compare(self, words: Sequence[bytes], texts: list[str], ids: list[bytes]) -> None:
+        expected = (array("I", each).tobytes() for each in self._original.encode(texts, num_threads=1))
+        self._deviating.update(word for word, got, wanted in zip(words, ids, expected, strict=True) if got != wanted)

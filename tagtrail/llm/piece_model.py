@@ -80,21 +80,14 @@ class PieceModel:
         return self.adds_prefix and not spans_words and (self.trims_spaces or not self.character_map)
 
     def tokenizer(self) -> Tokenizer:
-        """Build a tokenizer with the same ids. Its decoder keeps a leading space, so it can decode word by word."""
+        """Build a tokenizer with the same ids. Its decoder is for single words: it keeps a leading space."""
         # No text can spell a name with a space, since normalising turns spaces into markers.
         names = [piece.text if piece.kind in (NORMAL, USER_DEFINED, BYTE) else f" {piece.text}" for piece in self.pieces]
         unknown = next(place for place, piece in enumerate(self.pieces) if piece.kind == UNKNOWN)
         tokenizer = Tokenizer(self._bpe(names, unknown) if self.algorithm == BPE else self._unigram(names, unknown))
         tokenizer.normalizer = self._normalizer()
-        tokenizer.decoder = decoders.Sequence(
-            [
-                decoders.Replace(names[unknown], self.unknown_surface.replace(" ", MARKER)),
-                decoders.Replace(Regex(r"\A .*"), ""),
-                decoders.Replace(MARKER, " "),
-                decoders.ByteFallback(),
-                decoders.Fuse(),
-            ]
-        )
+        spelled_out = [decoders.Replace(names[unknown], self.unknown_surface), decoders.Replace(MARKER, " ")]
+        tokenizer.decoder = decoders.Sequence([decoders.ByteFallback(), decoders.Fuse(), *spelled_out])
         return tokenizer
 
     def _normalizer(self) -> normalizers.Normalizer:

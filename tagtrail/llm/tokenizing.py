@@ -2,8 +2,11 @@
 
 import os
 from array import array
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from itertools import batched, pairwise
 from pathlib import Path
+from string import ascii_letters, punctuation
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,19 +18,36 @@ from tagtrail.llm.batches import WordCache, cut_values, flat_values
 # Token ids travel as binaries of little-endian unsigned 32-bit numbers.
 ID_TYPE = "<u4"
 
-# How a tokenizer lets a text be cut at single spaces: not at all, with the space before the word, or without it.
-WHOLE_TEXTS, SPACED_WORDS, BARE_WORDS = "whole texts", "spaced words", "bare words"
-
 # Texts on which two ways of encoding must agree before one stands in for the other.
 PROBES = (
     "It's one of the 12 345 best  e-mails , isn't it ? Yes.\nNew York\n\n and\tso on ",
     " Ünïcode: ΟΔΟΣ ΟΔΟΣ straße 日本 語 🙂 🙂 ( a ) 's . . .",
     "x",
+    "Well, e.g.'s it?! No...",
     "",
 )
 
 # Bounds the library's result objects, which are far larger than the ids in them.
 _WORDS_PER_CALL = 8192
+_WORDS_PER_LINE = 64
+
+_IS_LETTER, _IS_MARK = np.zeros((2, 256), bool)
+_IS_LETTER[list(ascii_letters.encode())] = _IS_MARK[list(b".,!?")] = True
+
+
+class Cutting(NamedTuple):
+    """Where a tokenizer lets a text be cut into words without changing its ids.
+
+    That may be at single spaces, with or without leaving the space to the next word, and between a letter and a
+    punctuation mark. If the vocabulary marks the tokens that start or end a word, many words can be encoded as one
+    line, which is far cheaper, and their ids be told apart afterwards.
+    """
+
+    at_spaces: bool = False
+    drops_spaces: bool = False
+    at_marks: bool = False
+    starts_word: np.ndarray | None = None
+    ends_word: np.ndarray | None = None
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -50,43 +70,90 @@ def cut_at(flat: np.ndarray, bounds: np.ndarray, is_start: np.ndarray) -> pa.Lis
 
 
 class TextEncoder:
-    """Turns texts into the binaries of their token ids. `inspect` sees every new word with its ids."""
+    """Turns texts into the binaries of their token ids. `inspect` sees every new word, its text and its ids."""
 
-    def __init__(self, tokenizer: Tokenizer, unit: str, inspect: Callable[[list, list, list], None] | None = None):
-        self._tokenizer, self._unit, self._inspect = tokenizer, unit, inspect
+    def __init__(self, tokenizer: Tokenizer, cutting: Cutting, inspect: Callable[..., None] | None = None) -> None:
+        self._tokenizer, self._cutting, self._inspect = tokenizer, cutting, inspect
         self._cache = WordCache()
 
     def words(self, texts: pa.Array) -> pa.ListArray:
-        """Cut texts before each space that stands between two visible characters. A null text has no words."""
+        """Cut texts into words. A space is a cut only between two visible characters, and a null text has no words."""
         texts = texts.cast(pa.binary())
-        if self._unit == BARE_WORDS:
+        if self._cutting.drops_spaces:
             texts = pc.binary_join_element_wise(b"", texts, b" ")
         data, bounds = flat_values(texts.fill_null(b""))
         is_start = np.zeros(len(data), bool)
-        if self._unit != WHOLE_TEXTS:
+        if self._cutting.at_spaces:
             is_start[1:-1] = (data[1:-1] == 0x20) & (data[:-2] > 0x20) & (data[2:] > 0x20)
             is_start[bounds[bounds > 0] - 1] = False
+        if self._cutting.at_marks:
+            marks = np.flatnonzero(_IS_MARK.take(data))
+            is_start[marks] = _IS_LETTER[data[marks - 1]]
         return cut_at(data, bounds, is_start)
 
+    def spelled(self, words: Iterable[bytes]) -> list[str]:
+        """Return words as the tokenizer is given them."""
+        dropped = b" " if self._cutting.drops_spaces else b""
+        return [word.removeprefix(dropped).decode(errors="replace") for word in words]
+
     def encode(self, texts: pa.Array) -> pa.Array:
         """Return the ids of each text, without special tokens around them."""
         return self._cache.translate(self.words(texts), self._encode_new)
 
     def _encode_new(self, words: list[bytes]) -> list[bytes]:
-        skipped, encoded = int(self._unit == BARE_WORDS), []
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            batch = words[start : start + _WORDS_PER_CALL]
-            texts = [word[skipped:].decode(errors="replace") for word in batch]
-            ids = [result.ids for result in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        encoded = []
+        for batch in batched(words, _WORDS_PER_CALL):
+            texts = self.spelled(batch)
+            known = self._encode_in_lines(texts)
+            others = [text for text in texts if text not in known]
+            known.update(zip(others, map(bytes, self._ids(others)), strict=True))
+            ids = [known[text] for text in texts]
             if self._inspect:
                 self._inspect(batch, texts, ids)
-            encoded += [array("I", numbers).tobytes() for numbers in ids]
+            encoded += ids
         return encoded
 
-
-def smallest_unit(tokenizer: Tokenizer) -> str:
-    """Return the finest way of cutting texts under which the probes encode as they do whole."""
-    probes = pa.array(PROBES)
-    whole = TextEncoder(tokenizer, WHOLE_TEXTS).encode(probes)
-    units = (unit for unit in (BARE_WORDS, SPACED_WORDS) if TextEncoder(tokenizer, unit).encode(probes).equals(whole))
-    return next(units, WHOLE_TEXTS)
+    def _encode_in_lines(self, texts: list[str]) -> dict[str, bytes]:
+        """Encode the plain words, each of which has at least one marked token, many to a line.
+
+        A line with more marked tokens than words cannot be cut, and its words are left out of the result.
+        """
+        at_end, found = self._cutting.ends_word is not None, {}
+        if (is_marked := self._cutting.ends_word if at_end else self._cutting.starts_word) is None:
+            return found
+        plain = (text for text in texts if (text if at_end else text.rstrip(punctuation)).isalpha())
+        lines = list(batched(plain, _WORDS_PER_LINE))
+        for line, ids in zip(lines, self._ids([" ".join(line) for line in lines]), strict=True):
+            marked, data = (ids.itemsize * (np.flatnonzero(is_marked.take(ids)) + at_end)).tolist(), bytes(ids)
+            if len(marked) == len(line):
+                cuts = pairwise([0, *marked] if at_end else [*marked, len(data)])
+                found.update(zip(line, [data[start:end] for start, end in cuts], strict=True))
+        return found
+
+    def _ids(self, texts: list[str]) -> list[array]:
+        return [array("I", result.ids) for result in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+
+def finest_cutting(tokenizer: Tokenizer) -> Cutting:
+    """Return the finest cutting that leaves special tokens whole, and the probes as the tokenizer itself splits them."""
+    if tokenizer.pre_tokenizer is None:
+        return Cutting()
+
+    def split(text: str) -> list[str]:
+        normalised = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return [part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normalised)]
+
+    def is_harmless(cutting: Cutting) -> bool:
+        encoder = TextEncoder(tokenizer, cutting)
+        special = pa.array([token.content for token in tokenizer.get_added_tokens_decoder().values()], pa.string())
+        cut = (sum(map(split, encoder.spelled(words)), []) for words in encoder.words(pa.array(PROBES)).to_pylist())
+        return list(cut) == list(map(split, PROBES)) and len(encoder.words(special).flatten()) == len(special)
+
+    ends_word = None
+    if suffix := getattr(tokenizer.model, "end_of_word_suffix", None):
+        vocabulary = tokenizer.get_vocab()
+        ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        ends_word[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
+    bare, spaced = Cutting(at_spaces=True, drops_spaces=True, ends_word=ends_word), Cutting(at_spaces=True)
+    finest_first = (each._replace(at_marks=at_marks) for at_marks in (True, False) for each in (bare, spaced))
+    return next(filter(is_harmless, finest_first), Cutting())
