@@ -46,6 +46,13 @@ def named(name: str) -> Column:
     return F.col(f"`{name.replace('`', '``')}`")
 
 
+def map_batches(rows: DataFrame, work: Callable[[Iterator], Iterator], schema: StructType) -> DataFrame:
+    """Do what `mapInArrow` does, also for columns whose names it would take for nested fields."""
+    names = rows.columns
+    numbered = rows.toDF(*(f"column_{place}" for place in range(len(names))))
+    return numbered.mapInArrow(lambda batches: work(batch.rename_columns(names) for batch in batches), schema)
+
+
 def kept_columns(columns: Iterable[str], added: StructType) -> list[str]:
     """Return the columns that no added column replaces."""
     return [name for name in columns if name.lower() not in added.names]
@@ -76,7 +83,7 @@ def annotate(
             values = [pa.array(column, kind) for column, kind in zip(compute(chunk[source]), kinds, strict=True)]
             yield pa.record_batch([*chunk.columns[: len(kept)], *values], names=[*kept, *new.names])
 
-    return sent.mapInArrow(run, StructType([*sent.schema.fields[: len(kept)], *new.fields]))
+    return map_batches(sent, run, StructType([*sent.schema.fields[: len(kept)], *new.fields]))
 
 
 def flat_values(values: pa.Array, dtype: np.dtype | str = "u1") -> tuple[np.ndarray, np.ndarray]:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from tagtrail.llm.batches import chunks, flat_values
+from tagtrail.llm.batches import chunks, flat_values, map_batches
 
 # A trigram, or an operator with its operands. All of nothing is true for every document.
 Query = int | tuple[str, tuple]
@@ -53,7 +53,7 @@ def build_index(docs: DataFrame, trigrams: Collection[int] | None = None) -> Dat
             )
 
     segment = StructType.fromDDL("postings map<int, array<int>>, complete boolean")
-    return docs.mapInArrow(index, segment.add("documents", ArrayType(docs.schema)))
+    return map_batches(docs, index, segment.add("documents", ArrayType(docs.schema)))
 
 
 def candidates(query: Query) -> Column:
