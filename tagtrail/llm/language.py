@@ -53,8 +53,9 @@ def fit_languages(docs: DataFrame, examples_per_language: int = 1000, centroids_
     """
     space, key = Workspace(docs.sparkSession), ["doc_id", "lang"]
     labelled = docs.select(*key, "text").dropna(subset=key)
-    order = [F.xxhash64("doc_id"), "doc_id"]
-    chosen = space.save(first_per_key(labelled.select(*key).distinct(), ["lang"], order, examples_per_language))
+    # One example from each of that many lots, so that no task has to rank a whole language.
+    lots = labelled.groupBy("lang", F.pmod(F.hash("doc_id"), F.lit(examples_per_language)))
+    chosen = space.save(lots.agg(F.min_by("doc_id", F.xxhash64("doc_id")).alias("doc_id")).select(*key))
     if chosen.select("lang").distinct().count() * centroids_per_language > MAX_CENTROIDS:
         raise ValueError(f"There are too many languages for a model of {MAX_CENTROIDS} centroids.")
     sample = first_per_key(labelled.join(broadcast_if_few(chosen), key, "left_semi"), key, [F.xxhash64("text")])
