@@ -16,6 +16,9 @@ CHUNK_BYTES = 1 << 20
 # What a row counts besides its text, so that a chunk of empty texts is bounded too.
 ROW_BYTES = 64
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4_000_000
+
 
 def chunks(batches: Iterable[pa.RecordBatch], column: str, limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches into slices of about `limit` bytes, or list elements, of a column. A row is never cut."""
@@ -46,11 +49,21 @@ def named(name: str) -> Column:
     return F.col(f"`{name.replace('`', '``')}`")
 
 
-def map_batches(rows: DataFrame, work: Callable[[Iterator], Iterator], schema: StructType) -> DataFrame:
-    """Do what `mapInArrow` does, also for columns whose names it would take for nested fields."""
-    names = rows.columns
-    numbered = rows.toDF(*(f"column_{place}" for place in range(len(names))))
-    return numbered.mapInArrow(lambda batches: work(batch.rename_columns(names) for batch in batches), schema)
+def map_batches(rows: DataFrame, work: Callable[[Iterator], Iterator], schema: StructType | str) -> DataFrame:
+    """Do what `mapInArrow` does, in little memory, and also for columns whose names it would take for nested fields.
+
+    A session that sets no size for Arrow batches is given a small one, since each batch is held several times over.
+    """
+    names, conf = rows.columns, rows.sparkSession.conf
+    if conf.get(_BATCH_BYTES_SETTING, None) is None:
+        conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from work(batch.rename_columns(names) for batch in batches)
+        # The worker is kept for later tasks, and would keep its peak memory while it waits.
+        pa.default_memory_pool().release_unused()
+
+    return rows.toDF(*(f"column_{place}" for place in range(len(names)))).mapInArrow(run, schema)
 
 
 def kept_columns(columns: Iterable[str], added: StructType) -> list[str]:
@@ -112,29 +125,32 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 
 class WordCache:
-    """Translates texts word by word, converting a word only when it is new. It forgets all when it is full."""
+    """Translates texts word by word, converting a word only when it is new. It forgets all when it is full.
+
+    Each call goes through all known words, so it pays to pass chunks of `CHUNK_BYTES`.
+    """
 
-    CAPACITY_BYTES = 80 << 20
-    ENTRY_BYTES = 130
+    CAPACITY_BYTES = 24 << 20
+    CHUNK_BYTES = 2 << 20
 
     def __init__(self) -> None:
-        self._known: dict = {}
-        self._size = 0
+        self._words = self._translations = pa.array([], pa.binary())
 
-    def translate(self, words: pa.ListArray, convert: Callable[[list], list[bytes]]) -> pa.Array:
+    def translate(self, words: pa.ListArray, convert: Callable[[list[bytes]], list[bytes]]) -> pa.Array:
         """Return for each list of words what `convert` makes of them, concatenated."""
-        if self._size > self.CAPACITY_BYTES:
-            self._known, self._size = {}, 0
-        known, coded = self._known, words.flatten().dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        values = list(map(known.get, distinct))
-        places = [place for place, value in enumerate(values) if value is None]
-        fresh = [distinct[place] for place in places]
-        converted = convert(fresh)
-        for place, value in zip(places, converted, strict=True):
-            values[place] = value
-        known.update(zip(fresh, converted, strict=True))
-        self._size += sum(map(len, fresh)) + sum(map(len, converted)) + self.ENTRY_BYTES * len(fresh)
-        flat, bounds = flat_values(pa.array(values, pa.large_binary()).take(coded.indices))
+        if self._words.nbytes + self._translations.nbytes > self.CAPACITY_BYTES:
+            self._words = self._translations = pa.array([], pa.binary())
+        coded = words.flatten().dictionary_encode()
+        distinct = coded.dictionary.cast(pa.binary())
+        # Looking the known words up among this chunk's needs a far smaller hash table than the other way round.
+        in_chunk = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
+        entry = np.full(len(distinct), -1)
+        entry[in_chunk[in_chunk >= 0]] = np.flatnonzero(in_chunk >= 0)
+        fresh = distinct.filter(entry < 0)
+        entry[entry < 0] = len(self._words) + np.arange(len(fresh))
+        converted = pa.array(convert(fresh.to_numpy(zero_copy_only=False).tolist()), pa.binary())
+        self._words = pa.concat_arrays([self._words, fresh])
+        self._translations = pa.concat_arrays([self._translations, converted])
+        flat, bounds = flat_values(self._translations.take(entry).cast(pa.large_binary()).take(coded.indices))
         offsets = words.offsets.to_numpy()
         return cut_values(flat, bounds[offsets - offsets[0]])

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagtrail.llm.batches import annotate, bounds_of, chunks, named, whole_groups
+from tagtrail.llm.batches import annotate, bounds_of, chunks, map_batches, named, whole_groups
 from tagtrail.llm.collisions import Similarity, link_documents
 from tagtrail.llm.shingles import shingle_sets
 from tagtrail.llm.tables import Workspace, broadcast_if_few
@@ -215,4 +215,4 @@ def _links(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFr
             yield link_documents(tiles, similarity)
 
     tiles = seats.join(texts, "doc_id").repartition("tile").sortWithinPartitions("tile", "doc_id")
-    return tiles.mapInArrow(link, "node bigint, root bigint")
+    return map_batches(tiles, link, "node bigint, root bigint")

@@ -17,16 +17,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tagtrail.llm.batches import chunks, cut_values, flat_values, ranges
+from tagtrail.llm.batches import WordCache, chunks, cut_values, flat_values, map_batches, ranges
 from tagtrail.llm.tables import Workspace, lookup, numbered
 from tagtrail.llm.tokenizing import ID_TYPE, TextEncoder, finest_cutting, use_threads
 from tagtrail.operators.relational import union_all
 
 SEQUENCE_TOKENS = 2048
 
-# The larger a chunk, the more of its words are repeats that need no lookup.
-_CHUNK_BYTES = 4 << 20
-
 _PIECE_COLUMNS = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
 
@@ -45,7 +42,7 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_TO
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         use_threads(1)
         encoder = None
-        for chunk in chunks(batches, "text", _CHUNK_BYTES):
+        for chunk in chunks(batches, "text", WordCache.CHUNK_BYTES):
             encoder = encoder or TextEncoder(Tokenizer.from_str(definition), cutting)
             ids, bounds = flat_values(encoder.encode(chunk["text"]), ID_TYPE)
             ids, bounds = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
@@ -62,7 +59,7 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_TO
                 }
             )
 
-    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(cut, _PIECE_COLUMNS)
+    return map_batches(docs.select(F.col("doc_id").cast("bigint"), "text"), cut, _PIECE_COLUMNS)
 
 
 def pack_best_fit(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:

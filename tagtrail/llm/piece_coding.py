@@ -6,6 +6,7 @@ The model file is read once where the job starts and travels with the tasks, so
 from array import array
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -17,7 +18,7 @@ from tokenizers import Tokenizer
 
 from tagtrail.llm.batches import WordCache, annotate, bounds_of, flat_values
 from tagtrail.llm.piece_model import CONTROL, MARKER, PieceModel
-from tagtrail.llm.tokenizing import ID_TYPE, PROBES, Cutting, TextEncoder, cut_at, use_threads
+from tagtrail.llm.tokenizing import ID_TYPE, PROBES, WORDS_PER_CALL, Cutting, TextEncoder, cut_at, use_threads
 
 
 @dataclass(frozen=True)
@@ -73,7 +74,7 @@ def encode_pieces(
         return lambda texts: [_as_lists(encoder.encode(texts))]
 
     checks = ", parity boolean, round_trip boolean" if verify else ""
-    return annotate(docs, "text", f"token_ids array<int>{checks}", prepare, keep)
+    return annotate(docs, "text", f"token_ids array<int>{checks}", prepare, keep, WordCache.CHUNK_BYTES)
 
 
 def decode_pieces(rows: DataFrame, codec: PieceCodec, threads: int = 2, keep: Sequence[str] | None = None) -> DataFrame:
@@ -112,8 +113,8 @@ class _Decoder:
         return pc.if_else(has_prefix, pc.binary_replace_slice(texts, 0, 1, b""), texts).cast(pa.string())
 
     def _decode_new(self, words: list[bytes]) -> list[bytes]:
-        decoded = self._tokenizer.decode_batch([array("I", word) for word in words], skip_special_tokens=False)
-        return [text.encode() for text in decoded]
+        batches = ([array("I", word) for word in batch] for batch in batched(words, WORDS_PER_CALL))
+        return [text.encode() for ids in batches for text in self._tokenizer.decode_batch(ids, skip_special_tokens=False)]
 
 
 class _VerifyingEncoder:

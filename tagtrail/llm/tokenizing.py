@@ -28,7 +28,7 @@ PROBES = (
 )
 
 # Bounds the library's result objects, which are far larger than the ids in them.
-_WORDS_PER_CALL = 8192
+WORDS_PER_CALL = 8192
 _WORDS_PER_LINE = 64
 
 _IS_LETTER, _IS_MARK = np.zeros((2, 256), bool)
@@ -102,7 +102,7 @@ class TextEncoder:
 
     def _encode_new(self, words: list[bytes]) -> list[bytes]:
         encoded = []
-        for batch in batched(words, _WORDS_PER_CALL):
+        for batch in batched(words, WORDS_PER_CALL):
             texts = self.spelled(batch)
             known = self._encode_in_lines(texts)
             others = [text for text in texts if text not in known]

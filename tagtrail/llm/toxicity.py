@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagtrail.llm.batches import WordCache, annotate, chunks
+from tagtrail.llm.batches import WordCache, annotate, chunks, map_batches
 from tagtrail.llm.clause_grammar import ALPHABET, INSULT, THREAT, Weights, compose_grammar, matched_clauses
 from tagtrail.llm.lexicon import STEM_LENGTHS, STEM_MARK, WORD_PATTERN, Lexicon, normalized, split_tokens
 from tagtrail.llm.tables import Workspace
@@ -76,7 +76,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, keep: Sequence[str] |
         cache = WordCache()
         return lambda texts: score(texts, cache)
 
-    return annotate(docs, "text", _RESULT, prepare, keep)
+    return annotate(docs, "text", _RESULT, prepare, keep, WordCache.CHUNK_BYTES)
 
 
 def fit_toxicity(
@@ -134,7 +134,7 @@ def _word_counts(examples: DataFrame) -> DataFrame:
     texts = examples.withColumn("text", F.col("text").cast("binary"))
     toxic_doc = F.when(F.col("context").isNotNull(), F.col("doc_id"))
     return (
-        texts.mapInArrow(list_words, "doc_id bigint, word string, context string")
+        map_batches(texts, list_words, "doc_id bigint, word string, context string")
         .groupBy("word")
         .agg(
             F.count_distinct("context").alias("toxic"),
