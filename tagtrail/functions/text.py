@@ -1,6 +1,7 @@
 """Expressions on text values."""
 
 from functools import cache
+from string import ascii_letters
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,6 +9,9 @@ from pyspark.sql import functions as F
 # Stands for a place or chip number that the reader did not report.
 ABSENT = "ABSENT"
 
+# Starts the stand-in for a character that a sink cannot hold. Unicode reserves it for such private conventions.
+_ESCAPE = "\ufdd0"
+
 _DECIMAL = r"\A[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 
 
@@ -38,6 +42,34 @@ def zero_padded(number: Column, width: Column) -> Column:
     return F.concat(F.repeat(F.lit("0"), width - F.length(digits)), digits)
 
 
+@cache
+def escaped(name: str, characters: str) -> Column:
+    """Write each of `characters` in a text column as an escape character and a letter, and that character too."""
+    special = _ESCAPE + characters
+
+    def spelled(character: Column) -> Column:
+        place = F.position(character, F.lit(special))
+        letter = F.substring(F.lit(ascii_letters), place, 1)
+        return F.when(place > 0, F.concat(F.lit(_ESCAPE), letter)).otherwise(character)
+
+    pattern = "[" + "".join(rf"\x{{{ord(character):X}}}" for character in special) + "]"
+    rewritten = F.array_join(F.transform(F.split(name, ""), spelled), "")
+    return F.when(F.col(name).rlike(pattern), rewritten).otherwise(F.col(name))
+
+
+@cache
+def unescaped(name: str, characters: str) -> Column:
+    """Undo `escaped`."""
+    special = _ESCAPE + characters
+
+    def restored(part: Column, number: Column) -> Column:
+        character = F.substring(F.lit(special), F.position(F.left(part, F.lit(1)), F.lit(ascii_letters)), 1)
+        return F.when(number > 0, F.concat(character, F.substr(part, F.lit(2)))).otherwise(part)
+
+    parts = F.split(name, f"{_ESCAPE}(?=[{ascii_letters[: len(special)]}])")
+    return F.when(F.col(name).contains(_ESCAPE), F.array_join(F.transform(parts, restored), "")).otherwise(F.col(name))
+
+
 def split_lines(text: Column) -> Column:
     """Split text at LF and CRLF."""
     return F.split(text, r"\r?\n")

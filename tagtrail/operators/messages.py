@@ -1,5 +1,6 @@
 """From raw JSON messages to typed events, and what went wrong with the others."""
 
+import uuid
 from datetime import timedelta
 from functools import cache
 
@@ -24,6 +25,14 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "corrupt",
 }
 
+# A text that no message can contain, since it is drawn anew in each process.
+_MARKER = f"m{uuid.uuid4().hex}"
+
+# The next number that is a value, and all that comes before it since the last one, skipping over strings.
+_BARE_NUMBER = (
+    r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+[,\]}])'
+)
+
 
 def inspect_messages(messages: DataFrame, feed: Feed, batch_period: timedelta = BATCH_PERIOD) -> DataFrame:
     """Parse every message, once and without a shuffle, in a batch or a stream.
@@ -45,19 +54,40 @@ def inspect_messages(messages: DataFrame, feed: Feed, batch_period: timedelta =
 def _with_members(messages: DataFrame, feed: Feed) -> DataFrame:
     """Add `_members`, the text of the body's known members; null unless the body is exactly one JSON object.
 
-    `from_json` stops reading at the end of the first value. Inside an envelope, whatever follows that value
-    either breaks the envelope or shows up as a second value.
+    `from_json` stops reading at the end of the first value. So the body is put into an envelope, in which exactly one
+    more value must follow it. Both bear the marker, so a body cannot close the envelope and open one of its own.
     """
     members = ", ".join(f"{field.json_member}: string" for field in feed.fields)
-    schema = f"found array<struct<{members}>>, closed boolean, corrupt string"
-    wrapped = F.concat(F.lit('{"found":['), "body", F.lit('],"closed":true}'))
-    envelope = F.col("_envelope")
-    intact = envelope["closed"] & envelope["corrupt"].isNull() & (F.size(envelope["found"]) == 1)
+    schema = f"{_MARKER} array<struct<{members}>>, corrupt string"
+    wrapped = F.concat(F.lit(f'{{"{_MARKER}":['), _with_numbers_quoted(feed), F.lit(f',{{"epc":"{_MARKER}"}}]}}'))
     return with_computed_once(messages, "_envelope", F.from_json(wrapped, schema, _STRICT_JSON)).select(
-        *messages.columns, F.when(intact, F.get(envelope["found"], 0)).alias("_members")
+        *messages.columns, _unwrapped(feed).alias("_members")
     )
 
 
+@cache
+def _with_numbers_quoted(feed: Feed) -> Column:
+    """Return the body, with its numbers as marked strings if the parser might respell one that is given for text."""
+    texts = "|".join(field.json_member for field in feed.fields_of("string"))
+    body = F.col("body")
+    # An escaped letter could hide a member's name from the pattern.
+    at_risk = body.contains(r"\u00") | body.rlike(rf'"(?:{texts})"\s*+:\s*+(?:[\[{{]|-0|-?\d++[.eE])')
+    return F.when(at_risk, F.regexp_replace(body, _BARE_NUMBER, f'$1"{_MARKER}$2"')).otherwise(body)
+
+
+@cache
+def _unwrapped(feed: Feed) -> Column:
+    found = F.col("_envelope")[_MARKER]
+    intact = F.col("_envelope.corrupt").isNull() & (F.size(found) == 2) & (F.get(found, 1)["epc"] == _MARKER)
+
+    def as_written(member: Column) -> Column:
+        unquoted = F.regexp_replace(member, rf'"{_MARKER}([^"]*)"|\A{_MARKER}', "$1")
+        return F.when(member.contains(_MARKER), unquoted).otherwise(member)
+
+    body, names = F.get(found, 0), [field.json_member for field in feed.fields]
+    return F.when(intact & body.isNotNull(), F.struct(*(as_written(body[name]).alias(name) for name in names)))
+
+
 @cache
 def _event(feed: Feed) -> Column:
     parsers = {"string": lambda text: text, "double": parse_decimal, "timestamp": parse_iso_time}

@@ -1,10 +1,10 @@
 """Events as XML: a `DocumentElement` root with one record element per event, and one child per value."""
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from tagtrail.feeds import Feed
-from tagtrail.functions.text import parse_decimal
+from tagtrail.functions.text import escaped, parse_decimal, unescaped
 from tagtrail.functions.times import parse_iso_time
 from tagtrail.operators.relational import with_computed_once
 from tagtrail.schemas import ddl
@@ -17,27 +17,19 @@ _OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 
-# The characters that JSON can carry but XML 1.0 cannot, even escaped. So that one such message neither fails its
-# batch nor loses text, each is written as one of the noncharacters that Unicode reserves for private conventions.
+# The characters that JSON can carry but XML 1.0 cannot, even as references. They are written in an escaped form, so
+# that one such message neither fails its batch nor loses text.
 _FORBIDDEN = "".join(chr(code) for code in (*range(0x20), 0xFFFE, 0xFFFF) if chr(code) not in "\t\n\r")
-_STAND_INS = "".join(chr(0xFDD0 + no) for no in range(len(_FORBIDDEN)))
 
 _XML_SPACE = " \t\r\n"
 
 
-def _swapped(text: Column, these: str, those: str) -> Column:
-    pattern = "[" + "".join(rf"\x{{{ord(character):X}}}" for character in these) + "]"
-    # To `translate`, a NUL as the replacement means "delete", so the first pair is swapped apart.
-    swapped = F.replace(F.translate(text, these[1:], those[1:]), F.lit(these[0]), F.lit(those[0]))
-    return F.when(text.rlike(pattern), swapped).otherwise(text)
-
-
 class XmlExport(Export):
     """Well-formed XML files. A null value has no element and empty text has an empty one."""
 
     def _writer(self, events: DataFrame) -> DataFrameWriter:
         texts = [field.column for field in self.feed.fields_of("string")]
-        safe = events.withColumns({name: _swapped(F.col(name), _FORBIDDEN, _STAND_INS) for name in texts})
+        safe = events.withColumns({name: escaped(name, _FORBIDDEN) for name in texts})
         records = safe.select(*(F.col(field.column).alias(field.xml_child) for field in self.feed.fields), *BATCH)
         return records.write.format("xml").options(rowTag=self.feed.xml_record, **_OPTIONS)
 
@@ -46,7 +38,7 @@ class XmlExport(Export):
         records = self._spark.read.schema(ddl(schema)).options(rowTag=self.feed.xml_record, **_OPTIONS).xml(path)
         texts = [field.column for field in self.feed.fields_of("string")]
         return records.select(*schema).toDF(*self.feed.columns, *BATCH).withColumns(
-            {name: _swapped(F.col(name), _STAND_INS, _FORBIDDEN) for name in texts}
+            {name: unescaped(name, _FORBIDDEN) for name in texts}
         )
 
 

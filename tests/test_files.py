@@ -14,7 +14,7 @@ from tagtrail.sources.xml_files import XmlExport, salvage_xml
 from tests.support import at, crossing, frame, read, tuples
 
 TEXTS = [None, " ", " a ", "a,b", '"', '""', "\\", '\\"', "a\r\nb", "\r", "\n", "#", "null", "<&>]]>", "雑貨😀"]
-TEXTS += ["\0\x01\uffff"]
+TEXTS += ["\0\x01\uffff", "\ufdd0", "😀\ufdd0b\0\ufdd1\ufdd0\ufdd0a"]
 RECEIPT = Receipt("stream", 0)
 
 

@@ -94,3 +94,21 @@ def test_a_crossing_is_judged_by_its_own_members(spark):
         body(f'"jobName":"{"x" * 129}"'): "too_long",
     }
     assert {text: row["reason"] for text, row in inspect(spark, THRESHOLD, reasons).items()} == reasons
+
+
+@pytest.mark.parametrize("feed", [ITEM, THRESHOLD], ids=["item", "threshold"])
+def test_numbers_given_for_text_stay_as_written(spark, feed):
+    spellings = ["1.50", "0.0001", "12345678.5", "1e3", "-0", "1E+999", '[1.0,"2.50",{"a\\"":-3.10}]', "true"]
+    texts = {body(f'"toZone" : {text},"toX":1.50,"confidence":1.50,"jobId":"2.50"'): text for text in spellings}
+    texts[body('"to\\u005aone":2.50,"toX":1.50,"confidence":1.50,"jobId":"2.50"')] = "2.50"
+    rows = inspect(spark, feed, texts)
+    assert {text: row["to_zone"] for text, row in rows.items()} == texts
+    assert {(row.get("to_x", row.get("confidence")), row["job_id"]) for row in rows.values()} == {(1.5, "2.50")}
+
+
+@pytest.mark.parametrize("feed", [ITEM, THRESHOLD], ids=["item", "threshold"])
+def test_a_body_cannot_pass_by_completing_the_text_around_it(spark, feed):
+    tails = ['],"x":[1', '],"found":[' + body(), ',{"epc":"a"}]}', ',{"x":[1', ',{"x":"']
+    misspelled = [body(f'"toZone":1.5,{member}') for member in ("1:2", '"a":01', '"a":1.', '"a":.5', '"a":1 2')]
+    rows = inspect(spark, feed, [*(body() + tail for tail in tails), *misspelled])
+    assert {row["reason"] for row in rows.values()} == {"malformed"}
