@@ -12,14 +12,15 @@ from tagtrail.feeds import ITEM, TAG
 from tagtrail.functions.movement import is_located
 from tagtrail.iteration import IterationState
 from tagtrail.operators.groups import FLOOR
-from tagtrail.operators.relational import join_summary, with_group_totals
+from tagtrail.operators.relational import first_per_key, join_summary, with_group_totals
 from tagtrail.operators.sightings import latest_events
 from tagtrail.session import checkpoint
 
 # Tasks get this module's functions by value, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_GRID_CELLS_PER_SIDE = 128
+# A floor with more distinct positions than this is stood in for by a weighted draw of them, for seeding only.
+_SEEDING_POSITIONS = 999
 _RESTARTS = 4
 _MAX_SEEDING_ITERATIONS = 50
 # Means are rounded to this many decimals, so that the order in which tasks add up numbers does not show.
@@ -29,15 +30,16 @@ _DECIMALS = 7
 def cluster_positions(events: DataFrame, clusters: int, tolerance: float = 0.25, seed: int = 0) -> DataFrame:
     """Assign each tag's last located position to the nearest of its floor's centres.
 
-    A floor is first reduced to a grid of bounded size, on which one task can afford several k-means restarts. Lloyd
-    iterations over all positions then run on Spark until each centre is within `tolerance` of its tags' mean.
+    A floor gets `clusters` centres, or one per distinct position if it has fewer. They are seeded on a weighted draw of
+    its real positions, on which one task can afford several k-means restarts. Lloyd iterations over all positions then
+    run on Spark until each centre is within `tolerance` of its tags' mean. A centre that loses its tags stays put.
     """
     located = events.where(is_located()).select(*ITEM.key, "to_fac", "to_floor", "to_x", "to_y")
     points = checkpoint(latest_events(located, ITEM).drop(ITEM.time).toDF(TAG, *FLOOR, "x_coord", "y_coord"))
-    # The grids are small but costly, so they are spread over all cores rather than left to be coalesced.
-    grids = _grid_summary(points).repartition(events.sparkSession.sparkContext.defaultParallelism, *FLOOR)
-    seeded = grids.groupBy(*FLOOR).applyInPandas(
-        lambda cells: _seed_centres(cells, clusters, seed),
+    # The draws are small but costly, so they are spread over all cores rather than left to be coalesced.
+    size, cores = max(clusters, _SEEDING_POSITIONS), events.sparkSession.sparkContext.defaultParallelism
+    seeded = _draw(points, size + 1, seed).repartition(cores, *FLOOR).groupBy(*FLOOR).applyInPandas(
+        lambda drawn: _seed_centres(drawn, size, clusters, seed),
         "facility string, floor string, cluster_no int, centre_x double, centre_y double",
     )
     state = IterationState(events.sparkSession)
@@ -48,27 +50,33 @@ def cluster_positions(events: DataFrame, clusters: int, tolerance: float = 0.25,
         drift = F.hypot(F.col("x_coord") - F.col("centre_x"), F.col("y_coord") - F.col("centre_y"))
         if means.where(drift > tolerance).isEmpty():
             return assigned
-        centres = state.advance(means.drop("centre_x", "centre_y").toDF(*centres.columns))
+        moved = (F.coalesce(f"{axis}_coord", f"centre_{axis}").alias(f"centre_{axis}") for axis in "xy")
+        centres = state.advance(centres.join(means, centres.columns, "left").select(*FLOOR, "cluster_no", *moved))
 
 
 def _mean(name: str) -> Column:
     return F.round(F.avg(name), _DECIMALS).alias(name)
 
 
-def _grid_summary(points: DataFrame) -> DataFrame:
-    """Lay a grid over each floor's extent, and return the mean position and number of tags of each used cell."""
-    axes = ("x_coord", "y_coord")
-    bounds = [bound(axis).alias(f"{bound.__name__}_{axis}") for axis in axes for bound in (F.min, F.max)]
-    cells = [
-        F.width_bucket(axis, f"min_{axis}", f"max_{axis}", F.lit(_GRID_CELLS_PER_SIDE)).alias(f"cell_{axis}")
-        for axis in axes
-    ]
-    return (
-        with_group_totals(points, FLOOR, *bounds)
-        .groupBy(*FLOOR, *cells)
-        .agg(*map(_mean, axes), F.count("*").alias("tags"))
-        .select(*FLOOR, *axes, "tags")
+def _draw(points: DataFrame, size: int, seed: int) -> DataFrame:
+    """Return each floor's `size` distinct positions of highest `priority`: their `importance` over a random fraction.
+
+    Half the importance goes by tags and half by squared distance from the floor's mean, so that neither a crowd nor an
+    outlier is missed. See Bachem, Lucic and Krause, "Scalable k-Means Clustering via Lightweight Coresets" (2018).
+    """
+    axes, tags = ("x_coord", "y_coord"), F.col("tags")
+    # Single precision hides the order in which tasks add up numbers.
+    means = [F.avg(axis).cast("float").alias(f"mean_{axis}") for axis in axes]
+    variance = sum(F.var_pop(axis) for axis in axes).cast("float").alias("variance")
+    positions = points.groupBy(*FLOOR, *axes).agg(F.count("*").alias("tags"))
+    remoteness = F.try_divide(sum((F.col(axis) - F.col(f"mean_{axis}")) ** 2 for axis in axes), F.col("variance"))
+    fraction = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), *axes), 11) + 1) / 2**53
+    weighed = (
+        join_summary(positions, points.groupBy(*FLOOR).agg(*means, variance), FLOOR)
+        .withColumn("importance", tags * (1 + F.coalesce(remoteness, F.lit(0))))
+        .select(*FLOOR, *axes, tags, "importance", (F.col("importance") / fraction).alias("priority"))
     )
+    return first_per_key(weighed, FLOOR, [F.desc("priority"), *axes], size)
 
 
 def _assign(points: DataFrame, centres: DataFrame) -> DataFrame:
@@ -82,15 +90,20 @@ def _assign(points: DataFrame, centres: DataFrame) -> DataFrame:
     return join_summary(points, per_floor, FLOOR).withColumn("nearest", nearest).select(*points.columns, "nearest.*")
 
 
-def _seed_centres(cells: pd.DataFrame, clusters: int, seed: int) -> pd.DataFrame:
-    """Return the best of several weighted k-means runs on one floor's grid cells."""
-    cells = cells.sort_values(["x_coord", "y_coord"])
-    positions, weights = cells[["x_coord", "y_coord"]].to_numpy(), cells["tags"].to_numpy(float)
+def _seed_centres(drawn: pd.DataFrame, size: int, clusters: int, seed: int) -> pd.DataFrame:
+    """Return the best of several weighted k-means runs on one floor's draw.
+
+    The first position beyond `size` tells how likely each of the others was to be drawn, and so what it stands for.
+    """
+    drawn = drawn.sort_values(["priority", "x_coord", "y_coord"], ascending=False)
+    least_priority, drawn = drawn["priority"].iloc[size:].sum(), drawn.iloc[:size]
+    positions = drawn[["x_coord", "y_coord"]].to_numpy()
+    weights = (drawn["tags"] * np.maximum(1, least_priority / drawn["importance"])).to_numpy(float)
     random = np.random.default_rng(seed)
     runs = (_lloyd(positions, weights, _spread_out(positions, weights, clusters, random)) for _ in range(_RESTARTS))
     best = min(runs, key=lambda centres: weights @ _squared_distances(positions, centres).min(axis=1))
-    x, y = np.unique(best, axis=0).T
-    floor = {name: cells[name].iloc[0] for name in FLOOR}
+    x, y = np.array(sorted(map(tuple, best))).T
+    floor = {name: drawn[name].iloc[0] for name in FLOOR}
     return pd.DataFrame({**floor, "cluster_no": range(len(x)), "centre_x": x, "centre_y": y})
 
 
@@ -106,8 +119,9 @@ def _spread_out(positions: np.ndarray, weights: np.ndarray, count: int, random:
 def _lloyd(positions: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
     for _ in range(_MAX_SEEDING_ITERATIONS):
         nearest = _squared_distances(positions, centres).argmin(axis=1)
-        shares = (nearest == np.unique(nearest)[:, None]) * weights
-        before, centres = centres, shares @ positions / shares.sum(axis=1, keepdims=True)
+        used, before = np.unique(nearest), centres.copy()
+        shares = (nearest == used[:, None]) * weights
+        centres[used] = shares @ positions / shares.sum(axis=1, keepdims=True)
         if np.array_equal(before, centres):
             break
     return centres
