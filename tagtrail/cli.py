@@ -5,12 +5,15 @@ import inspect
 import logging
 import signal
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack, closing
+from dataclasses import replace
 from datetime import UTC, datetime, timedelta
 from typing import Any
 
 from tagtrail import maintenance
 from tagtrail.feeds import FEEDS
 from tagtrail.installation import SPECS, Installation
+from tagtrail.operators.inventory import Vacated
 from tagtrail.plans import all_jobs
 from tagtrail.session import build_session
 from tagtrail.settings import load_settings
@@ -37,6 +40,13 @@ def refresh(arguments: Arguments) -> None:
     maintenance.refresh(_installation(arguments), arguments.as_of or datetime.now(UTC))
 
 
+def recode(arguments: Arguments) -> None:
+    """Give every stored tag its current product code after the item file has changed, and recount the inventory."""
+    site = _installation(arguments, vacated=Vacated.ZERO)
+    print(f"{maintenance.recode_master(site).count()} tags recoded")
+    maintenance.recount_inventory(site, datetime.now(UTC))
+
+
 def smooth(arguments: Arguments) -> None:
     """Fill the smoothed history from all stored item events."""
     maintenance.rebuild_smoothed_history(_installation(arguments))
@@ -84,9 +94,10 @@ def run(arguments: Arguments) -> None:
         result.show(truncate=False)
 
 
-def _installation(arguments: Arguments) -> Installation:
-    settings = load_settings(arguments.settings, dict(arguments.set))
-    return Installation(build_session(), settings)
+def _installation(arguments: Arguments, **overrides: Any) -> Installation:
+    """Open the installation until the command ends."""
+    settings = replace(load_settings(arguments.settings, dict(arguments.set)), **overrides)
+    return arguments.resources.enter_context(closing(Installation(build_session(), settings)))
 
 
 def _defaults(job: Callable) -> dict[str, Any]:
@@ -132,6 +143,7 @@ def _parser() -> argparse.ArgumentParser:
 
     command(serve).add_argument("--once", action="store_true", help="catch up and exit")
     command(refresh).add_argument("--as-of", type=_instant, help="ISO-8601, UTC without an offset; default: now")
+    command(recode)
     command(smooth)
     backfill_options = command(backfill)
     backfill_options.add_argument("feed", choices=[feed.name for feed in FEEDS])
@@ -153,4 +165,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tagtrail").setLevel(logging.INFO)
-    arguments.action(arguments)
+    with ExitStack() as arguments.resources:
+        arguments.action(arguments)

@@ -1,5 +1,7 @@
 """Expressions on instants. All work in UTC and whole microseconds, whatever the session's time zone."""
 
+import math
+from collections.abc import Sequence
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column
@@ -11,6 +13,12 @@ SECOND = timedelta(seconds=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 
+# The first and the last instant of a stretch of time, in epoch microseconds. An open end is infinite.
+Span = tuple[float, float]
+
+# A scan is given at most this many ranges. Beyond that, the shortest gaps between them are read too.
+_MAX_RANGES = 24
+
 _ISO_LOCAL = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d++)?"
 _ISO_OFFSET = r"(?:Z|[+-]\d\d:\d\d)"
 _US_TIME = r"\A\d\d?/\d\d?/(?!0000)\d{4} (?:0?[1-9]|1[0-2]):[0-5]\d:[0-5]\d [AP]M\z"
@@ -82,6 +90,18 @@ def not_before(time: str, limit: datetime) -> Column:
     return F.col(time).isNull() | (F.col(time) >= F.lit(limit))
 
 
+def within(time: str, spans: Sequence[Span]) -> Column:
+    """Return a filter that keeps at least the times in these ascending spans, and that a scan can skip data by."""
+    widest_gaps = sorted(range(1, len(spans)), key=lambda no: spans[no - 1][1] - spans[no][0])[: _MAX_RANGES - 1]
+    starts = sorted([0, *(no for no in widest_gaps if spans[no - 1][1] < spans[no][0])]) if spans else []
+    ranges = []
+    for start, end in zip(starts, [*starts[1:], len(spans)], strict=False):
+        bounds = ((">=", spans[start][0]), ("<=", spans[end - 1][1]))
+        tests = [f"`{time}` {sign} timestamp_micros({at}L)" for sign, at in bounds if math.isfinite(at)]
+        ranges.append(" AND ".join(tests) or "true")
+    return F.expr(" OR ".join(ranges) or "false")
+
+
 def parse_iso_time(text: Column) -> Column:
     """Read a time like '2025-03-15T08:30:05.25+02:00', as UTC if it has no offset; null for anything else."""
     zoned = F.when(text.rlike(rf"{_ISO_LOCAL}{_ISO_OFFSET}\z"), text)

@@ -2,11 +2,14 @@
 
 import threading
 from collections.abc import Iterable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tagtrail import schemas
-from tagtrail.feeds import ITEM, TAG, THRESHOLD, Feed
+from tagtrail.feeds import FEEDS, ITEM, TAG, THRESHOLD, Feed
+from tagtrail.functions.times import DAY
+from tagtrail.operators.inventory import COUNT_HISTORY
 from tagtrail.operators.master import ORIGIN
 from tagtrail.settings import Settings
 from tagtrail.sources.csv_files import CsvExport
@@ -27,14 +30,16 @@ SPECS = {
     "item_staging": _events(ITEM, staging=True),
     "threshold_history": _events(THRESHOLD),
     "threshold_staging": _events(THRESHOLD, staging=True),
-    "smoothed_history": TableSpec(schemas.SMOOTHED, (TAG, "calc_time")),
+    "smoothed_history": TableSpec(schemas.SMOOTHED, (TAG, "calc_time"), "calc_time", period=DAY),
     "tag_master": TableSpec(schemas.TAG_MASTER | ORIGIN, (TAG,)),
-    "inventory": TableSpec(schemas.INVENTORY | {"old_qty": "bigint"}, tuple(schemas.CELL), "last_updt_time"),
+    "inventory": TableSpec(schemas.INVENTORY | COUNT_HISTORY, tuple(schemas.CELL), "last_updt_time"),
     "catalog": TableSpec(schemas.CATALOG, ("upc_nbr",)),
     "departments": TableSpec(schemas.DEPARTMENT, ("dept_nbr",)),
-    "quarantine": TableSpec(schemas.QUARANTINE, ("feed", "msg_id")),
+    "quarantine": TableSpec(schemas.QUARANTINE, ("feed", "received_at", "msg_id")),
     "rejected_lines": TableSpec(schemas.REJECTED_LINE, ("feed", "file_id", "line_no")),
     "batch_log": TableSpec(schemas.BATCH_LOG, ("feed", "batch_id", "first_msg_id")),
+    "refresh_queue": TableSpec(schemas.SIGHTING | ORIGIN, ("source", "received_at", "msg_id"), "received_at"),
+    "refresh_log": TableSpec(schemas.REFRESH_LOG, ("refresh_time",)),
 }
 
 
@@ -59,7 +64,15 @@ class Installation:
         name, adopt = getattr(settings.tables, role), settings.adopt.get(role)
         if settings.database is not None:
             return DatabaseTable(self.spark, settings.database, name, SPECS[role], adopt)
-        return ParquetTable(self.spark, f"{settings.home}/tables/{name}", SPECS[role], adopt)
+        periods = {f"{feed.name}_history": settings.periods.partition for feed in FEEDS}
+        periods["refresh_queue"] = settings.periods.refresh
+        spec = replace(SPECS[role], period=periods.get(role, SPECS[role].period))
+        return ParquetTable(self.spark, f"{settings.home}/tables/{name}", spec, adopt)
+
+    def close(self) -> None:
+        """Free the space of what this run wrote and replaced. The tables can still be used afterwards."""
+        for table in list(self._tables.values()):
+            table.close()
 
     def create_tables(self, roles: Iterable[str]) -> None:
         """Create those of the tables that are missing."""

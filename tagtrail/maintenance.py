@@ -4,6 +4,7 @@ Each step is atomic and idempotent, so a job that failed anywhere can simply be
 at newly received events, so follow a backfill with `refresh_master`.
 """
 
+import math
 from datetime import datetime, timedelta
 from functools import partial
 
@@ -12,19 +13,21 @@ from pyspark.sql import functions as F
 
 from tagtrail.feeds import FEEDS, ITEM, TAG, Feed
 from tagtrail.functions.text import is_filled
-from tagtrail.functions.times import is_storable, not_before
+from tagtrail.functions.times import DAY, EPOCH, is_storable, micros, not_before
 from tagtrail.installation import Installation
+from tagtrail.operators.doors import tag_sales
 from tagtrail.operators.history import classify_backfill, new_events
-from tagtrail.operators.inventory import count_cells, upsert_inventory
+from tagtrail.operators.inventory import count_cells, moved_counts, upsert_inventory
 from tagtrail.operators.master import master_updates
 from tagtrail.operators.product_codes import assign_product_codes
 from tagtrail.operators.relational import first_per_key
 from tagtrail.operators.sightings import all_sightings
-from tagtrail.operators.smoothing import order_smoothed, smooth_history
+from tagtrail.operators.smoothing import smooth_history
 from tagtrail.schemas import DELIVERY, with_missing
 from tagtrail.session import checkpoint, concurrently
 from tagtrail.sources.csv_files import parse_legacy_csv
 from tagtrail.sources.dataset import STORED, TABLES, Dataset
+from tagtrail.sources.tables import Receipt
 from tagtrail.sources.xml_files import salvage_xml
 
 STOCK_TABLES = ("tag_master", "inventory", "catalog", "departments")
@@ -39,41 +42,91 @@ def refresh(site: Installation, as_of: datetime) -> None:
     expire_history(site, as_of, periods.history_retention)
 
 
-def refresh_master(
-    site: Installation, received_since: datetime | None = None, received_before: datetime | None = None
-) -> None:
-    """Bring the tag master up to date with both histories. A missing history counts as empty.
+def refresh_master(site: Installation, received_before: datetime | None = None) -> None:
+    """Bring the tag master up to date with both whole histories. A missing history counts as empty.
+
+    `received_before` leaves out the events whose message arrived then or later.
+    """
+    master = site.table("tag_master")
+    master.create()
+    sightings = all_sightings(*(_received(site.history(feed).read(), received_before) for feed in FEEDS))
+    master.upsert(_with_codes(site, master_updates(master.read(), sightings)))
 
-    The bounds select events by when their message arrived. Those that came by other means count as the earliest.
+
+def apply_sightings(site: Installation, sightings: DataFrame) -> DataFrame:
+    """Upsert into the tag master those of a batch of sightings that outrank its rows, and return these updates.
+
+    The master is narrowed to the batch's tags before anything else, and only the updates are given a product code.
     """
-    sightings = all_sightings(*(site.history(feed).read() for feed in FEEDS))
-    received_at = F.col("received_at")
-    if received_since is not None:
-        sightings = sightings.where(received_at >= F.lit(received_since))
-    if received_before is not None:
-        sightings = sightings.where(received_at.isNull() | (received_at < F.lit(received_before)))
-    apply_sightings(site, sightings)
-
-
-def apply_sightings(site: Installation, sightings: DataFrame) -> None:
-    """Upsert into the tag master the sightings that outrank its rows. Only those are given a product code."""
-    settings, master = site.settings, site.table("tag_master")
+    master = site.table("tag_master")
     master.create()
-    updates = master_updates(master.read(), sightings)
-    master.upsert(assign_product_codes(updates, site.item_file(), settings.code_mode, settings.prefix_lengths))
+    updates = checkpoint(_with_codes(site, master_updates(master.matching(sightings.select(TAG)), sightings)))
+    master.upsert(updates)
+    return updates
+
+
+def recode_master(site: Installation) -> DataFrame:
+    """Give every stored tag the product code that the item file gives it now, and return the rows that changed."""
+    master = site.table("tag_master")
+    coded = _with_codes(site, master.read().withColumnRenamed("upc_nbr", "old_code"))
+    recoded = checkpoint(coded.where(~F.col("upc_nbr").eqNullSafe(F.col("old_code"))))
+    master.upsert(recoded)
+    return recoded
 
 
-def recount_inventory(site: Installation, as_of: datetime, limit: timedelta | None = None) -> None:
-    """Count the whole tag master and upsert the counts into the inventory table.
+def _with_codes(site: Installation, tags: DataFrame) -> DataFrame:
+    return assign_product_codes(tags, site.item_file(), site.settings.code_mode, site.settings.prefix_lengths)
 
-    With a `limit`, the same write also does what `expire_inventory` would.
+
+def _received(events: DataFrame, before: datetime | None) -> DataFrame:
+    """Keep the events that arrived before an instant. Those that came without a message count as the earliest."""
+    return events if before is None else events.where(F.col("received_at").isNull() | (F.col("received_at") < before))
+
+
+def recount_inventory(
+    site: Installation, as_of: datetime, limit: timedelta | None = None, updates: DataFrame | None = None
+) -> None:
+    """Upsert the tag master's counts into the inventory table. With a `limit`, also do what `expire_inventory` would.
+
+    Given `updates`, all that `apply_sightings` changed since the last count, the master is not read: each update takes
+    one from a cell and adds one to another. That form must not be repeated; after a failure, count without them.
     """
     inventory = site.table("inventory")
-    counts = count_cells(site.table("tag_master").read())
-    cells = upsert_inventory(inventory.read(), counts, as_of, site.settings.vacated)
-    if limit is not None:
-        cells = cells.where(not_before("last_updt_time", as_of - limit))
-    inventory.replace(cells)
+    stored = inventory.read()
+    counts = count_cells(site.table("tag_master").read()) if updates is None else moved_counts(stored, updates)
+    stays = F.lit(True) if limit is None else not_before("last_updt_time", as_of - limit)
+    cells = upsert_inventory(stored, counts, as_of, site.settings.vacated).withColumn("stays", stays)
+    if site.settings.sinks.refresh_log:
+        # The log comes first, since a second attempt would no longer see the cells that the first one removed.
+        cells = checkpoint(cells)
+        site.table("refresh_log").append(_account(site, cells, as_of), Receipt("refreshes", micros(as_of - EPOCH)))
+    inventory.replace(cells.where("stays"))
+
+
+def _account(site: Installation, cells: DataFrame, as_of: datetime) -> DataFrame:
+    """Describe the tables as a refresh leaves them, without what was received since its time."""
+    stays, retained = F.col("stays"), [(micros(as_of - site.settings.periods.history_retention - EPOCH), math.inf)]
+    measures = cells.select(
+        F.col("tags").alias("master_tags"),
+        stays.alias("inventory_cells"),
+        (stays & (F.col("tags") == 0)).alias("vacated_cells"),
+        (~stays).alias("expired_cells"),
+        F.when(stays, F.col("qty")).alias("total_qty"),
+    )
+    for feed in FEEDS:
+        events = _received(site.history(feed).read(retained), as_of).select(F.lit(1).alias(f"{feed.name}_rows"))
+        measures = measures.unionByName(events, allowMissingColumns=True)
+    totals = [f"coalesce(sum(bigint({name})), 0) AS {name}" for name in measures.columns]
+    return measures.selectExpr(*totals).withColumn("refresh_time", F.lit(as_of))
+
+
+def refresh_sales_rates(site: Installation, as_of: datetime, period: timedelta) -> DataFrame:
+    """Set the catalogue's rate of sale of every tagged product from the period before `as_of`, and return `sold`."""
+    catalog = site.table("catalog")
+    tags = tag_sales(*(site.history(feed).read() for feed in FEEDS), as_of - period, as_of)
+    sales = checkpoint(_with_codes(site, tags).groupBy("upc_nbr").agg(F.count_if("sold").alias("sold")))
+    catalog.upsert(catalog.read().join(sales, "upc_nbr").withColumn("avg_rate_of_sale", F.col("sold") / (period / DAY)))
+    return sales
 
 
 def expire_history(
@@ -94,7 +147,7 @@ def expire_inventory(site: Installation, as_of: datetime, limit: timedelta) -> N
 def rebuild_smoothed_history(site: Installation) -> None:
     """Fill the smoothed history from all stored item events, for when smoothing is switched on late."""
     smoothed = smooth_history(site.history(ITEM).read(), site.settings.periods.batch)
-    site.table("smoothed_history").upsert(order_smoothed(smoothed))
+    site.table("smoothed_history").upsert(smoothed)
 
 
 def backfill_from_csv(site: Installation, feed: Feed, files: DataFrame) -> DataFrame:

@@ -1,23 +1,25 @@
 """What passes through doors: traffic, loads, arrivals, transfers and unpaid exits."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagtrail.feeds import ITEM, TAG, THRESHOLD
-from tagtrail.functions.text import is_filled, or_absent
-from tagtrail.functions.times import HOUR, micros_between, period_no, seconds_between, shifted, truncated
+from tagtrail.functions.text import is_filled, is_known, or_absent
+from tagtrail.functions.times import HOUR, MICROSECOND, micros_between, period_no, seconds_between, shifted, truncated
 from tagtrail.operators.product_codes import assign_product_codes
 from tagtrail.operators.relational import join_summary
 from tagtrail.operators.timeline import bursts, join_as_of, with_next, with_previous, with_session_start
-from tagtrail.places import CHECKOUT, EXIT_SUFFIX, INSIDE, OUTSIDE, STOCKROOM
+from tagtrail.places import CHECKOUT, EXIT_SUFFIX, INSIDE, OUTSIDE, SHIPPING_MARK, STOCKROOM
+from tagtrail.session import checkpoint
 
 TIME = THRESHOLD.time
 DIRECTION = ("threshold", "to_zone")
 LOAD = (*DIRECTION, "load_start")
 
 LOAD_GAP = timedelta(seconds=30)
+CHECKOUT_GRACE = timedelta(minutes=30)
 
 
 def door_throughput(crossings: DataFrame) -> DataFrame:
@@ -121,8 +123,54 @@ def store_exits(crossings: DataFrame) -> DataFrame:
     return exits.select(TAG, TIME, "threshold", "confidence")
 
 
-def unpaid_exits(exits: DataFrame, events: DataFrame, grace: timedelta) -> DataFrame:
-    """Keep the exits whose tag was not read at the checkout within `grace` before."""
+def _with_paid(exits: DataFrame, events: DataFrame, grace: timedelta) -> DataFrame:
     checkouts = events.where(F.col("to_zone") == CHECKOUT).select(TAG, F.col(ITEM.time).alias(TIME))
-    paid = F.col(f"checkout.{TIME}") >= shifted(TIME, -grace)
-    return join_as_of(exits, checkouts, TAG, TIME, before="checkout").where(~paid.eqNullSafe(True)).drop("checkout")
+    paid = (F.col(f"checkout.{TIME}") >= shifted(TIME, -grace)).eqNullSafe(True)
+    return join_as_of(exits, checkouts, TAG, TIME, before="checkout").withColumn("paid", paid).drop("checkout")
+
+
+def unpaid_exits(exits: DataFrame, events: DataFrame, grace: timedelta = CHECKOUT_GRACE) -> DataFrame:
+    """Keep the exits whose tag was not read at the checkout within `grace` before."""
+    return _with_paid(exits, events, grace).where(~F.col("paid")).drop("paid")
+
+
+def tag_sales(
+    events: DataFrame, crossings: DataFrame, start: datetime, end: datetime, grace: timedelta = CHECKOUT_GRACE
+) -> DataFrame:
+    """Tell for every tag of either history whether it was `sold`: it left by the checkout from `start` until `end`."""
+    exits = store_exits(crossings).where((F.col(TIME) >= F.lit(start)) & (F.col(TIME) < F.lit(end)))
+    seen = events.select(TAG).union(crossings.select(TAG)).withColumn("paid", F.lit(False))
+    judged = _with_paid(exits.select(TAG, TIME), events, grace).drop(TIME)
+    return seen.unionByName(judged).groupBy(TAG).agg(F.bool_or("paid").alias("sold"))
+
+
+def reconcile_shipments(crossings: DataFrame, events: DataFrame, as_of: datetime, limit: timedelta) -> DataFrame:
+    """Tell what became of each tag of each outbound load within `limit` of its shipping.
+
+    It was 'received' if another site read it or saw it come in, and then the first such sighting gives `destination`
+    and `arrived_at`. Otherwise it is 'not_left' if its own site read it again, 'in_transit' while the limit has not
+    passed by `as_of`, and else 'lost'. A shipped tag is looked up once per site that knows it, never per read.
+    """
+    door_site = F.substring_index("threshold", "/", 1)
+    outbound = crossings.where((F.col("to_zone") == OUTSIDE) & F.col("threshold").contains(SHIPPING_MARK))
+    shipment = ["threshold", "load_start", TAG, "shipped_at"]
+    shipped = checkpoint(with_loads(outbound).groupBy(*shipment[:-1]).agg(F.max(TIME).alias("shipped_at")))
+
+    # A tag's item events at one site make one timeline, and its inbound crossings there another.
+    inbound = crossings.where(F.col("to_zone") == INSIDE).select(TAG, TIME, door_site, F.lit(False))
+    sightings = inbound.union(events.select(*ITEM.key, "to_fac", F.lit(True))).toDF(TAG, TIME, "site", "is_read")
+    timeline = F.to_json(F.struct(TAG, "site", "is_read")).alias("timeline")
+    probes = join_summary(shipped, sightings.drop(TIME).distinct(), [TAG], "left")
+    probes = checkpoint(probes.select("*", timeline, shifted("shipped_at", MICROSECOND).alias(TIME)))
+    found = join_as_of(probes, sightings.select(timeline, TIME), "timeline", TIME, after="next")
+
+    in_time, is_elsewhere = F.col(f"next.{TIME}") <= shifted("shipped_at", limit), F.col("site") != door_site
+    receipt = F.min(F.when(in_time & is_elsewhere & is_known("site"), F.struct(f"next.{TIME}", "site")))
+    status = (
+        F.when(receipt.isNotNull(), "received")
+        .when(F.bool_or(in_time & ~is_elsewhere & F.col("is_read")), "not_left")
+        .when(shifted("shipped_at", limit) > F.lit(as_of), "in_transit")
+        .otherwise("lost")
+    )
+    outcome = status.alias("status"), receipt["site"].alias("destination"), receipt[TIME].alias("arrived_at")
+    return found.groupBy(*shipment).agg(*outcome)

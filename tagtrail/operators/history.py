@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tagtrail.feeds import TAG, Feed
 from tagtrail.functions.movement import or_zero
-from tagtrail.functions.times import SECOND, micros, truncated
-from tagtrail.operators.relational import first_per_key, join_summary, time_span
+from tagtrail.functions.times import HOUR, SECOND, Span, micros, period_no, truncated, within
+from tagtrail.operators.relational import first_per_key, join_summary
 from tagtrail.session import checkpoint
 
 ARRIVAL_ORDER = ("received_at", "msg_id")
@@ -19,25 +19,32 @@ def first_deliveries(events: DataFrame, feed: Feed) -> DataFrame:
     return first_per_key(events, feed.key, ARRIVAL_ORDER)
 
 
-def near_in_time(
-    history: DataFrame, rows: DataFrame, time: str, before: timedelta = timedelta(0), after: timedelta = timedelta(0)
-) -> DataFrame:
-    """Narrow a history to the time that `rows` cover, so that a batch reads only that part of a large table."""
-    span = time_span(rows, time)
-    if span is None:
-        return history.limit(0)
-    first, last = F.lit(span[0] - micros(before)), F.lit(span[1] + micros(after))
-    return history.where(F.col(time).between(F.timestamp_micros(first), F.timestamp_micros(last)))
+def time_spans(
+    rows: DataFrame, time: str, before: timedelta = timedelta(0), after: timedelta = timedelta(0)
+) -> list[Span]:
+    """Return the time that `rows` cover in each hour, with margins, so that one late row does not open whole days."""
+    at = F.unix_micros(time)
+    hours = rows.dropna(subset=time).groupBy(period_no(time, HOUR)).agg(F.min(at), F.max(at)).collect()
+    return [(first - micros(before), last + micros(after)) for _, first, last in sorted(hours)]
 
 
-def new_events(batch: DataFrame, history: DataFrame, key: list[str], time: str) -> DataFrame:
-    """Return the rows of a batch whose key the history lacks.
+def near_in_time(history: DataFrame, rows: DataFrame, time: str, **margins: timedelta) -> DataFrame:
+    """Narrow a history to the `time_spans` of `rows`, so that a batch reads only that part of a large table."""
+    return history.where(within(time, time_spans(rows, time, **margins)))
+
+
+def missing_from(stored: DataFrame, batch: DataFrame, key: list[str]) -> DataFrame:
+    """Return the rows of a batch whose key a table lacks.
 
-    An anti join cannot broadcast its left side and would shuffle the history. The semi join before it can, when
+    An anti join cannot broadcast its left side and would shuffle the table. The semi join before it can, when
     Spark finds the batch small enough, and leaves no more keys than the batch has.
     """
-    known = near_in_time(history, batch, time).select(*key).join(batch.select(*key), key, "left_semi")
-    return batch.join(known, key, "left_anti")
+    return batch.join(stored.select(*key).join(batch.select(*key), key, "left_semi"), key, "left_anti")
+
+
+def new_events(batch: DataFrame, history: DataFrame, key: list[str], time: str) -> DataFrame:
+    """Return the events of a batch that a history lacks, reading only the time around them."""
+    return missing_from(near_in_time(history, batch, time), batch, key)
 
 
 def repeated_deliveries(events: DataFrame, history: DataFrame, feed: Feed) -> DataFrame:

@@ -16,6 +16,9 @@ from tagtrail.schemas import CELL
 
 PLACE = ("facility", "floor", "zone_name")
 
+# What a stored cell remembers: its quantity before the last count, and how many tags that count really found in it.
+COUNT_HISTORY = {"old_qty": "bigint", "tags": "bigint"}
+
 
 class Vacated(StrEnum):
     """What becomes of a stored cell once its last tag has left."""
@@ -34,10 +37,18 @@ def count_cells(tags: DataFrame) -> DataFrame:
     return _with_named_places(tags).groupBy(*CELL).agg(F.count("*").alias("qty"))
 
 
+def moved_counts(stored: DataFrame, updates: DataFrame) -> DataFrame:
+    """Return what `count_cells` would give after these `master_updates`, from the cells as last counted before them."""
+    left = updates.where(F.col("left_cell").isNotNull()).select("left_cell.*", F.lit(-1).alias("tags"))
+    steps = _with_named_places(updates.select(*CELL, F.lit(1).alias("tags")).unionByName(left))
+    counts = stored.select(*CELL, "tags").unionByName(steps).groupBy(*CELL).agg(F.sum("tags").alias("qty"))
+    return counts.where(F.col("qty") > 0)
+
+
 def upsert_inventory(
     stored: DataFrame, counts: DataFrame, as_of: datetime, vacated: Vacated = Vacated.KEEP
 ) -> DataFrame:
-    """Return the inventory after a count taken at `as_of`. `old_qty` is each cell's quantity before it."""
+    """Return the inventory after a count taken at `as_of`, with the columns of `COUNT_HISTORY`."""
     before = stored.select(*CELL, F.col("qty").alias("old_qty"), F.col("last_updt_time").alias("old_time"))
     cells = counts.join(before, list(CELL), "left" if Vacated(vacated) is Vacated.DROP else "full")
     updated = F.col("qty").isNotNull()
@@ -49,6 +60,7 @@ def upsert_inventory(
         *CELL,
         F.coalesce("qty", left_over).alias("qty"),
         "old_qty",
+        F.coalesce("qty", F.lit(0)).alias("tags"),
         F.when(updated, F.lit(as_of)).otherwise(F.col("old_time")).alias("last_updt_time"),
     )
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tagtrail.feeds import ITEM, TAG, THRESHOLD
 from tagtrail.functions.text import or_absent
 from tagtrail.operators.relational import first_per_key
-from tagtrail.schemas import DELIVERY, with_missing
+from tagtrail.schemas import CELL, DELIVERY, with_missing
 
 # Where a master row came from. Keeping this settles ties the same way in whichever batch the rivals arrive.
 ORIGIN = {"source": "string", **DELIVERY}
@@ -31,16 +31,22 @@ def _precedence() -> Column:
     )
 
 
+def best_sightings(sightings: DataFrame, *within: str) -> DataFrame:
+    """Keep each tag's highest-ranking sighting, separately for each value of the columns `within`."""
+    return first_per_key(with_missing(sightings, ORIGIN), [TAG, *within], [_precedence().desc()])
+
+
 def master_updates(master: DataFrame, sightings: DataFrame) -> DataFrame:
     """Return, for each tag, the sighting that should insert or replace its master row, if one does.
 
-    Applying the updates is idempotent and commutative: sightings may come in any order, any number of times.
+    `left_cell` is the product and place of the row that it replaces. Applying the updates is idempotent and
+    commutative: sightings may come in any order, any number of times.
     """
-    candidates = with_missing(sightings, ORIGIN).withColumn("_offered", _precedence())
-    best = first_per_key(candidates, [TAG], [F.desc("_offered")])
-    held = with_missing(master, ORIGIN).select(TAG, _precedence().alias("_held"))
+    held = with_missing(master, ORIGIN).select(TAG, _precedence().alias("_held"), F.struct(*CELL).alias("left_cell"))
     return (
-        best.join(held, TAG, "left")
+        best_sightings(sightings)
+        .withColumn("_offered", _precedence())
+        .join(held, TAG, "left")
         .where(F.col("_held").isNull() | (F.col("_offered") > F.col("_held")))
         .drop("_offered", "_held")
         .withColumn("last_updt_time", F.col("last_obsv_time"))

@@ -15,33 +15,39 @@ _DEFAULT_MIN_HOT_ROWS = 50_000
 # No key or slice should fill more than a quarter of a shuffle partition.
 _SHARES_PER_PARTITION = 4
 _SAMPLED_PER_HOT_KEY = 200
-_SAMPLED_PER_SLICE = 20
+
+# A cut is off by at most one part in this many of a slice.
+_CUT_ACCURACY = 20
 
 
 def _shares(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) * _SHARES_PER_PARTITION
 
 
-def hot_keys(rows: DataFrame, key: str) -> dict[Any, float]:
-    """Return the keys that would unbalance a shuffle, with their estimated rows; at most four per partition."""
-    min_rows = int(rows.sparkSession.conf.get(MIN_HOT_ROWS_SETTING, str(_DEFAULT_MIN_HOT_ROWS)))
-    fraction = _SAMPLED_PER_HOT_KEY / max(min_rows, _SAMPLED_PER_HOT_KEY)
-    sample, shares = rows.select(key).sample(fraction, seed=0).dropna(), _shares(rows)
-    # The rollup adds the total, under a null key.
-    counts = dict(sample.rollup(key).count().orderBy(F.desc("count")).take(shares + 1))
-    least = max(counts.pop(None, 0) / shares, min_rows * fraction)
-    return {value: count / fraction for value, count in counts.items() if count >= least}
-
+def hot_slices(rows: DataFrame, key: Column, value: Column, most: float = math.inf) -> tuple[list[Any], list[float]]:
+    """Return the keys that would unbalance a shuffle, at most four per partition, and `even_cuts` of their rows.
 
-def even_cuts(rows: DataFrame, value: Column, row_count: float | None = None) -> list[float]:
-    """Return ascending numbers that cut `value` into slices of about equally many rows, four per partition.
-
-    As in Spark's range partitioning, the size of the sample follows the number of partitions and not the data.
+    Both come from one sample, so the table is scanned once.
     """
-    wanted = _shares(rows) * _SAMPLED_PER_SLICE
-    fraction = wanted / max(wanted, rows.count() if row_count is None else row_count)
-    sample = sorted(number for (number,) in rows.select(value.cast("double")).sample(fraction, seed=0).collect())
-    return sorted(set(sample[:: max(1, len(sample) // _shares(rows))]))
+    min_rows = int(rows.sparkSession.conf.get(MIN_HOT_ROWS_SETTING, str(_DEFAULT_MIN_HOT_ROWS)))
+    fraction, shares = _SAMPLED_PER_HOT_KEY / max(min_rows, _SAMPLED_PER_HOT_KEY), _shares(rows)
+    sample = rows.select(key.alias("key"), value.alias("value")).sample(fraction, seed=0).dropna().persist()
+    try:
+        # The rollup adds the total, under a null key.
+        counts = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(shares + 1))
+        least = max(counts.pop(None, 0) / shares, min_rows * fraction)
+        hot = [name for name, count in counts.items() if count >= least]
+        return hot, even_cuts(sample.where(F.col("key").isin(*hot)), F.col("value"), most) if hot else []
+    finally:
+        sample.unpersist()
+
+
+def even_cuts(rows: DataFrame, value: Column, most: float = math.inf) -> list[float]:
+    """Return ascending numbers that cut `value` into even slices: four per partition, but no more than `most`."""
+    slices = min(_shares(rows), most)
+    fractions = [number / slices for number in range(1, slices)]
+    cuts = rows.agg(F.percentile_approx(value.cast("double"), fractions, slices * _CUT_ACCURACY)).first()[0]
+    return sorted(set(cuts or []))
 
 
 def with_slice(rows: DataFrame, name: str, value: Column, cuts: Sequence[float]) -> DataFrame:

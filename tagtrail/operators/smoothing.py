@@ -2,11 +2,11 @@
 
 A trail is defined by pairs of reads, but a chatty tag would make a join of them quadratic. Here each trail is summed
 as a difference of running totals instead, so the cost is linear in the reads. The work is divided by tag and into
-slices of 100 seconds. A burst within one slice is not divided further, but a tag has at most one read per
-microsecond, so a slice stays bounded however large the history grows.
+slices of 100 seconds, and a slice that holds a burst is divided again into lanes.
 """
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+import math
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from tagtrail.feeds import ITEM, TAG
 from tagtrail.functions.logic import any_of
 from tagtrail.functions.movement import COORDINATE_LIMIT, or_zero
-from tagtrail.functions.times import micros, period_no, period_start, shifted
+from tagtrail.functions.times import floor_div, micros, period_no, period_start, shifted
 from tagtrail.operators.history import near_in_time
 from tagtrail.operators.messages import BATCH_PERIOD
+from tagtrail.operators.slicing import hot_slices, with_slice
 
 Bands = Mapping[timedelta, float]
 
@@ -32,6 +33,9 @@ BANDS: Bands = {
 # A slice is this many trails long, so that one read in as many is also needed by the next slice.
 _TRAILS_PER_SLICE = 10
 
+# Each lane hears from all the others, so their number is kept small. A tag has at most one read per microsecond.
+_MAX_LANES = 64
+
 _COORDINATES = {"fromx": "from_x", "fromy": "from_y", "tox": "to_x", "toy": "to_y"}
 
 
@@ -68,14 +72,13 @@ def smooth_batches(
         .join(needed, [TAG, "slice"])
         .where(F.col("stored_in").isNull() | (F.col("stored_in") <= F.col("batch_id")))
     )
-    has_faults = _has_faults(context, _COORDINATES.values())
-    trails = _sum_trails(visible, [TAG, "slice", "batch_id"], list(_COORDINATES), ages, has_faults)
+    trails = _sum_trails(visible, [TAG, "slice", "batch_id"], list(_COORDINATES), ages, context)
     return _per_batch(trails.where(F.col("stored_in") == F.col("batch_id")), [TAG], period, bands)
 
 
 def with_trail_sums(reads: DataFrame, values: Sequence[str], ages: Sequence[timedelta]) -> DataFrame:
     """Add, for the i-th of the ascending `ages`, `reads_i` and `<value>_i`: count and sums of reads up to that age."""
-    return _sum_trails(_sliced(reads, ages), [TAG, "slice"], values, ages, _has_faults(reads, values))
+    return _sum_trails(_sliced(reads, ages), [TAG, "slice"], values, ages, reads)
 
 
 def _coordinates(events: DataFrame, *others: Column) -> DataFrame:
@@ -93,38 +96,54 @@ def _sliced(reads: DataFrame, ages: Sequence[timedelta]) -> DataFrame:
 
 
 def _sum_trails(
-    sliced: DataFrame, keys: Sequence[str], values: Sequence[str], ages: Sequence[timedelta], has_faults: bool
+    sliced: DataFrame, keys: Sequence[str], values: Sequence[str], ages: Sequence[timedelta], source: DataFrame
 ) -> DataFrame:
-    """Sum the trails within each slice, and drop the lent reads.
+    """Sum the trails within each slice, and drop the lent reads. Bursts are looked for in `source`.
 
-    A NaN or a huge value would spoil every later running total, also for trails that do not contain it. If the
-    data has such faults, the slices that hold one are summed trail by trail.
+    A NaN or a huge value would spoil every later running total, also for trails that do not contain it. So such
+    faulty reads are left out of the totals, listed per slice, and added to just the trails that hold them.
     """
-    ordered = Window.partitionBy(*keys).orderBy("at")
-    reads = sliced.withColumns({"at": F.unix_micros(ITEM.time), "reads": F.lit(1)})
-
-    def summed(rows: DataFrame, method: Callable[[str, Sequence[timedelta], WindowSpec], list[Column]]) -> DataFrame:
-        sums = {value: method(value, ages, ordered) for value in ("reads", *values)}
-        return rows.withColumns({f"{value}_{no}": total for value in sums for no, total in enumerate(sums[value])})
-
-    if has_faults:
-        judged = reads.withColumn("faulty", F.bool_or(_is_faulty(values)).over(Window.partitionBy(*keys)))
-        sound, faulty = judged.where(~F.col("faulty")), judged.where("faulty")
-        trails = summed(sound, _by_running_totals).unionByName(summed(faulty, _by_sliding_frames))
-    else:
-        trails = summed(reads, _by_running_totals)
-    return trails.where(~F.col("lent")).drop("lent", "at", "reads", "faulty")
-
-
-def _is_faulty(values: Iterable[str]) -> Column:
-    return any_of(F.abs(value) > COORDINATE_LIMIT for value in values)
-
+    is_faulty = any_of(F.abs(value) > COORDINATE_LIMIT for value in values)
+    reads = sliced.withColumns({"at": F.unix_micros(ITEM.time), "reads": F.lit(1), "faulty": is_faulty})
+    step = math.gcd(*map(micros, ages))
+    phase = F.pmod(F.unix_micros(ITEM.time), F.lit(step))
+    crowded, cuts = hot_slices(source, F.xxhash64(TAG, _slice(ITEM.time, ages)), phase, _MAX_LANES)
+    if cuts:
+        is_crowded = F.xxhash64(TAG, "slice").isin(*crowded)
+        reads = with_slice(reads, "lane", F.when(is_crowded, phase).otherwise(0), cuts)
+        lent = _lane_sums(reads.where(is_crowded), keys, values, step, len(cuts) + 1)
+        reads, keys = reads.unionByName(lent, allowMissingColumns=True), [*keys, "lane"]
 
-def _has_faults(reads: DataFrame, values: Iterable[str]) -> bool:
-    return reads.where(_is_faulty(values)).count() > 0
+    ordered = Window.partitionBy(*keys).orderBy("at")
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    sums = {"faults": F.collect_list(F.when(F.col("faulty"), F.struct("at", *values))).over(whole)}
+    corrected = {}
+    for value in ("reads", *values):
+        sound = F.col(value) if value == "reads" else F.when(F.col("faulty"), 0).otherwise(F.col(value))
+        sums |= {f"{value}_{no}": total for no, total in enumerate(_by_running_totals(sound, ages, ordered))}
+    for value in values:
+        for no, age in enumerate(ages):
+            added = f"total + if(fault.at BETWEEN at - {micros(age)}L AND at, fault.{value}, 0)"
+            name, with_faults = f"{value}_{no}", f"aggregate(faults, {value}_{no}, (total, fault) -> {added})"
+            corrected[name] = F.expr(f"if(size(faults) > 0, {with_faults}, {name})")
+    trails = reads.withColumns(sums).where(~F.col("lent")).withColumns(corrected)
+    return trails.drop("lent", "lane", "at", "reads", "faulty", "faults")
+
+
+def _lane_sums(burst: DataFrame, keys: Sequence[str], values: Sequence[str], step: int, lanes: int) -> DataFrame:
+    """Sum up each lane's reads per `step` of time, and give those sums to the other lanes as if they were reads.
+
+    A lane is a range of the time modulo `step`, which divides every age. A trail therefore starts and ends in its own
+    lane, and holds all or nothing of what another lane has in one step.
+    """
+    alone_if_faulty = F.when(F.col("faulty"), F.col("at"))
+    cells = burst.groupBy(*keys, "lane", "faulty", floor_div(F.col("at"), step), alone_if_faulty)
+    summed = cells.agg(F.min("at").alias("at"), *(F.sum(value).alias(value) for value in ("reads", *values)))
+    others = F.explode(F.array_remove(F.sequence(F.lit(0), F.lit(lanes - 1)), F.col("lane")))
+    return summed.select(*keys, "faulty", "at", "reads", *values, others.alias("lane"), F.lit(True).alias("lent"))
 
 
-def _by_running_totals(value: str, ages: Sequence[timedelta], ordered: WindowSpec) -> list[Column]:
+def _by_running_totals(value: Column, ages: Sequence[timedelta], ordered: WindowSpec) -> list[Column]:
     """Sum up to each age in linear time: Spark extends a running total row by row, but re-adds a sliding frame."""
     total = F.sum(value)
     until_now = total.over(ordered.rangeBetween(Window.unboundedPreceding, 0))
@@ -132,10 +151,6 @@ def _by_running_totals(value: str, ages: Sequence[timedelta], ordered: WindowSpe
     return [until_now - F.coalesce(older, F.lit(0)) for older in too_old]
 
 
-def _by_sliding_frames(value: str, ages: Sequence[timedelta], ordered: WindowSpec) -> list[Column]:
-    return [F.sum(value).over(ordered.rangeBetween(-micros(age), 0)) for age in ages]
-
-
 def _with_totals(trails: DataFrame, values: Sequence[str], bands: Bands) -> DataFrame:
     """Add each trail's plain and weighted total of the values and of the number of reads."""
     weights = [bands[age] for age in sorted(bands)]
@@ -166,8 +181,3 @@ def _per_batch(trails: DataFrame, keys: Sequence[str], period: timedelta, bands:
         .agg(*(F.sum(total).alias(total) for total in totals))
         .select(TAG, *_means(values), period_start(F.col("batch_id") + 1, period).alias("calc_time"))
     )
-
-
-def order_smoothed(smoothed: DataFrame) -> DataFrame:
-    """Order each output file by tag, so that readers of one tag's track can skip most of it."""
-    return smoothed.sortWithinPartitions(TAG, "calc_time")

@@ -13,21 +13,25 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagtrail.functions.times import micros, micros_between, period_no
-from tagtrail.operators.relational import first_per_key, union_all
-from tagtrail.operators.slicing import even_cuts, hot_keys, with_slice
+from tagtrail.operators.relational import first_per_key, union_all, with_computed_once
+from tagtrail.operators.slicing import hot_slices, with_slice
 from tagtrail.session import checkpoint
 
 Direction = Callable[[str], Column]
 
 
-def _sliced(rows: DataFrame, key: str, time: str) -> tuple[DataFrame, DataFrame]:
-    """Add `_slice`, which varies only within hot keys. Returns all rows, and those of the hot keys."""
-    is_hot, cuts = F.lit(False), []
-    if hot := hot_keys(rows, key):
-        is_hot = F.col(key).isin(*hot)
-        cuts = even_cuts(rows.where(is_hot), F.unix_micros(time), row_count=sum(hot.values()))
+def _sliced(rows: DataFrame, key: str, time: str, shuffled: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Add `_slice`, which varies only within hot keys. Returns all rows, and those of the hot keys.
+
+    If `shuffled`, both come out of one shuffle by key and slice instead of scanning the input separately.
+    """
+    hot, cuts = hot_slices(rows, F.col(key), F.unix_micros(time))
+    is_hot = F.col(key).isin(*hot) if hot else F.lit(False)
     sliced = with_slice(rows, "_slice", F.when(is_hot, F.unix_micros(time)).otherwise(0), cuts)
-    return sliced, sliced.where(is_hot)
+    if not (hot and shuffled):
+        return sliced, sliced.where(is_hot)
+    sliced = sliced.repartition(key, "_slice")
+    return sliced, with_computed_once(sliced, "_hot", is_hot).where("_hot").drop("_hot")
 
 
 def with_previous(
@@ -136,12 +140,15 @@ def runs(rows: DataFrame, key: str, time: str, columns: Sequence[str]) -> DataFr
     The result has the key, `run_no` (from 1), `started_at`, `next_started_at` and `row_count`, and the structs
     `state`, `previous` and `next` with the `columns` of this run and its neighbours, null where there is none.
     """
-    sliced, hot = _sliced(rows.select(key, time, F.struct(*columns).alias("state")), key, time)
+    sliced, hot = _sliced(rows.select(key, time, F.struct(*columns).alias("state")), key, time, shuffled=True)
     borders = _stitch_slices(_pieces(hot, key, time).where(F.col("piece_no") == 1), key, time)
+    # With a plain equality, Catalyst would filter nulls on one side only, and the two would no longer share a shuffle.
+    borders = borders.withColumnsRenamed({key: "_border_key", "_slice": "_border_slice"})
+    same_slice = F.col(key).eqNullSafe(F.col("_border_key")) & F.col("_slice").eqNullSafe(F.col("_border_slice"))
     following = F.coalesce("next_piece", "next_beyond")
     return (
         _pieces(sliced, key, time)
-        .join(borders, [key, "_slice"], "left")
+        .join(borders, same_slice, "left")
         .where((F.col("piece_no") > 1) | ~F.col("state").eqNullSafe(F.col("state_before")))
         .select(
             key,

@@ -9,3 +9,6 @@ EXIT_SUFFIX = "/EXIT"
 
 STOCKROOM = "STOCKROOM"
 CHECKOUT = "CHECKOUT"
+
+# The name of a shipping door contains this.
+SHIPPING_MARK = "/SHIP"

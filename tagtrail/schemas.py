@@ -23,6 +23,17 @@ BATCH_LOG = {
     "delivered": "bigint",
 }
 
+REFRESH_LOG = {
+    "refresh_time": "timestamp",
+    "item_rows": "bigint",
+    "threshold_rows": "bigint",
+    "master_tags": "bigint",
+    "inventory_cells": "bigint",
+    "vacated_cells": "bigint",
+    "expired_cells": "bigint",
+    "total_qty": "bigint",
+}
+
 SIGHTING = {
     "epc_nbr": "string",
     "last_obsv_time": "timestamp",
@@ -83,6 +94,14 @@ LABEL_REQUEST = {
     "requested_at": "timestamp",
 }
 
+CROSSING_AUDIT = {
+    "audit_id": "bigint",
+    "epc_nbr": "string",
+    "observation_time": "timestamp",
+    "verdict": "string",
+    "audited_at": "timestamp",
+}
+
 EXPORT_FILE = {"file_id": "bigint", "feed": "string", "file_format": "string", "file_text": "string"}
 
 TEXT_LINE = {"line_no": "bigint", "line": "string"}

@@ -31,13 +31,17 @@ class FeedSettings:
 
 @dataclass(frozen=True)
 class Sinks:
-    """Where each batch goes. Rejected messages always go to the quarantine table."""
+    """Where each batch goes. Rejected messages always go to the quarantine table.
+
+    The `refresh_log` accounts for every refresh of the service, at the price of counting the histories each time.
+    """
 
     history: bool = True
     smoothing: bool = False
     csv: bool = True
     xml: bool = False
     batch_log: bool = True
+    refresh_log: bool = False
 
     def __post_init__(self) -> None:
         if self.smoothing and not self.history:
@@ -53,12 +57,14 @@ class Sinks:
 class Periods:
     """How often things happen and how long rows are kept.
 
-    Expiring history rewrites the rows beside the expired ones, so with a long retention, make `expiry` long too.
+    Histories in Parquet are stored by `partition` of observation time. Expiry rewrites the partition that the limit
+    falls into, so with a long retention, make `expiry` as long as a partition.
     """
 
     batch: timedelta = BATCH_PERIOD
     refresh: timedelta = timedelta(seconds=120)
     expiry: timedelta = timedelta(seconds=120)
+    partition: timedelta = timedelta(hours=1)
     history_retention: timedelta = timedelta(seconds=120)
     inventory_retention: timedelta = timedelta(days=7)
 
@@ -84,6 +90,8 @@ class TableNames:
     quarantine: str = "quarantine"
     rejected_lines: str = "rejected_lines"
     batch_log: str = "batch_log"
+    refresh_queue: str = "refresh_queue"
+    refresh_log: str = "refresh_log"
 
 
 @dataclass(frozen=True)
@@ -91,7 +99,8 @@ class Settings:
     """Everything that describes an installation.
 
     `home` is a shared folder for checkpoints, exports and, without a `database`, the tables. `adopt` maps fields
-    of `TableNames` to existing Parquet data that those tables start with.
+    of `TableNames` to existing Parquet data that those tables start with. With `refresh_while_idle`, the service
+    also refreshes, and so applies retention, in periods without a message.
     """
 
     home: str
@@ -99,6 +108,7 @@ class Settings:
     item_file: Source | None = None
     sinks: Sinks = Sinks()
     periods: Periods = Periods()
+    refresh_while_idle: bool = False
     code_mode: CodeMode = CodeMode.AUTO
     prefix_lengths: tuple[int, ...] = PREFIX_LENGTHS
     vacated: Vacated = Vacated.KEEP

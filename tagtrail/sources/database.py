@@ -3,23 +3,28 @@
 Rows always travel between executors and the database in parallel. Spark's JDBC writer can only append, so a write
 first bulk-loads a scratch table and then changes the real one in a single transaction.
 
-Databases differ in when two texts are equal: some ignore case, some trailing spaces. Each table therefore has an
-extra column, a digest of the text in its key, which stands in for that text in the primary key and in comparisons.
+Databases differ in when two texts are equal: some ignore case, some trailing spaces. A table that is created here
+therefore has an extra column, a digest of the text in its key, which stands in for that text in the primary key.
+
+A table that a site already has is used as it is and never altered. The columns that it lacks, such as the arrival of
+each row, are kept under the same key in a companion table, `<name>_extra`, which changes in the same transaction.
 """
 
 import re
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, field
 from datetime import datetime
-from typing import Any, Self
+from typing import Any, NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtrail.schemas import conform, ddl, empty
-from tagtrail.sources.dialects import DIALECTS, Dialect
+from tagtrail.functions.times import Span, within
+from tagtrail.schemas import conform, ddl, empty, with_missing
+from tagtrail.session import checkpoint
+from tagtrail.sources.dialects import DIALECTS, NON_FINITE, Dialect
 from tagtrail.sources.tables import Receipt, Table, TableSpec
 
 DIGEST = "key_digest"
@@ -45,6 +50,20 @@ class Database:
         return DIALECTS[self.url.split(":")[1]]
 
 
+class _Stored(NamedTuple):
+    """A table as the database has it: its `columns` by their lower-case names, and those of them that are CLOBs."""
+
+    name: str
+    columns: Mapping[str, str]
+    clobs: frozenset[str] = frozenset()
+
+    def __str__(self) -> str:
+        return f'"{self.name}"'
+
+    def column(self, name: str) -> str:
+        return f'{self}."{self.columns[name]}"'
+
+
 class DatabaseTable(Table):
     """A table in a database. Keys make every write safe to repeat, so receipts are not needed.
 
@@ -62,119 +81,194 @@ class DatabaseTable(Table):
         self._database = database
         self._adopt = adopt
         self._key = [DIGEST, *(column for column in spec.key if spec.schema[column] != "string")]
+        marks = {NON_FINITE: "bigint"} if database.dialect.refuses_non_finite else {}
+        self._schema = {**spec.schema, **marks}
 
     def create(self) -> None:
-        if self._exists(self.name):
-            return
-        primary_key = f"PRIMARY KEY ({_listed(self._key)})"
-        definition = self._definition(self.name, [] if self.spec.staging else [primary_key])
-        if self._adopt is None:
-            self._execute(definition)
-            return
-        adopted = self._spark.read.schema(ddl(self.spec.schema)).parquet(self._adopt)
-        with self._loaded(adopted) as scratch:
-            if self._database.dialect.embedded:
-                # No row can have been loaded twice, so the scratch table needs no second copy.
-                self._execute(f'ALTER TABLE "{scratch}" ADD {primary_key}')
-                self._execute(f'RENAME TABLE "{scratch}" TO "{self.name}"')
-            else:
-                self._execute(definition, self._insert(scratch))
-
-    def read(self) -> DataFrame:
-        if self._adopt is None and not self._exists(self.name):
+        stored = self._stored()
+        if not stored:
+            self._create_own()
+        elif len(stored) == 1 and (lacking := self._lacking(stored[0])):
+            columns = dict.fromkeys(filter(None, [*self.spec.key, self.spec.time, *lacking]))
+            self._execute(self._definition(f"{self.name}_extra", columns), *self._indexes(f"{self.name}_extra"))
+
+    def read(self, spans: Sequence[Span] | None = None) -> DataFrame:
+        if self._adopt is not None:
+            self.create()
+        if not (stored := self._stored()):
             return empty(self._spark, self.spec.schema)
-        self.create()
-        database = self._database
-        properties = {**database.dialect.read_options, **database.properties, "fetchsize": str(database.batch_size)}
-        rows = self._spark.read.jdbc(
-            database.url, f'"{self.name}"', predicates=_digest_ranges(database.connections), properties=properties
-        )
-        return database.dialect.restored(conform(rows, self.spec.schema))
+        key, rows = list(self.spec.key), self._scan(stored[0])
+        for companion in stored[1:]:
+            rows = rows.join(self._scan(companion).select(*key, *self._lacking(stored[0])), key, "left")
+        rows = self._database.dialect.restored(conform(with_missing(rows, self._schema), self._schema))
+        return rows if spans is None else rows.where(within(self.spec.time, spans))
 
     def append(self, rows: DataFrame, receipt: Receipt | None = None) -> None:
         self.create()
         with self._loaded(rows) as scratch:
-            self._execute(self._insert_missing(scratch))
+            self._execute(*self._inserts(scratch, self._stored(), only_missing=True))
 
     def add_missing(self, staging: Self) -> None:
         self.create()
-        self._execute(self._insert_missing(staging.name))
+        staged = staging._stored()
+        if len(staged) == 1 and DIGEST in staged[0].columns:
+            self._execute(*self._inserts(staged[0], self._stored(), only_missing=True))
+        else:
+            self.append(staging.read())
 
-    def upsert(self, rows: DataFrame, receipt: Receipt | None = None) -> None:
+    def upsert(self, rows: DataFrame, receipt: Receipt | None = None, removed: DataFrame | None = None) -> None:
         self.create()
-        with self._loaded(rows) as scratch:
-            self._execute(f'CREATE INDEX "{scratch}_key" ON "{scratch}" ({_listed(self._key)})')
-            delete = f'DELETE FROM "{self.name}" WHERE {self._matched_in(scratch, self.name)}'
-            self._execute(delete, self._insert(scratch))
+        given = [rows] if removed is None else [rows, with_missing(removed.select(*self.spec.key), self.spec.schema)]
+        with ExitStack() as stack:
+            stored, scratches = self._stored(), [stack.enter_context(self._loaded(each)) for each in given]
+            for scratch in scratches:
+                self._execute(*self._probing_indexes(scratch, stored))
+            pairs = [(table, scratch) for table in stored for scratch in scratches]
+            deletes = [f"DELETE FROM {table} WHERE {self._matched_in(scratch, table)}" for table, scratch in pairs]
+            self._execute(*deletes, *self._inserts(scratches[0], stored))
 
     def replace(self, rows: DataFrame) -> None:
+        """Refill a staging table that was created here. In any other, write only the rows that differ, by key."""
         self.create()
-        if self.spec.staging:
-            self._execute(f'TRUNCATE TABLE "{self.name}"')
-            self._load(rows, self.name)
+        table, *companions = self._stored()
+        if self.spec.staging and DIGEST in table.columns and not companions:
+            self._execute(f"TRUNCATE TABLE {table}")
+            self._load(rows, table)
             return
-        with self._loaded(rows) as scratch:
-            self._execute(f'DELETE FROM "{self.name}"', self._insert(scratch))
+        after, before = checkpoint(conform(rows, self.spec.schema)), checkpoint(self.read())
+        self.upsert(after.subtract(before), removed=before.join(after, list(self.spec.key), "left_anti"))
 
     def expire(self, before: datetime, received_before: datetime | None = None) -> None:
         self.create()
-        sql, times = f'DELETE FROM "{self.name}" WHERE "{self.spec.time}" < ?', [before]
-        if received_before is not None:
-            sql, times = sql + ' AND ("received_at" IS NULL OR "received_at" < ?)', [before, received_before]
+        stored = self._stored()
         with self._transaction() as connection:
-            statement = connection.prepareStatement(sql)
-            for position, time in enumerate(times, start=1):
-                statement.setTimestamp(position, time)
-            statement.executeUpdate()
+            for table in stored:
+                sql = f"DELETE FROM {table} WHERE {table.column(self.spec.time)} < ?"
+                if received_before is not None:
+                    holder = next(each for each in stored if "received_at" in each.columns)
+                    arrival = holder.column("received_at")
+                    waits = f"{arrival} IS NOT NULL AND {arrival} >= ?"
+                    sql += f" AND NOT ({waits if holder is table else self._matched_in(holder, table, waits)})"
+                statement = connection.prepareStatement(sql)
+                for position, time in enumerate(filter(None, (before, received_before)), start=1):
+                    statement.setTimestamp(position, time)
+                statement.executeUpdate()
+
+    def _create_own(self) -> None:
+        definition, indexes = self._definition(self.name, self._schema), self._indexes(self.name)
+        if self._adopt is None:
+            self._execute(definition, *([] if self.spec.staging else indexes))
+            return
+        with self._loaded(self._spark.read.schema(ddl(self.spec.schema)).parquet(self._adopt)) as scratch:
+            if self._database.dialect.embedded:
+                # No row can have been loaded twice, so the scratch table needs no second copy.
+                self._execute(f'RENAME TABLE {scratch} TO "{self.name}"', *indexes)
+            else:
+                self._execute(definition, *self._inserts(scratch, [scratch._replace(name=self.name)]), *indexes)
 
-    def _definition(self, name: str, constraints: Sequence[str] = ()) -> str:
-        types = {column: self._database.dialect.type_of(kind) for column, kind in self.spec.schema.items()}
-        types[DIGEST] = f"CHAR({_DIGEST_LENGTH})"
-        columns = [f'"{column}" {kind}{" NOT NULL" if column in self._key else ""}' for column, kind in types.items()]
-        return f'CREATE TABLE "{name}" ({", ".join([*columns, *constraints])})'
+    def _lacking(self, table: _Stored) -> list[str]:
+        return [column for column in self._schema if column not in table.columns]
 
-    def _insert(self, source: str) -> str:
-        columns = _listed([*self.spec.schema, DIGEST])
+    def _definition(self, name: str, columns: Sequence[str]) -> str:
+        dialect = self._database.dialect
+        types = {column: dialect.type_of(self._schema[column], column in self.spec.key) for column in columns}
+        types[DIGEST] = f"CHAR({_DIGEST_LENGTH})"
+        listed = [f'"{column}" {kind}{" NOT NULL" if column in self._key else ""}' for column, kind in types.items()]
+        return f'CREATE TABLE "{name}" ({", ".join(listed)})'
+
+    def _indexes(self, name: str) -> list[str]:
+        """Return the statements that add the primary key, and the index on time that retention needs."""
+        by_time = [f'CREATE INDEX "{name}_time" ON "{name}" ("{self.spec.time}")'] if self.spec.time else []
+        return [f'ALTER TABLE "{name}" ADD PRIMARY KEY ({_listed(self._key)})', *by_time]
+
+    def _probing_indexes(self, scratch: _Stored, tables: Sequence[_Stored]) -> list[str]:
+        """Index a scratch table for an embedded database, which would otherwise scan it once for every stored row."""
+        keys = {tuple(self._key if DIGEST in table.columns else self.spec.key) for table in tables}
+        indexes = [f'CREATE INDEX "{scratch.name}_{no}" ON {scratch} ({_listed(key)})' for no, key in enumerate(keys)]
+        return indexes if self._database.dialect.embedded else []
+
+    def _inserts(self, source: _Stored, tables: Sequence[_Stored], only_missing: bool = False) -> list[str]:
+        """Return the statements that copy rows into a table, its companion first, while their keys are still missing."""
         # A task that is retried after its commit loads its rows twice. An embedded database has no executor to lose.
         select = "SELECT" if self._database.dialect.embedded else "SELECT DISTINCT"
-        return f'INSERT INTO "{self.name}" ({columns}) {select} {columns} FROM "{source}"'
-
-    def _insert_missing(self, source: str) -> str:
-        return f"{self._insert(source)} WHERE NOT {self._matched_in(self.name, source)}"
-
-    def _matched_in(self, inner: str, outer: str) -> str:
-        same_key = " AND ".join(f'"{inner}"."{column}" = "{outer}"."{column}"' for column in self._key)
-        return f'EXISTS (SELECT 1 FROM "{inner}" WHERE {same_key})'
-
-    def _load(self, rows: DataFrame, name: str) -> None:
+        where = f" WHERE NOT {self._matched_in(tables[0], source)}" if only_missing else ""
+        statements = []
+        for table in reversed(tables):
+            shared = [column for column in source.columns if column in table.columns]
+            targets = _listed([table.columns[column] for column in shared])
+            statements.append(f"INSERT INTO {table} ({targets}) {select} {_listed(shared)} FROM {source}{where}")
+        return statements
+
+    def _matched_in(self, inner: _Stored, outer: _Stored, *conditions: str) -> str:
+        dialect, same_key = self._database.dialect, []
+        for name in self._key if DIGEST in inner.columns and DIGEST in outer.columns else self.spec.key:
+            sides = (
+                f"CAST({table.column(name)} AS {dialect.key_string})" if name in table.clobs else table.column(name)
+                for table in (inner, outer)
+            )
+            same_key.append((dialect.same_text if self._schema.get(name) == "string" else "{0} = {1}").format(*sides))
+        return f"EXISTS (SELECT 1 FROM {inner} WHERE {' AND '.join([*same_key, *conditions])})"
+
+    def _scan(self, table: _Stored) -> DataFrame:
+        """Read a table with several tasks: by ranges of its digest, or else of its first time column."""
+        database = self._database
+        options = {**database.dialect.read_options, **database.properties, "fetchsize": str(database.batch_size)}
+        columns = [column for column in self._schema if column in table.columns]
+        time = next((column for column in columns if self._schema[column] == "timestamp"), None)
+        ranges = _digest_ranges(database.connections) if DIGEST in table.columns else None
+        if time and not ranges:
+            with self._transaction() as connection:
+                sql = f"SELECT MIN({table.column(time)}), MAX({table.column(time)}) FROM {table}"
+                bounds = connection.createStatement().executeQuery(sql)
+                if bounds.next() and bounds.getString(1):
+                    options |= {"partitionColumn": table.columns[time], "numPartitions": str(database.connections)}
+                    options |= {"lowerBound": bounds.getString(1), "upperBound": bounds.getString(2)}
+        rows = self._spark.read.jdbc(database.url, str(table), predicates=ranges, properties=options)
+        return rows.selectExpr(*(f"`{table.columns[column]}` AS `{column}`" for column in columns))
+
+    def _load(self, rows: DataFrame, table: _Stored) -> None:
         database = self._database
         texts = F.array(*(column for column in self.spec.key if self.spec.schema[column] == "string"))
-        digest = F.substring(F.sha2(F.to_json(texts), 256), 1, _DIGEST_LENGTH)
+        digest = F.substring(F.sha2(F.to_json(texts.cast("array<string>")), 256), 1, _DIGEST_LENGTH)
         # The shuffle keeps the limit on connections from also limiting the tasks that compute the rows.
         keyed = conform(rows, self.spec.schema).repartition(database.connections).withColumn(DIGEST, digest)
         properties = {**database.properties, "batchsize": str(database.batch_size)}
-        database.dialect.storable(keyed).write.jdbc(database.url, f'"{name}"', "append", properties)
+        database.dialect.storable(keyed).write.jdbc(database.url, str(table), "append", properties)
 
     @contextmanager
-    def _loaded(self, rows: DataFrame) -> Iterator[str]:
-        """Bulk-load rows into a new scratch table, yield its name, and drop it afterwards."""
-        scratch = f"load_{uuid.uuid4().hex}"
-        self._execute(self._definition(scratch))
+    def _loaded(self, rows: DataFrame) -> Iterator[_Stored]:
+        """Bulk-load rows into a new scratch table, yield it, and drop it afterwards."""
+        scratch = _Stored(f"load_{uuid.uuid4().hex}", {column: column for column in [*self._schema, DIGEST]})
+        self._execute(self._definition(scratch.name, self._schema))
         try:
             self._load(rows, scratch)
             yield scratch
         finally:
-            if self._exists(scratch):
-                self._execute(f'DROP TABLE "{scratch}"')
-
-    def _exists(self, name: str) -> bool:
+            if self._describe(scratch.name):
+                self._execute(f"DROP TABLE {scratch}")
+
+    def _stored(self) -> list[_Stored]:
+        """Return the table and its companion, as far as they exist."""
+        if not (table := self._describe(self.name)):
+            return []
+        if missing := [column for column in self.spec.key if column not in table.columns]:
+            raise ValueError(f"The table {table} lacks the key columns {missing}.")
+        companion = self._lacking(table) and self._describe(f"{self.name}_extra")
+        return [table, companion] if companion else [table]
+
+    def _describe(self, name: str) -> _Stored | None:
+        """Look a table up, also in the case that the database gives to names that were not quoted."""
         with self._transaction() as connection:
-            tables = connection.getMetaData().getTables(None, connection.getSchema(), name, None)
-            while tables.next():
-                # In the pattern an underscore matches any character.
-                if tables.getString("TABLE_NAME") == name:
-                    return True
-        return False
+            for spelling in dict.fromkeys([name, name.upper(), name.lower()]):
+                found, types = connection.getMetaData().getColumns(None, connection.getSchema(), spelling, None), {}
+                while found.next():
+                    # In the pattern an underscore matches any character.
+                    if found.getString("TABLE_NAME") == spelling:
+                        types[found.getString("COLUMN_NAME")] = found.getString("TYPE_NAME")
+                if types:
+                    clobs = frozenset(column.lower() for column, kind in types.items() if kind == "CLOB")
+                    return _Stored(spelling, {column.lower(): column for column in types}, clobs)
+        return None
 
     def _execute(self, *statements: str) -> None:
         with self._transaction() as connection:

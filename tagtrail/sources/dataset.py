@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tagtrail import schemas
 from tagtrail.feeds import ITEM, THRESHOLD, Feed
+from tagtrail.sources.files import Folder
 from tagtrail.sources.inputs import Source, read_item_file, stream_files
 
 TABLES = {
@@ -21,6 +22,7 @@ TABLES = {
     "item_file": schemas.TEXT_LINE,
     "label_requests": schemas.LABEL_REQUEST,
     "export_files": schemas.EXPORT_FILE,
+    "crossing_audits": schemas.CROSSING_AUDIT,
     "queue_filters": schemas.SUBSCRIPTION,
 }
 
@@ -49,6 +51,10 @@ class Dataset:
         """Return where a table lies."""
         return Source(f"{self.folder.rstrip('/')}/{name}.parquet")
 
+    def has(self, name: str) -> bool:
+        """Tell whether the folder holds a table."""
+        return Folder(self.spark, self.source(name).path).exists()
+
     def table(self, name: str) -> DataFrame:
         """Read a table."""
         return self.spark.read.schema(schemas.ddl(TABLES[name])).parquet(self.source(name).path)

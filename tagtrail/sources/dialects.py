@@ -1,63 +1,90 @@
-"""How the supported databases differ: in their column types, and in the values that they refuse."""
+"""How the supported databases differ: in column types, in comparing text, and in the values that they refuse."""
 
 import math
-import sys
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from types import MappingProxyType
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Values that some databases cannot hold, each with what is stored in its place: the largest finite numbers, and a
-# Unicode noncharacter. One such value would otherwise fail its whole batch on every retry.
-_NON_FINITE = (
-    (math.inf, sys.float_info.max),
-    (-math.inf, -sys.float_info.max),
-    (math.nan, math.nextafter(sys.float_info.max, 0)),
-)
-_NUL = (("\0", "\ufdd0"),)
+from tagtrail.functions.text import escaped, unescaped
+
+# Where a database cannot hold these numbers, they are stored as null and marked in a column of their own: its n-th
+# digit from the right belongs to the n-th floating-point column, and is 1, 2 or 3 for the number in that place here.
+NON_FINITE = "non_finite"
+_NON_FINITE_NUMBERS = (math.inf, -math.inf, math.nan)
 
 
 class Dialect(NamedTuple):
-    """A database's names for Spark's column types, its stand-ins, and whether it runs inside the application."""
+    """A database's names for Spark's column types, and what it takes to get exact values in and out of it.
+
+    `same_text` compares two texts exactly, case and trailing blanks included. `key_string` is the type of text in
+    keys, where `string` cannot be compared. An `embedded` database runs inside the application.
+    """
 
     string: str
     double: str
     timestamp: str
-    number_stand_ins: Sequence[tuple[float, float]] = ()
-    character_stand_ins: Sequence[tuple[str, str]] = ()
+    same_text: str = "{0} = {1}"
+    key_string: str = ""
+    refused_characters: str = ""
+    refuses_non_finite: bool = False
     read_options: Mapping[str, str] = MappingProxyType({})
     embedded: bool = False
 
-    def type_of(self, spark_type: str) -> str:
+    def type_of(self, spark_type: str, in_key: bool = False) -> str:
         """Return the column type for a Spark type. Whole numbers are called the same everywhere."""
+        if in_key and spark_type == "string" and self.key_string:
+            return self.key_string
         return self._asdict().get(spark_type, spark_type.upper())
 
     def storable(self, rows: DataFrame) -> DataFrame:
-        """Replace the values that the database refuses."""
-        return _replaced(rows, self.number_stand_ins, self.character_stand_ins)
+        """Rewrite the values that the database refuses, one of which would fail its whole batch on every retry."""
+        changes = {}
+        if self.refused_characters:
+            changes |= {name: escaped(name, self.refused_characters) for name in _of_type(rows, "string")}
+        if self.refuses_non_finite:
+            listed = F.lit(list(_NON_FINITE_NUMBERS))
+            codes = {name: F.nvl(F.array_position(listed, F.col(name)), F.lit(0)) for name in _of_type(rows, "double")}
+            marks = sum((code * 10**place for place, code in enumerate(codes.values())), F.lit(0).cast("bigint"))
+            changes |= {name: F.when(code == 0, F.col(name)) for name, code in codes.items()}
+            changes[NON_FINITE] = F.when(marks > 0, marks)
+        return rows.withColumns(changes)
 
     def restored(self, rows: DataFrame) -> DataFrame:
         """Undo `storable`."""
-        numbers = [(new, old) for old, new in self.number_stand_ins]
-        return _replaced(rows, numbers, [(new, old) for old, new in self.character_stand_ins])
+        changes = {}
+        if self.refused_characters:
+            changes |= {name: unescaped(name, self.refused_characters) for name in _of_type(rows, "string")}
+        for place, name in enumerate(_of_type(rows, "double") if self.refuses_non_finite else ()):
+            code = F.expr(f"int({NON_FINITE} div {10**place} % 10)")
+            changes[name] = F.coalesce(F.get(F.lit(list(_NON_FINITE_NUMBERS)), code - 1), name)
+        return rows.withColumns(changes).drop(NON_FINITE)
 
 
-def _replaced(
-    rows: DataFrame, numbers: Sequence[tuple[float, float]], characters: Sequence[tuple[str, str]]
-) -> DataFrame:
-    texts = [name for name, kind in rows.dtypes if kind == "string"]
-    for old, new in characters:
-        rows = rows.withColumns({name: F.replace(name, F.lit(old), F.lit(new)) for name in texts})
-    return rows.replace(dict(numbers)) if numbers else rows
+def _of_type(rows: DataFrame, kind: str) -> list[str]:
+    return [name for name, own in rows.dtypes if own == kind]
 
 
 DIALECTS = {
-    "postgresql": Dialect("TEXT", "DOUBLE PRECISION", "TIMESTAMP WITH TIME ZONE", character_stand_ins=_NUL),
-    "sqlserver": Dialect("NVARCHAR(MAX) COLLATE Latin1_General_100_BIN2", "FLOAT", "DATETIME2(6)", _NON_FINITE),
+    "postgresql": Dialect("TEXT", "DOUBLE PRECISION", "TIMESTAMP WITH TIME ZONE", refused_characters="\0"),
+    "sqlserver": Dialect(
+        "NVARCHAR(MAX) COLLATE Latin1_General_100_BIN2",
+        "FLOAT",
+        "DATETIME2(6)",
+        same_text="{0} = {1} COLLATE Latin1_General_100_BIN2 AND LEN({0} + '.') = LEN({1} + '.')",
+        refuses_non_finite=True,
+    ),
     # Spark binds null text as a CLOB, which Derby accepts for no other column type and cannot filter on.
     "derby": Dialect(
-        "CLOB", "DOUBLE", "TIMESTAMP", _NON_FINITE, read_options={"pushDownPredicate": "false"}, embedded=True
+        "CLOB",
+        "DOUBLE",
+        "TIMESTAMP",
+        same_text="{0} = {1} AND LENGTH({0}) = LENGTH({1})",
+        key_string="VARCHAR(32672)",
+        refuses_non_finite=True,
+        read_options={"pushDownPredicate": "false"},
+        embedded=True,
     ),
 }

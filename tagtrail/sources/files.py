@@ -30,9 +30,9 @@ class Folder:
         """Tell whether an entry exists and is not a folder."""
         return self.exists(name) and self._system.getFileStatus(self._entry(name)).isFile()
 
-    def names(self) -> list[str]:
-        """List the entries; none if the folder is missing."""
-        statuses = self._system.listStatus(self._entry("")) if self.exists() else []
+    def names(self, name: str = "") -> list[str]:
+        """List the entries of a sub-folder, or without a name of the folder itself; none if it is missing."""
+        statuses = self._system.listStatus(self._entry(name)) if self.exists(name) else []
         return [status.getPath().getName() for status in statuses]
 
     def size(self, name: str) -> int:

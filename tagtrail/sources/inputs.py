@@ -3,16 +3,24 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagtrail.functions.text import split_lines
 from tagtrail.schemas import MESSAGE, TEXT_LINE, Schema, ddl, empty
+from tagtrail.session import checkpoint
 from tagtrail.sources.files import Folder
 
-# A message number packs its place in a Kafka partition or spool file together with that partition or file.
+# A message number packs a Kafka offset with its partition, or a micro-batch's number with a spooled line's place in it.
 _KAFKA_PARTITION_BITS = 16
-_SPOOL_LINE_BITS = 24
+_SPOOL_LINE_BITS = 36
+
+# Which split of which file a spooled message came from, until `with_spool_numbers` has numbered it.
+_SPLIT = "_split"
+
+# Unless a source's options say otherwise, a backlog is taken in micro-batches of this size. That drops no row.
+_FILES_PER_TRIGGER = {"maxBytesPerTrigger": str(64 << 30)}
+_RECORDS_PER_TRIGGER = {"maxOffsetsPerTrigger": str(200_000_000)}
 
 
 @dataclass(frozen=True)
@@ -29,19 +37,23 @@ def stream_files(spark: SparkSession, source: Source, schema: Schema) -> DataFra
     folder, _, name = source.path.rstrip("/").rpartition("/")
     # The file stream source takes folders and patterns only, so one file is given as a pattern that matches it.
     path = f"{folder}/{{{name}}}" if folder and Folder(spark, folder).is_file(name) else source.path
-    return spark.readStream.format(source.format).schema(ddl(schema)).options(**source.options).load(path)
+    has_limit = any(option.lower().endswith("pertrigger") for option in source.options)
+    options = {**({} if has_limit else _FILES_PER_TRIGGER), **source.options}
+    return spark.readStream.format(source.format).schema(ddl(schema)).options(**options).load(path)
 
 
 def stream_messages(spark: SparkSession, source: Source) -> DataFrame:
     """Read a feed as a stream of `msg_id`, `received_at` and `body`.
 
     The format is 'kafka', 'text' (spool files with one body per line), or any file format that holds those three
-    columns. A source must hand over its messages in order of arrival, as these do.
+    columns. A source must hand over its messages in order of arrival, as these do. Spooled messages arrive when their
+    file was last modified, and get their `msg_id` from `with_spool_numbers`.
     """
     if source.format == "kafka":
-        return kafka_messages(spark.readStream.format("kafka").options(**source.options).load())
+        options = {**_RECORDS_PER_TRIGGER, **source.options}
+        return kafka_messages(spark.readStream.format("kafka").options(**options).load())
     if source.format == "text":
-        spool = Source(source.path, "text", {**source.options, "wholetext": "true"})
+        spool = Source(source.path, "text", {"lineSep": "\n", **source.options})
         return _spooled_messages(stream_files(spark, spool, {"value": "string"}))
     return stream_files(spark, source, MESSAGE)
 
@@ -55,15 +67,32 @@ def kafka_messages(records: DataFrame) -> DataFrame:
     )
 
 
-def _spooled_messages(files: DataFrame) -> DataFrame:
-    file_no = F.shiftrightunsigned(F.xxhash64("_metadata.file_path"), _SPOOL_LINE_BITS + 1)
-    lines = files.select(
-        F.shiftleft(file_no, _SPOOL_LINE_BITS).alias("first_id"),
-        F.col("_metadata.file_modification_time").alias("received_at"),
-        F.posexplode(split_lines(F.col("value"))).alias("index", "body"),
+def _spooled_messages(lines: DataFrame) -> DataFrame:
+    arrival = F.col("_metadata.file_modification_time")
+    messages = lines.select(
+        F.lit(None).cast("bigint").alias("msg_id"),
+        arrival.alias("received_at"),
+        F.regexp_replace("value", r"\r\z", "").alias("body"),
+        F.struct(arrival, "_metadata.file_path", "_metadata.file_block_start").alias(_SPLIT),
     )
-    msg_id = (F.col("first_id") + F.col("index")).alias("msg_id")
-    return lines.where(F.col("body") != "").select(msg_id, "received_at", "body")
+    return messages.where(F.col("body") != "")
+
+
+def with_spool_numbers(messages: DataFrame, batch_no: int) -> DataFrame:
+    """Number the spooled messages of a micro-batch by arrival, then file name, then line. Others keep their number.
+
+    The numbers are distinct within the stream, and the same in a replay however that splits the files.
+    """
+    if _SPLIT not in messages.columns:
+        return messages
+    # A task reads each of its splits in one go and in order, so this counts up by one from line to line.
+    counted = messages.withColumn("_line", F.monotonically_increasing_id())
+    splits = counted.groupBy(_SPLIT).agg(F.max("_line").alias("_last"), F.count("*").alias("_lines")).dropna()
+    # There is one row per split, and the size of a trigger bounds their number.
+    through = F.sum("_lines").over(Window.orderBy(_SPLIT))
+    shifts = splits.select(_SPLIT, ((batch_no << _SPOOL_LINE_BITS) + through - F.col("_last")).alias("_shift"))
+    numbered = counted.join(F.broadcast(checkpoint(shifts)), _SPLIT, "left")
+    return numbered.withColumn("msg_id", F.coalesce("msg_id", F.col("_line") + F.col("_shift"))).drop("_line", "_shift")
 
 
 def read_item_file(spark: SparkSession, source: Source | None) -> DataFrame:

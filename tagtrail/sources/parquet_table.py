@@ -1,33 +1,43 @@
 """Tables on plain Parquet.
 
-Spark can neither overwrite a folder that it is reading nor undo a half-finished append. So every write goes to a
-new sub-folder, a part, and takes effect when a small index file starts to list it. A failed write changes nothing.
+Spark can neither overwrite a folder that it is reading nor undo a half-finished append. So every write goes to new
+sub-folders, its parts, and takes effect when a small index file starts to list them. A failed write changes nothing.
+
+In a table that is partitioned by time, each part holds one period, so reads, upserts and retention touch only the
+periods that they concern, and reading needs no join. Any other table stores an upsert as a part that hides older rows.
 
 A part that drops out of the index is deleted only by the run that wrote it. `unused_paths` lists the others.
 """
 
+import math
+import re
 import threading
-from collections.abc import Sequence
-from datetime import datetime
+import time
+from collections import defaultdict
+from collections.abc import Callable, Sequence
+from datetime import datetime, timedelta
 from typing import Any, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtrail.functions.times import not_before
-from tagtrail.operators.history import new_events
-from tagtrail.operators.relational import union_all
+from tagtrail.functions.times import EPOCH, Span, micros, not_before, period_no, within
+from tagtrail.operators.history import missing_from, time_spans
+from tagtrail.operators.relational import first_per_key, union_all
 from tagtrail.schemas import conform, ddl, empty
-from tagtrail.session import concurrently
 from tagtrail.sources.files import Folder, Journal
 from tagtrail.sources.tables import Receipt, Table, TableSpec
 
-# Beyond this many parts, the small ones are merged.
+# Beyond this many parts in one period, the small ones are merged.
 MAX_PARTS = 16
 
-# A part's name tells whether its rows add to those of earlier parts or take the place of those with the same key.
+# Replaced parts stay this long, for the queries that are still reading them.
+READER_GRACE = timedelta(minutes=10)
+
+# A part's name tells whether its rows add to those of earlier parts or hide those with the same key, and its period.
 _ADDED = "added"
 _UPSERTED = "upserted"
+_OWN_PART = rf"(?:{_ADDED}|{_UPSERTED})-[0-9a-f]{{32}}(?:/period=[^/]+)?"
 
 # An extra column in every part: the version of the index when the part was written.
 _VERSION = "_version"
@@ -37,7 +47,7 @@ class ParquetTable(Table):
     """A table in a folder.
 
     `adopt` names existing Parquet data that a new table starts with. It is read where it lies, and never copied,
-    changed or deleted. Columns that it lacks are null.
+    changed or deleted. Columns that it lacks are null. A table keeps the length of period that it was created with.
     """
 
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec, adopt: str | None = None) -> None:
@@ -45,69 +55,104 @@ class ParquetTable(Table):
         self._spark = spark
         self._folder = Folder(spark, path)
         parts = [f"./{adopt}" if "/" not in adopt else adopt] if adopt else []
-        index = {"schema": ddl(spec.schema), "parts": parts, "receipts": {}}
+        period = spec.period and micros(spec.period)
+        index = {"schema": ddl(spec.schema), "period": period, "parts": parts, "receipts": {}}
         self._index = Journal(spark, self._folder.path_of("_index"), index)
-        self._retired: Sequence[str] = ()
+        self._period = period and (self._index.read().get("period") or period)
+        self._retired_at: dict[str, float] = {}
         self._rewriting = threading.RLock()
 
     def create(self) -> None:
         if self._index.version() == 0:
             self._index.update(lambda index: index)
 
-    def read(self) -> DataFrame:
-        return self._merged(self._parts())
+    def read(self, spans: Sequence[Span] | None = None) -> DataFrame:
+        if spans is None:
+            return self._merged(self._parts())
+        return self._merged(self._parts_in(spans)).where(within(self.spec.time, spans))
+
+    def matching(self, keys: DataFrame) -> DataFrame:
+        versions = self._scan(self._parts()).join(keys, list(self.spec.key), "left_semi")
+        return first_per_key(versions, self.spec.key, [F.desc(_VERSION)]).selectExpr(*self.spec.schema)
 
     def append(self, rows: DataFrame, receipt: Receipt | None = None) -> None:
-        self._add(rows, _ADDED, receipt)
+        if not self.has_seen(receipt):
+            self._commit(self._write(rows, _ADDED), receipt=receipt)
+            self._compact()
 
     def add_missing(self, staging: Self) -> None:
-        missing = new_events(staging.read(), self.read(), list(self.spec.key), self.spec.time)
-        # In time order, later batches and retention can skip most pages by their statistics.
-        self.append(missing.sortWithinPartitions(self.spec.time))
-
-    def upsert(self, rows: DataFrame, receipt: Receipt | None = None) -> None:
-        self._add(rows, _UPSERTED, receipt)
+        staged = staging.read()
+        self.append(missing_from(self.read(time_spans(staged, self.spec.time)), staged, list(self.spec.key)))
+
+    def upsert(self, rows: DataFrame, receipt: Receipt | None = None, removed: DataFrame | None = None) -> None:
+        if self.has_seen(receipt):
+            return
+        if self._period or removed is not None:
+            self._substitute(self._write(rows, _ADDED), removed, receipt)
+        else:
+            self._commit(self._write(rows, _UPSERTED), receipt=receipt)
+        self._compact()
 
     def replace(self, rows: DataFrame) -> None:
         with self._rewriting:
-            self._commit(rows, _ADDED, instead_of=self._parts())
+            self._commit(self._write(rows, _ADDED, unless_empty=False), instead_of=self._parts())
 
     def expire(self, before: datetime, received_before: datetime | None = None) -> None:
         expired, kept = F.col(self.spec.time) < F.lit(before), not_before(self.spec.time, before)
         if received_before is not None:
             waiting = F.col("received_at") >= F.lit(received_before)
             expired, kept = expired & (F.col("received_at").isNull() | ~waiting), kept | waiting
+        limit = micros(before - EPOCH)
         with self._rewriting:
-            parts = self._parts()
-            if not any(map(_is_upsert, parts)):
-                # Parts are independent, so only those that hold expired rows are rewritten.
-                clean = concurrently(self._spark, [self._scan([part]).where(expired).isEmpty for part in parts])
-                parts = [part for part, is_clean in zip(parts, clean, strict=True) if not is_clean]
-            if parts:
-                self._commit(self._merged(parts).where(kept), _ADDED, instead_of=parts)
-
-    def has_seen(self, receipt: Receipt) -> bool:
+            parts = self._parts_in([(-math.inf, limit - 1)])
+            over = [part for part in parts if received_before is None and self._span(part)[1] < limit]
+            stale = [part for part in parts if part not in over]
+            if not any(map(_is_upsert, stale)):
+                stale = self._holding(stale, lambda rows: rows.where(expired))
+            if over or stale:
+                self._commit(self._write(self._merged(stale).where(kept), _ADDED) if stale else [], [*over, *stale])
+
+    def close(self) -> None:
+        self._release(grace=timedelta(0))
+
+    def has_seen(self, receipt: Receipt | None) -> bool:
         """Tell whether this micro-batch, or a later one of its stream, has been written."""
-        return self._index.read()["receipts"].get(receipt.stream_id, -1) >= receipt.batch_no
+        return receipt is not None and self._index.read()["receipts"].get(receipt.stream_id, -1) >= receipt.batch_no
 
     def unused_paths(self) -> list[str]:
         """List the parts and index files that the table no longer reads.
 
         While nothing writes the table, they are safe to delete.
         """
-        listed = self._parts()
-        parts = [name for name in self._folder.names() if name.startswith((_ADDED, _UPSERTED))]
-        return sorted(self._folder.path_of(name) for name in parts if name not in listed) + self._index.outdated_files()
+        listed, unused = set(self._parts()), []
+        for name in filter(_is_own, self._folder.names()):
+            parts = self._periods_under(name) or [name]
+            unused += [name] if listed.isdisjoint(parts) else set(parts) - listed
+        return sorted(map(self._folder.path_of, unused)) + self._index.outdated_files()
 
     def _parts(self) -> list[str]:
         return self._index.read()["parts"]
 
-    def _scan(self, parts: Sequence[str]) -> DataFrame:
+    def _span(self, part: str) -> Span:
+        """Return the times that a part can hold."""
+        number = _is_own(part) and re.search(r"=(-?\d+)$", part)
+        start = number and int(number[1]) * self._period
+        return (start, start + self._period - 1) if number else (-math.inf, math.inf)
+
+    def _parts_in(self, spans: Sequence[Span]) -> list[str]:
+        bounds = {part: self._span(part) for part in self._parts()}
+        wanted = {own for own in set(bounds.values()) if any(own[0] <= last and first <= own[1] for first, last in spans)}
+        return [part for part, own in bounds.items() if own in wanted]
+
+    def _periods_under(self, name: str) -> list[str]:
+        return [f"{name}/{entry}" for entry in self._folder.names(name) if entry.startswith("period=")]
+
+    def _scan(self, parts: Sequence[str], *more: Column) -> DataFrame:
         """Read parts as they are. Adopted data gets a scan of its own, since it may lie in partition folders."""
         schema = {**self.spec.schema, _VERSION: "bigint"}
-        own = [self._folder.path_of(part) for part in parts if not _is_adopted(part)]
-        groups = [paths for paths in (own, list(filter(_is_adopted, parts))) if paths]
-        scans = [self._spark.read.schema(ddl(schema)).parquet(*paths) for paths in groups]
+        own = [self._folder.path_of(part) for part in parts if _is_own(part)]
+        groups = [paths for paths in (own, [part for part in parts if not _is_own(part)]) if paths]
+        scans = [self._spark.read.schema(ddl(schema)).parquet(*paths).select(*schema, *more) for paths in groups]
         return union_all(scans) if scans else empty(self._spark, schema)
 
     def _merged(self, parts: Sequence[str]) -> DataFrame:
@@ -120,52 +165,95 @@ class ParquetTable(Table):
             rows = rows.alias("stored").join(newest.alias("newest"), outdated, "left_anti")
         return rows.selectExpr(*self.spec.schema)
 
-    def _add(self, rows: DataFrame, kind: str, receipt: Receipt | None) -> None:
-        if receipt is None or not self.has_seen(receipt):
-            self._commit(rows, kind, receipt=receipt)
-            self._compact()
+    def _holding(self, parts: Sequence[str], select: Callable[[DataFrame], DataFrame]) -> list[str]:
+        """Return those of the parts of which `select` keeps any row."""
+        found = [part for part in parts if not _is_own(part) and not select(self._scan([part])).isEmpty()]
+        if own := list(filter(_is_own, parts)):
+            part = F.regexp_extract("_metadata.file_path", f"({_OWN_PART})/[^/]+$", 1).alias("_part")
+            found += [name for (name,) in select(self._scan(own, part)).select("_part").distinct().collect()]
+        return found
+
+    def _substitute(self, fresh: list[str], removed: DataFrame | None, receipt: Receipt | None) -> None:
+        """Commit written parts, rewriting just those older ones that hold one of their keys or a removed one."""
+        key = list(self.spec.key)
+        keys = union_all(rows.select(*key) for rows in (self._scan(fresh), removed) if rows is not None)
+        with self._rewriting:
+            stale = self._parts()
+            if self._period and stale:
+                spans = [*map(self._span, fresh), *([] if removed is None else time_spans(removed, self.spec.time))]
+                stale = self._holding(self._parts_in(spans), lambda rows: rows.join(keys, key, "left_semi"))
+            others = self._write(self._merged(stale).join(keys, key, "left_anti"), _ADDED) if stale else []
+            self._commit([*others, *fresh], stale, receipt)
 
     def _compact(self) -> None:
-        """Merge the newest parts, back to the first that is larger than all of them together.
+        """Merge a period's newest parts, back to the first that is larger than all of them together.
 
         Sizes then grow geometrically towards the past, so a row is rewritten only a logarithmic number of times.
         """
-        with self._rewriting:
-            parts = [part for part in self._parts() if not _is_adopted(part)]
-            if len(parts) <= MAX_PARTS:
-                return
-            sizes = [self._folder.size(part) for part in parts]
-            start = next((no for no, size in enumerate(sizes[:-1]) if size <= sum(sizes[no + 1 :])), len(parts) - 2)
-            small = parts[start:]
-            self._commit(self._merged(small), _UPSERTED if any(map(_is_upsert, small)) else _ADDED, instead_of=small)
-
-    def _commit(
-        self, rows: DataFrame, kind: str, instead_of: Sequence[str] = (), receipt: Receipt | None = None
-    ) -> None:
-        part = self._folder.reserve(kind)
+        by_period, small = defaultdict(list), []
+        # A writer never waits for another thread's rewrite; the next one can tidy up.
+        if not self._rewriting.acquire(blocking=False):
+            return
+        try:
+            for part in filter(_is_own, self._parts()):
+                by_period[self._span(part)].append(part)
+            for parts in (parts for parts in by_period.values() if len(parts) > MAX_PARTS):
+                sizes = [self._folder.size(part) for part in parts]
+                small += parts[next((no for no in range(len(parts)) if sizes[no] <= sum(sizes[no + 1 :])), -2) :]
+            if small:
+                kind = _UPSERTED if any(map(_is_upsert, small)) else _ADDED
+                self._commit(self._write(self._merged(small), kind), instead_of=small)
+        finally:
+            self._rewriting.release()
+
+    def _write(self, rows: DataFrame, kind: str, unless_empty: bool = True) -> list[str]:
+        """Write rows that the index does not list yet, and return their parts."""
+        name = self._folder.reserve(kind)
+        stored = conform(rows, self.spec.schema).selectExpr("*", f"{self._index.version()}L AS {_VERSION}")
+        writer = stored.write
+        if self._period:
+            dated = stored.withColumn("period", period_no(self.spec.time, timedelta(microseconds=self._period)))
+            # Rebalancing gives a small period one file, and spreads a large one over tasks.
+            ordered = dated.hint("rebalance", "period").sortWithinPartitions("period", *self.spec.key)
+            writer = ordered.write.partitionBy("period")
         try:
-            versioned = conform(rows, self.spec.schema).selectExpr("*", f"{self._index.version()}L AS {_VERSION}")
-            versioned.write.parquet(self._folder.path_of(part))
+            writer.parquet(self._folder.path_of(name))
         except Exception:
-            self._folder.discard(part)
+            self._folder.discard(name)
             raise
-
-        def list_part(index: dict[str, Any]) -> dict[str, Any]:
-            parts = [name for name in index["parts"] if name not in instead_of]
+        parts = self._periods_under(name) if self._period else [name]
+        if not parts or (unless_empty and not self._period and self._scan(parts).isEmpty()):
+            self._folder.discard(name)
+            return []
+        self._folder.own.update(parts)
+        return parts
+
+    def _commit(self, parts: Sequence[str], instead_of: Sequence[str] = (), receipt: Receipt | None = None) -> None:
+        def list_parts(index: dict[str, Any]) -> dict[str, Any]:
+            kept = [name for name in index["parts"] if name not in instead_of]
             receipts = index["receipts"] | (dict([receipt]) if receipt else {})
-            return index | {"parts": [*parts, part], "receipts": receipts}
+            return index | {"period": self._period, "parts": [*kept, *parts], "receipts": receipts}
 
-        self._index.update(list_part)
+        self._index.update(list_parts)
         if instead_of:
-            # Replaced parts stay until the next rewrite, for the queries that are still reading them.
-            for name in self._retired:
-                self._folder.discard(name)
-            self._retired = instead_of
+            self._retired_at |= dict.fromkeys(instead_of, time.monotonic())
+            self._release(READER_GRACE)
+
+    def _release(self, grace: timedelta) -> None:
+        """Delete the parts that this run wrote, and replaced at least `grace` ago."""
+        with self._rewriting:
+            due = [part for part, at in self._retired_at.items() if time.monotonic() - at >= grace.total_seconds()]
+            for part in due:
+                del self._retired_at[part]
+                self._folder.discard(part)
+            for name in {part.partition("/")[0] for part in filter(_is_own, due)}:
+                if not self._periods_under(name):
+                    self._folder.discard(name)
 
 
-def _is_adopted(part: str) -> bool:
-    return "/" in part
+def _is_own(part: str) -> bool:
+    return re.fullmatch(_OWN_PART, part) is not None
 
 
 def _is_upsert(part: str) -> bool:
-    return part.startswith(_UPSERTED) and not _is_adopted(part)
+    return part.startswith(_UPSERTED) and _is_own(part)

@@ -1,12 +1,14 @@
 """What the jobs need from a stored table, wherever it lives."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
 from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame
 
+from tagtrail.functions.times import Span
 from tagtrail.schemas import Schema
 
 
@@ -14,13 +16,15 @@ from tagtrail.schemas import Schema
 class TableSpec:
     """A table's columns, the `key` that identifies its rows, and the `time` column that retention looks at.
 
-    A `staging` table is refilled from elsewhere before each use, so its writes need not be atomic.
+    A `staging` table is refilled from elsewhere before each use, so its writes need not be atomic. With a `period`,
+    a table in files is partitioned by its time; to be upserted, it must have that time in its key.
     """
 
     schema: Schema
     key: tuple[str, ...]
     time: str | None = None
     staging: bool = False
+    period: timedelta | None = None
 
 
 class Receipt(NamedTuple):
@@ -40,8 +44,12 @@ class Table(ABC):
         """Create the table if it is missing. An existing one keeps its rows."""
 
     @abstractmethod
-    def read(self) -> DataFrame:
-        """Return the rows. A missing table counts as empty."""
+    def read(self, spans: Sequence[Span] | None = None) -> DataFrame:
+        """Return the rows; with `spans`, those with a time in them and perhaps between. A missing table is empty."""
+
+    def matching(self, keys: DataFrame) -> DataFrame:
+        """Return the rows with these keys. While Spark finds the keys small enough, the table is not shuffled."""
+        return self.read().join(keys, list(self.spec.key), "left_semi")
 
     @abstractmethod
     def append(self, rows: DataFrame, receipt: Receipt | None = None) -> None:
@@ -52,8 +60,8 @@ class Table(ABC):
         """Add those rows of a staging table whose key this table lacks."""
 
     @abstractmethod
-    def upsert(self, rows: DataFrame, receipt: Receipt | None = None) -> None:
-        """Put `rows` in the place of all stored rows with the same keys, unless the receipt is known already."""
+    def upsert(self, rows: DataFrame, receipt: Receipt | None = None, removed: DataFrame | None = None) -> None:
+        """Put `rows` in the place of the stored rows with their keys or `removed` ones, unless the receipt is known."""
 
     @abstractmethod
     def replace(self, rows: DataFrame) -> None:
@@ -65,3 +73,6 @@ class Table(ABC):
 
         With `received_before`, rows whose message arrived then or later stay too.
         """
+
+    def close(self) -> None:
+        """Free the space of what this run wrote and replaced. DataFrames read before a change may stop working."""

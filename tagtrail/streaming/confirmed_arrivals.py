@@ -6,17 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtrail.feeds import ITEM, TAG, THRESHOLD
+from tagtrail.functions.times import DAY
 from tagtrail.operators.doors import confirm_arrivals
-from tagtrail.operators.history import near_in_time
+from tagtrail.operators.history import time_spans
 from tagtrail.operators.relational import join_summary
 from tagtrail.places import INSIDE
 from tagtrail.session import checkpoint
-from tagtrail.sources.tables import Receipt, TableSpec
+from tagtrail.sources.tables import Receipt, Table, TableSpec
 from tagtrail.streaming.runner import LiveTable, StreamFolder, start_batches
 
 OUTCOMES = TableSpec(
     {TAG: "string", "arrived_at": "timestamp", "confirmed": "boolean", "confirmed_at": "timestamp"},
     (TAG, "arrived_at"),
+    "arrived_at",
 )
 READS = TableSpec({TAG: "string", ITEM.time: "timestamp"}, tuple(ITEM.key), ITEM.time)
 
@@ -29,29 +31,33 @@ def start_confirmed_arrivals(
     folder: str,
     every: timedelta | None = None,
     within: timedelta = CONFIRM_WITHIN,
+    partition: timedelta = DAY,
 ) -> LiveTable:
     """Keep the outcome of every inbound crossing current in a table under `folder`.
 
     An arrival is listed as unconfirmed at once and corrected when its read turns up, however late either is. A
     stream-stream outer join could do neither, and would pair every arrival of a chatty tag with all of its reads.
+    A micro-batch reads only the partitions around its own rows, and rewrites only those in which an outcome changes.
     """
-    home = StreamFolder(events.sparkSession, folder)
+    home = StreamFolder(events.sparkSession, folder, partition)
     outcomes, reads = home.table("confirmed_arrivals", OUTCOMES), home.table("reads", READS)
 
     def match(batch: DataFrame, receipt: Receipt) -> None:
         new_reads = batch.where(F.col(ITEM.time).isNotNull()).select(*ITEM.key)
         new_arrivals = batch.where(F.col("arrived_at").isNotNull()).select(*OUTCOMES.key)
         reads.append(new_reads, receipt)
-        reopened = _near(outcomes.read(), new_reads.toDF(*OUTCOMES.key), "arrived_at", before=within)
+        timed = new_reads.toDF(*OUTCOMES.key).unionByName(new_arrivals)
+        reopened = checkpoint(_near(outcomes, timed, before=within))
         arrivals = checkpoint(new_arrivals.unionByName(reopened.select(*OUTCOMES.key)).distinct())
-        candidates = _near(reads.read(), arrivals.toDF(*ITEM.key), ITEM.time, after=within)
-        outcomes.upsert(confirm_arrivals(arrivals, candidates, within), receipt)
+        candidates = _near(reads, arrivals.toDF(*ITEM.key), after=within)
+        outcomes.upsert(confirm_arrivals(arrivals, candidates, within).subtract(reopened), receipt)
 
     inbound = crossings.where(F.col("to_zone") == INSIDE).select(TAG, F.col(THRESHOLD.time).alias("arrived_at"))
     both = inbound.unionByName(events.select(*ITEM.key), allowMissingColumns=True)
     return LiveTable(start_batches(both, match, home.checkpoint, every), outcomes)
 
 
-def _near(stored: DataFrame, rows: DataFrame, time: str, **margins: timedelta) -> DataFrame:
+def _near(table: Table, rows: DataFrame, **margins: timedelta) -> DataFrame:
     """Narrow a table to the tags of `rows` and the time around them."""
-    return join_summary(near_in_time(stored, rows, time, **margins), rows.select(TAG).distinct(), [TAG], "left_semi")
+    stored = table.read(time_spans(rows, table.spec.time, **margins))
+    return join_summary(stored, rows.select(TAG).distinct(), [TAG], "left_semi")

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 
 from tagtrail.feeds import ITEM, TAG, THRESHOLD
-from tagtrail.operators.doors import store_exits, unpaid_exits
+from tagtrail.operators.doors import CHECKOUT_GRACE, store_exits, unpaid_exits
 from tagtrail.operators.history import near_in_time
 from tagtrail.operators.product_codes import assign_product_codes
 from tagtrail.sources.tables import Receipt, TableSpec
@@ -23,8 +23,6 @@ ALERTS = TableSpec(
     tuple(THRESHOLD.key),
 )
 
-CHECKOUT_GRACE = timedelta(minutes=30)
-
 
 def start_exit_alerts(
     crossings: DataFrame,

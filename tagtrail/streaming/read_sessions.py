@@ -1,46 +1,67 @@
 """When each tag is in the readers' view."""
 
+import math
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtrail.feeds import ITEM, TAG
+from tagtrail.functions.times import DAY, micros, shifted
+from tagtrail.operators.relational import join_summary, time_span
 from tagtrail.operators.timeline import bursts, with_session_start
+from tagtrail.session import checkpoint
 from tagtrail.sources.tables import Receipt, TableSpec
 from tagtrail.streaming.runner import LiveTable, StreamFolder, start_batches
 
-# Keyed by tag alone: a late read can merge sessions, so an upsert replaces all sessions of its tags.
+# Stored by their end, so that the sessions that a timely read can extend lie in the newest partitions.
 SESSIONS = TableSpec(
-    {TAG: "string", "session_start": "timestamp", "session_end": "timestamp", "read_count": "bigint"}, (TAG,)
+    {TAG: "string", "session_start": "timestamp", "session_end": "timestamp", "read_count": "bigint"},
+    (TAG, "session_end"),
+    "session_end",
 )
 
 SESSION_GAP = timedelta(minutes=2)
 
 
-def extend_sessions(stored: DataFrame, reads: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
-    """Return all sessions of the tags in `reads`, after adding those reads to the stored sessions."""
+def sessions_near(stored: DataFrame, reads: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
+    """Return the sessions that lie within `gap` of the time that their tag's new reads cover."""
+    reach = reads.groupBy(TAG).agg(
+        shifted(F.min(ITEM.time), -gap).alias("reach_from"), shifted(F.max(ITEM.time), gap).alias("reach_to")
+    )
+    is_near = (F.col("session_end") >= F.col("reach_from")) & (F.col("session_start") <= F.col("reach_to"))
+    return join_summary(stored, reach, [TAG]).where(is_near).select(*SESSIONS.schema)
+
+
+def extend_sessions(sessions: DataFrame, reads: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
+    """Return the sessions that these sessions and some new reads make together."""
     added = bursts(reads, [TAG], ITEM.time, gap).drop("burst_no")
-    earlier = stored.join(reads.select(TAG).distinct(), TAG, "left_semi").toDF(*added.columns)
     return (
-        with_session_start(earlier.unionByName(added), [TAG], gap)
+        with_session_start(sessions.toDF(*added.columns).unionByName(added), [TAG], gap)
         .groupBy(TAG, "session_start")
         .agg(F.max("last_at").alias("session_end"), F.sum("row_count").alias("read_count"))
     )
 
 
 def start_read_sessions(
-    events: DataFrame, folder: str, every: timedelta | None = None, gap: timedelta = SESSION_GAP
+    events: DataFrame,
+    folder: str,
+    every: timedelta | None = None,
+    gap: timedelta = SESSION_GAP,
+    partition: timedelta = DAY,
 ) -> LiveTable:
     """Keep each tag's sessions, open ones included, current in a table under `folder`.
 
     The table is the state. Spark's session windows would need a watermark, which drops late reads, and would
-    sort all reads of a chatty tag in one task.
+    sort all reads of a chatty tag in one task. A micro-batch reads the partitions from its earliest read on, and
+    rewrites only those that hold a session near a new read.
     """
-    home = StreamFolder(events.sparkSession, folder)
+    home = StreamFolder(events.sparkSession, folder, partition)
     table = home.table("read_sessions", SESSIONS)
 
     def extend(reads: DataFrame, receipt: Receipt) -> None:
-        table.upsert(extend_sessions(table.read(), reads, gap), receipt)
+        if span := time_span(reads, ITEM.time):
+            earlier = checkpoint(sessions_near(table.read([(span[0] - micros(gap), math.inf)]), reads, gap))
+            table.upsert(extend_sessions(earlier, reads, gap), receipt, removed=earlier)
 
     return LiveTable(start_batches(events.select(*ITEM.key), extend, home.checkpoint, every), table)

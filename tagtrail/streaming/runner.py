@@ -1,6 +1,7 @@
 """Starting streams and waiting for them."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import timedelta
 from typing import NamedTuple
 
@@ -13,10 +14,11 @@ from tagtrail.sources.tables import Receipt, Table, TableSpec
 
 
 class StreamFolder(NamedTuple):
-    """The shared folder in which one stream keeps its checkpoint and its tables."""
+    """The shared folder in which one stream keeps its checkpoint and its tables, stored by `partition` of time."""
 
     spark: SparkSession
     path: str
+    partition: timedelta | None = None
 
     @property
     def checkpoint(self) -> str:
@@ -25,7 +27,7 @@ class StreamFolder(NamedTuple):
 
     def table(self, name: str, spec: TableSpec) -> ParquetTable:
         """Open one of the stream's tables."""
-        return ParquetTable(self.spark, f"{self.path}/{name}", spec)
+        return ParquetTable(self.spark, f"{self.path}/{name}", replace(spec, period=spec.time and self.partition))
 
 
 class LiveTable(NamedTuple):
@@ -41,11 +43,7 @@ class LiveTable(NamedTuple):
 
 
 def start_batches(
-    stream: DataFrame,
-    handle: Callable[[DataFrame, Receipt], None],
-    checkpoint: str,
-    every: timedelta | None = None,
-    output_mode: str = "append",
+    stream: DataFrame, handle: Callable[[DataFrame, Receipt], None], checkpoint: str, every: timedelta | None = None
 ) -> StreamingQuery:
     """Start a stream that hands each micro-batch, cached, to `handle`.
 
@@ -63,7 +61,7 @@ def start_batches(
             rows.unpersist()
 
     trigger = {"availableNow": True} if every is None else {"processingTime": interval(every)}
-    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).trigger(**trigger)
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger)
     return writer.foreachBatch(handle_cached).start()
 
 

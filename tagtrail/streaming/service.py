@@ -1,47 +1,59 @@
 """The tracking service: ingest both feeds, and refresh the tag master and inventory as time passes."""
 
 import logging
+import math
 import threading
-from collections.abc import Callable, Sequence
+import time
+from collections.abc import Callable, Iterable, Sequence
 from datetime import UTC, datetime
+from functools import partial
 from typing import NamedTuple
 
+from pyspark.sql.streaming import StreamingQuery
+
 from tagtrail import maintenance
-from tagtrail.functions.times import EPOCH, instant, micros, period_no
+from tagtrail.feeds import ITEM, Feed
+from tagtrail.functions.times import EPOCH, Span, instant, micros, period_no
 from tagtrail.installation import Installation
+from tagtrail.operators.master import best_sightings
+from tagtrail.operators.sightings import item_sightings, threshold_sightings
+from tagtrail.session import concurrently
 from tagtrail.sources.files import Journal
-from tagtrail.streaming.ingest import Batch, catch_up
+from tagtrail.streaming.ingest import Batch, start_ingest
 
 log = logging.getLogger(__name__)
 
+_POLL_SECONDS = 0.2
+
 
 class Progress(NamedTuple):
     """How far the refreshes have come. Times are in epoch microseconds.
 
     `due` holds the ends of the periods that await their refresh, and `last` the end of the latest that had one.
-    The master has seen all events received before `seen_until`; until the first refresh it has seen none.
     """
 
     due: Sequence[int] = ()
     last: int = 0
-    seen_until: int | None = None
 
-    def after_arrivals(self, starts: Sequence[int], period: int) -> "Progress":
-        """Note events in the periods with these starts. Those that missed their refresh make the last run again."""
-        due = sorted({*self.due, *(max(start + period, self.last) for start in starts)})
-        return Progress(due, self.last, None if self.seen_until is None else min(self.seen_until, *starts))
+    def after_arrivals(self, ends: Iterable[int]) -> "Progress":
+        """Note messages in the periods with these ends. Those that missed their refresh make the last run again."""
+        return Progress(sorted({*self.due, *(max(end, self.last) for end in ends)}), self.last)
 
     def after_refresh(self, end: int) -> "Progress":
         """Note that the period with this end has had its refresh."""
-        return Progress([due for due in self.due if due > end], end, end)
+        return Progress([due for due in self.due if due > end], end)
 
 
 class TrackingService:
-    """Alternates between catching up on the feeds and running the refreshes that have fallen due.
+    """Keeps one ingest stream per feed running, and beside them runs the refreshes as they fall due.
+
+    A refresh belongs to an epoch-aligned period of arrival time in which a wanted event came, or with
+    `refresh_while_idle` to any period since the first message. It runs once that period is over and ingested, as of
+    its end, and sees exactly the messages received before then. Master and inventory thus depend only on the
+    messages: a service that was stopped for an hour ends up where one that kept running is.
 
-    A refresh belongs to an epoch-aligned period of arrival time in which a wanted event came. It runs once that
-    period is over, as of its end, and sees exactly the messages received before then. Master and inventory thus depend
-    only on the messages: a service that was stopped for an hour ends up where one that kept running is.
+    Ingest hands its sightings to the refreshes through a queue table, so it never waits for one, and only an
+    installation's first refresh reads the histories. Only a service's first one counts the whole master.
     """
 
     def __init__(self, site: Installation, clock: Callable[[], datetime] = lambda: datetime.now(UTC)) -> None:
@@ -49,49 +61,121 @@ class TrackingService:
         self._periods = site.settings.periods
         self._clock = clock
         self._stopping = threading.Event()
-        self._progress = Journal(site.spark, site.checkpoint_folder("refreshes"), Progress()._asdict())
+        self._journal = Journal(site.spark, site.checkpoint_folder("refreshes"), Progress()._asdict())
+        saved = self._journal.read()
+        self._progress = Progress(saved["due"], saved["last"])
+        self._counts_are_current = False
+        # The streams and the refreshes share the queue, the progress and the following, under this lock.
+        self._handover = threading.Lock()
+        self._queued_ends: dict[Feed, list[int]] = {}
+        self._least_end_queued = math.inf
+        self._last_arrival = dict.fromkeys(site.settings.feeds, -math.inf)
 
     def run(self) -> None:
-        """Work once per batch period until `stop` is called."""
-        period = self._periods.batch
-        while not self._stopping.is_set():
-            self.run_once()
-            self._stopping.wait((period - (self._clock() - EPOCH) % period).total_seconds())
+        """Work until `stop` is called. Without the history sink there is nothing to refresh, and this only ingests."""
+        self._serve(live=True)
 
     def run_once(self) -> None:
-        """Ingest what has arrived, and run the refresh of every period that was over when this call began.
-
-        Without the history sink there is nothing to refresh from, and the service only ingests.
-        """
-        if not self._site.settings.sinks.history:
-            catch_up(self._site)
-            return
-        now = self._clock()
-        self._site.create_tables(maintenance.STOCK_TABLES)
-        catch_up(self._site, extra_sinks=[self._note_arrivals])
-        for end in self._progress.read()["due"]:
-            if instant(end) > now or self._stopping.is_set():
-                break
-            self._refresh(end)
+        """Ingest what has arrived, and run the refresh of every period that was over when this call began."""
+        self._serve(live=False)
 
     def stop(self) -> None:
-        """Ask the service to return after the step it is in. Any thread or signal handler may call this."""
+        """Ask the service to return after the steps it is in. Any thread or signal handler may call this."""
         self._stopping.set()
 
-    def _note_arrivals(self, batch: Batch) -> None:
-        period = micros(self._periods.refresh)
+    def _serve(self, live: bool) -> None:
+        site, began = self._site, self._now()
+        refreshing = site.settings.sinks.history
+        site.create_tables([*maintenance.STOCK_TABLES, "refresh_queue"] if refreshing else [])
+        hooks = {"extra_sinks": [self._enqueue], "listener": self._note_arrivals} if refreshing else {}
+        streams = dict(zip(site.settings.feeds, start_ingest(site, live, **hooks), strict=True))
+        try:
+            while not self._stopping.is_set():
+                # Waiting also raises the error of a stream that has failed.
+                running = [feed for feed, stream in streams.items() if not stream.awaitTermination(_POLL_SECONDS)]
+                ingested = (self._ingested_until(feed, streams[feed]) for feed in running)
+                complete = min([self._now() if live else began, *ingested])
+                if refreshing and (end := self._next_refresh()) <= complete:
+                    self._refresh(end)
+                elif not running:
+                    break
+        finally:
+            for stream in streams.values():
+                _stop_between_batches(stream)
+            site.close()
+
+    def _now(self) -> int:
+        return micros(self._clock() - EPOCH)
+
+    def _ingested_until(self, feed: Feed, stream: StreamingQuery) -> float:
+        """Return the time before which all of a feed's messages are stored: a later one is, or none was left."""
+        report = stream.lastProgress
+        idle_at = micros(datetime.fromisoformat(report.timestamp) - EPOCH) if report and not report.numInputRows else 0
+        return max(self._last_arrival[feed], idle_at)
+
+    def _next_refresh(self) -> float:
+        due, last = self._progress
+        by_timer = last + micros(self._periods.refresh) if last and self._site.settings.refresh_while_idle else math.inf
+        return min([by_timer, *due])
+
+    def _enqueue(self, batch: Batch) -> None:
+        sightings = (item_sightings if batch.feed is ITEM else threshold_sightings)(batch.events)
+        end = (period_no("received_at", self._periods.refresh) + 1) * micros(self._periods.refresh)
         # One number per period that the batch spans, however many events it has.
-        numbers = batch.events.select(period_no("received_at", self._periods.refresh)).distinct().collect()
-        starts = [number * period for (number,) in numbers]
-        self._progress.update(lambda saved: Progress(**saved).after_arrivals(starts, period)._asdict())
+        ends = [number for (number,) in sightings.select(end).distinct().collect()]
+        best = best_sightings(sightings.withColumn("end", end), "end")
+        with self._handover:
+            self._site.table("refresh_queue").append(best, batch.receipt)
+            self._queued_ends[batch.feed] = ends
+            self._least_end_queued = min(self._least_end_queued, *ends)
+
+    def _note_arrivals(self, feed: Feed, arrivals: Span) -> None:
+        period = micros(self._periods.refresh)
+        with self._handover:
+            ends = self._queued_ends.pop(feed, [])
+            if self._site.settings.refresh_while_idle and not self._progress.last:
+                ends.append((arrivals[0] // period + 1) * period)
+            self._save(self._progress.after_arrivals(ends))
+            self._last_arrival[feed] = max(self._last_arrival[feed], arrivals[1])
 
     def _refresh(self, end: int) -> None:
-        site, periods, as_of = self._site, self._periods, instant(end)
-        progress = Progress(**self._progress.read())
-        since = None if progress.seen_until is None else instant(progress.seen_until)
-        maintenance.refresh_master(site, received_since=since, received_before=as_of)
-        maintenance.recount_inventory(site, as_of, periods.inventory_retention)
-        if end // micros(periods.expiry) > progress.last // micros(periods.expiry):
-            maintenance.expire_history(site, as_of, periods.history_retention, received_before=as_of)
-        self._progress.update(lambda saved: Progress(**saved).after_refresh(end)._asdict())
+        site, periods, as_of, queue = self._site, self._periods, instant(end), self._site.table("refresh_queue")
+        with self._handover:
+            last, self._least_end_queued = self._progress.last, math.inf
+        can_move_counts, self._counts_are_current, updates = self._counts_are_current, False, None
+        if last:
+            updates = maintenance.apply_sightings(site, queue.read([(-math.inf, end - 1)]))
+        else:
+            maintenance.refresh_master(site, received_before=as_of)
+        updates = updates if can_move_counts else None
+        steps = [partial(maintenance.recount_inventory, site, as_of, periods.inventory_retention, updates)]
+        if end // micros(periods.expiry) > last // micros(periods.expiry):
+            steps.append(partial(maintenance.expire_history, site, as_of, periods.history_retention, as_of))
+        concurrently(site.spark, steps)
+        self._counts_are_current = True
+        with self._handover:
+            progress = self._progress.after_refresh(end)
+            # A message of this period that came while the refresh ran makes it run again.
+            if self._least_end_queued <= end or any(min(ends) <= end for ends in self._queued_ends.values()):
+                progress = progress.after_arrivals([end])
+            else:
+                queue.expire(as_of)
+            self._save(progress)
         log.info("refreshed the tag master and inventory as of %s", as_of)
+
+    def _save(self, progress: Progress) -> None:
+        if progress != self._progress:
+            self._journal.update(lambda _: progress._asdict())
+            self._progress = progress
+
+
+def _stop_between_batches(stream: StreamingQuery) -> None:
+    """Let the micro-batch in hand finish, since stopping a stream interrupts it."""
+
+    def reported_at() -> str | None:
+        return stream.lastProgress and stream.lastProgress.timestamp
+
+    before = reported_at()
+    while stream.isActive and stream.status["isTriggerActive"] and reported_at() == before:
+        time.sleep(_POLL_SECONDS)
+    stream.stop()

@@ -1,6 +1,6 @@
 """Keeping the tag master current straight from the feeds, without waiting for a refresh."""
 
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,10 +10,10 @@ from tagtrail.feeds import FEEDS
 from tagtrail.installation import Installation
 from tagtrail.maintenance import apply_sightings
 from tagtrail.operators.messages import valid_events
-from tagtrail.operators.relational import union_all
 from tagtrail.operators.sightings import all_sightings
 from tagtrail.schemas import with_missing
 from tagtrail.session import concurrently
+from tagtrail.sources.inputs import with_spool_numbers
 from tagtrail.sources.tables import Receipt
 from tagtrail.streaming.ingest import inspected_stream
 from tagtrail.streaming.runner import start_batches
@@ -31,11 +31,13 @@ def start_tag_master(site: Installation, live: bool = True) -> StreamingQuery:
         with_missing(inspected_stream(site, feed), _ALL_FIELDS).withColumn("feed", F.lit(feed.name))
         for feed in site.settings.feeds
     ]
+    messages = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), feeds)
     every = site.settings.periods.batch if live else None
-    return start_batches(union_all(feeds), partial(_apply, site), site.checkpoint_folder("tag_master"), every)
+    return start_batches(messages, partial(_apply, site), site.checkpoint_folder("tag_master"), every)
 
 
 def _apply(site: Installation, messages: DataFrame, receipt: Receipt) -> None:
+    messages = with_spool_numbers(messages, receipt.batch_no)
     rejected, wanted = messages.agg(F.count("reason"), F.count_if("wanted")).first()
     writes = []
     if rejected:

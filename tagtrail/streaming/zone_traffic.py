@@ -7,73 +7,47 @@ from pyspark.sql import functions as F
 
 from tagtrail.feeds import ITEM, TAG
 from tagtrail.functions.text import or_absent
-from tagtrail.functions.times import interval
+from tagtrail.functions.times import DAY, interval
+from tagtrail.operators.history import time_spans
+from tagtrail.operators.relational import join_summary
 from tagtrail.sources.tables import Receipt, TableSpec
 from tagtrail.streaming.runner import LiveTable, StreamFolder, start_batches
 
-_KEY = {"window_start": "timestamp", "facility": "string", "zone_name": "string"}
-TRAFFIC = TableSpec(_KEY | {"event_count": "bigint", "tags": "bigint"}, tuple(_KEY))
+_ZONE = {"facility": "string", "zone_name": "string"}
+_KEY = {"window_start": "timestamp", **_ZONE}
+TRAFFIC = TableSpec(_KEY | {"event_count": "bigint", "tags": "bigint"}, tuple(_KEY), "window_start")
+READS = TableSpec({TAG: "string", ITEM.time: "timestamp", **_ZONE}, (*ITEM.key, *_ZONE), ITEM.time)
 
 WINDOW = timedelta(minutes=2)
 SLIDE = timedelta(minutes=1)
 
 
-def _marks(events: DataFrame, window: timedelta, slide: timedelta) -> DataFrame:
-    """Return the distinct marks of each micro-batch, and whether each `is_new` to the stream.
-
-    Streams have no distinct count. Instead an event leaves two marks per window, one for itself and one (without
-    `read_at`) for its tag, and each mark is counted when it first appears. An aggregate remembers them rather than
-    `dropDuplicates`, because only it merges a flood of repeats before the shuffle.
-    """
-    marks = events.select(
-        F.window(ITEM.time, interval(window), interval(slide)),
-        or_absent("to_fac").alias("facility"),
-        or_absent("to_zone").alias("zone_name"),
-        TAG,
-        F.unix_micros(ITEM.time).alias("read_at"),
-    ).withColumn("read_at", F.explode(F.array("read_at", F.lit(None))))
-    # In a stream this is the time of the micro-batch, which a replay keeps.
-    stamped = marks.withColumn("batch_time", F.current_timestamp())
-    return stamped.groupBy(*marks.columns).agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-
-
-def _raised_counts(stored: DataFrame, marks: DataFrame) -> DataFrame:
-    """Return the counts of the windows and zones that have new marks."""
-    added = (
-        marks.where("is_new")
-        .groupBy(F.col("window.start").alias("window_start"), "facility", "zone_name")
-        .agg(F.count("read_at").alias("event_count"), F.count_if(F.col("read_at").isNull()).alias("tags"))
-    )
-    return (
-        added.unionByName(stored.join(added, list(_KEY), "left_semi"))
-        .groupBy(*_KEY)
-        .agg(F.sum("event_count").alias("event_count"), F.sum("tags").alias("tags"))
-    )
-
-
 def start_zone_traffic(
     events: DataFrame,
     folder: str,
     every: timedelta | None = None,
     window: timedelta = WINDOW,
     slide: timedelta = SLIDE,
-    max_lateness: timedelta | None = None,
+    partition: timedelta = DAY,
 ) -> LiveTable:
-    """Keep the traffic counts current in a table under `folder`, upserting only the counts that changed.
+    """Keep the traffic counts current in a table under `folder`. An event counts however late it is.
 
-    By default an event counts however late it is, so state is never released; keep it in RocksDB. A site that can
-    name a `max_lateness` gets bounded state, and loses the events that are later than that.
+    The reads are kept in a table rather than in streaming state, which could never be released. Each micro-batch
+    counts again just the windows and zones that it touches, from the reads around them.
     """
-    home = StreamFolder(events.sparkSession, folder)
-    table = home.table("zone_traffic", TRAFFIC)
-    if max_lateness is not None:
-        events = events.withWatermark(ITEM.time, interval(max_lateness))
-
-    def count(marks: DataFrame, receipt: Receipt) -> None:
-        if table.has_seen(receipt):
-            # A replay has nothing to add, but Spark commits its state only once the batch has been computed.
-            marks.count()
-        else:
-            table.upsert(_raised_counts(table.read(), marks), receipt)
-
-    return LiveTable(start_batches(_marks(events, window, slide), count, home.checkpoint, every, "update"), table)
+    home = StreamFolder(events.sparkSession, folder, partition)
+    traffic, stored = home.table("zone_traffic", TRAFFIC), home.table("reads", READS)
+
+    def windowed(reads: DataFrame) -> DataFrame:
+        return reads.withColumn("window_start", F.window(ITEM.time, interval(window), interval(slide))["start"])
+
+    def count(reads: DataFrame, receipt: Receipt) -> None:
+        stored.append(reads.distinct(), receipt)
+        nearby = stored.read(time_spans(reads, ITEM.time, before=window, after=window))
+        touched = join_summary(windowed(nearby), windowed(reads).select(*_KEY).distinct(), list(_KEY), "left_semi")
+        per_tag = touched.groupBy(*_KEY, TAG).agg(F.count_distinct(ITEM.time).alias("events"))
+        counts = per_tag.groupBy(*_KEY).agg(F.sum("events").alias("event_count"), F.count("*").alias("tags"))
+        traffic.upsert(counts, receipt)
+
+    placed = events.select(*ITEM.key, or_absent("to_fac"), or_absent("to_zone")).toDF(*READS.schema)
+    return LiveTable(start_batches(placed, count, home.checkpoint, every), traffic)

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tagtrail.plans.sql import statement
 from tagtrail.schemas import Schema
+from tagtrail.sources.database import Database
 from tagtrail.sources.dataset import TABLES
 
 Record = dict[str, Any]
@@ -70,6 +71,15 @@ def deliver(folder: Path, records: Iterable[Record], schema: Schema) -> None:
     (folder / "_draft").rename(folder / f"{len(list(folder.iterdir())):04d}.parquet")
 
 
+def execute(spark: SparkSession, database: Database, sql: str) -> None:
+    """Run a statement in a database, as its administrator would."""
+    connection = spark._jvm.java.sql.DriverManager.getConnection(database.url)
+    try:
+        connection.createStatement().executeUpdate(sql)
+    finally:
+        connection.close()
+
+
 def records(rows: DataFrame | pa.Table) -> list[Record]:
     """Return all rows as dictionaries, with times that carry their zone."""
     return (rows.toArrow() if isinstance(rows, DataFrame) else rows).to_pylist()

@@ -1,7 +1,6 @@
 """Live tables end up the same however their input is cut, and whether or not a micro-batch is replayed."""
 
 import random
-from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,13 +11,13 @@ from tagtrail.sources.dataset import TABLES, Dataset
 from tagtrail.streaming.confirmed_arrivals import start_confirmed_arrivals
 from tagtrail.streaming.exit_alerts import start_exit_alerts
 from tagtrail.streaming.read_sessions import start_read_sessions
-from tagtrail.streaming.runner import StreamFolder
-from tagtrail.streaming.settled_zones import OUT_OF_ORDER, start_settled_zones
+from tagtrail.streaming.settled_zones import start_settled_zones
 from tagtrail.streaming.zone_traffic import start_zone_traffic
 from tests.awkward_data import write_awkward_data
-from tests.support import assert_same_rows, at, deliver, read, stated, tuples
+from tests.support import assert_same_rows, at, crossing, deliver, read, stated, tuples
 
 PIECES = 3
+DAY = 86_400
 
 
 @pytest.fixture(scope="module")
@@ -30,12 +29,10 @@ def whole(spark, tmp_path_factory):
 def run_in_pieces(spark, whole, tmp_path):
     """Deliver tables piece by piece, restarting the stream for each and making it replay the second."""
 
-    def run(start, names, order=None):
+    def run(start, names):
         tables = {name: pq.read_table(whole.source(name).path).to_pylist() for name in names}
         for rows in tables.values():
             random.Random(0).shuffle(rows)
-            if order:
-                rows.sort(key=lambda row: row[order])
         arriving, folder = Dataset(spark, str(tmp_path)), tmp_path / "stream"
         for piece in range(PIECES):
             for name, rows in tables.items():
@@ -58,12 +55,13 @@ def test_zone_traffic(run_in_pieces, whole):
     assert_same_rows(run_in_pieces(start, ["item_messages"]), stated(whole.folder, "stream_zone_traffic"))
 
 
-def test_a_lateness_limit_drops_only_what_is_later(spark, tmp_path):
-    for reads in ([read("a", 3600)], [read("too late", 0), read("late", 3540)]):
+def test_traffic_counts_an_event_however_late_it_is(spark, tmp_path):
+    for reads in ([read("a", 3600)], [read("days late", -3 * DAY), read("late", 3540), read("a", 3600)]):
         deliver(tmp_path / "item_event_hist.parquet", reads, ITEM.schema)
         events = Dataset(spark, str(tmp_path)).stream("item_event_hist")
-        counts = start_zone_traffic(events, str(tmp_path / "stream"), max_lateness=timedelta(minutes=5)).final_rows()
-    assert tuples(counts, "window_start", "tags") == [(at(3480), 1), (at(3540), 2), (at(3600), 1)]
+        counts = start_zone_traffic(events, str(tmp_path / "stream")).final_rows()
+    expected = {-3 * DAY - 60: 1, -3 * DAY: 1, 3480: 1, 3540: 2, 3600: 1}
+    assert tuples(counts, "window_start", "event_count") == [(at(start), count) for start, count in expected.items()]
 
 
 def test_late_reads_join_sessions(run_in_pieces, whole):
@@ -77,7 +75,7 @@ def test_settled_zones(run_in_pieces, whole):
     def start(data, folder):
         return start_settled_zones(data.stream("item_event_hist"), folder)
 
-    result = run_in_pieces(start, ["item_event_hist"], order="obsv_time")
+    result = run_in_pieces(start, ["item_event_hist"])
     assert_same_rows(result, stated(whole.folder, "stream_settled_zones"))
 
 
@@ -98,11 +96,32 @@ def test_exit_alerts(run_in_pieces, whole):
     assert_same_rows(run_in_pieces(start, ["threshold_hist"]), stated(whole.folder, "stream_exit_alerts"))
 
 
-def test_a_read_that_breaks_the_order_is_set_aside_rather_than_dropped(spark, tmp_path):
-    folder = str(tmp_path / "stream")
-    for reads in ([read("a", 1), read("a", 3)], [read("a", 2, "B"), read("a", 4)]):
+def test_a_late_read_corrects_the_changes_after_it(spark, tmp_path):
+    def changes_after(*reads):
         deliver(tmp_path / "item_event_hist.parquet", reads, ITEM.schema)
-        changes = start_settled_zones(Dataset(spark, str(tmp_path)).stream("item_event_hist"), folder).final_rows()
-    assert tuples(changes) == [("a", at(4), "S", "A", None, None)]
-    set_aside = StreamFolder(spark, folder).table("out_of_order_reads", OUT_OF_ORDER)
-    assert tuples(set_aside.read()) == [("a", at(2), "S", "B")]
+        events = Dataset(spark, str(tmp_path)).stream("item_event_hist")
+        changes = start_settled_zones(events, str(tmp_path / "stream")).final_rows()
+        return tuples(changes, "settled_at", "zone_name", "prev_zone")
+
+    trail = [read("a", second, zone) for second, zone in zip((1, 3, 4, 5, 6, 7), "AAACCC", strict=True)]
+    assert changes_after(*trail) == [(at(4), "A", None), (at(7), "C", "A")]
+    assert changes_after(read("a", 2, "B")) == [(at(7), "C", None)]
+
+
+@pytest.mark.parametrize("start", [start_zone_traffic, start_read_sessions, start_settled_zones, start_confirmed_arrivals])
+def test_a_small_batch_neither_reads_nor_rewrites_the_distant_past(spark, tmp_path, start):
+    data, folder = Dataset(spark, str(tmp_path)), tmp_path / "stream"
+
+    def run(seconds):
+        deliver(tmp_path / "item_event_hist.parquet", [read("a", second) for second in seconds], ITEM.schema)
+        deliver(tmp_path / "threshold_hist.parquet", [crossing("a", second) for second in seconds], THRESHOLD.schema)
+        streams = [data.stream("threshold_hist")] if start is start_confirmed_arrivals else []
+        start(*streams, data.stream("item_event_hist"), str(folder)).final_rows()
+
+    run([day * DAY + second for day in (-9, 0) for second in (1000, 1001, 1002)])
+    past = list(folder.rglob(f"period={int(at(0).timestamp()) // DAY - 9}/*.parquet"))
+    for path in past:
+        # Deliberately corrupted for the test: any query that opened this file would fail.
+        path.write_bytes(b"unreadable")
+    run([1003])
+    assert past and len(list(folder.rglob(f"{past[0].parent.name}/*.parquet"))) == len(past)

@@ -126,5 +126,18 @@ def test_no_task_gets_a_large_share_of_a_hot_tag(skewed_reads, operation, time):
     assert largest_task_share(operation(skewed_reads(time))) < 0.1
 
 
-def test_smoothing_spreads_a_hot_tag_over_its_slices_of_time(skewed_reads):
-    assert largest_task_share(rolling_positions(skewed_reads(STEADY))) < 0.1
+@pytest.mark.parametrize("time", [STEADY, MOSTLY_IN_ONE_SECOND], ids=["steady", "burst"])
+def test_smoothing_spreads_a_hot_tag_over_slices_and_lanes(skewed_reads, time):
+    assert largest_task_share(rolling_positions(skewed_reads(time))) < 0.1
+
+
+def test_visits_of_a_hot_tag_take_one_sample_and_one_pass(spark, skewed_reads):
+    reads, seen = skewed_reads(STEADY), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    zone_visits(reads.mapInArrow(counted, reads.schema)).write.format("noop").mode("append").save()
+    assert seen.value == 2 * reads.count()

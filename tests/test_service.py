@@ -1,5 +1,6 @@
 """Ingest and the tracking service across micro-batches, stops, crashes and restarts."""
 
+import os
 import threading
 import time
 from contextlib import nullcontext
@@ -9,13 +10,14 @@ from itertools import pairwise
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tagtrail import maintenance, schemas
 from tagtrail.feeds import FEEDS, ITEM, THRESHOLD
 from tagtrail.installation import Installation
 from tagtrail.operators.inventory import Vacated
 from tagtrail.settings import FeedSettings, Periods, Settings, Sinks
-from tagtrail.sources.dataset import MESSAGES, STORED
+from tagtrail.sources.dataset import MESSAGES, STORED, TABLES, Dataset
 from tagtrail.sources.embedded_database import embedded_database
 from tagtrail.sources.inputs import Source, kafka_messages
 from tagtrail.streaming.ingest import catch_up, sink_report, start_ingest
@@ -23,7 +25,7 @@ from tagtrail.streaming.runner import await_all
 from tagtrail.streaming.service import TrackingService
 from tagtrail.streaming.tag_master import start_tag_master
 from tests.awkward_data import write_awkward_data
-from tests.support import assert_same_rows, at, deliver, message, stated, tuples
+from tests.support import assert_same_rows, at, deliver, message, session_conf, stated, tuples
 
 
 @pytest.fixture(scope="module")
@@ -60,6 +62,10 @@ def crash(*_arguments, **_options):
     raise RuntimeError("simulated crash")
 
 
+def stock(site):
+    return site.table("inventory").read().select(*schemas.INVENTORY)
+
+
 def inventory(site):
     return tuples(site.table("inventory").read(), "zone_name", "qty", "last_updt_time")
 
@@ -101,7 +107,7 @@ def test_a_service_that_is_stopped_and_crashes_ends_where_an_unbroken_one_does(
     deliver_between(123, 999)
     site = run_at(999)
 
-    assert_same_rows(site.table("inventory").read().drop("old_qty"), stated(awkward_dir, "run_tracking_service"))
+    assert_same_rows(stock(site), stated(awkward_dir, "run_tracking_service"))
     assert all(min(tuples(site.history(feed).read(), feed.time)) >= (at(120),) for feed in FEEDS)
 
 
@@ -122,10 +128,50 @@ def test_the_whole_service_runs_on_a_database(spark, adopting, deliver_between,
     with embedded_database(spark) as database:
         site = Installation(spark, replace(adopting, database=database, sinks=Sinks(smoothing=True, csv=False)))
         TrackingService(site).run_once()
-        assert_same_rows(site.table("inventory").read().drop("old_qty"), stated(awkward_dir, "run_tracking_service"))
+        assert_same_rows(stock(site), stated(awkward_dir, "run_tracking_service"))
         assert_same_rows(site.table("smoothed_history").read(), stated(awkward_dir, "ingest_smoothed_positions"))
 
 
+def test_the_service_runs_on_the_plain_tables_that_a_site_already_has(spark, adopting, deliver_between, awkward_dir):
+    deliver_between(0, 999)
+    names = ("item_event_hist", "threshold_hist", "epc_master", "upc_inv_loc")
+    with embedded_database(spark) as database:
+        for name in names:
+            plain = database.dialect.storable(Dataset(spark, awkward_dir).table(name)).select(*TABLES[name])
+            plain.write.jdbc(database.url, name)
+        site = Installation(spark, replace(adopting, database=database, adopt={}, sinks=Sinks.only("history")))
+        TrackingService(site).run_once()
+        assert_same_rows(stock(site), stated(awkward_dir, "run_tracking_service"))
+        assert all(spark.read.jdbc(database.url, name).columns == list(TABLES[name]) for name in names)
+
+
+def test_later_refreshes_move_counts_and_survive_a_crash_between_master_and_inventory(spark, fresh, tmp_path, monkeypatch):
+    moves = [("a", 0, "A"), ("b", 1, "A"), ("a", 130, "B"), ("b", 250, "B"), ("a", 370, "C")]
+    deliver(tmp_path / "item", [message(t, t, tag, t, toZone=zone) for tag, t, zone in moves], schemas.MESSAGE)
+    site = Installation(spark, replace(fresh, feeds={ITEM: fresh.feeds[ITEM]}, sinks=Sinks.only("history")))
+    recount, in_full = maintenance.recount_inventory, []
+
+    def watched(site, as_of, limit, updates):
+        in_full.append(updates is None)
+        (crash if len(in_full) == 2 else recount)(site, as_of, limit, updates)
+
+    monkeypatch.setattr(maintenance, "recount_inventory", watched)
+    with pytest.raises(RuntimeError, match="simulated crash"):
+        TrackingService(site).run_once()
+    TrackingService(site).run_once()
+    assert in_full == [True, False, True, False, False]
+    # Each tag is a product of its own.
+    assert inventory(site) == [(zone, 1, at(t)) for zone, t in zip("AABBC", (120, 240, 360, 480, 480), strict=True)]
+    assert site.table("refresh_queue").read().isEmpty()
+
+
+def test_a_small_batch_does_not_shuffle_the_master(spark, adopting, tmp_path):
+    deliver(tmp_path / "tags", [{"epc_nbr": "a"}], {"epc_nbr": "string"})
+    narrowed = Installation(spark, adopting).table("tag_master").matching(spark.read.parquet(str(tmp_path / "tags")))
+    plan = narrowed._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning" not in plan[plan.index("BroadcastHashJoin") :]
+
+
 @pytest.mark.parametrize(
     ("vacated", "left_behind"),
     [(Vacated.KEEP, [("A", 1, at(0))]), (Vacated.ZERO, [("A", 0, at(120))]), (Vacated.DROP, [])],
@@ -152,6 +198,26 @@ def test_staging_keeps_the_latest_batch_that_had_events(spark, fresh, tmp_path):
     assert not (tmp_path / "home/xml").exists()
 
 
+@pytest.mark.parametrize("back_end", [lambda spark: nullcontext(), embedded_database], ids=["parquet", "database"])
+def test_a_backlog_leaves_only_its_last_batch_in_staging(spark, fresh, tmp_path, back_end):
+    backlog = [message(no, 25 * no, tag, 0) for no, tag in enumerate(["a", "b", "c", ""])]
+    deliver(tmp_path / "item", backlog, schemas.MESSAGE)
+    with back_end(spark) as database:
+        settings = replace(fresh, feeds={ITEM: fresh.feeds[ITEM]}, sinks=Sinks.only("history"), database=database)
+        catch_up(site := Installation(spark, settings))
+        assert tuples(site.staging(ITEM).read(), "epc_nbr") == [("c",)]
+        assert tuples(site.history(ITEM).read(), "epc_nbr") == [("a",), ("b",), ("c",)]
+
+
+@pytest.mark.parametrize(("while_idle", "left"), [(False, 1), (True, 0)])
+def test_retention_can_go_on_while_the_feeds_are_silent(spark, fresh, tmp_path, while_idle, left):
+    deliver(tmp_path / "item", [message(1, 10, "a", 10, toZone="A")], schemas.MESSAGE)
+    site = Installation(spark, replace(fresh, sinks=Sinks.only("history"), refresh_while_idle=while_idle))
+    TrackingService(site, clock=lambda: at(250)).run_once()
+    assert site.history(ITEM).read().count() == left
+    assert inventory(site) == [("A", 1, at(240 if while_idle else 120))]
+
+
 def test_a_message_that_misses_its_refresh_is_counted_without_turning_time_back(spark, fresh, tmp_path):
     site = Installation(spark, replace(fresh, feeds={ITEM: fresh.feeds[ITEM]}, sinks=Sinks.only("history")))
     for delivery in (message(2, 130, "b", 130, toZone="B"), message(1, 5, "a", 5, toZone="A")):
@@ -215,6 +281,50 @@ def test_the_service_runs_until_it_is_asked_to_stop(spark, fresh, tmp_path):
     assert not spark.streams.active
 
 
+def test_ingest_goes_on_during_a_slow_refresh(spark, fresh, tmp_path, monkeypatch):
+    settings = replace(fresh, feeds={ITEM: fresh.feeds[ITEM]}, periods=Periods(batch=timedelta(seconds=1)))
+    site, refreshing, may_finish = Installation(spark, settings), threading.Event(), threading.Event()
+    recount = maintenance.recount_inventory
+
+    def slow(*arguments):
+        refreshing.set()
+        may_finish.wait()
+        recount(*arguments)
+
+    monkeypatch.setattr(maintenance, "recount_inventory", slow)
+    deliver(tmp_path / "item", [message(1, 0, "a", 0, toZone="A"), message(2, 120, "", 0)], schemas.MESSAGE)
+    service = TrackingService(site)
+    thread = threading.Thread(target=service.run)
+    thread.start()
+    try:
+        wait_for(refreshing.is_set)
+        # This message belongs to the refresh that is running, which must therefore run again.
+        deliver(tmp_path / "item", [message(3, 5, "b", 5, toZone="B")], schemas.MESSAGE)
+        wait_for(lambda: site.history(ITEM).read().count() == 2)
+        may_finish.set()
+        wait_for(lambda: len(inventory(site)) == 2)
+    finally:
+        may_finish.set()
+        service.stop()
+        thread.join()
+    assert inventory(site) == [("A", 1, at(120)), ("B", 1, at(120))]
+
+
+def test_a_large_spool_file_is_read_by_several_tasks_and_numbered_in_order(spark, fresh, tmp_path):
+    for name, numbers in (("b", range(300, 400)), ("a", range(300))):
+        (tmp_path / "item" / name).write_text("\n".join(message(0, 0, "a", no)["body"] for no in numbers))
+        os.utime(tmp_path / "item" / name, (at(0).timestamp(),) * 2)
+    feeds, seen = {ITEM: FeedSettings(Source(str(tmp_path / "item"), "text"))}, []
+
+    def note(batch):
+        seen.extend(tuples(batch.events.withColumn("task", F.spark_partition_id()), "msg_id", ITEM.time, "task"))
+
+    with session_conf(spark, {"spark.sql.files.maxPartitionBytes": "5000"}):
+        catch_up(Installation(spark, replace(fresh, feeds=feeds, sinks=Sinks.only())), [note])
+    assert [row[:2] for row in seen] == [(no + 1, at(no)) for no in range(400)]
+    assert len({task for _, _, task in seen[:300]}) > 2
+
+
 def test_live_ingest_reads_spool_files_line_by_line(spark, fresh, tmp_path):
     bodies = [message(0, 0, "a", 0, toZone=zone)["body"] for zone in ("first", "second")]
     (tmp_path / "item" / "spool.jsonl").write_text("\r\n".join(bodies) + "\n\n")

@@ -1,15 +1,17 @@
 """Worked examples of position smoothing."""
 
 import math
+import random
 
 import pyarrow.parquet as pq
 import pytest
 
 from tagtrail.feeds import ITEM
+from tagtrail.operators.slicing import MIN_HOT_ROWS_SETTING
 from tagtrail.operators.smoothing import rolling_positions, smooth_batches, smooth_history
 from tagtrail.plans import locations
 from tagtrail.schemas import DELIVERY
-from tests.support import at, frame, read, tuples
+from tests.support import assert_same_rows, at, frame, read, records, session_conf, tuples
 
 TRACK = {-1: 100.0, 0: 10.0, 4: 20.0, 6: 30.0, 8: 40.0, 10: 50.0}
 
@@ -50,3 +52,11 @@ def test_a_faulty_coordinate_spoils_only_the_trails_that_hold_it(spark, fault):
     means = dict(tuples(rolling_positions(history(spark, {1: fault, 11: 1.0, 12: 2.0})), "obsv_time", "x_wma"))
     assert not abs(means[at(11)]) < 1e6
     assert means[at(12)] == pytest.approx(1.5)
+
+
+def test_lanes_change_no_mean(spark):
+    chance = random.Random(0)
+    track = {round(chance.uniform(80, 130), 1): chance.uniform(0, 50) for _ in range(300)} | {85.05: math.inf}
+    plain = records(rolling_positions(history(spark, track)))
+    with session_conf(spark, {MIN_HOT_ROWS_SETTING: "1"}):
+        assert_same_rows(rolling_positions(history(spark, track)), plain)

@@ -1,21 +1,26 @@
 """Stored tables behave alike in Parquet and in a database."""
 
 import math
+import sys
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from tagtrail.operators.history import near_in_time, time_spans
 from tagtrail.sources import parquet_table
 from tagtrail.sources.database import Database, DatabaseTable
 from tagtrail.sources.dialects import DIALECTS, Dialect
 from tagtrail.sources.embedded_database import embedded_database
 from tagtrail.sources.parquet_table import ParquetTable
 from tagtrail.sources.tables import Receipt, TableSpec
-from tests.support import assert_same_rows, at, deliver, frame, tuples
+from tests.support import assert_same_rows, at, deliver, execute, frame, tuples
 
 SCHEMA = {"tag": "string", "value": "double", "time": "timestamp", "received_at": "timestamp", "note": "string"}
 SPEC = TableSpec(SCHEMA, key=("tag",), time="time")
+HOURLY = TableSpec(SCHEMA, key=("tag", "time"), time="time", period=timedelta(hours=1))
+HOUR = 3600
 
 
 @pytest.fixture(scope="module")
@@ -123,8 +128,9 @@ def test_expiring_an_upserted_row_does_not_bring_back_the_one_before(spark, open
 
 
 def test_awkward_values_survive(spark, open_table):
-    notes = [None, "", " ", "雑貨😀", "'\"\\\r\n\0", "x" * 40_000]
-    values = [None, math.nan, math.inf, -math.inf, 0.1 + 0.2, 1e-300]
+    notes = [None, "", " ", "雑貨😀", "'\"\\\r\n\0", "x" * 40_000, "\ufdd0", "a", "b"]
+    largest = sys.float_info.max
+    values = [None, math.nan, math.inf, -math.inf, 0.1 + 0.2, 1e-300, largest, -largest, math.nextafter(largest, 0)]
     stored = [
         {"tag": f"t{no}", "value": value, "time": at(0.000001), "note": note}
         for no, (note, value) in enumerate(zip(notes, values, strict=True))
@@ -166,8 +172,107 @@ def test_a_run_deletes_only_parts_that_it_wrote(spark, rows, tmp_path):
     table = ParquetTable(spark, str(tmp_path), SPEC)
     for value in range(4):
         table.replace(rows(a=value))
+    table.close()
     assert earlier in table.unused_paths()
-    assert len(list(tmp_path.glob("added-*"))) == 3
+    assert len(list(tmp_path.glob("added-*"))) == 2
+
+
+def test_a_closed_table_keeps_no_replaced_or_empty_part_of_its_own(spark, rows, tmp_path):
+    table = ParquetTable(spark, str(tmp_path), HOURLY)
+    for batch in (rows(a=1), rows(), rows(a=2)):
+        table.upsert(batch)
+    table.close()
+    assert content(table) == [("a", 2)]
+    assert len(list(tmp_path.glob("added-*"))) == 1
+
+
+def test_upserts_can_remove_keys_and_reads_can_be_narrowed_to_some(open_table, rows):
+    table = open_table()
+    table.append(rows(a=1, b=1, c=1))
+    table.upsert(rows(a=2))
+    assert tuples(table.matching(rows(a=0, b=0, x=0).select("tag")), "tag", "value") == [("a", 2), ("b", 1)]
+    table.upsert(rows(d=3), removed=rows(a=0, c=0))
+    assert content(table) == [("b", 1), ("d", 3)]
+
+
+@pytest.fixture
+def hourly(spark, tmp_path):
+    """A table with two rows in each of some hours, and a function that lists its files by hour."""
+    table = ParquetTable(spark, str(tmp_path / "history"), HOURLY)
+    times = [at(hour * HOUR + second) for hour in (-72, -30, -2, -1, 0) for second in (10, 2000)]
+    waiting = {"tag": "waiting", "time": at(-30 * HOUR), "received_at": at(500)}
+    table.append(frame(spark, [*({"tag": "a", "time": time} for time in times), waiting], SCHEMA))
+
+    def files():
+        names = [Path(name.removeprefix("file://")) for name in table.read().inputFiles()]
+        return {int(name.parent.name.split("=")[1]) - int(at(0).timestamp()) // HOUR: name for name in names}
+
+    return table, files
+
+
+def test_a_batch_with_a_late_row_reads_only_the_hours_that_it_touches(spark, hourly, tmp_path):
+    table, files = hourly
+    for hour in (-30, -2, -1):
+        # Deliberately corrupted for the test: any query that opened this file would fail.
+        files()[hour].write_bytes(b"unreadable")
+    staging = ParquetTable(spark, str(tmp_path / "staging"), SPEC)
+    staging.replace(frame(spark, [{"tag": "a", "time": at(second)} for second in (-72 * HOUR + 10, 10, 11)], SCHEMA))
+    table.add_missing(staging)
+    touched = table.read(time_spans(staging.read(), "time"))
+    assert tuples(touched, "time") == [(at(-72 * HOUR + 10),), (at(10),), (at(11),)]
+
+
+def test_expiry_rewrites_only_the_boundary_hour_and_those_with_waiting_rows(hourly):
+    table, files = hourly
+    before = files()
+    table.expire(at(-HOUR + 1000), received_before=at(120))
+    assert {hour: name == before[hour] for hour, name in files().items()} == {-30: False, -1: False, 0: True}
+    assert tuples(table.read(), "time") == [(at(second),) for second in (-30 * HOUR, -HOUR + 2000, 10, 2000)]
+
+
+def test_an_upsert_rewrites_only_its_hour_and_leaves_no_join(spark, hourly):
+    table, files = hourly
+    before = files()
+    table.upsert(frame(spark, [{"tag": "a", "time": at(10), "value": 5.0}], SCHEMA))
+    assert [hour for hour, name in files().items() if name != before[hour]] == [0]
+    assert tuples(table.read().where(F.col("time") >= at(0)), "time", "value") == [(at(10), 5), (at(2000), None)]
+    assert "Join" not in table.read()._jdf.queryExecution().executedPlan().toString()
+
+
+def test_more_spans_than_a_scan_is_given_lose_no_row(spark):
+    scattered = frame(spark, [{"time": at(no * no * HOUR)} for no in range(60)], SCHEMA)
+    assert near_in_time(scattered, scattered, "time").count() == 60
+
+
+@pytest.mark.parametrize("text_type", ["VARCHAR(128)", "CLOB"])
+def test_a_table_that_a_site_already_has_is_used_as_it_is(spark, database, rows, text_type):
+    name = f"existing_{text_type[:4].lower()}"
+    execute(spark, database, f"CREATE TABLE {name} (tag {text_type} NOT NULL, value DOUBLE, time TIMESTAMP)")
+    execute(spark, database, f"INSERT INTO {name} VALUES ('a', 1, '2020-01-01 00:00:00'), ('a ', 2, NULL), ('A', 3, NULL)")
+    table = DatabaseTable(spark, database, name, SPEC)
+    assert content(table) == [("A", 3), ("a", 1), ("a ", 2)]
+    table.upsert(rows(**{"a ": math.inf}))
+    table.append(frame(spark, [{"tag": tag, "time": at(-9), "received_at": at(120)} for tag in ("A", "late")], SCHEMA))
+    table.expire(at(0), received_before=at(120))
+    assert tuples(table.read(), "tag", "value", "received_at") == [
+        ("A", 3, None),
+        ("a ", math.inf, None),
+        ("late", None, at(120)),
+    ]
+    assert spark.read.jdbc(database.url, name).columns == ["TAG", "VALUE", "TIME"]
+
+
+def test_a_new_database_table_has_an_index_on_time_and_is_replaced_by_key(spark, database, rows):
+    table = DatabaseTable(spark, database, "indexed", SPEC)
+    table.append(rows(same=1, changed=1, gone=1))
+    indexes = spark.read.jdbc(database.url, "(SELECT conglomeratename FROM sys.sysconglomerates) AS indexes")
+    assert ("indexed_time",) in tuples(indexes)
+    execute(spark, database, "CREATE TABLE deleted (tag VARCHAR(20))")
+    log_deletes = 'REFERENCING OLD AS gone FOR EACH ROW INSERT INTO deleted VALUES (gone."tag")'
+    execute(spark, database, f'CREATE TRIGGER log_deletes AFTER DELETE ON "indexed" {log_deletes}')
+    table.replace(rows(same=1, changed=2, new=2))
+    assert content(table) == [("changed", 2), ("new", 2), ("same", 1)]
+    assert tuples(spark.read.jdbc(database.url, "deleted")) == [("changed",), ("gone",)]
 
 
 def test_rows_that_a_retried_task_loads_twice_are_stored_once(spark, database, tmp_path, monkeypatch):
@@ -184,7 +289,7 @@ def test_rows_that_a_retried_task_loads_twice_are_stored_once(spark, database, t
 
 
 def test_postgresql_is_sent_no_nul_character(spark):
-    dialect, rows = DIALECTS["postgresql"], frame(spark, [{"tag": "a\0b"}], SCHEMA)
+    dialect, rows = DIALECTS["postgresql"], frame(spark, [{"tag": "a\0b\ufdd0b"}], SCHEMA)
     assert "\0" not in dialect.storable(rows).first()["tag"]
     assert_same_rows(dialect.restored(dialect.storable(rows)), rows)
 

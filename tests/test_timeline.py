@@ -38,8 +38,8 @@ def rows(request, spark):
 
 def test_only_keys_with_a_large_share_are_hot(spark):
     keys = spark.range(900_000).select(F.when(F.col("id") < 300_000, -1).otherwise(F.col("id")).alias("key"))
-    assert slicing.hot_keys(keys, "key") == {-1: pytest.approx(300_000, rel=0.2)}
-    assert slicing.hot_keys(keys.where("key >= 0"), "key") == {}
+    assert slicing.hot_slices(keys, keys["key"], keys["key"]) == ([-1], [-1])
+    assert slicing.hot_slices(keys.where("key >= 0"), keys["key"], keys["key"]) == ([], [])
 
 
 def test_previous_rows(rows):
