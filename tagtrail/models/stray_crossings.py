@@ -1,14 +1,18 @@
-"""Telling real door crossings from stray reads, without labels.
+"""Telling real door crossings from stray reads.
 
-Nobody marks which crossings were real. But strays differ in several ways at once: the reader is unsure of them,
-they echo an earlier crossing of the same door, and the ceiling readers see the tag stay where it was. A mixture
-fitted by expectation-maximisation learns from their agreement how much each sign is worth at this site. It has one
-class for real crossings and two for strays, because a tag that bounces while it passes a door looks nothing like
+Strays differ in several ways: the reader is unsure of them, they echo an earlier crossing of the same door, they pass
+without other goods, and the ceiling readers see the tag elsewhere at that moment or stay where it was. No one sign is
+enough, since some strays are confident and goods do return through a door. What each combination is worth at a site is
+learned from the crossings that its staff have audited, by logistic regression on the signs and all their pairs.
+
+A site without audits gets a mixture fitted by expectation-maximisation, which learns from how the signs agree. It has
+one class for real crossings and two for strays, because a tag that bounces while it passes a door looks nothing like
 one that lingers beside it.
 """
 
 import json
 from datetime import timedelta
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pandas as pd
@@ -17,46 +21,75 @@ from pyspark.sql import functions as F
 
 from tagtrail.feeds import ITEM, TAG, THRESHOLD
 from tagtrail.functions.movement import has_known_place, is_located
-from tagtrail.functions.times import DAY, micros, micros_between
+from tagtrail.functions.times import DAY, HOUR, micros, micros_between, period_no
+from tagtrail.operators.doors import LOAD_GAP
+from tagtrail.operators.relational import first_per_key, with_group_totals
 from tagtrail.operators.timeline import join_as_of, with_previous
+from tagtrail.schemas import CROSSING_AUDIT, empty
 from tagtrail.session import checkpoint
 
 TIME = THRESHOLD.time
-SIGNS = ("certainty", "echo", "movement")
+MIXTURE_SIGNS = ("certainty", "echo", "movement")
+SIGNS = (*MIXTURE_SIGNS, "recency", "in_view", "alone")
 KINDS = ("real", "bounce", "lingering")
 
 BOUNCE_WITHIN = timedelta(minutes=1)
 # Two reads this many metres apart may be position noise rather than a move.
 STILL_WITHIN = 4.0
+# No tag gets from a ceiling reader's view to a door this quickly.
+IN_VIEW_WITHIN = timedelta(seconds=4)
 
+_RECENCY_BANDS = (timedelta(minutes=10), HOUR, 6 * HOUR, DAY)
 _CERTAINTY_BANDS = 10
 _UNKNOWN_CERTAINTY = -1
 _ITERATIONS = 200
+_NEWTON_STEPS = 25
 
 
-def score_stray_crossings(crossings: DataFrame, events: DataFrame) -> DataFrame:
-    """Give every crossing its signs, the probability `stray_score` that it is a stray, and the verdict `stray`."""
-    signs = checkpoint(crossing_signs(crossings, events))
-    # Each sign has a handful of values, so there are at most 165 patterns.
-    patterns = pd.DataFrame(sorted(signs.groupBy(*SIGNS).count().collect()), columns=[*SIGNS, "count"])
-    names = patterns[list(SIGNS)].astype(str).itertuples(index=False)
-    scores = dict(zip(map(" ".join, names), 1 - _fit_mixture(patterns)[:, KINDS.index("real")], strict=True))
-    score = F.from_json(F.lit(json.dumps(scores)), "map<string, double>")[F.concat_ws(" ", *SIGNS)]
-    return signs.withColumn("stray_score", score).withColumn("stray", F.col("stray_score") > 0.5)
-
+def score_stray_crossings(crossings: DataFrame, events: DataFrame, audits: DataFrame | None = None) -> DataFrame:
+    """Give every crossing its signs, the probability `stray_score` that it is a stray, and the verdict `stray`.
 
-def without_strays(crossings: DataFrame, events: DataFrame) -> DataFrame:
+    A score depends on the signs alone, also for a crossing that was audited.
+    """
+    signs = checkpoint(crossing_signs(crossings, events))
+    audits = empty(crossings.sparkSession, CROSSING_AUDIT) if audits is None else audits
+    judged = signs.join(verdicts(audits), THRESHOLD.key, "left")
+    tallies = (F.count_if(F.col("verdict") == verdict) for verdict in ("real", "stray"))
+    # Each sign has a handful of values, so there are at most 3,300 patterns.
+    counted = sorted(judged.groupBy(*SIGNS).agg(F.count("*"), *tallies).collect())
+    patterns = pd.DataFrame(counted, columns=[*SIGNS, "count", "real", "stray"])
+    if patterns["real"].any() and patterns["stray"].any():
+        fitted = _fit_audits(patterns)
+    else:
+        fitted = 1 - _fit_mixture(patterns)[:, KINDS.index("real")]
+    names = (" ".join(map(str, pattern[: len(SIGNS)])).lower() for pattern in counted)
+    scores = F.from_json(F.lit(json.dumps(dict(zip(names, fitted, strict=True)))), "map<string, double>")
+    scored = signs.withColumn("stray_score", scores[F.concat_ws(" ", *SIGNS)])
+    return scored.withColumn("stray", F.col("stray_score") > 0.5)
+
+
+def verdicts(audits: DataFrame) -> DataFrame:
+    """Return each audited crossing's latest clear `verdict`, 'real' or 'stray', however it was spelled."""
+    spelled = audits.withColumn("verdict", F.lower(F.btrim("verdict", F.lit(" \t\r\n"))))
+    clear = spelled.where(F.col("verdict").isin("real", "stray"))
+    latest = first_per_key(clear, THRESHOLD.key, [F.desc("audited_at"), F.desc("audit_id")])
+    return latest.select(*THRESHOLD.key, "verdict")
+
+
+def without_strays(crossings: DataFrame, events: DataFrame, audits: DataFrame | None = None) -> DataFrame:
     """Leave out the stray crossings, except those of tags that no ceiling reader has placed anywhere."""
-    strays = score_stray_crossings(crossings, events).where(F.col("stray") & (F.col("movement") != "unread"))
+    strays = score_stray_crossings(crossings, events, audits).where(F.col("stray") & (F.col("movement") != "unread"))
     return crossings.join(strays.select(*THRESHOLD.key), THRESHOLD.key, "left_anti")
 
 
 def crossing_signs(crossings: DataFrame, events: DataFrame) -> DataFrame:
-    """Describe each crossing by three signs.
+    """Describe each crossing by six signs.
 
     `certainty` is the reader's confidence in tenths, or -1 if it gave none. `echo` compares with the tag's
-    crossing before: a 'bounce' within a minute at the same door, a 'repeat' there within a day, or 'none'.
-    `movement` compares the item events on both sides: the tag 'stayed', 'moved', 'appeared', 'vanished' or is 'unread'.
+    crossing before: a 'bounce' within a minute at the same door, a 'repeat' there within a day, or 'none'; `recency`
+    grades from 0 to 4 how recent that crossing was, at any door. `movement` compares the item events on both sides:
+    the tag 'stayed', 'moved', 'appeared', 'vanished' or is 'unread'; it is `in_view` if one is only seconds away.
+    A crossing is `alone` if no other tag passed its door in the same half minute.
     """
     passages = crossings.select(TAG, TIME, "threshold", "to_zone", "confidence")
     reads = events.where(has_known_place()).select(
@@ -66,9 +99,17 @@ def crossing_signs(crossings: DataFrame, events: DataFrame) -> DataFrame:
         "to_zone",
         F.when(is_located(), F.struct("to_floor", "to_x", "to_y")).alias("spot"),
     )
-    echoed = with_previous(passages, TAG, [TIME], [TIME, "threshold"]).withColumn("echo", _echo()).drop("previous")
-    surrounded = join_as_of(checkpoint(echoed), reads, TAG, TIME, before="before", after="after")
-    return surrounded.select(*passages.columns, _certainty().alias("certainty"), "echo", _movement().alias("movement"))
+    since_last = micros_between(f"previous.{TIME}", TIME)
+    recency = sum(F.when(since_last <= micros(band), 1).otherwise(0) for band in _RECENCY_BANDS)
+    moment = F.struct("threshold", period_no(TIME, LOAD_GAP).alias("period"))
+    echoed = with_previous(passages, TAG, [TIME], [TIME, "threshold"])
+    echoed = checkpoint(echoed.withColumns({"echo": _echo(), "recency": recency, "moment": moment}).drop("previous"))
+    accompanied = checkpoint(with_group_totals(echoed, ["moment"], (F.min(TAG) == F.max(TAG)).alias("alone")))
+    nearest_read = F.least(micros_between(f"before.{TIME}", TIME), micros_between(TIME, f"after.{TIME}"))
+    in_view = (nearest_read <= micros(IN_VIEW_WITHIN)).eqNullSafe(True)
+    surrounded = join_as_of(accompanied.drop("moment"), reads, TAG, TIME, before="before", after="after")
+    described = surrounded.withColumns({"certainty": _certainty(), "movement": _movement(), "in_view": in_view})
+    return described.select(*passages.columns, *SIGNS)
 
 
 def _certainty() -> Column:
@@ -98,6 +139,20 @@ def _movement() -> Column:
     )
 
 
+def _fit_audits(patterns: pd.DataFrame) -> np.ndarray:
+    """Return each pattern's probability of being a stray, by ridge logistic regression on the audited counts."""
+    pairs = combinations_with_replacement(SIGNS, 2)
+    values = (patterns[first].astype(str) + " " + patterns[second].astype(str) for first, second in pairs)
+    inputs = np.hstack([pd.get_dummies(value).to_numpy(float) for value in values])
+    strays, audited = patterns["stray"].to_numpy(float), (patterns["real"] + patterns["stray"]).to_numpy(float)
+    weights, scores = np.zeros(inputs.shape[1]), np.full(len(inputs), 0.5)
+    for _ in range(_NEWTON_STEPS):
+        curvature = (inputs.T * audited * scores * (1 - scores)) @ inputs + np.eye(len(weights))
+        weights -= np.linalg.solve(curvature, inputs.T @ (audited * scores - strays) + weights) / 2
+        scores = np.exp(-np.logaddexp(0, -inputs @ weights))
+    return scores
+
+
 def _fit_mixture(patterns: pd.DataFrame) -> np.ndarray:
     """Fit the mixture to the counts of each pattern of signs, and return each pattern's probability of each kind."""
     counts, certainty = patterns[["count"]].to_numpy(float), patterns["certainty"].to_numpy(float)
@@ -105,7 +160,7 @@ def _fit_mixture(patterns: pd.DataFrame) -> np.ndarray:
     doubt = np.where(certainty == _UNKNOWN_CERTAINTY, 0.5, 1 - (certainty + 0.5) / _CERTAINTY_BANDS)
     bounced = (patterns["echo"] == "bounce").to_numpy()
     shares = np.column_stack([1 - doubt, doubt * bounced, doubt * ~bounced])
-    indicators = [pd.get_dummies(patterns[sign]).to_numpy(float) for sign in SIGNS]
+    indicators = [pd.get_dummies(patterns[sign]).to_numpy(float) for sign in MIXTURE_SIGNS]
     for _ in range(_ITERATIONS):
         mass = counts * shares
         joint = mass.sum(axis=0)

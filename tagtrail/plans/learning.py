@@ -62,12 +62,16 @@ def forecast_door_traffic(
 def score_stray_crossings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each crossing as real or stray from its confidence, bounces and the reads around it."""
     data = Dataset(spark, data_dir)
-    return stray_crossings.score_stray_crossings(data.history(THRESHOLD), data.history(ITEM))
+    return stray_crossings.score_stray_crossings(data.history(THRESHOLD), data.history(ITEM), _audits(data))
 
 
 def inventory_without_strays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count stock per product and place from the histories, with stray crossings kept from moving any tag."""
     data = Dataset(spark, data_dir)
     events, crossings = data.histories()
-    located = last_known_location(events, stray_crossings.without_strays(crossings, events))
+    located = last_known_location(events, stray_crossings.without_strays(crossings, events, _audits(data)))
     return count_cells(assign_product_codes(located, data.item_file()))
+
+
+def _audits(data: Dataset) -> DataFrame | None:
+    return data.table("crossing_audits") if data.has("crossing_audits") else None

@@ -13,11 +13,13 @@ from tagtrail.feeds import ITEM, THRESHOLD
 from tagtrail.models.door_traffic import forecast_door_traffic
 from tagtrail.models.position_clusters import cluster_positions
 from tagtrail.models.smoothing_weights import learn_smoothing_weights
-from tagtrail.models.stray_crossings import score_stray_crossings
+from tagtrail.models.stray_crossings import score_stray_crossings, verdicts
 from tagtrail.models.trails import predict_next_zones, reach_probabilities
 from tagtrail.models.zone_map import predict_zones
 from tagtrail.operators.zones import zone_visits
 from tagtrail.plans import learning
+from tagtrail.sources.dataset import Dataset
+from tests.awkward_data import write_tables
 from tests.support import assert_same_rows, at, crossing, duck, frame, read, records, stated, tuples
 
 LOCATED = """
@@ -190,6 +192,16 @@ def test_clusters_cope_with_outliers_and_floors_with_few_positions(spark):
     assert_settled_clustering(rows, clusters=8, tolerance=0.25 + 1e-6)
 
 
+@pytest.mark.parametrize("per_group", [100, 400], ids=["all positions", "drawn positions"])
+def test_a_far_outlier_does_not_cost_a_floor_its_centres(spark, per_group):
+    chance = random.Random(5)
+    groups = product((20, 40, 60, 80), (20, 40), range(per_group))
+    spots = [(x + chance.random(), y + chance.random()) for x, y, _ in groups]
+    reads = [read(f"t{no}", 0, to_x=x, to_y=y) for no, (x, y) in enumerate([*spots, (20_000.0, 20_000.0)])]
+    sizes = Counter(row["cluster_no"] for row in records(cluster_positions(frame(spark, reads, ITEM.schema), 8)))
+    assert sorted(sizes.values()) == [1, *[per_group] * 6, 2 * per_group]
+
+
 def test_forecast_beats_each_doors_flat_mean(spark, data_dir):
     hourly = Counter(
         (row["threshold"], row["observation_time"].replace(minute=0, second=0, microsecond=0))
@@ -251,8 +263,52 @@ def test_strays_are_found_without_being_labelled(spark):
     assert accuracy(lambda row: row["stray"]) > 0.97 > accuracy(lambda row: (row["confidence"] or 1) < 0.55)
 
 
-def test_ignoring_strays_moves_some_tags_but_loses_none(spark, data_dir):
-    plain = stated(data_dir, "inventory_by_location")
-    cleaned = records(learning.inventory_without_strays(spark, data_dir))
-    assert sum(cell["qty"] for cell in cleaned) == sum(cell["qty"] for cell in plain)
-    assert any(cell not in plain for cell in cleaned)
+def error_counts(rows):
+    """Count the wrong verdicts of the model, of the same-door rule and of the confidence rule."""
+    rules = (lambda row: row["stray"], lambda row: row["echo"] != "none", lambda row: (row["confidence"] or 1) < 0.65)
+    return [sum(rule(row) != (row["verdict"] == "stray") for row in rows) for rule in rules]
+
+
+def test_audits_teach_more_than_either_simple_rule_knows(spark, data_dir):
+    data = Dataset(spark, data_dir)
+    audits, is_held_out = data.table("crossing_audits"), "crc32(epc_nbr) % 3 = 0"
+    scored = score_stray_crossings(data.history(THRESHOLD), data.history(ITEM), audits.where(f"NOT {is_held_out}"))
+    model, *rules = error_counts(records(scored.join(verdicts(audits.where(is_held_out)), THRESHOLD.key)))
+    assert model < 0.6 * min(rules)
+
+
+@pytest.fixture(scope="module")
+def simulated_site(tmp_path_factory):
+    """Tags of three products: RETN really returns the same day, PICK is picked up while it rests, BNCE bounces.
+
+    Only the crossings of the first half of the tags are audited. Returns the folder and the truth about the others.
+    """
+    chance, events, truth = random.Random(11), [], []
+    for no in range(60):
+        start = no * 5000
+        returning, resting, bouncing = (f"{product}{no}" for product in ("RETN", "PICK", "BNCE"))
+        events += [read(returning, start), read(returning, start + 900, "YARD")]
+        events += [read(resting, start + 299), read(bouncing, start)]
+        passages = [(returning, 600, "OUT", "real"), (returning, 3000, "IN", "real"), (resting, 300, "OUT", "stray")]
+        for tag, second, side, verdict in [*passages, (bouncing, 1200, "OUT", "real"), (bouncing, 1203, "IN", "stray")]:
+            details = {"confidence": chance.uniform(0.6, 1), "verdict": verdict, "audit_id": len(truth)}
+            truth.append(crossing(tag, start + second, side=side, audited_at=at(0), **details))
+    codes = [{"line_no": no, "line": f"goods,{code}"} for no, code in enumerate(["RETN", "PICK", "BNCE"])]
+    tables = {"item_event_hist": events, "threshold_hist": truth, "crossing_audits": truth[:150], "item_file": codes}
+    return write_tables(tmp_path_factory.mktemp("site"), tables), truth[150:]
+
+
+def test_real_returns_and_confident_strays_are_told_apart(spark, simulated_site):
+    folder, held_out = simulated_site
+    rows = records(learning.score_stray_crossings(spark, folder))
+    scored = {(row["epc_nbr"], row["observation_time"]): row for row in rows}
+    model, *rules = error_counts([row | scored[row["epc_nbr"], row["observation_time"]] for row in held_out])
+    assert model == 0 and min(rules) > 40
+
+
+def test_strays_move_no_stock(spark, simulated_site):
+    assert tuples(learning.inventory_without_strays(spark, simulated_site[0])) == [
+        ("BNCE", "ABSENT", "DOCK", "OUT", 60),
+        ("PICK", "1", "A", "S", 60),
+        ("RETN", "ABSENT", "DOCK", "IN", 60),
+    ]
