@@ -48,6 +48,26 @@ def reconcile_inventory(
     return site.table("inventory").read().select(*schemas.CELL, "qty", "old_qty", "last_updt_time")
 
 
+def recode_tag_master(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
+    """Give every stored tag its current product code, and move the inventory's counts along."""
+    site = new_installation(Dataset(spark, data_dir), vacated=Vacated.ZERO)
+    recoded = count_cells(maintenance.recode_master(site)).withColumnRenamed("qty", "recoded")
+    maintenance.recount_inventory(site, as_of)
+    cells = site.table("inventory").read().join(recoded, list(schemas.CELL), "left").fillna({"recoded": 0})
+    return cells.select(*schemas.CELL, "qty", "recoded", "last_updt_time")
+
+
+def refresh_sales_rates(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, period: timedelta = timedelta(days=14)
+) -> DataFrame:
+    """Update the catalogue's daily rates of sale from the tags that passed a checkout and left the store."""
+    site = new_installation(Dataset(spark, data_dir))
+    before = site.table("catalog").read().select("upc_nbr", F.col("avg_rate_of_sale").alias("old_rate"))
+    sales = maintenance.refresh_sales_rates(site, as_of, period)
+    products = site.table("catalog").read().join(before, "upc_nbr").join(sales, "upc_nbr", "left").fillna({"sold": 0})
+    return products.select("upc_nbr", "sold", "old_rate", "avg_rate_of_sale")
+
+
 def expire_history(
     spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, limit: timedelta = Periods.history_retention
 ) -> DataFrame:

@@ -1,10 +1,13 @@
 """Jobs on how goods move through zones and doors."""
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tagtrail.feeds import ITEM, THRESHOLD
 from tagtrail.operators import doors, groups, zones
 from tagtrail.operators.sightings import all_sightings
+from tagtrail.plans._common import AS_OF
 from tagtrail.sources.dataset import Dataset
 
 
@@ -60,6 +63,14 @@ def site_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     return doors.site_transfers(Dataset(spark, data_dir).history(THRESHOLD))
 
 
+def reconcile_shipments(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, limit: timedelta = timedelta(hours=48)
+) -> DataFrame:
+    """Follow every tag of each outbound load, and tell which were received, never left, are on their way or lost."""
+    data = Dataset(spark, data_dir)
+    return doors.reconcile_shipments(data.history(THRESHOLD), data.history(ITEM), as_of, limit)
+
+
 def travel_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer which goods travel together, such as pallets and truckloads, from the loads that they share."""
     return groups.travel_groups(Dataset(spark, data_dir).history(THRESHOLD))

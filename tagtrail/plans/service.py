@@ -1,15 +1,16 @@
 """Jobs that run the feeds through an installation."""
 
+from dataclasses import replace
 from importlib.resources import files
 from importlib.resources.abc import Traversable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tagtrail import maintenance, schemas
-from tagtrail.feeds import ITEM, THRESHOLD, Feed
+from tagtrail.feeds import FEEDS, ITEM, THRESHOLD, Feed
 from tagtrail.functions.times import instant
 from tagtrail.installation import Installation
-from tagtrail.operators.relational import time_span
+from tagtrail.operators.relational import time_span, union_all
 from tagtrail.plans._common import feed_settings, new_installation
 from tagtrail.session import work_folder
 from tagtrail.settings import Sinks, load_settings
@@ -31,6 +32,18 @@ def run_tracking_service(
     return site.table("inventory").read().select(*schemas.INVENTORY)
 
 
+def run_service_on_timers(spark: SparkSession, data_dir: str, *, idle_refreshes: int = 5) -> DataFrame:
+    """Run the service until some refreshes after the last message, and return its account of every refresh."""
+    data = Dataset(spark, data_dir)
+    settings = load_settings(SETTINGS_FILE, {"data": data_dir, "home": work_folder(spark)})
+    sinks = replace(settings.sinks, refresh_log=True)
+    site = Installation(spark, replace(settings, refresh_while_idle=True, sinks=sinks))
+    if arrivals := time_span(union_all(map(data.messages, FEEDS)), "received_at"):
+        now = instant(max(arrivals)) + (1 + idle_refreshes) * settings.periods.refresh
+        TrackingService(site, clock=lambda: now).run_once()
+    return site.table("refresh_log").read()
+
+
 def ingest_item_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the item feed on top of its stored history, and return the history with each new row's batch."""
     return _ingest_history(Dataset(spark, data_dir), ITEM)
