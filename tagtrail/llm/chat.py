@@ -69,7 +69,8 @@ def rotate_perspectives(
     long_ones = broadcast_if_few(space.save(lengths.where(F.col("count") > messages_per_part).select("conv_id")))
     views = _whole_views(rows.join(long_ones, "conv_id", "left_anti"))
     if not long_ones.isEmpty():
-        views = views.unionByName(_views_in_parts(rows.join(long_ones, "conv_id", "left_semi"), messages_per_part, space))
+        long_rows = rows.join(long_ones, "conv_id", "left_semi")
+        views = views.unionByName(_views_in_parts(long_rows, messages_per_part, space))
     return _render(views.where(F.col("perspective") != template.system), template)
 
 
@@ -83,11 +84,14 @@ def _whole_views(rows: DataFrame) -> DataFrame:
 
 
 def _views_in_parts(rows: DataFrame, messages_per_part: int, space: Workspace) -> DataFrame:
-    ordered = numbered(rows.withColumn("copy", F.monotonically_increasing_id()), ["conv_id", *_ORDER, "copy"], space)
+    # Numbering the copies of a row lets a flood of one message be cut into ranges too.
+    copies = rows.groupBy(*rows.columns).count().withColumn("count", F.explode(F.sequence(F.lit(1), "count")))
+    ordered = numbered(copies, ["conv_id", *_ORDER, "count"], space)
     counted = with_group_totals(ordered, ["conv_id"], F.min("position").alias("first"))
     part = F.floor((F.col("position") - F.col("first")) / messages_per_part).cast("int")
     dialogues = counted.groupBy("conv_id", part.alias("part")).agg(_dialogue())
-    return join_summary(dialogues, ordered.select("conv_id", F.col("speaker").alias("perspective")).distinct(), ["conv_id"])
+    participants = ordered.select("conv_id", F.col("speaker").alias("perspective")).distinct()
+    return join_summary(dialogues, participants, ["conv_id"])
 
 
 def _render(views: DataFrame, template: ChatTemplate) -> DataFrame:

@@ -80,7 +80,9 @@ def reported_speech() -> Transducer:
         said, quoted = state
         if symbol in (INSULT, THREAT) and (said or quoted):
             return state, f"reported {symbol}", 0.0
-        return (symbol == REPORT or (said and symbol != END), symbol != LINE and quoted != (symbol == QUOTE)), symbol, 0.0
+        said = symbol == REPORT or (said and symbol != END)
+        quoted = symbol != LINE and quoted != (symbol == QUOTE)
+        return (said, quoted), symbol, 0.0
 
     return Transducer((False, False), arc)
 

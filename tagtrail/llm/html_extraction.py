@@ -9,7 +9,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagtrail.llm.batches import chunks
+from tagtrail.llm.batches import chunks, map_batches
 from tagtrail.llm.html_tokens import read_blocks
 from tagtrail.llm.main_text import main_text
 from tagtrail.llm.tables import Workspace
@@ -35,7 +35,7 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     not depend on how the pages are partitioned. Pages without a host or without text teach nothing.
     """
     shapes = _with_hosts(pages).where(F.col("host") != "").select("host", "html")
-    shapes = shapes.mapInArrow(_merge_equal_shapes, "host string, shape bigint, wrapper string")
+    shapes = map_batches(shapes, _merge_equal_shapes, "host string, shape bigint, wrapper string")
     lanes = _aligned(shapes.withColumn("lane", F.col("shape") % _LANES))
     hosts = _aligned(lanes.withColumns({"shape": F.col("lane"), "lane": F.lit(0)}))
     return Workspace(pages.sparkSession).save(hosts.drop("lane"))
@@ -52,9 +52,11 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     """
     wrappers = (infer_wrappers(pages) if wrappers is None else wrappers).select("host", "wrapper")
     size = wrappers.agg(F.sum(F.octet_length("host") + F.octet_length("wrapper"))).first()[0] or 0
-    matched = _with_hosts(pages).join(F.broadcast(wrappers) if size <= MAX_BROADCAST_BYTES else wrappers, "host", "left")
+    if size <= MAX_BROADCAST_BYTES:
+        wrappers = F.broadcast(wrappers)
+    matched = _with_hosts(pages).join(wrappers, "host", "left")
     selected = matched.select(F.col("page_id").cast("bigint"), "url", "html", "wrapper")
-    return selected.mapInArrow(_extract, "page_id bigint, url string, text string")
+    return map_batches(selected, _extract, "page_id bigint, url string, text string")
 
 
 def host_of(url: Column) -> Column:
@@ -119,7 +121,7 @@ def _aligned(patterns: DataFrame) -> DataFrame:
 
     ordered = patterns.select("host", "lane", "shape", "wrapper").repartition("host", "lane")
     result = "host string, lane bigint, n_pages bigint, expression string, wrapper string"
-    return ordered.sortWithinPartitions("host", "lane", "shape").mapInArrow(align, result)
+    return map_batches(ordered.sortWithinPartitions("host", "lane", "shape"), align, result)
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -7,7 +7,19 @@ from dataclasses import dataclass, field
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tagtrail.llm.clause_grammar import ALPHABET, END, INSULT, LINE, NEGATION, PAUSE, QUOTE, REPORT, TARGET, THREAT, WORD
+from tagtrail.llm.clause_grammar import (
+    ALPHABET,
+    END,
+    INSULT,
+    LINE,
+    NEGATION,
+    PAUSE,
+    QUOTE,
+    REPORT,
+    TARGET,
+    THREAT,
+    WORD,
+)
 
 # Everyday words of each class in English, German, French and Spanish. A corpus's own insults come from its labels.
 _STARTER_WORDS = {

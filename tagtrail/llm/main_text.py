@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 from tagtrail.llm.html_tokens import TEXT
 from tagtrail.llm.wrappers import Pattern, align, grouped_like
@@ -17,63 +18,73 @@ _FURNITURE_WORDS = frozenset(
 # Elements that lay out a page, as opposed to those that make up its prose.
 _CONTAINERS = frozenset({"article", "center", "div", "form", "main", "section", "table", "tbody", "td", "tr"})
 
-# A text must be the same on this many pages to count as part of the template.
+# To be part of the template, a text must be the same on this many of a host's pages and on this share of them. Fewer
+# may be copies of one article.
 _MIN_TEMPLATE_PAGES = 3
+_MIN_TEMPLATE_SHARE = 0.4
+
+# A list whose items are links to this extent is a menu.
+_MENU_LINK_SHARE = 0.9
 
 # How much a character counts when looking for the article: in template text, and in a list of like records.
 _TEMPLATE_WEIGHT = 0.05
 _RECORD_WEIGHT = 0.25
 
 
-@dataclass
+@dataclass(eq=False)
 class _Region:
     """A part of one page, with the part of the wrapper that matches it and its typical amount of prose."""
 
     own: Pattern
     known: Pattern
     children: list["_Region"]
+    is_template: bool
     weight: float
 
     @property
     def tag(self) -> str:
-        return self.own.label.partition(".")[0]
+        return _tag(self.own)
 
-    def walk(self) -> Iterator["_Region"]:
-        yield self
-        for child in self.children:
-            yield from child.walk()
+    @cached_property
+    def tags(self) -> set[str]:
+        """Its own tag and all that occur below it."""
+        return {self.tag}.union(*(child.tags for child in self.children))
 
-    def holds(self, tag: str) -> bool:
-        return any(region.tag == tag for region in self.walk())
+    def find(self, tag: str) -> Iterator["_Region"]:
+        """Yield the regions with a tag, from this one down."""
+        if self.tag == tag:
+            yield self
+        for child in self.children:
+            if tag in child.tags:
+                yield from child.find(tag)
 
 
 def main_text(page: Pattern, wrapper: Pattern | None) -> str:
     """Return the texts of the article's slots in page order. Parts that the wrapper lacks are judged by themselves."""
-    article = _article(_match(page, wrapper or page, False))
-    headline = {id(part) for region in article.walk() if region.tag == "h1" for part in region.walk()}
-    texts = [region for region in article.walk() if region.own.label == TEXT]
-    content = [region for region in texts if id(region) in headline or not _is_template(region.known)]
-    # Where nothing but the headline varies, the pages are copies of one article rather than a template.
-    if all(id(region) in headline for region in content):
-        content = texts
+    known = wrapper or page
+    article = _article(_match(page, known, max(_MIN_TEMPLATE_PAGES, _MIN_TEMPLATE_SHARE * known.pages)))
+    headline = {text for heading in article.find("h1") for text in heading.find(TEXT)}
+    body = [text for text in article.find(TEXT) if text not in headline]
+    # Where nothing below the headline varies, the pages are copies of one article rather than a template.
+    content = [*headline, *([text for text in body if not text.is_template] or body)]
     return " ".join(text for _, text in sorted(entry for region in content for entry in region.own.texts))
 
 
-def _is_template(known: Pattern) -> bool:
-    return not known.is_slot and known.pages >= _MIN_TEMPLATE_PAGES
+def _tag(part: Pattern) -> str:
+    return part.label.partition(".")[0]
 
 
-def _match(own: Pattern, known: Pattern, in_article: bool) -> _Region:
-    """Align a page with the wrapper, leaving out the furniture."""
-    in_article = in_article or own.label.partition(".")[0] in ("article", "main")
-    children = []
+def _match(own: Pattern, known: Pattern, template_pages: float, in_article: bool = False) -> _Region:
+    """Align a page with the wrapper, leaving out the furniture. Of an article's own header, the headline stays."""
+    in_article, children = in_article or _tag(own) in ("article", "main"), []
     for counterpart, part in align(known.children, grouped_like(own.children, known.children)):
-        if part and not _is_furniture(part):
-            children.append(_match(part, counterpart or part, in_article))
+        if part and not (_is_furniture(part) or _is_menu(counterpart or part)):
+            children.append(_match(part, counterpart or part, template_pages, in_article))
         elif part and in_article and "header" in part.label.split("."):
-            children += [region for region in _match(part, counterpart or part, True).walk() if region.tag == "h1"]
-    weight = (known.chars - known.link_chars) / known.pages * (_TEMPLATE_WEIGHT if _is_template(known) else 1)
-    return _Region(own, known, children, weight + sum(map(_counted, children)))
+            children += _match(part, counterpart or part, template_pages, in_article).find("h1")
+    is_template = own.digest == known.digest and known.pages >= template_pages
+    weight = (known.chars - known.link_chars) / known.pages * (_TEMPLATE_WEIGHT if is_template else 1)
+    return _Region(own, known, children, is_template, weight + sum(map(_counted, children)))
 
 
 def _is_furniture(part: Pattern) -> bool:
@@ -83,35 +94,40 @@ def _is_furniture(part: Pattern) -> bool:
         return False
     if tag in _FURNITURE_TAGS and tag not in _CONTAINERS:
         return True
-    inside = {inner.label.partition(".")[0] for inner in part.walk()}
+    inside = set(map(_tag, part.walk()))
     return "main" not in inside and not {"article", "h1"} <= inside
 
 
-def _is_record(region: _Region) -> bool:
-    return region.known.repeated and region.tag in ("article", "div", "li")
+def _is_menu(part: Pattern) -> bool:
+    texts = list(part.walk()) if _tag(part) in ("ul", "ol") else []
+    return sum(text.link_chars for text in texts) > _MENU_LINK_SHARE * sum(text.chars for text in texts)
 
 
 def _counted(region: _Region) -> float:
-    return region.weight * (_RECORD_WEIGHT if _is_record(region) and not region.holds("h1") else 1)
+    is_record = region.known.repeated and region.tag in ("article", "div", "li") and "h1" not in region.tags
+    return region.weight * (_RECORD_WEIGHT if is_record else 1)
+
+
+def _is_story(region: _Region, parent: _Region) -> bool:
+    """Tell whether a region has a headline over more prose than a site's name and motto make."""
+    return {"h1", "p"} <= region.tags and region.weight > _TEMPLATE_WEIGHT * parent.weight
 
 
 def _article(page: _Region) -> _Region:
     """Find the article: an element that says it is one, or else the least container that holds most of the prose."""
-    declared = [region for region in page.walk() if region.tag == "article" and region.weight]
-    if headed := [region for region in declared if region.holds("h1") or not region.known.repeated]:
-        return max(headed, key=lambda region: (region.holds("h1"), region.weight))
-    region = next((region for region in page.walk() if region.tag == "main" and region.weight), page)
+    declared = (region for region in page.find("article") if "h1" in region.tags or not region.known.repeated)
+    if with_prose := [region for region in declared if region.weight]:
+        return max(with_prose, key=lambda region: ("h1" in region.tags, region.weight))
+    region = next((region for region in page.find("main") if region.weight), page)
     while containers := [child for child in region.children if child.tag in _CONTAINERS]:
-        inner = max(containers, key=lambda child: (child.holds("h1") and child.holds("p"), _counted(child)))
-        if inner.holds("h1") and inner.holds("p") and _counted(inner) > _TEMPLATE_WEIGHT * region.weight:
-            region = inner
-        elif 2 * _counted(inner) > region.weight and not _has_headline_outside(region, inner):
-            region = inner
-        else:
+        stories = [child for child in containers if _is_story(child, region)]
+        inner = max(stories or containers, key=_counted)
+        if not stories and (2 * _counted(inner) <= region.weight or _has_headline_outside(region, inner)):
             break
+        region = inner
     return region
 
 
 def _has_headline_outside(region: _Region, inner: _Region) -> bool:
-    others = (part for child in region.children if child is not inner for part in child.walk() if part.tag == "h1")
-    return any(not _is_template(text.known) for headline in others for text in headline.children)
+    others = (heading for child in region.children if child is not inner for heading in child.find("h1"))
+    return any(not text.is_template for heading in others for text in heading.find(TEXT))

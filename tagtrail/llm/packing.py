@@ -1,10 +1,10 @@
 """Packing documents into training sequences by bulk-synchronous best fit.
 
-Each round range-sorts the waiting pieces and the gaps of the open sequences together, largest first. Going down
+Each superstep range-sorts the waiting pieces and the gaps of the open sequences together, largest first. Going down
 that order, a gap is put on a stack and a piece takes the top one, which is the tightest that still fits it: its
 successor. Pieces that want the same gap are served by rank. No task holds that stack. Its height at a row follows
 from the row's position, and a piece's gap is simply the row before it among those of equal height. The gaps then
-shrink by what they took, and the round repeats until no piece waits.
+shrink by what they took, and all this repeats until no piece waits.
 
 Only the counts per length, at most twice the capacity in number, and per range leave the executors.
 """
@@ -136,7 +136,7 @@ def _sweep(state: DataFrame, waiting: np.ndarray, gaps: np.ndarray, space: Works
     """Give each piece the `sequence_id` and `room` of its successor among the gaps, or nulls if none is left.
 
     A gap with room for several of the largest piece that fits it bids as that many slots, so that short pieces do
-    not need a round each. Gaps that no piece fits are closed.
+    not need a superstep each. Gaps that no piece fits are closed.
     """
     sizes = np.arange(len(waiting))
     largest_fit = np.maximum.accumulate(np.where(waiting > 0, sizes, 0))

@@ -114,7 +114,7 @@ class _Decoder:
 
     def _decode_new(self, words: list[bytes]) -> list[bytes]:
         batches = ([array("I", word) for word in batch] for batch in batched(words, WORDS_PER_CALL))
-        return [text.encode() for ids in batches for text in self._tokenizer.decode_batch(ids, skip_special_tokens=False)]
+        return [text.encode() for ids in batches for text in self._tokenizer.decode_batch(ids)]
 
 
 class _VerifyingEncoder:

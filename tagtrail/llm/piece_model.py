@@ -82,7 +82,7 @@ class PieceModel:
     def tokenizer(self) -> Tokenizer:
         """Build a tokenizer with the same ids. Its decoder is for single words: it keeps a leading space."""
         # No text can spell a name with a space, since normalising turns spaces into markers.
-        names = [piece.text if piece.kind in (NORMAL, USER_DEFINED, BYTE) else f" {piece.text}" for piece in self.pieces]
+        names = [f" {piece.text}" if piece.kind in (UNKNOWN, CONTROL, UNUSED) else piece.text for piece in self.pieces]
         unknown = next(place for place, piece in enumerate(self.pieces) if piece.kind == UNKNOWN)
         tokenizer = Tokenizer(self._bpe(names, unknown) if self.algorithm == BPE else self._unigram(names, unknown))
         tokenizer.normalizer = self._normalizer()

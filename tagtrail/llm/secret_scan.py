@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tagtrail.llm.batches import kept_columns, named
+from tagtrail.llm.batches import kept_columns, map_batches, named
 from tagtrail.llm.trigrams import build_index, candidates, trigram_query, trigrams_of
 
 
@@ -37,7 +37,7 @@ BASE_RULES = (
 # The same, followed by the published formats of common credentials.
 RULES = (
     *BASE_RULES,
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]*-----END [A-Z ]{0,20}PRIVATE KEY-----"),
+    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s]*-----END [A-Z ]*PRIVATE KEY-----"),
     Rule("github_token", r"\bgh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("slack_token", r"\bxox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("stripe_key", r"\b[rs]k_live_[A-Za-z0-9]{16,}"),
@@ -92,7 +92,7 @@ def search_index(
 
     places = F.array(*(candidates(trigram_query(rule.pattern)) for rule in rules))
     result = StructType([*(document[name] for name in kept), *added.fields])
-    return index.select("documents", places.alias("places")).mapInArrow(verify, result)
+    return map_batches(index.select("documents", places.alias("places")), verify, result)
 
 
 def _matches(texts: list, rules: Sequence[Rule], places: list[list[int]]) -> list[list[tuple[Rule, re.Match]]]:

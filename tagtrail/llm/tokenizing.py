@@ -135,7 +135,7 @@ class TextEncoder:
 
 
 def finest_cutting(tokenizer: Tokenizer) -> Cutting:
-    """Return the finest cutting that leaves special tokens whole, and the probes as the tokenizer itself splits them."""
+    """Return the finest cutting that leaves special tokens whole, and the probes as the tokenizer splits them."""
     if tokenizer.pre_tokenizer is None:
         return Cutting()
 

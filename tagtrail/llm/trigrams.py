@@ -64,7 +64,8 @@ def candidates(query: Query) -> Column:
         if isinstance(part, int):
             return f"coalesce(postings[{part}], if(complete, array(), {everything}))"
         merge = "array_intersect" if part[0] == AND else "array_union"
-        return reduce(lambda left, right: f"{merge}({left}, {right})", [places(each) for each in part[1]] or [everything])
+        operands = [places(each) for each in part[1]] or [everything]
+        return reduce(lambda left, right: f"{merge}({left}, {right})", operands)
 
     return F.expr(places(query))
 

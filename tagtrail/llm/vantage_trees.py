@@ -37,7 +37,11 @@ def build_vantage_trees(vectors: DataFrame, rows_per_shard: int = ROWS_PER_SHARD
 
 
 def nearest_neighbours(
-    index: DataFrame, queries: DataFrame, k: int = 5, relaxation: float = 1.0, queries_per_block: int = QUERIES_PER_BLOCK
+    index: DataFrame,
+    queries: DataFrame,
+    k: int = 5,
+    relaxation: float = 1.0,
+    queries_per_block: int = QUERIES_PER_BLOCK,
 ) -> DataFrame:
     """Return each query's `k` nearest found, or all if fewer: `query_id`, `rank`, `vec_id` and the cosine as `score`.
 
@@ -158,8 +162,10 @@ class _Search:
         The matrix product only picks the contenders. Its rounding depends on a point's place, so they are scored
         again one by one, which gives equal vectors equal scores.
         """
-        rough = self._queries[asking] @ self._points[leaf].T / np.outer(self._query_norms[asking], self._point_norms[leaf])
-        contends = (rough >= self._scores[asking, -1:] - _COSINE_ERROR) & (self._ids[leaf] != self._query_ids[asking, None])
+        rough = self._queries[asking] @ self._points[leaf].T
+        rough /= np.outer(self._query_norms[asking], self._point_norms[leaf])
+        is_other = self._ids[leaf] != self._query_ids[asking, None]
+        contends = is_other & (rough >= self._scores[asking, -1:] - _COSINE_ERROR)
         improves = contends.any(axis=1)
         asking, contends = asking[improves], contends[improves]
         row, column = np.nonzero(contends)

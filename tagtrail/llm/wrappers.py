@@ -10,6 +10,7 @@ import json
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from difflib import SequenceMatcher
+from itertools import count
 
 import xxhash
 
@@ -78,7 +79,7 @@ def from_json(text: str) -> Pattern:
 
 def page_pattern(root: Block) -> Pattern:
     """Return the expression for one page, with its repeats folded. Elements without text are left out."""
-    places = iter(range(1 << 62))
+    places = count()
 
     def convert(block: Block) -> Pattern:
         if block.label == TEXT:
@@ -121,8 +122,8 @@ def generalise(wrapper: Pattern, sample: Pattern, grow: bool = True) -> None:
     wrapper.texts += sample.texts
     if wrapper.digest != sample.digest:
         wrapper.digest = _VARIES
-    merged = []
-    for own, other in align(grouped_like(wrapper.children, sample.children), grouped_like(sample.children, wrapper.children)):
+    known, seen, merged = wrapper.children, sample.children, []
+    for own, other in align(grouped_like(known, seen), grouped_like(seen, known)):
         if own and other:
             generalise(own, other, grow)
         else:
@@ -174,4 +175,4 @@ def _group(run: list[Pattern]) -> Pattern:
 
 
 def _stored_fields(part: Pattern) -> list:
-    return [part.label, part.children, part.optional, part.repeated, part.pages, part.chars, part.link_chars, part.digest]
+    return [value for name, value in vars(part).items() if name != "texts"]

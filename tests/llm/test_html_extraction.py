@@ -119,6 +119,12 @@ def test_copies_of_a_page_null_urls_and_clashing_columns(spark):
     assert tuples(extract_main_text(clashing), "page_id", "text") == [(None, "Title Body")] * 7
 
 
+def test_what_only_copies_of_one_article_share_is_no_template(spark):
+    copied = "<article><p>Body<blockquote>Quote</blockquote><ul><li><a href=/>Next</a></ul></article>"
+    rows = [("//a.example", page) for page in [*[copied] * 4, *(f"<article><p>Story {no}" for no in range(8))]]
+    assert tuples(extract_main_text(pages(spark, rows)), "page_id", "text")[0] == (0, "Body Quote")
+
+
 @settings(max_examples=300, deadline=None, database=None)
 @given(st.lists(st.sampled_from(["<p>", "</p>", "<div>", "</div>", "<h2>", "</h2>", "<ul>", "<li>", "</ul>", None])))
 def test_folding_repeats_keeps_every_text_in_order(tokens):

@@ -75,8 +75,8 @@ def test_a_tie_goes_to_the_first_language_by_name(spark):
 
 
 def test_repeated_rows_null_ids_and_clashing_columns(spark, model):
-    docs = documents(spark, ["lale muna"] * 3, [1, 1, None]).withColumns({"score": F.lit("mine"), "lang": F.lit("hard")})
-    found = identify_languages(docs, model)
+    docs = documents(spark, ["lale muna"] * 3, [1, 1, None])
+    found = identify_languages(docs.withColumns({"score": F.lit("mine"), "lang": F.lit("hard")}), model)
     assert found.columns == ["doc_id", "text", "lang", "lang_pred", "score", "rejected"]
     assert tuples(found, "doc_id", "lang_pred") == [(doc_id, "soft") for doc_id in (None, 1, 1)]
 

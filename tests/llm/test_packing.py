@@ -78,7 +78,8 @@ def test_one_length_may_make_up_most_pieces_and_partitioning_does_not_matter(spa
 def test_awkward_documents_come_back_from_their_sequences(spark, tokenizer):
     texts = [None, "", "a b c d e f g", "a b c d e f g h", "twice", "twice", "no id", "word " * 3000]
     ids = [0, 1, 2, 3, 4, 4, None, 5]
-    pieces = cut_pieces(documents(spark, texts, ids).withColumn("length", F.lit(-1)), tokenizer_file(PACKING_TOKENIZER), 8)
+    docs = documents(spark, texts, ids).withColumn("length", F.lit(-1))
+    pieces = cut_pieces(docs, tokenizer_file(PACKING_TOKENIZER), 8)
     packed = pack_best_fit(pieces.withColumns({"offset": F.lit("mine"), "key": F.lit("mine")}), 8)
     found = []
     for sequence in records(assemble_sequences(packed)):

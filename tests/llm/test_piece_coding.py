@@ -29,8 +29,8 @@ def as_unigram(proto: bytes) -> bytes:
     """Write a model's pieces as a unigram model with byte fallback, whose scores fall with the rank of a piece."""
     entries = []
     for rank, piece in enumerate(PieceModel.parse(proto).pieces, 2):
-        text = piece.text.encode()
-        entries.append(struct.pack(f"<BB{len(text)}sBfBB", 0x0A, len(text), text, 0x15, -math.log(rank), 0x18, piece.kind))
+        text, score = piece.text.encode(), -math.log(rank)
+        entries.append(struct.pack(f"<BB{len(text)}sBfBB", 0x0A, len(text), text, 0x15, score, 0x18, piece.kind))
     return b"".join(bytes([0x0A, len(entry)]) + entry for entry in entries) + b"\x12\x03\x98\x02\x01"
 
 
@@ -59,13 +59,14 @@ def test_awkward_texts_get_the_original_ids_and_come_back_exactly(spark, codec,
     texts = [*TEXTS, *noise, " ".join(prose(chance, 200_000))]
     encoded = encode_pieces(documents(spark, texts), codec, keep=["doc_id"])
     rows = by_id(decode_pieces(encoded, codec))
-    assert [rows[no]["token_ids"] for no in range(len(texts))] == SentencePieceProcessor(model_proto=proto).encode(texts)
+    expected = SentencePieceProcessor(model_proto=proto).encode(texts)
+    assert [rows[no]["token_ids"] for no in range(len(texts))] == expected
     assert [rows[no]["text"] for no in range(len(texts))] == texts
 
 
-@pytest.mark.parametrize("kind", ["unigram", "trimming", "without prefix"])
+@pytest.mark.parametrize("kind", ["unigram", "trimming", "no prefix"])
 def test_other_kinds_of_model_are_rebuilt_too(spark, proto, tmp_path, kind):
-    changed = {"unigram": as_unigram(proto), "trimming": proto + TRIMMING, "without prefix": proto + WITHOUT_PREFIX}[kind]
+    changed = {"unigram": as_unigram(proto), "trimming": proto + TRIMMING, "no prefix": proto + WITHOUT_PREFIX}[kind]
     (tmp_path / "changed.model").write_bytes(changed)
     codec, original = load_codec(str(tmp_path / "changed.model")), SentencePieceProcessor(model_proto=changed)
     texts = [*TEXTS[:12], " ".join(prose(random.Random(5), 20))]

@@ -46,8 +46,10 @@ def test_each_stage_acts_on_its_own_cases_and_spares_the_rest(spark, folder):
     assert all(row["text"] == texts[doc_id] for doc_id, row in masked.items())
 
 
-def test_an_empty_corpus_gives_an_empty_plan(spark, folder):
+def test_an_empty_corpus_gives_an_empty_plan_and_finished_stages_are_not_repeated(spark, folder, monkeypatch):
     table(spark, [], DOCUMENTS).write.parquet(f"{folder}/documents.parquet")
-    plan = corpus_pipeline.run(spark, folder)
+    corpus_pipeline.run(spark, folder, f"{folder}/output")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, None) for name, _ in corpus_pipeline.STAGES])
+    plan = corpus_pipeline.run(spark, folder, f"{folder}/output")
     assert plan.columns == ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
     assert plan.isEmpty()

@@ -42,7 +42,8 @@ def known() -> dict[int, list[float]]:
     """Random vectors, of which a third are one and the same, and a few of another length."""
     random = np.random.default_rng(0)
     rows = {no: (random.normal(size=3) * 10 ** random.uniform(-2, 1)).tolist() for no in range(-50, 850)}
-    return rows | dict.fromkeys(range(0, 850, 3), [0.5, -0.25, 2.0]) | {1001: [1.0, 2.0], 1002: [-3.0, 0.5], 1008: [1.0]}
+    rows |= dict.fromkeys(range(0, 850, 3), [0.5, -0.25, 2.0])
+    return rows | {1001: [1.0, 2.0], 1002: [-3.0, 0.5], 1008: [1.0]}
 
 
 @pytest.fixture(scope="module")
