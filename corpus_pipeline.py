@@ -5,6 +5,8 @@ kept. All but the last return the columns of `documents`; any other columns are
 result, and nulls outside `doc_id` and `text` pass through.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,8 +14,10 @@ from tagtrail.llm.language import fit_languages, identify_languages
 from tagtrail.llm.near_duplicates import drop_near_duplicates
 from tagtrail.llm.queries import packing_plan
 from tagtrail.llm.secret_scan import MASK, find_secrets
-from tagtrail.llm.tables import Workspace, is_held_out, read_table
+from tagtrail.llm.tables import is_held_out, read_table
 from tagtrail.llm.toxicity import fit_toxicity, score_toxicity
+from tagtrail.session import build_session, work_folder
+from tagtrail.sources.files import Folder
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -56,11 +60,26 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's `documents`, writing each result as Parquet to the shared folder."""
-    space = Workspace(spark)
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's `documents`, and return the result of the last.
+
+    Each result is written as Parquet under its stage's name in `output_dir`, by default a new folder inside the shared
+    one. Stages that an earlier run finished there are not repeated.
+    """
+    output = Folder(spark, output_dir or work_folder(spark))
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = space.save(stage(spark, docs, sf_dir))
-        space.keep_only(docs)
+    for name, stage in STAGES:
+        if not output.exists(name):
+            draft = output.reserve("_draft")
+            stage(spark, docs, sf_dir).write.parquet(output.path_of(draft))
+            output.publish(draft, name)
+        docs = spark.read.parquet(output.path_of(name))
     return docs
+
+
+if __name__ == "__main__":
+    options = argparse.ArgumentParser(description="Clean a corpus and pack it into training sequences.")
+    options.add_argument("data_dir", help="the folder with documents.parquet and labels.parquet")
+    options.add_argument("output_dir", help="the folder for the result of each stage")
+    arguments = options.parse_args()
+    run(build_session("corpus-pipeline"), arguments.data_dir, arguments.output_dir)
