@@ -9,7 +9,8 @@ WITH refreshes AS (
 ), versions AS (
     SELECT upc_nbr, coalesce(nullif(floor, ''), 'ABSENT') AS floor,
         coalesce(nullif(zone_name, ''), 'ABSENT') AS zone_name,
-        coalesce(nullif(facility, ''), 'ABSENT') AS facility, count(*) AS qty, as_of AS last_updt_time, as_of AS counted_at
+        coalesce(nullif(facility, ''), 'ABSENT') AS facility, count(*) AS qty,
+        as_of AS last_updt_time, as_of AS counted_at
     FROM masters
     GROUP BY ALL
     UNION ALL

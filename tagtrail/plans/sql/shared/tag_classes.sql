@@ -1,4 +1,4 @@
--- Every tag of the histories, the master and the feeds, with its class, its URI groups and, if it is hex, its bits as text.
+-- Every tag of the histories, master and feeds, with its class, its URI groups and, if it is hex, its bits as text.
 SELECT epc_nbr,
     string_split(regexp_replace(epc_nbr, '^urn:epc:tag:sgtin-96:', ''), '.') AS g,
     CASE WHEN regexp_full_match(epc_nbr, '[0-9A-Fa-f]{24}') THEN unhex(epc_nbr)::BIT::VARCHAR END AS bits,

@@ -188,7 +188,7 @@ class DatabaseTable(Table):
         return indexes if self._database.dialect.embedded else []
 
     def _inserts(self, source: _Stored, tables: Sequence[_Stored], only_missing: bool = False) -> list[str]:
-        """Return the statements that copy rows into a table, its companion first, while their keys are still missing."""
+        """Return the statements that copy rows into a table. Its companion comes first, while keys are missing."""
         # A task that is retried after its commit loads its rows twice. An embedded database has no executor to lose.
         select = "SELECT" if self._database.dialect.embedded else "SELECT DISTINCT"
         where = f" WHERE NOT {self._matched_in(tables[0], source)}" if only_missing else ""

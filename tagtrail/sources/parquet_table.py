@@ -16,6 +16,7 @@ import time
 from collections import defaultdict
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
+from functools import cache
 from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -140,9 +141,11 @@ class ParquetTable(Table):
         return (start, start + self._period - 1) if number else (-math.inf, math.inf)
 
     def _parts_in(self, spans: Sequence[Span]) -> list[str]:
-        bounds = {part: self._span(part) for part in self._parts()}
-        wanted = {own for own in set(bounds.values()) if any(own[0] <= last and first <= own[1] for first, last in spans)}
-        return [part for part, own in bounds.items() if own in wanted]
+        @cache
+        def overlaps(start: float, end: float) -> bool:
+            return any(start <= last and first <= end for first, last in spans)
+
+        return [part for part in self._parts() if overlaps(*self._span(part))]
 
     def _periods_under(self, name: str) -> list[str]:
         return [f"{name}/{entry}" for entry in self._folder.names(name) if entry.startswith("period=")]

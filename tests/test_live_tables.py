@@ -108,7 +108,9 @@ def test_a_late_read_corrects_the_changes_after_it(spark, tmp_path):
     assert changes_after(read("a", 2, "B")) == [(at(7), "C", None)]
 
 
-@pytest.mark.parametrize("start", [start_zone_traffic, start_read_sessions, start_settled_zones, start_confirmed_arrivals])
+@pytest.mark.parametrize(
+    "start", [start_zone_traffic, start_read_sessions, start_settled_zones, start_confirmed_arrivals]
+)
 def test_a_small_batch_neither_reads_nor_rewrites_the_distant_past(spark, tmp_path, start):
     data, folder = Dataset(spark, str(tmp_path)), tmp_path / "stream"
 

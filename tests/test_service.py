@@ -145,7 +145,7 @@ def test_the_service_runs_on_the_plain_tables_that_a_site_already_has(spark, ado
         assert all(spark.read.jdbc(database.url, name).columns == list(TABLES[name]) for name in names)
 
 
-def test_later_refreshes_move_counts_and_survive_a_crash_between_master_and_inventory(spark, fresh, tmp_path, monkeypatch):
+def test_later_refreshes_move_counts_and_survive_a_crash_after_the_master(spark, fresh, tmp_path, monkeypatch):
     moves = [("a", 0, "A"), ("b", 1, "A"), ("a", 130, "B"), ("b", 250, "B"), ("a", 370, "C")]
     deliver(tmp_path / "item", [message(t, t, tag, t, toZone=zone) for tag, t, zone in moves], schemas.MESSAGE)
     site = Installation(spark, replace(fresh, feeds={ITEM: fresh.feeds[ITEM]}, sinks=Sinks.only("history")))

@@ -248,7 +248,8 @@ def test_more_spans_than_a_scan_is_given_lose_no_row(spark):
 def test_a_table_that_a_site_already_has_is_used_as_it_is(spark, database, rows, text_type):
     name = f"existing_{text_type[:4].lower()}"
     execute(spark, database, f"CREATE TABLE {name} (tag {text_type} NOT NULL, value DOUBLE, time TIMESTAMP)")
-    execute(spark, database, f"INSERT INTO {name} VALUES ('a', 1, '2020-01-01 00:00:00'), ('a ', 2, NULL), ('A', 3, NULL)")
+    values = "('a', 1, '2020-01-01 00:00:00'), ('a ', 2, NULL), ('A', 3, NULL)"
+    execute(spark, database, f"INSERT INTO {name} VALUES {values}")
     table = DatabaseTable(spark, database, name, SPEC)
     assert content(table) == [("A", 3), ("a", 1), ("a ", 2)]
     table.upsert(rows(**{"a ": math.inf}))
