@@ -30,7 +30,7 @@ SPECS = {
     "item_staging": _events(ITEM, staging=True),
     "threshold_history": _events(THRESHOLD),
     "threshold_staging": _events(THRESHOLD, staging=True),
-    "smoothed_history": TableSpec(schemas.SMOOTHED, (TAG, "calc_time"), "calc_time", period=DAY),
+    "smoothed_history": TableSpec(schemas.SMOOTHED, (TAG, "calc_time"), "calc_time", period=DAY, order=(TAG,)),
     "tag_master": TableSpec(schemas.TAG_MASTER | ORIGIN, (TAG,)),
     "inventory": TableSpec(schemas.INVENTORY | COUNT_HISTORY, tuple(schemas.CELL), "last_updt_time"),
     "catalog": TableSpec(schemas.CATALOG, ("upc_nbr",)),

@@ -217,7 +217,7 @@ class ParquetTable(Table):
         if self._period:
             dated = stored.withColumn("period", period_no(self.spec.time, timedelta(microseconds=self._period)))
             # Rebalancing gives a small period one file, and spreads a large one over tasks.
-            ordered = dated.hint("rebalance", "period").sortWithinPartitions("period", *self.spec.key)
+            ordered = dated.hint("rebalance", "period").sortWithinPartitions("period", *self.spec.order, self.spec.time)
             writer = ordered.write.partitionBy("period")
         try:
             writer.parquet(self._folder.path_of(name))

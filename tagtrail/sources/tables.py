@@ -17,7 +17,8 @@ class TableSpec:
     """A table's columns, the `key` that identifies its rows, and the `time` column that retention looks at.
 
     A `staging` table is refilled from elsewhere before each use, so its writes need not be atomic. With a `period`,
-    a table in files is partitioned by its time; to be upserted, it must have that time in its key.
+    a table in files is partitioned by its time; to be upserted, it must have that time in its key. Its files are
+    sorted by `order` and then by time, so that readers can skip most of them.
     """
 
     schema: Schema
@@ -25,6 +26,7 @@ class TableSpec:
     time: str | None = None
     staging: bool = False
     period: timedelta | None = None
+    order: tuple[str, ...] = ()
 
 
 class Receipt(NamedTuple):
