@@ -1,17 +1,17 @@
 """Finding and masking credentials in documents, through a trigram index."""
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tagtrail.llm.batches import kept_columns, map_batches, named
-from tagtrail.llm.trigrams import build_index, candidates, trigram_query, trigrams_of
+from tagtrail.llm.trigrams import candidates, index_segments, trigram_query, trigrams_of
 
 
 @dataclass(frozen=True)
@@ -56,10 +56,14 @@ _SPANS = "secrets array<struct<kind string, start bigint, end bigint>>"
 def find_secrets(
     docs: DataFrame, rules: Sequence[Rule] = RULES, keep: Sequence[str] | None = None, mask: str | None = None
 ) -> DataFrame:
-    """Index documents for just the trigrams that `rules` need, and search that index; see `search_index`."""
+    """Index documents for just the trigrams that `rules` need, and search that index; see `search_index`.
+
+    Each segment is searched as soon as it is built, so its texts cross into Python only once.
+    """
     needed = set().union(*(trigrams_of(trigram_query(rule.pattern)) for rule in rules))
     indexed = docs if keep is None else docs.select(*map(named, dict.fromkeys([*keep, "text"])))
-    return search_index(build_index(indexed, needed), rules, keep, mask)
+    search, result = _searcher(indexed.schema, rules, keep, mask)
+    return map_batches(indexed, lambda batches: search(index_segments(batches, needed)), result)
 
 
 def search_index(
@@ -74,28 +78,33 @@ def search_index(
     Each row gives one row, repeated or not, with the columns in `keep` (by default all) unless an added one replaces
     them. A null or empty text has no secrets and stays as it is. Long texts are searched whole.
     """
-    document = index.schema["documents"].dataType.elementType
+    return map_batches(index, *_searcher(index.schema["documents"].dataType.elementType, rules, keep, mask))
+
+
+def _searcher(
+    document: StructType, rules: Sequence[Rule], keep: Sequence[str] | None, mask: str | None
+) -> tuple[Callable[[Iterator], Iterator], StructType]:
+    """Return the function that searches a task's segments, and the schema of its result."""
     added = StructType.fromDDL(_SPANS if mask is None else f"{_SPANS}, masked_text string")
     kinds = to_arrow_schema(added).types
     kept = kept_columns(document.names if keep is None else keep, added)
+    queries = [trigram_query(rule.pattern) for rule in rules]
 
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for segments in batches:
-            for rows, places in zip(segments["documents"], segments["places"], strict=True):
-                raw = rows.values.field("text").cast(pa.binary()).to_pylist()
-                texts = [text and text.decode(errors="replace") for text in raw]
-                found = _matches(texts, rules, places.as_py())
-                values = [pa.array([[(rule.kind, *match.span()) for rule, match in each] for each in found], kinds[0])]
-                if mask is not None:
-                    values.append(pa.array([_masked(*pair, mask) for pair in zip(texts, found, strict=True)], kinds[1]))
-                yield pa.record_batch([*map(rows.values.field, kept), *values], names=[*kept, *added.names])
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for segment in (row for batch in batches for row in batch.to_struct_array()):
+            rows = segment["documents"].values
+            texts = [text and text.decode(errors="replace") for text in rows.field("text").cast(pa.binary()).tolist()]
+            found = _matches(texts, rules, [candidates(segment, query) for query in queries])
+            values = [pa.array([[(rule.kind, *match.span()) for rule, match in each] for each in found], kinds[0])]
+            if mask is not None:
+                values.append(pa.array([_masked(*pair, mask) for pair in zip(texts, found, strict=True)], kinds[1]))
+            yield pa.record_batch([*map(rows.field, kept), *values], names=[*kept, *added.names])
 
-    places = F.array(*(candidates(trigram_query(rule.pattern)) for rule in rules))
-    result = StructType([*(document[name] for name in kept), *added.fields])
-    return map_batches(index.select("documents", places.alias("places")), verify, result)
+    return search, StructType([*(document[name] for name in kept), *added.fields])
 
 
-def _matches(texts: list, rules: Sequence[Rule], places: list[list[int]]) -> list[list[tuple[Rule, re.Match]]]:
+def _matches(texts: list, rules: Sequence[Rule], places: list[np.ndarray]) -> list[list[tuple[Rule, re.Match]]]:
+    """Verify each rule on its candidates, and return each text's matches in order."""
     found = [[] for _ in texts]
     for rule, selected in zip(rules, places, strict=True):
         pattern = re.compile(rule.pattern, re.ASCII)

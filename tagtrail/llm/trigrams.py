@@ -13,8 +13,7 @@ from re import _parser as regex_syntax
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, StructType
 
 from tagtrail.llm.batches import chunks, flat_values, map_batches
@@ -35,39 +34,43 @@ def build_index(docs: DataFrame, trigrams: Collection[int] | None = None) -> Dat
     A segment has `documents` (the rows), `postings` (for each trigram, the places of the documents that hold it)
     and `complete`. Given `trigrams`, only those are posted, and a query for any other matches every document.
     """
-    wanted = None if trigrams is None else np.array(sorted(trigrams), np.int64)
-
-    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        is_wanted = np.zeros(1 << 24, bool)
-        is_wanted[slice(None) if wanted is None else wanted] = True
-        for chunk in chunks(batches, "text"):
-            codes, places = _postings(chunk["text"], is_wanted)
-            keys = np.unique(codes) if wanted is None else wanted
-            lists = pa.ListArray.from_arrays(np.append(np.searchsorted(codes, keys), len(codes)), places)
-            yield pa.record_batch(
-                {
-                    "postings": pa.MapArray.from_arrays([0, len(keys)], pa.array(keys, pa.int32()), lists),
-                    "complete": [wanted is None],
-                    "documents": pa.ListArray.from_arrays([0, chunk.num_rows], chunk.to_struct_array()),
-                }
-            )
-
     segment = StructType.fromDDL("postings map<int, array<int>>, complete boolean")
-    return map_batches(docs, index, segment.add("documents", ArrayType(docs.schema)))
+    schema = segment.add("documents", ArrayType(docs.schema))
+    return map_batches(docs, lambda batches: index_segments(batches, trigrams), schema)
 
 
-def candidates(query: Query) -> Column:
+def index_segments(batches: Iterator[pa.RecordBatch], trigrams: Collection[int] | None) -> Iterator[pa.RecordBatch]:
+    """Turn one task's documents into the segments of `build_index`."""
+    wanted = None if trigrams is None else np.array(sorted(trigrams), np.int64)
+    is_wanted = np.zeros(1 << 24, bool)
+    is_wanted[slice(None) if wanted is None else wanted] = True
+    for chunk in chunks(batches, "text"):
+        codes, places = _postings(chunk["text"], is_wanted)
+        keys = np.unique(codes) if wanted is None else wanted
+        lists = pa.ListArray.from_arrays(np.append(np.searchsorted(codes, keys), len(codes)), places)
+        yield pa.record_batch(
+            {
+                "postings": pa.MapArray.from_arrays([0, len(keys)], pa.array(keys, pa.int32()), lists),
+                "complete": [wanted is None],
+                "documents": pa.ListArray.from_arrays([0, chunk.num_rows], chunk.to_struct_array()),
+            }
+        )
+
+
+def candidates(segment: pa.StructScalar, query: Query) -> np.ndarray:
     """Intersect and unite a segment's postings into the places of the documents that satisfy a query."""
-    everything = "sequence(0, size(documents) - 1)"
+    keys, lists = segment["postings"].values.flatten()
+    everything = np.arange(len(segment["documents"]))
+    if_unlisted = everything[:0] if segment["complete"].as_py() else everything
 
-    def places(part: Query) -> str:
+    def places(part: Query) -> np.ndarray:
         if isinstance(part, int):
-            return f"coalesce(postings[{part}], if(complete, array(), {everything}))"
-        merge = "array_intersect" if part[0] == AND else "array_union"
-        operands = [places(each) for each in part[1]] or [everything]
-        return reduce(lambda left, right: f"{merge}({left}, {right})", operands)
+            entry = keys.index(part).as_py()
+            return lists[entry].values.to_numpy() if entry >= 0 else if_unlisted
+        shortest_first = sorted(map(places, part[1]), key=len) or [everything]
+        return reduce(np.intersect1d if part[0] == AND else np.union1d, shortest_first)
 
-    return F.expr(places(query))
+    return places(query)
 
 
 def trigram_query(pattern: str) -> Query:

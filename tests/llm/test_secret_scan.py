@@ -96,7 +96,8 @@ def test_no_match_escapes_its_query(pattern, texts):
 
 def test_postings_narrow_the_candidates(spark):
     index = build_index(documents(spark, ["aki", "kia", "KIA AKI", "ak", "ia", None]).coalesce(1))
-    assert index.select(candidates(trigram_query("AKIA.+"))).first()[0] == [2]
+    (segment,) = index.toArrow().to_struct_array()
+    assert candidates(segment, trigram_query("AKIA.+")).tolist() == [2]
 
 
 @pytest.mark.parametrize("trigrams", [None, trigrams_of(trigram_query("unrelated"))], ids=["whole", "partial"])
