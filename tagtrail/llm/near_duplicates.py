@@ -192,17 +192,21 @@ def _seats_across_tiles(unsettled: DataFrame, block_bytes: int, space: Workspace
     group = F.xxhash64("solid", F.when(F.col("solid"), F.col("component")).otherwise(F.col("family")))
     members = space.save(_in_blocks(members.withColumn("group", group), "group", block_bytes))
     posted = members.withColumn("token", F.explode("tokens"))
-    hosts = posted.groupBy("token", F.col("group").alias("host"), F.col("n_blocks").alias("host_blocks")).agg(
-        (_differs("component") & _differs("tile")).alias("meets_itself")
+    hosts = (
+        posted.groupBy("token", "group", "n_blocks")
+        .agg((_differs("component") & _differs("tile")).alias("meets_itself"))
+        .groupBy("token")
+        .agg(F.sort_array(F.collect_list(F.struct("group", "n_blocks", "meets_itself"))).alias("hosts"))
     )
+    met = F.filter(F.flatten(F.collect_set("hosts")), lambda host: (host.group != F.col("group")) | host.meets_itself)
     visits = (
-        posted.join(hosts, "token")
-        .where((F.col("group") != F.col("host")) | F.col("meets_itself"))
-        .select("doc_id", "component", "tile", "group", "block", "host", "host_blocks")
-        .distinct()
-        .withColumn("host_block", F.explode(F.sequence(F.lit(0), F.col("host_blocks") - 1)))
+        join_summary(posted, hosts, ["token"])
+        .groupBy("doc_id", "component", "tile", "group", "block")
+        .agg(F.array_distinct(F.transform(met, lambda host: host.dropFields("meets_itself"))).alias("hosts"))
+        .withColumn("host", F.explode("hosts"))
+        .withColumn("host_block", F.explode(F.sequence(F.lit(0), F.col("host.n_blocks") - 1)))
     )
-    own, other = F.xxhash64("group", "block"), F.xxhash64("host", "host_block")
+    own, other = F.xxhash64("group", "block"), F.xxhash64("host.group", "host_block")
     tile = F.xxhash64(F.least(own, other), F.greatest(own, other))
     side = F.xxhash64(tile, F.when(own == other, F.col("tile")).otherwise(own))
     return visits.select("doc_id", "component", side.alias("side"), tile.alias("tile"))
