@@ -142,7 +142,7 @@ def _components(
     # A family's leader joins each of its tiles, and so connects them.
     seats = members.select(F.explode(F.array("doc_id", "family")).alias("doc_id"), "tile").distinct()
     seats = seats.withColumns({"component": F.col("doc_id"), "side": F.col("doc_id")})
-    components = connected_components(_links(seats, needed, similarity))
+    components = connected_components(space.save(_links(seats, needed, similarity)))
 
     labelled = members.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     labelled = labelled.select("doc_id", "weight", "family", "tile", F.coalesce("root", "doc_id").alias("component"))
@@ -150,7 +150,7 @@ def _components(
     if unsettled.isEmpty():
         return components
     seats = _seats_across_tiles(unsettled, block_bytes, space)
-    return connected_components(components.unionByName(_links(seats, needed, similarity)))
+    return connected_components(components.unionByName(space.save(_links(seats, needed, similarity))))
 
 
 def _families(prefixes: DataFrame) -> DataFrame:
