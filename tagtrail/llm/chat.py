@@ -85,8 +85,8 @@ def _whole_views(rows: DataFrame) -> DataFrame:
 
 def _views_in_parts(rows: DataFrame, messages_per_part: int, space: Workspace) -> DataFrame:
     # Numbering the copies of a row lets a flood of one message be cut into ranges too.
-    copies = rows.groupBy(*rows.columns).count().withColumn("count", F.explode(F.sequence(F.lit(1), "count")))
-    ordered = numbered(copies, ["conv_id", *_ORDER, "count"], space)
+    copies = space.save(rows.withColumn("copy", F.monotonically_increasing_id()))
+    ordered = numbered(copies, ["conv_id", *_ORDER, "copy"], space)
     counted = with_group_totals(ordered, ["conv_id"], F.min("position").alias("first"))
     part = F.floor((F.col("position") - F.col("first")) / messages_per_part).cast("int")
     dialogues = counted.groupBy("conv_id", part.alias("part")).agg(_dialogue())

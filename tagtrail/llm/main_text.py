@@ -90,7 +90,7 @@ def _match(own: Pattern, known: Pattern, template_pages: float, in_article: bool
 def _is_furniture(part: Pattern) -> bool:
     """Tell whether an element is marked as furniture, unless it plainly wraps the article."""
     tag, *words = part.label.split(".")
-    if tag not in _FURNITURE_TAGS and _FURNITURE_WORDS.isdisjoint(words):
+    if part.is_group or (tag not in _FURNITURE_TAGS and _FURNITURE_WORDS.isdisjoint(words)):
         return False
     if tag in _FURNITURE_TAGS and tag not in _CONTAINERS:
         return True

@@ -12,6 +12,8 @@ from tagtrail.sources.files import Folder
 
 MAX_BROADCAST_ROWS = 1_000_000
 
+_SMALL_BYTES_PER_CORE = 8 << 20
+
 # `monotonically_increasing_id` counts a partition's rows in its low bits, and puts the partition above them.
 _ROW_BITS = 33
 
@@ -39,10 +41,11 @@ class Workspace:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table of a data folder. One with fewer splits than there are cores is dealt out over all of them."""
-    rows = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
-    cores = spark.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+    """Read a table of a data folder. A small one with fewer files than there are cores is dealt out over them all."""
+    folder, cores = Folder(spark, data_dir), spark.sparkContext.defaultParallelism
+    rows = spark.read.parquet(folder.path_of(f"{name}.parquet"))
+    is_small = folder.size(f"{name}.parquet") <= cores * _SMALL_BYTES_PER_CORE
+    return rows.repartition(cores) if is_small and len(rows.inputFiles()) < cores else rows
 
 
 def broadcast_if_few(keys: DataFrame) -> DataFrame:

@@ -31,8 +31,10 @@ PROBES = (
 WORDS_PER_CALL = 8192
 _WORDS_PER_LINE = 64
 
-_IS_LETTER, _IS_MARK = np.zeros((2, 256), bool)
-_IS_LETTER[list(ascii_letters.encode())] = _IS_MARK[list(b".,!?")] = True
+_IS_LETTER = np.isin(np.arange(256), list(ascii_letters.encode()))
+_IS_MARK = np.isin(np.arange(256), list(b".,!?"))
+# Not white space, nor a byte of the marker that SentencePiece treats like a space.
+_IS_VISIBLE = ~np.isin(np.arange(256), [*range(0x21), *"▁".encode()])
 
 
 class Cutting(NamedTuple):
@@ -84,7 +86,8 @@ class TextEncoder:
         data, bounds = flat_values(texts.fill_null(b""))
         is_start = np.zeros(len(data), bool)
         if self._cutting.at_spaces:
-            is_start[1:-1] = (data[1:-1] == 0x20) & (data[:-2] > 0x20) & (data[2:] > 0x20)
+            spaces = np.flatnonzero(data[:-1] == ord(" "))
+            is_start[spaces] = _IS_VISIBLE[data[spaces - 1]] & _IS_VISIBLE[data[spaces + 1]]
             is_start[bounds[bounds > 0] - 1] = False
         if self._cutting.at_marks:
             marks = np.flatnonzero(_IS_MARK.take(data))

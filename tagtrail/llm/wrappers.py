@@ -46,6 +46,16 @@ class Pattern:
         """Tell whether this is a text that differs between pages."""
         return self.digest == _VARIES
 
+    @property
+    def is_group(self) -> bool:
+        """Tell whether this is a run of several parts rather than one element."""
+        return self.label.startswith("(")
+
+    @property
+    def opening(self) -> tuple[str, ...]:
+        """Its label and that of its first child, which tells apart elements that only share a tag."""
+        return self.label, *(child.label for child in self.children[:1])
+
     def walk(self) -> Iterator["Pattern"]:
         """Yield this pattern and all below it."""
         pending = [self]
@@ -58,7 +68,7 @@ class Pattern:
         inner = "".join(child.expression() for child in self.children)
         if self.label == TEXT:
             inner = "#slot" if self.is_slot else TEXT
-        elif not self.label.startswith("("):
+        elif not self.is_group:
             inner = f"<{self.label}>{inner}</>"
         suffix = ("", "?", "+", "*")[self.optional + 2 * self.repeated]
         return f"({inner}){suffix}" if suffix else inner
@@ -94,18 +104,19 @@ def page_pattern(root: Block) -> Pattern:
     return pattern
 
 
-def align(known: list[Pattern], seen: list[Pattern]) -> list[tuple[Pattern | None, Pattern | None]]:
-    """Pair the patterns of two sequences that have equal labels, in order. A mismatch is paired with None."""
-    left, right = [part.label for part in known], [part.label for part in seen]
+def align(
+    known: list[Pattern], seen: list[Pattern], by: tuple[str, ...] = ("opening", "label")
+) -> list[tuple[Pattern | None, Pattern | None]]:
+    """Pair the patterns of two sequences in order: by opening, and between those by label. A mismatch gets None."""
+    if not (by and known and seen):
+        return [*((part, None) for part in known), *((None, part) for part in seen)]
+    left, right = ([getattr(part, by[0]) for part in parts] for parts in (known, seen))
     if left == right:
         return list(zip(known, seen, strict=True))
     pairs = []
     for change, start, end, other_start, other_end in SequenceMatcher(None, left, right).get_opcodes():
         own, other = known[start:end], seen[other_start:other_end]
-        if change == "equal":
-            pairs += zip(own, other, strict=True)
-        else:
-            pairs += [*((part, None) for part in own), *((None, part) for part in other)]
+        pairs += zip(own, other, strict=True) if change == "equal" else align(own, other, by[1:])
     return pairs
 
 
@@ -135,7 +146,7 @@ def generalise(wrapper: Pattern, sample: Pattern, grow: bool = True) -> None:
 
 def grouped_like(parts: list[Pattern], model: list[Pattern]) -> list[Pattern]:
     """Wrap each run of `parts` that is a single turn of one of the groups in `model`, so that the two align."""
-    groups = {part.label for part in model if part.label.startswith("(")}
+    groups = {part.label for part in model if part.is_group}
     if not groups:
         return parts
     result, at = [], 0
@@ -152,7 +163,7 @@ def _fold_repeats(parts: list[Pattern]) -> list[Pattern]:
     for width in range(1, _LONGEST_GROUP + 1):
         if len(parts) < 2 * width:
             break
-        labels, folded, at = [part.label for part in parts], [], 0
+        labels, folded, at = [part.opening for part in parts], [], 0
         while at < len(parts):
             unit, end = _group(parts[at : at + width]), at + width
             while labels[end : end + width] == labels[at : at + width]:

@@ -30,6 +30,8 @@ SINGLE_PAGES = {
     "<form><div class='with-sidebar'><main><p>Body</main><div id=sideBar2 class=sidebar>no</div></div></form>": "Body",
     "<article><ul><li>a<li>b<ul><li>c</ul></ul><table><tr><td>d<td>e<tr><td>f</table></article>": "a b c d e f",
     "<article><h2>1</h2><p>2<p>3<h2>4</h2><p>5<div hidden>no</div><pre>6</pre></article>": "1 2 3 4 5 6",
+    "<article>" + "<p>yes<div class='ad box'>no</div>" * 3: "yes yes yes",
+    "<div>Site</div><div><h1>Head</h1><p>Body</div><div>Imprint</div>": "Head Body",
     "<div>" * 5000 + "deep": "deep",
     "<article>" + "<p>para" * 50_000: " ".join(["para"] * 50_000),
 }

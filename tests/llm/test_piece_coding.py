@@ -69,12 +69,17 @@ def test_other_kinds_of_model_are_rebuilt_too(spark, proto, tmp_path, kind):
     changed = {"unigram": as_unigram(proto), "trimming": proto + TRIMMING, "no prefix": proto + WITHOUT_PREFIX}[kind]
     (tmp_path / "changed.model").write_bytes(changed)
     codec, original = load_codec(str(tmp_path / "changed.model")), SentencePieceProcessor(model_proto=changed)
-    texts = [*TEXTS[:12], " ".join(prose(random.Random(5), 20))]
+    texts = [*TEXTS[:12], "a▁ b ▁c", " ".join(prose(random.Random(5), 20))]
     rows = by_id(decode_pieces(encode_pieces(documents(spark, texts), codec), codec))
     expected = [(ids, original.decode(ids)) for ids in original.encode(texts)]
     assert [(rows[no]["token_ids"], rows[no]["text"]) for no in range(len(texts))] == expected
 
 
+def test_a_marker_in_the_text_merges_with_the_spaces_beside_it(spark, codec, proto):
+    (row,) = records(encode_pieces(documents(spark, ["a▁ 語 ▁語"]), codec))
+    assert row["token_ids"] == SentencePieceProcessor(model_proto=proto).encode(row["text"])
+
+
 def test_verification_notices_a_faulty_back_end_and_a_lossy_text(spark, codec):
     faulty = json.loads(codec.definition)
     faulty["model"]["merges"] = [pair for pair in faulty["model"]["merges"] if "".join(pair) != "▁world"]
