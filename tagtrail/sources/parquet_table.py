@@ -106,12 +106,14 @@ class ParquetTable(Table):
         limit = micros(before - EPOCH)
         with self._rewriting:
             parts = self._parts_in([(-math.inf, limit - 1)])
-            over = [part for part in parts if received_before is None and self._span(part)[1] < limit]
-            stale = [part for part in parts if part not in over]
-            if not any(map(_is_upsert, stale)):
-                stale = self._holding(stale, lambda rows: rows.where(expired))
-            if over or stale:
-                self._commit(self._write(self._merged(stale).where(kept), _ADDED) if stale else [], [*over, *stale])
+            over = [part for part in parts if self._span(part)[1] < limit]
+            mixed = [part for part in parts if part not in over]
+            if not any(map(_is_upsert, mixed)):
+                mixed = self._holding(mixed, lambda rows: rows.where(expired))
+            # Periods that are over go without being read, unless they may hold rows that are still waiting.
+            sifted = mixed if received_before is None else [*over, *mixed]
+            if over or mixed:
+                self._commit(self._write(self._merged(sifted).where(kept), _ADDED) if sifted else [], [*over, *mixed])
 
     def close(self) -> None:
         self._release(grace=timedelta(0))
