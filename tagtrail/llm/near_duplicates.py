@@ -13,6 +13,7 @@ Pairs of documents never become rows: a tile returns only the links that connect
 """
 
 from collections.abc import Iterator
+from math import ceil
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -186,10 +187,13 @@ def _unsettled(labelled: DataFrame) -> DataFrame:
 def _seats_across_tiles(unsettled: DataFrame, block_bytes: int, space: Workspace) -> DataFrame:
     """Send each document to one tile for every block of every group with which it shares an unsettled list.
 
-    A large component is a group whose blocks need not meet each other. What remains of a family is another group.
+    A large component is a group whose blocks need not meet each other. What remains of the families is dealt
+    into groups of about a block each, so that a document does not travel once for every small family that it meets.
     """
+    n_groups = ceil(unsettled.agg(F.sum("weight")).first()[0] / block_bytes)
     members = with_group_totals(unsettled, ["component"], (2 * F.sum("weight") > block_bytes).alias("solid"))
-    group = F.xxhash64("solid", F.when(F.col("solid"), F.col("component")).otherwise(F.col("family")))
+    dealt = F.pmod(F.xxhash64("family"), F.lit(n_groups))
+    group = F.xxhash64("solid", F.when(F.col("solid"), F.col("component")).otherwise(dealt))
     members = space.save(_in_blocks(members.withColumn("group", group), "group", block_bytes))
     posted = members.withColumn("token", F.explode("tokens"))
     hosts = (
