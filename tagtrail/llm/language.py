@@ -4,6 +4,7 @@ Each language has several centroids, found by spherical k-means, so that its scr
 not share one. A text far from every centroid is rejected: it is in none of the learned languages.
 """
 
+import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
@@ -28,6 +29,10 @@ _LONGEST_GRAM = 3
 _K_MEANS_PASSES = 8
 _CHUNK_BYTES = 1 << 17
 
+# An ASCII word with a digit or an at sign in it: a key, an address or a number, which is in no language.
+_CODE_MARK = re.compile("[0-9@]")
+_CODE = re.compile(r"(?<!\S)(?=\S*[0-9@])[!-~]++(?!\S)")
+
 # A prime near 2**32 divided by the golden ratio, for multiplicative hashing.
 _HASH_MULTIPLIER = np.uint32(2654435761)
 
@@ -78,7 +83,7 @@ def fit_languages(docs: DataFrame, examples_per_language: int = 1000, centroids_
 
 
 def identify_languages(
-    docs: DataFrame, model: LanguageModel, min_closeness: float = 0.3, keep: Sequence[str] | None = None
+    docs: DataFrame, model: LanguageModel, min_closeness: float = 0.25, keep: Sequence[str] | None = None
 ) -> DataFrame:
     """Add `lang_pred`, the language of the centroid nearest to the whole `text`, `score`, its cosine, and `rejected`.
 
@@ -124,13 +129,19 @@ def _prepare_counting():
     return count
 
 
+def _without_codes(text: str) -> str:
+    """Leave out keys and addresses, which would drown a short text, unless they hold its only letters."""
+    words = _CODE.sub("", text) if _CODE_MARK.search(text) else text
+    return words if any(map(str.isalpha, words)) else text
+
+
 def _count_grams(texts: pa.Array, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Return the distinct hashed n-grams of each text, their counts, and the bounds of each text among them.
 
     N-grams are taken from lower-cased runs of letters, with a boundary mark at either end.
     """
     raw = texts.cast(pa.binary()).fill_null(b"").to_pylist()
-    padded = [f" {text.decode(errors='replace').lower()} " for text in raw]
+    padded = [f" {_without_codes(text.decode(errors='replace')).lower()} " for text in raw]
     points = letters.take(np.frombuffer("".join(padded).encode("utf-32-le"), "<u4"))
     text_keys = np.arange(len(padded) + 1, dtype=np.uint32) << _FEATURE_BITS
     owner = np.repeat(text_keys[:-1], [len(text) for text in padded])

@@ -44,6 +44,8 @@ def test_texts_go_to_the_nearest_language_or_are_rejected(spark, model):
     verdicts = {
         text(chance, SOFT): ("soft", False),
         text(chance, SOFT, 2).upper(): ("soft", False),
+        # The key and the address are made up for the test.
+        text(chance, SOFT, 3) + " XQJ7WDYFBCXQHJWDYFBC qjxwdy@example.com": ("soft", False),
         text(chance, HARD): ("hard", False),
         text(chance, HARD_CYRILLIC): ("hard", False),
         # Most of a long text decides, not its start.
@@ -52,7 +54,7 @@ def test_texts_go_to_the_nearest_language_or_are_rejected(spark, model):
         "": ("und", True),
         "12 + 3 = ½ 😀 _": ("und", True),
     }
-    foreign = [text(chance, "αβ γα δε ζω θη"), "語", text(chance, "xi xo qy jq wy dj")]
+    foreign = [text(chance, "αβ γα δε ζω θη"), "語", "xq7jy", text(chance, "xi xo qy jq wy dj")]
     rows = by_id(identify_languages(documents(spark, [*verdicts, *foreign]), model, keep=["doc_id"]))
     found = [(rows[no]["lang_pred"], rows[no]["rejected"]) for no in sorted(rows)]
     assert found[: len(verdicts)] == list(verdicts.values())
