@@ -3,6 +3,7 @@
 import math
 from collections.abc import Sequence
 from datetime import UTC, datetime, timedelta
+from itertools import accumulate
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -91,7 +92,8 @@ def not_before(time: str, limit: datetime) -> Column:
 
 
 def within(time: str, spans: Sequence[Span]) -> Column:
-    """Return a filter that keeps at least the times in these ascending spans, and that a scan can skip data by."""
+    """Return a filter that keeps at least the times in these spans, and that a scan can skip data by."""
+    spans = list(accumulate(sorted(spans), lambda before, span: (span[0], max(before[1], span[1]))))
     widest_gaps = sorted(range(1, len(spans)), key=lambda no: spans[no - 1][1] - spans[no][0])[: _MAX_RANGES - 1]
     starts = sorted([0, *(no for no in widest_gaps if spans[no - 1][1] < spans[no][0])]) if spans else []
     ranges = []

@@ -14,6 +14,7 @@ from tagtrail.operators.master import ORIGIN
 from tagtrail.settings import Settings
 from tagtrail.sources.csv_files import CsvExport
 from tagtrail.sources.database import DatabaseTable
+from tagtrail.sources.files import Journal
 from tagtrail.sources.inputs import read_item_file
 from tagtrail.sources.parquet_table import ParquetTable
 from tagtrail.sources.tables import Table, TableSpec
@@ -50,6 +51,7 @@ class Installation:
         self.spark = spark
         self.settings = settings
         self._tables: dict[str, Table] = {}
+        self._journals: dict[str, Journal] = {}
         self._opening = threading.Lock()
 
     def table(self, role: str) -> Table:
@@ -101,6 +103,13 @@ class Installation:
         """Return where the stream or job of this name records its progress."""
         return f"{self.settings.home}/checkpoints/{name}"
 
+    def journal(self, name: str) -> Journal:
+        """Return the small document in which a job keeps its progress. It is None until first saved."""
+        with self._opening:
+            if name not in self._journals:
+                self._journals[name] = Journal(self.spark, self.checkpoint_folder(name), None)
+            return self._journals[name]
+
     def item_file(self) -> DataFrame:
         """Read the list of custom product codes afresh, so that edits to it need no restart."""
         return read_item_file(self.spark, self.settings.item_file)

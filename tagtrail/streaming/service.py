@@ -18,7 +18,6 @@ from tagtrail.installation import Installation
 from tagtrail.operators.master import best_sightings
 from tagtrail.operators.sightings import item_sightings, threshold_sightings
 from tagtrail.session import concurrently
-from tagtrail.sources.files import Journal
 from tagtrail.streaming.ingest import Batch, start_ingest
 
 log = logging.getLogger(__name__)
@@ -61,9 +60,9 @@ class TrackingService:
         self._periods = site.settings.periods
         self._clock = clock
         self._stopping = threading.Event()
-        self._journal = Journal(site.spark, site.checkpoint_folder("refreshes"), Progress()._asdict())
+        self._journal = site.journal("refreshes")
         saved = self._journal.read()
-        self._progress = Progress(saved["due"], saved["last"])
+        self._progress = Progress(saved["due"], saved["last"]) if saved else Progress()
         self._counts_are_current = False
         # The streams and the refreshes share the queue, the progress and the following, under this lock.
         self._handover = threading.Lock()

@@ -89,6 +89,14 @@ def test_no_sink_loses_or_doubles_rows_across_cuts_and_a_crash(spark, adopting,
         assert_same_rows(history, stated(awkward_dir, f"ingest_{feed.name}_feed"))
 
 
+def test_a_batch_that_comes_in_two_halves_is_smoothed_as_one(spark, fresh, tmp_path):
+    site = Installation(spark, replace(fresh, sinks=Sinks.only("history", "smoothing")))
+    for half in (message(1, 1, "a", -200_000, toX=10), message(2, 2, "a", 2, toX=30)):
+        deliver(tmp_path / "item", [half], schemas.MESSAGE)
+        catch_up(site)
+    assert tuples(site.table("smoothed_history").read(), "calc_time", "tox_ma") == [(at(25), 20)]
+
+
 def test_a_service_that_is_stopped_and_crashes_ends_where_an_unbroken_one_does(
     spark, adopting, deliver_between, awkward_dir, monkeypatch
 ):
