@@ -60,8 +60,10 @@ def _with_members(messages: DataFrame, feed: Feed) -> DataFrame:
     members = ", ".join(f"{field.json_member}: string" for field in feed.fields)
     schema = f"{_MARKER} array<struct<{members}>>, corrupt string"
     wrapped = F.concat(F.lit(f'{{"{_MARKER}":['), _with_numbers_quoted(feed), F.lit(f',{{"epc":"{_MARKER}"}}]}}'))
+    found = F.col("_envelope")[_MARKER]
+    intact = F.col("_envelope.corrupt").isNull() & (F.size(found) == 2) & (F.get(found, 1)["epc"] == _MARKER)
     return with_computed_once(messages, "_envelope", F.from_json(wrapped, schema, _STRICT_JSON)).select(
-        *messages.columns, _unwrapped(feed).alias("_members")
+        *messages.columns, F.when(intact, F.get(found, 0)).alias("_members")
     )
 
 
@@ -72,25 +74,23 @@ def _with_numbers_quoted(feed: Feed) -> Column:
     body = F.col("body")
     # An escaped letter could hide a member's name from the pattern.
     at_risk = body.contains(r"\u00") | body.rlike(rf'"(?:{texts})"\s*+:\s*+(?:[\[{{]|-0|-?\d++[.eE])')
-    return F.when(at_risk, F.regexp_replace(body, _BARE_NUMBER, f'$1"{_MARKER}$2"')).otherwise(body)
-
-
-@cache
-def _unwrapped(feed: Feed) -> Column:
-    found = F.col("_envelope")[_MARKER]
-    intact = F.col("_envelope.corrupt").isNull() & (F.size(found) == 2) & (F.get(found, 1)["epc"] == _MARKER)
+    return F.when(at_risk, F.regexp_replace(body, _BARE_NUMBER, f'$1"{_MARKER}$2{_MARKER}"')).otherwise(body)
 
-    def as_written(member: Column) -> Column:
-        unquoted = F.regexp_replace(member, rf'"{_MARKER}([^"]*)"|\A{_MARKER}', "$1")
-        return F.when(member.contains(_MARKER), unquoted).otherwise(member)
 
-    body, names = F.get(found, 0), [field.json_member for field in feed.fields]
-    return F.when(intact & body.isNotNull(), F.struct(*(as_written(body[name]).alias(name) for name in names)))
+def _as_written(member: Column) -> Column:
+    """Take the marks off quoted numbers, and their quotes too where they lie inside an array or object."""
+    for mark in (f'"{_MARKER}', f'{_MARKER}"', _MARKER):
+        member = F.replace(member, F.lit(mark))
+    return member
 
 
 @cache
 def _event(feed: Feed) -> Column:
-    parsers = {"string": lambda text: text, "double": parse_decimal, "timestamp": parse_iso_time}
+    parsers = {
+        "string": _as_written,
+        "double": lambda text: parse_decimal(F.replace(text, F.lit(_MARKER))),
+        "timestamp": parse_iso_time,
+    }
     members = F.col("_members")
     return F.struct(*(parsers[field.kind](members[field.json_member]).alias(field.column) for field in feed.fields))
 

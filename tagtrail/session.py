@@ -18,9 +18,8 @@ RECOMMENDED_CONF = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Split a hot join key even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    # Late events scatter a batch over dozens of partitions, which are listed sooner without a job of their own.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # A service repeats the same few hundred stages, which the default of 100 would compile anew each time.
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
