@@ -31,8 +31,8 @@ def build_bit_slices(vectors: DataFrame, scale: float = 256, rows_per_shard: int
     """Index vectors (`vec_id`, `embedding`), turning each component `x` into the integer `floor(scale * x)`.
 
     Rows without an id, and vectors that are null, empty or hold a null or non-finite component, take no part. Of rows
-    that share an id the least vector counts. Other columns are ignored. A component so large that a score might not
-    fit 64 bits is an error.
+    that share an id the least vector counts. Other columns are ignored. A component whose integer does not fit 63 bits
+    is an error.
     """
 
     def build(ids: np.ndarray, matrix: np.ndarray) -> Arrays:
@@ -55,6 +55,7 @@ def top_inner_products(
 
     Queries (`vec_id`, `embedding`) are read and quantised like the indexed vectors. Every vector of the same length is
     a candidate, except the one with the query's own id. Ties go to the smaller id. Without candidates there is no row.
+    It is an error if one of a query's best scores in a shard does not fit 64 bits.
     """
     usable, n_blocks = usable_vectors(queries, allow_zero=True), parts_for(queries, queries_per_block)
     search = partial(_search, scale=index.scale, k=k)
@@ -63,7 +64,7 @@ def top_inner_products(
 
 def _quantised(matrix: np.ndarray, scale: float) -> np.ndarray:
     values = np.floor(scale * matrix)
-    if np.abs(values).max() >= np.sqrt(2.0**62 / matrix.shape[1]):
+    if np.abs(values).max() >= 2.0**62:
         raise OverflowError("A vector is too large for 64-bit scores at this scale.")
     return values.astype(np.int64)
 
@@ -82,14 +83,18 @@ def _search(shard: Arrays, query_ids: np.ndarray, matrix: np.ndarray, scale: flo
     depth = len(slices) // weights.shape[1]
     # A negative weight adds the complement of its slices, which counts down from the greatest value they can hold.
     addends = np.concatenate([slices, ~slices, np.zeros((1, words), np.uint64)])
-    base = weights @ shard["least"] + np.minimum(weights, 0).sum(axis=1) * ((1 << depth) - 1)
+    # With an outlier in the shard, the terms of a score can pass 64 bits although the score does not.
+    reach = np.abs(weights) @ (np.abs(shard["least"]) + 2.0**depth)
+    exact = np.int64 if reach.max() < 2.0**61 else object
+    wide = weights.astype(exact)
+    base = wide @ shard["least"].astype(exact) + np.minimum(wide, 0).sum(axis=1) * ((1 << depth) - 1)
     hits, step = [], max(1, _WORDS_AT_ONCE // words)
     for start in range(0, len(weights), step):
         total = _add_slices(addends, weights[start : start + step], depth)
         query, row = _top_rows(total, _bitmaps(ids != query_ids[start : start + step, None]), k)
-        digits = (total[:, query, row // 64] >> (row % 64).astype(np.uint64) & 1).astype(np.int64)
-        score = base[start + query] + (digits << np.arange(len(total))[:, None]).sum(axis=0)
-        hits.append((start + query, ids[row], score))
+        digits = (total[:, query, row // 64] >> (row % 64).astype(np.uint64) & 1).astype(exact)
+        score = base[start + query] + (digits << np.arange(len(total), dtype=exact)[:, None]).sum(axis=0)
+        hits.append((start + query, ids[row], score.astype(np.int64)))
     return tuple(map(np.concatenate, zip(*hits, strict=True)))
 
 

@@ -64,6 +64,16 @@ def test_bit_slices_find_the_exact_top_rows(spark, known, awkward):
 def test_scores_beyond_64_bits_are_refused(spark):
     with pytest.raises(Exception, match="too large"):
         build_bit_slices(vectors(spark, [(0, [1e30])]))
+    rows = vectors(spark, [(0, [1e9]), (1, [1e9])])
+    with pytest.raises(Exception, match="too large"):
+        top_inner_products(build_bit_slices(rows), rows).collect()
+
+
+def test_outliers_are_scored_exactly_while_their_scores_fit_64_bits(spark):
+    known = dict(enumerate(np.random.default_rng(2).normal(size=(70, 3)).tolist()))
+    known |= {70: [1e12, 0.5, -1.0], 71: [0.25, -3e11, 2.0]}
+    rows = vectors(spark, known.items())
+    assert tuples(top_inner_products(build_bit_slices(rows), rows)) == brute_force(known, known, inner_product)
 
 
 def test_the_exact_query_returns_the_stated_rows(spark, data_dir):
