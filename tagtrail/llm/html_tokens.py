@@ -37,6 +37,9 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
+# Names like "has-sidebar" or "tag-cookies" tell what is beside an element or what it is about, not what it is.
+_QUALIFIER = re.compile(r"(?<![A-Za-z])(?:has|with|without|no|category|tag)[-_][\w-]*")
+
 
 @dataclass
 class Block:
@@ -100,7 +103,7 @@ def _label(tag: str, attributes: str) -> str:
     for name, value in _ATTRIBUTE.findall(attributes):
         name = name.lower()
         if name in ("class", "id", "role"):
-            words.update(word.lower() for word in _NAME_WORD.findall(value))
+            words.update(word.lower() for word in _NAME_WORD.findall(_QUALIFIER.sub("", value)))
         elif name == "hidden" or (name == "style" and "display:none" in value.replace(" ", "")):
             words.add("hidden")
     return ".".join([tag, *sorted(words)])

@@ -15,6 +15,9 @@ _FURNITURE_WORDS = frozenset(
     pagination popup promo related replies reply share sidebar social sponsor sponsored subscribe widget""".split()
 )
 
+# Those of them that site builders also give to the frame around a whole page.
+_FRAME_MARKS = frozenset({"form", "sidebar", "widget"})
+
 # Elements that lay out a page, as opposed to those that make up its prose.
 _CONTAINERS = frozenset({"article", "center", "div", "form", "main", "section", "table", "tbody", "td", "tr"})
 
@@ -62,7 +65,8 @@ class _Region:
 def main_text(page: Pattern, wrapper: Pattern | None) -> str:
     """Return the texts of the article's slots in page order. Parts that the wrapper lacks are judged by themselves."""
     known = wrapper or page
-    article = _article(_match(page, known, max(_MIN_TEMPLATE_PAGES, _MIN_TEMPLATE_SHARE * known.pages)))
+    template_pages = max(_MIN_TEMPLATE_PAGES, _MIN_TEMPLATE_SHARE * known.pages)
+    article = _article(_match(page, known, template_pages, _prose(page)))
     headline = {text for heading in article.find("h1") for text in heading.find(TEXT)}
     body = [text for text in article.find(TEXT) if text not in headline]
     # Where nothing below the headline varies, the pages are copies of one article rather than a template.
@@ -74,28 +78,34 @@ def _tag(part: Pattern) -> str:
     return part.label.partition(".")[0]
 
 
-def _match(own: Pattern, known: Pattern, template_pages: float, in_article: bool = False) -> _Region:
+def _prose(part: Pattern) -> int:
+    return sum(text.chars - text.link_chars for text in part.walk())
+
+
+def _match(own: Pattern, known: Pattern, template_pages: float, page_prose: int, in_article: bool = False) -> _Region:
     """Align a page with the wrapper, leaving out the furniture. Of an article's own header, the headline stays."""
     in_article, children = in_article or _tag(own) in ("article", "main"), []
     for counterpart, part in align(known.children, grouped_like(own.children, known.children)):
-        if part and not (_is_furniture(part) or _is_menu(counterpart or part)):
-            children.append(_match(part, counterpart or part, template_pages, in_article))
+        if part and not (_is_furniture(part, page_prose) or _is_menu(counterpart or part)):
+            children.append(_match(part, counterpart or part, template_pages, page_prose, in_article))
         elif part and in_article and "header" in part.label.split("."):
-            children += _match(part, counterpart or part, template_pages, in_article).find("h1")
+            children += _match(part, counterpart or part, template_pages, page_prose, in_article).find("h1")
     is_template = own.digest == known.digest and known.pages >= template_pages
     weight = (known.chars - known.link_chars) / known.pages * (_TEMPLATE_WEIGHT if is_template else 1)
     return _Region(own, known, children, is_template, weight + sum(map(_counted, children)))
 
 
-def _is_furniture(part: Pattern) -> bool:
+def _is_furniture(part: Pattern, page_prose: int) -> bool:
     """Tell whether an element is marked as furniture, unless it plainly wraps the article."""
     tag, *words = part.label.split(".")
-    if part.is_group or (tag not in _FURNITURE_TAGS and _FURNITURE_WORDS.isdisjoint(words)):
+    marks = _FURNITURE_TAGS.intersection([tag]) | _FURNITURE_WORDS.intersection(words)
+    if part.is_group or not marks:
         return False
     if tag in _FURNITURE_TAGS and tag not in _CONTAINERS:
         return True
     inside = set(map(_tag, part.walk()))
-    return "main" not in inside and not {"article", "h1"} <= inside
+    is_frame = marks <= _FRAME_MARKS and not inside.isdisjoint(("article", "h1")) and 2 * _prose(part) > page_prose
+    return not (is_frame or "main" in inside or {"article", "h1"} <= inside)
 
 
 def _is_menu(part: Pattern) -> bool:

@@ -32,6 +32,12 @@ SINGLE_PAGES = {
     "<article><h2>1</h2><p>2<p>3<h2>4</h2><p>5<div hidden>no</div><pre>6</pre></article>": "1 2 3 4 5 6",
     "<article>" + "<p>yes<div class='ad box'>no</div>" * 3: "yes yes yes",
     "<div>Site</div><div><h1>Head</h1><p>Body</div><div>Imprint</div>": "Head Body",
+    "<div class='page has-sidebar'><div><p>Body</div><div class=sidebar>no</div></div>": "Body",
+    "<article class='post tag-cookies category-social'><h2>Head</h2><p>Body</article>": "Head Body",
+    "<form><nav>no</nav><div><h1>Head</h1><p>Body</div></form>": "Head Body",
+    "<div class=content-sidebar-wrap><article><p>Body</article><div class=sidebar>no</div></div>": "Body",
+    "<div><p>A body of some length</div><div><form><h1>Join</h1><p>now</form></div>": "A body of some length",
+    "<div><p>Body</div><div id=comments><article><p>A far longer reply</article></div>": "Body",
     "<div>" * 5000 + "deep": "deep",
     "<article>" + "<p>para" * 50_000: " ".join(["para"] * 50_000),
 }
