@@ -1,6 +1,7 @@
 """Working on Arrow batches of text inside a task, a bounded number of bytes at a time."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import lru_cache
 from itertools import pairwise
 
 import numpy as np
@@ -125,7 +126,7 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 
 class WordCache:
-    """Translates texts word by word, converting a word only when it is new. It forgets all when it is full.
+    """Translates texts word by word, converting a word only when it is new. When full, it forgets the rarer words.
 
     Each call goes through all known words, so it pays to pass chunks of `CHUNK_BYTES`.
     """
@@ -133,13 +134,17 @@ class WordCache:
     CAPACITY_BYTES = 24 << 20
     CHUNK_BYTES = 2 << 20
 
+    # The share of the capacity that stays filled when the cache makes room.
+    _KEPT_SHARE = 0.75
+
     def __init__(self) -> None:
         self._words = self._translations = pa.array([], pa.binary())
+        self._uses = np.zeros(0, np.float32)
 
     def translate(self, words: pa.ListArray, convert: Callable[[list[bytes]], list[bytes]]) -> pa.Array:
         """Return for each list of words what `convert` makes of them, concatenated."""
         if self._words.nbytes + self._translations.nbytes > self.CAPACITY_BYTES:
-            self._words = self._translations = pa.array([], pa.binary())
+            self._make_room()
         coded = words.flatten().dictionary_encode()
         distinct = coded.dictionary.cast(pa.binary())
         # Looking the known words up among this chunk's needs a far smaller hash table than the other way round.
@@ -151,6 +156,22 @@ class WordCache:
         converted = pa.array(convert(fresh.to_numpy(zero_copy_only=False).tolist()), pa.binary())
         self._words = pa.concat_arrays([self._words, fresh])
         self._translations = pa.concat_arrays([self._translations, converted])
+        self._uses = np.concatenate([self._uses + (in_chunk >= 0), np.ones(len(fresh), np.float32)])
         flat, bounds = flat_values(self._translations.take(entry).cast(pa.large_binary()).take(coded.indices))
         offsets = words.offsets.to_numpy()
         return cut_values(flat, bounds[offsets - offsets[0]])
+
+    def _make_room(self) -> None:
+        """Keep the words that most calls used. Their counts fade, so that the cache follows a change of vocabulary."""
+        most_used = np.argsort(-self._uses, kind="stable")
+        offset_bytes = np.dtype(np.int32).itemsize
+        sizes = sum(pc.binary_length(each).to_numpy() + offset_bytes for each in (self._words, self._translations))
+        kept = np.sort(most_used[np.cumsum(sizes[most_used]) <= self._KEPT_SHARE * self.CAPACITY_BYTES])
+        self._words, self._translations = self._words.take(kept), self._translations.take(kept)
+        self._uses = self._uses[kept] * self._KEPT_SHARE
+
+
+@lru_cache(maxsize=1)
+def worker_cache(conversion: str) -> WordCache:
+    """Return the cache that a Python worker keeps from task to task, for as long as they name the same conversion."""
+    return WordCache()

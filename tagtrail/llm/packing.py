@@ -13,11 +13,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tagtrail.llm.batches import WordCache, chunks, cut_values, flat_values, map_batches, ranges
+from tagtrail.llm.batches import WordCache, chunks, cut_values, flat_values, map_batches, ranges, worker_cache
 from tagtrail.llm.tables import Workspace, lookup, numbered
 from tagtrail.llm.tokenizing import ID_TYPE, TextEncoder, finest_cutting, use_threads
 from tagtrail.operators.relational import union_all
@@ -38,12 +39,13 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_TO
     tokenizer.no_truncation()
     tokenizer.no_padding()
     definition, cutting = tokenizer.to_str(), finest_cutting(tokenizer)
+    digest = xxhash.xxh3_128_hexdigest(definition.encode())
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         use_threads(1)
         encoder = None
         for chunk in chunks(batches, "text", WordCache.CHUNK_BYTES):
-            encoder = encoder or TextEncoder(Tokenizer.from_str(definition), cutting)
+            encoder = encoder or TextEncoder(Tokenizer.from_str(definition), cutting, cache=worker_cache(digest))
             ids, bounds = flat_values(encoder.encode(chunk["text"]), ID_TYPE)
             ids, bounds = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
             counts = -(-np.diff(bounds) // capacity)

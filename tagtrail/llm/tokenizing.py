@@ -3,7 +3,7 @@
 import os
 from array import array
 from collections.abc import Callable, Iterable
-from itertools import batched, pairwise
+from itertools import batched, pairwise, product
 from pathlib import Path
 from string import ascii_letters, punctuation
 from typing import NamedTuple
@@ -42,12 +42,14 @@ class Cutting(NamedTuple):
 
     That may be at single spaces, with or without leaving the space to the next word, and between a letter and a
     punctuation mark. If the vocabulary marks the tokens that start or end a word, many words can be encoded as one
-    line, which is far cheaper, and their ids be told apart afterwards.
+    line, which is far cheaper, and their ids be told apart afterwards. A tokenizer may also read a line break as it
+    reads a space.
     """
 
     at_spaces: bool = False
     drops_spaces: bool = False
     at_marks: bool = False
+    breaks_are_spaces: bool = False
     starts_word: np.ndarray | None = None
     ends_word: np.ndarray | None = None
 
@@ -72,15 +74,26 @@ def cut_at(flat: np.ndarray, bounds: np.ndarray, is_start: np.ndarray) -> pa.Lis
 
 
 class TextEncoder:
-    """Turns texts into the binaries of their token ids. `inspect` sees every new word, its text and its ids."""
+    """Turns texts into the binaries of their token ids. `inspect` sees every new word, its text and its ids.
 
-    def __init__(self, tokenizer: Tokenizer, cutting: Cutting, inspect: Callable[..., None] | None = None) -> None:
+    A `cache` may be taken over from an encoder with the same tokenizer and cutting.
+    """
+
+    def __init__(
+        self,
+        tokenizer: Tokenizer,
+        cutting: Cutting,
+        inspect: Callable[..., None] | None = None,
+        cache: WordCache | None = None,
+    ) -> None:
         self._tokenizer, self._cutting, self._inspect = tokenizer, cutting, inspect
-        self._cache = WordCache()
+        self._cache = cache or WordCache()
 
     def words(self, texts: pa.Array) -> pa.ListArray:
         """Cut texts into words. A space is a cut only between two visible characters, and a null text has no words."""
         texts = texts.cast(pa.binary())
+        if self._cutting.breaks_are_spaces:
+            texts = pc.replace_substring(texts, b"\n", b" ")
         if self._cutting.drops_spaces:
             texts = pc.binary_join_element_wise(b"", texts, b" ")
         data, bounds = flat_values(texts.fill_null(b""))
@@ -150,7 +163,8 @@ def finest_cutting(tokenizer: Tokenizer) -> Cutting:
         encoder = TextEncoder(tokenizer, cutting)
         special = pa.array([token.content for token in tokenizer.get_added_tokens_decoder().values()], pa.string())
         cut = (sum(map(split, encoder.spelled(words)), []) for words in encoder.words(pa.array(PROBES)).to_pylist())
-        return list(cut) == list(map(split, PROBES)) and len(encoder.words(special).flatten()) == len(special)
+        keeps_special = encoder.spelled(encoder.words(special).flatten().to_pylist()) == special.to_pylist()
+        return keeps_special and list(cut) == list(map(split, PROBES))
 
     ends_word = None
     if suffix := getattr(tokenizer.model, "end_of_word_suffix", None):
@@ -158,5 +172,6 @@ def finest_cutting(tokenizer: Tokenizer) -> Cutting:
         ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         ends_word[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
     bare, spaced = Cutting(at_spaces=True, drops_spaces=True, ends_word=ends_word), Cutting(at_spaces=True)
-    finest_first = (each._replace(at_marks=at_marks) for at_marks in (True, False) for each in (bare, spaced))
+    choices = product((True, False), (True, False), (bare, spaced))
+    finest_first = (each._replace(at_marks=marks, breaks_are_spaces=breaks) for marks, breaks, each in choices)
     return next(filter(is_harmless, finest_first), Cutting())
