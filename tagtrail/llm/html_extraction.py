@@ -1,21 +1,23 @@
 """Extracting the main text of web pages with wrappers that are inferred from each host's own pages."""
 
-from collections.abc import Iterator
+import json
+from collections.abc import Iterable, Iterator
 from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tagtrail.llm.batches import chunks, map_batches
 from tagtrail.llm.html_tokens import read_blocks
 from tagtrail.llm.main_text import main_text
 from tagtrail.llm.tables import Workspace
-from tagtrail.llm.wrappers import Pattern, from_json, generalise, page_pattern
+from tagtrail.llm.wrappers import Pattern, counted_wrapper, from_json, generalise, key_of, page_pattern, part_counts
 
-# A wrapper of this many parts takes no new ones. Pages are still extracted whole; see `main_text`.
+# A wrapper of more parts is too large to travel with each page, and is stored as rows of its parts instead.
 MAX_WRAPPER_PARTS = 2000
 
 MAX_BROADCAST_BYTES = 32 << 20
@@ -26,6 +28,9 @@ _LANES = 64
 # How many parts of patterns a task holds before it passes them on.
 _PARTS_IN_MEMORY = 100_000
 
+_PART_ROWS = "host string, part bigint, repeated boolean, pages bigint, chars bigint, link_chars bigint"
+_TEXT_ROWS = "page_id bigint, url string, text string"
+
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
     """Infer one wrapper per host from all its pages (`url`, `html`), and return the stored table.
@@ -33,12 +38,21 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     It has `host`, `n_pages`, the readable `expression`, and `wrapper` for `extract_main_text`. Pages of equal shape
     are merged in each task, so only patterns are shuffled, and shapes are aligned in a fixed order, so the result does
     not depend on how the pages are partitioned. Pages without a host or without text teach nothing.
+
+    If a host has more than `MAX_WRAPPER_PARTS` parts, its row has no expression or wrapper. Each of its parts is then
+    counted over all its pages, in a further row with the key in `part`, which is otherwise null.
     """
     shapes = _with_hosts(pages).where(F.col("host") != "").select("host", "html")
-    shapes = map_batches(shapes, _merge_equal_shapes, "host string, shape bigint, wrapper string")
+    shapes = map_batches(shapes, _merge_equal_shapes, "host string, shape bigint, n_pages bigint, wrapper string")
     lanes = _aligned(shapes.withColumn("lane", F.col("shape") % _LANES))
     hosts = _aligned(lanes.withColumns({"shape": F.col("lane"), "lane": F.lit(0)}))
-    return Workspace(pages.sparkSession).save(hosts.drop("lane"))
+    space = Workspace(pages.sparkSession)
+    wrappers = space.save(hosts.drop("lane").withColumn("part", F.lit(None).cast("bigint")))
+    if not (large := _large_hosts(wrappers)).isEmpty():
+        counts = _counted_parts(_with_hosts(pages).join(_broadcast_if_small(large), "host", "left_semi"))
+        wrappers = space.save(wrappers.unionByName(counts, allowMissingColumns=True))
+        space.keep_only(wrappers)
+    return wrappers
 
 
 def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
@@ -46,17 +60,20 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
 
     Character references are decoded, and blocks and the white space in them become single spaces. `wrappers` are
     inferred from these pages unless given. They are broadcast while they measure small, and joined by host otherwise.
+    Of a wrapper that is stored part by part, each page is joined to the parts that it has.
 
     Each row gives one row, repeated or not. A null or empty page, or one without an article, has an empty text. A page
     whose url is null or whose host has no wrapper is judged by its own structure. Other columns are ignored.
     """
-    wrappers = (infer_wrappers(pages) if wrappers is None else wrappers).select("host", "wrapper")
-    size = wrappers.agg(F.sum(F.octet_length("host") + F.octet_length("wrapper"))).first()[0] or 0
-    if size <= MAX_BROADCAST_BYTES:
-        wrappers = F.broadcast(wrappers)
-    matched = _with_hosts(pages).join(wrappers, "host", "left")
-    selected = matched.select(F.col("page_id").cast("bigint"), "url", "html", "wrapper")
-    return map_batches(selected, _extract, "page_id bigint, url string, text string")
+    wrappers = infer_wrappers(pages) if wrappers is None else wrappers
+    hosts = wrappers.where(F.col("part").isNull()).select("host", "wrapper", F.isnull("wrapper").alias("is_large"))
+    hosted = _with_hosts(pages).select(F.col("page_id").cast("bigint"), "url", "html", "host")
+    matched = hosted.join(_broadcast_if_small(hosts), "host", "left").where(~F.col("is_large").eqNullSafe(True))
+    texts = map_batches(matched.select("page_id", "url", "html", "wrapper"), _extract, _TEXT_ROWS)
+    if (large := _large_hosts(wrappers)).isEmpty():
+        return texts
+    counted = _with_counts(hosted.join(_broadcast_if_small(large), "host", "left_semi"), wrappers)
+    return texts.unionByName(map_batches(counted, _extract_by_counts, _TEXT_ROWS))
 
 
 def host_of(url: Column) -> Column:
@@ -69,6 +86,15 @@ def _with_hosts(pages: DataFrame) -> DataFrame:
     return pages.drop("wrapper").withColumns({"host": host_of(F.col("url")), "html": F.col("html").cast("binary")})
 
 
+def _large_hosts(wrappers: DataFrame) -> DataFrame:
+    return wrappers.where(F.col("wrapper").isNull()).select("host", "wrapper")
+
+
+def _broadcast_if_small(wrappers: DataFrame) -> DataFrame:
+    size = wrappers.agg(F.sum(F.octet_length(F.concat_ws("", "host", "wrapper")))).first()[0] or 0
+    return F.broadcast(wrappers) if size <= MAX_BROADCAST_BYTES else wrappers
+
+
 def _pattern_of(html: bytes | None) -> Pattern:
     return page_pattern(read_blocks((html or b"").decode(errors="replace")))
 
@@ -81,7 +107,10 @@ def _merge_equal_shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
     merged: dict[tuple[str, int], Pattern] = {}
 
     def passed_on() -> pa.RecordBatch:
-        rows = [{"host": host, "shape": shape, "wrapper": each.to_json()} for (host, shape), each in merged.items()]
+        rows = [
+            {"host": host, "shape": shape, "n_pages": each.pages, "wrapper": each.to_json()}
+            for (host, shape), each in merged.items()
+        ]
         merged.clear()
         return pa.RecordBatch.from_pylist(rows)
 
@@ -90,7 +119,7 @@ def _merge_equal_shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
         pattern = _pattern_of(page["html"])
         for part in pattern.walk():
             part.texts.clear()
-        key = page["host"], xxhash.xxh3_64_intdigest(pattern.expression().encode()) >> 1
+        key = page["host"], key_of(pattern.expression())
         if key in merged:
             generalise(merged[key], pattern)
         elif pattern.children:
@@ -102,28 +131,90 @@ def _merge_equal_shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
         yield passed_on()
 
 
+def _merged(samples: Iterable[tuple[Pattern | None, int]]) -> tuple[Pattern | None, int]:
+    """Align patterns and sum their numbers of pages. None stands for a pattern that is too large for one piece."""
+    wrapper, n_pages = None, 0
+    for sample, pages in samples:
+        if wrapper and sample:
+            generalise(wrapper, sample)
+        else:
+            wrapper = None if n_pages else sample
+        if wrapper and _size(wrapper) > MAX_WRAPPER_PARTS:
+            wrapper = None
+        n_pages += pages
+    return wrapper, n_pages
+
+
+def _merged_by_shape(rows: Iterable[dict]) -> tuple[Pattern | None, int]:
+    def sample(row: dict) -> tuple[Pattern | None, int]:
+        return row["wrapper"] and from_json(row["wrapper"]), row["n_pages"]
+
+    return _merged(_merged(map(sample, alike)) for _, alike in groupby(rows, itemgetter("shape")))
+
+
 def _aligned(patterns: DataFrame) -> DataFrame:
     """Align the patterns of each host and lane one after the other, in order of shape."""
-
-    def merged(each: Iterator[Pattern]) -> Pattern:
-        wrapper = next(each)
-        for sample in each:
-            generalise(wrapper, sample, grow=_size(wrapper) < MAX_WRAPPER_PARTS)
-        return wrapper
+    result = "host string, lane bigint, n_pages bigint, expression string, wrapper string"
+    schema = to_arrow_schema(StructType.fromDDL(result))
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for chunk in chunks(batches, "wrapper") for row in chunk.to_pylist())
         for (host, lane), own in groupby(rows, itemgetter("host", "lane")):
-            shapes = groupby(own, itemgetter("shape"))
-            wrapper = merged(merged(from_json(row["wrapper"]) for row in alike) for _, alike in shapes)
-            described = {"n_pages": wrapper.pages, "expression": wrapper.expression(), "wrapper": wrapper.to_json()}
-            yield pa.RecordBatch.from_pylist([{"host": host, "lane": lane, **described}])
+            wrapper, n_pages = _merged_by_shape(own)
+            described = {"expression": wrapper.expression(), "wrapper": wrapper.to_json()} if wrapper else {}
+            yield pa.RecordBatch.from_pylist([{"host": host, "lane": lane, "n_pages": n_pages, **described}], schema)
 
-    ordered = patterns.select("host", "lane", "shape", "wrapper").repartition("host", "lane")
-    result = "host string, lane bigint, n_pages bigint, expression string, wrapper string"
+    ordered = patterns.select("host", "lane", "shape", "n_pages", "wrapper").repartition("host", "lane")
     return map_batches(ordered.sortWithinPartitions("host", "lane", "shape"), align, result)
 
 
+def _counted_parts(pages: DataFrame) -> DataFrame:
+    """Sum what the pages say about each part of their host."""
+
+    def list_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches, "html"):
+            rows = []
+            for page in chunk.to_pylist():
+                if (pattern := _pattern_of(page["html"])).children:
+                    counts = part_counts(pattern, page["host"])
+                    rows += [{"host": page["host"], "part": key, **each} for key, each in counts.items()]
+            if rows:
+                yield pa.RecordBatch.from_pylist(rows)
+
+    sums = [F.sum(name).alias(name) for name in ("pages", "chars", "link_chars")]
+    counts = F.struct(F.max("repeated").alias("repeated"), *sums)
+    parts = map_batches(pages.select("host", "html"), list_parts, _PART_ROWS).groupBy("host", "part")
+    return parts.agg(F.sum("pages").alias("n_pages"), F.to_json(counts).alias("wrapper"))
+
+
+def _with_counts(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
+    """Add `counts`, the stored rows of each page's parts. Pages with the same parts look them up together."""
+
+    def list_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches, "html"):
+            keys = [list(part_counts(_pattern_of(page["html"]), page["host"])) for page in chunk.to_pylist()]
+            listed = chunk.append_column("parts", pa.array(keys, pa.list_(pa.int64())))
+            yield listed.append_column("lookup", pa.array([key_of(*each) for each in keys], pa.int64()))
+
+    columns = "page_id bigint, url string, html binary, host string, parts array<bigint>, lookup bigint"
+    keyed = map_batches(pages.select("page_id", "url", "html", "host"), list_keys, columns)
+    wanted = keyed.select("lookup", F.explode("parts").alias("part")).distinct()
+    found = wanted.join(wrappers.select("part", "wrapper"), "part").groupBy("lookup")
+    counts = Workspace(pages.sparkSession).save(found.agg(F.collect_list(F.struct("part", "wrapper")).alias("counts")))
+    return keyed.drop("parts").join(counts.hint("merge"), "lookup", "left")
+
+
+def _extract_by_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def text_of(page: dict) -> str:
+        pattern = _pattern_of(page["html"])
+        counts = {row["part"]: json.loads(row["wrapper"]) for row in page["counts"] or ()}
+        return main_text(pattern, counted_wrapper(pattern, page["host"], counts))
+
+    for chunk in chunks(batches, "html"):
+        texts = pa.array(map(text_of, chunk.to_pylist()), pa.string())
+        yield chunk.select(["page_id", "url"]).append_column("text", texts)
+
+
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches, "html"):
         coded = chunk["wrapper"].dictionary_encode()

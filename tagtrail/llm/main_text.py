@@ -21,8 +21,8 @@ _FRAME_MARKS = frozenset({"form", "sidebar", "widget"})
 # Elements that lay out a page, as opposed to those that make up its prose.
 _CONTAINERS = frozenset({"article", "center", "div", "form", "main", "section", "table", "tbody", "td", "tr"})
 
-# To be part of the template, a text must be the same on this many of a host's pages and on this share of them. Fewer
-# may be copies of one article.
+# To be part of the template, a text must be the same on this many of a host's pages and on this share of those with
+# its layout. Fewer may be copies of one article.
 _MIN_TEMPLATE_PAGES = 3
 _MIN_TEMPLATE_SHARE = 0.4
 
@@ -41,8 +41,8 @@ class _Region:
     own: Pattern
     known: Pattern
     children: list["_Region"]
-    is_template: bool
-    weight: float
+    is_template: bool = False
+    weight: float = 0
 
     @property
     def tag(self) -> str:
@@ -64,9 +64,7 @@ class _Region:
 
 def main_text(page: Pattern, wrapper: Pattern | None) -> str:
     """Return the texts of the article's slots in page order. Parts that the wrapper lacks are judged by themselves."""
-    known = wrapper or page
-    template_pages = max(_MIN_TEMPLATE_PAGES, _MIN_TEMPLATE_SHARE * known.pages)
-    article = _article(_match(page, known, template_pages, _prose(page)))
+    article = _article(_weighed(_match(page, wrapper or page, _prose(page))))
     headline = {text for heading in article.find("h1") for text in heading.find(TEXT)}
     body = [text for text in article.find(TEXT) if text not in headline]
     # Where nothing below the headline varies, the pages are copies of one article rather than a template.
@@ -82,17 +80,29 @@ def _prose(part: Pattern) -> int:
     return sum(text.chars - text.link_chars for text in part.walk())
 
 
-def _match(own: Pattern, known: Pattern, template_pages: float, page_prose: int, in_article: bool = False) -> _Region:
+def _match(own: Pattern, known: Pattern, page_prose: int, in_article: bool = False) -> _Region:
     """Align a page with the wrapper, leaving out the furniture. Of an article's own header, the headline stays."""
     in_article, children = in_article or _tag(own) in ("article", "main"), []
     for counterpart, part in align(known.children, grouped_like(own.children, known.children)):
         if part and not (_is_furniture(part, page_prose) or _is_menu(counterpart or part)):
-            children.append(_match(part, counterpart or part, template_pages, page_prose, in_article))
+            children.append(_match(part, counterpart or part, page_prose, in_article))
         elif part and in_article and "header" in part.label.split("."):
-            children += _match(part, counterpart or part, template_pages, page_prose, in_article).find("h1")
-    is_template = own.digest == known.digest and known.pages >= template_pages
-    weight = (known.chars - known.link_chars) / known.pages * (_TEMPLATE_WEIGHT if is_template else 1)
-    return _Region(own, known, children, is_template, weight + sum(map(_counted, children)))
+            children += _match(part, counterpart or part, page_prose, in_article).find("h1")
+    return _Region(own, known, children)
+
+
+def _weighed(page: _Region) -> _Region:
+    """Mark a page's template and weigh its regions. Its layout is as common as the most common place of its texts."""
+    layout = max((text.known.pages for text in page.find(TEXT)), default=0)
+    needed, regions = max(_MIN_TEMPLATE_PAGES, _MIN_TEMPLATE_SHARE * layout), [page]
+    for region in regions:
+        regions += region.children
+    for region in reversed(regions):
+        known = region.known
+        region.is_template = region.own.digest == known.digest and known.pages >= needed
+        weight = (known.chars - known.link_chars) / known.pages * (_TEMPLATE_WEIGHT if region.is_template else 1)
+        region.weight = weight + sum(map(_counted, region.children))
+    return page
 
 
 def _is_furniture(part: Pattern, page_prose: int) -> bool:

@@ -7,6 +7,7 @@ optional one. Token streams are balanced, so no group crosses the bounds of an e
 """
 
 import json
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from difflib import SequenceMatcher
@@ -22,6 +23,9 @@ _LONGEST_GROUP = 4
 # The digest of a text that is not the same on all pages.
 _VARIES = -1
 
+# What is kept of a part when a wrapper is stored part by part.
+_COUNTED = ("repeated", "pages", "chars", "link_chars")
+
 
 @dataclass
 class Pattern:
@@ -120,11 +124,8 @@ def align(
     return pairs
 
 
-def generalise(wrapper: Pattern, sample: Pattern, grow: bool = True) -> None:
-    """Change `wrapper` so that it also matches all that `sample` does, taking over parts of `sample`.
-
-    Unless it may `grow`, parts that the wrapper lacks are not added.
-    """
+def generalise(wrapper: Pattern, sample: Pattern) -> None:
+    """Change `wrapper` so that it also matches all that `sample` does, taking over parts of `sample`."""
     wrapper.optional |= sample.optional
     wrapper.repeated |= sample.repeated
     wrapper.pages += sample.pages
@@ -136,11 +137,10 @@ def generalise(wrapper: Pattern, sample: Pattern, grow: bool = True) -> None:
     known, seen, merged = wrapper.children, sample.children, []
     for own, other in align(grouped_like(known, seen), grouped_like(seen, known)):
         if own and other:
-            generalise(own, other, grow)
+            generalise(own, other)
         else:
             (own or other).optional = True
-        if own or grow:
-            merged.append(own or other)
+        merged.append(own or other)
     wrapper.children = merged
 
 
@@ -158,6 +158,44 @@ def grouped_like(parts: list[Pattern], model: list[Pattern]) -> list[Pattern]:
     return result
 
 
+def key_of(*values: object) -> int:
+    """Hash some values to a number that fits a bigint."""
+    return xxhash.xxh3_64_intdigest("\n".join(map(str, values)).encode()) >> 1
+
+
+def part_counts(page: Pattern, host: str) -> dict[int, dict]:
+    """Return what a page adds to its host's counts, by the key of each part's place and of each text's wording."""
+    keyed = ((key, part) for part, *keys in _keyed_parts(page, host) for key in keys if key is not None)
+    return {key: {name: getattr(part, name) for name in _COUNTED} for key, part in keyed}
+
+
+def counted_wrapper(page: Pattern, host: str, counts: dict[int, dict]) -> Pattern:
+    """Return a wrapper of just this page's parts, from the sums of `part_counts` over all the host's pages."""
+    wrapper = from_json(page.to_json())
+    for part, place, wording in _keyed_parts(wrapper, host):
+        vars(part).update(counts.get(place, {}))
+        if wording in counts and counts[wording]["pages"] >= part.pages:
+            vars(part).update(counts[wording])
+        elif wording is not None:
+            part.digest = _VARIES
+    return wrapper
+
+
+def _keyed_parts(page: Pattern, host: str) -> Iterator[tuple[Pattern, int, int | None]]:
+    """Yield each element and text with the key of its place, and a text also with the key of its wording.
+
+    A place tells apart siblings of one label by their order. A wording does not, so optional parts do not shift it.
+    """
+    pending, siblings = [(page, key_of(host), key_of(host))], Counter()
+    while pending:
+        part, place, path = pending.pop()
+        if not part.is_group:
+            siblings[place, part.label] += 1
+            place, path = key_of(place, part.label, siblings[place, part.label]), key_of(path, part.label)
+            yield part, place, key_of(path, part.digest) if part.label == TEXT else None
+        pending += [(child, place, path) for child in reversed(part.children)]
+
+
 def _fold_repeats(parts: list[Pattern]) -> list[Pattern]:
     """Replace each run that is followed by copies of itself with a repeated group, shortest runs first."""
     for width in range(1, _LONGEST_GROUP + 1):

@@ -120,6 +120,29 @@ def test_wrappers_do_not_depend_on_partitioning_and_serve_unseen_pages_without_a
         assert tuples(extract_main_text(pages(spark, rows), wrappers), "page_id", "text") == articles
 
 
+def slug(no: int) -> str:
+    return "x" + "".join(chr(ord("a") + int(digit)) for digit in str(no))
+
+
+def test_every_layout_of_a_host_with_thousands_of_parts_has_its_template(spark):
+    page = "<div class={0}><div class=c><p>Story {1}</div><div class=f>{0}: " + "All rights reserved. " * 5
+    rows = pages(spark, [("//a.example", page.format(slug(no // 3), no)) for no in range(1800)] + [("//b", "Small")])
+    wrappers = infer_wrappers(rows)
+    assert tuples(extract_main_text(rows, wrappers), "page_id", "text") == [
+        *((no, f"Story {no}") for no in range(1800)),
+        (1800, "Small"),
+    ]
+    assert tuples(wrappers.where("wrapper IS NULL"), "host", "n_pages") == [("a.example", 1800)]
+
+
+def test_slugs_on_headings_change_no_article_of_seen_or_unseen_pages(spark, sites):
+    rows, articles = sites
+    headings = "".join(f"<h3 id={slug(no)}>w{no}</h3>" for no in range(1100))
+    wrappers = infer_wrappers(pages(spark, [*rows[:30], *((url, headings) for url, _ in rows[:3])]))
+    assert tuples(extract_main_text(pages(spark, rows), wrappers), "page_id", "text") == articles
+    assert wrappers.where("wrapper IS NULL").count() == 3
+
+
 def test_copies_of_a_page_null_urls_and_clashing_columns(spark):
     page = "<nav>Menu</nav><article><h1>Title</h1><p>Body</article>"
     rows = pages(spark, [("http://a.example/", page)] * 5 + [(None, page), ("no url", page)])
