@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from tagtrail.llm.batches import chunks, map_batches
 from tagtrail.llm.html_tokens import read_blocks
-from tagtrail.llm.main_text import main_text
+from tagtrail.llm.main_text import article_key, main_text
 from tagtrail.llm.tables import Workspace
 from tagtrail.llm.wrappers import Pattern, counted_wrapper, from_json, generalise, key_of, page_pattern, part_counts
 
@@ -28,7 +28,9 @@ _LANES = 64
 # How many parts of patterns a task holds before it passes them on.
 _PARTS_IN_MEMORY = 100_000
 
-_PART_ROWS = "host string, part bigint, repeated boolean, pages bigint, chars bigint, link_chars bigint"
+_SHAPE_ROWS = "host string, article bigint, shape bigint, n_pages bigint, wrapper string"
+_PART_ROWS = """host string, article bigint, part bigint,
+    repeated boolean, pages bigint, articles bigint, chars bigint, link_chars bigint"""
 _TEXT_ROWS = "page_id bigint, url string, text string"
 
 
@@ -38,18 +40,20 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     It has `host`, `n_pages`, the readable `expression`, and `wrapper` for `extract_main_text`. Pages of equal shape
     are merged in each task, so only patterns are shuffled, and shapes are aligned in a fixed order, so the result does
     not depend on how the pages are partitioned. Pages without a host or without text teach nothing.
+    Copies of an article are merged first, and count once as evidence that a text belongs to the template.
 
     If a host has more than `MAX_WRAPPER_PARTS` parts, its row has no expression or wrapper. Each of its parts is then
     counted over all its pages, in a further row with the key in `part`, which is otherwise null.
     """
-    shapes = _with_hosts(pages).where(F.col("host") != "").select("host", "html")
-    shapes = map_batches(shapes, _merge_equal_shapes, "host string, shape bigint, n_pages bigint, wrapper string")
+    hosted = _with_hosts(pages).where(F.col("host") != "").select("host", "html")
+    copies = map_batches(hosted, _page_shapes, _SHAPE_ROWS).repartition("host", "article")
+    shapes = map_batches(copies.sortWithinPartitions("host", "article", "shape"), _article_shapes, _SHAPE_ROWS)
     lanes = _aligned(shapes.withColumn("lane", F.col("shape") % _LANES))
     hosts = _aligned(lanes.withColumns({"shape": F.col("lane"), "lane": F.lit(0)}))
     space = Workspace(pages.sparkSession)
     wrappers = space.save(hosts.drop("lane").withColumn("part", F.lit(None).cast("bigint")))
     if not (large := _large_hosts(wrappers)).isEmpty():
-        counts = _counted_parts(_with_hosts(pages).join(_broadcast_if_small(large), "host", "left_semi"))
+        counts = _counted_parts(hosted.join(_broadcast_if_small(large), "host", "left_semi"))
         wrappers = space.save(wrappers.unionByName(counts, allowMissingColumns=True))
         space.keep_only(wrappers)
     return wrappers
@@ -103,27 +107,50 @@ def _size(pattern: Pattern) -> int:
     return sum(1 for _ in pattern.walk())
 
 
-def _merge_equal_shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    merged: dict[tuple[str, int], Pattern] = {}
+def _page_shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def samples() -> Iterator[tuple]:
+        for page in (row for chunk in chunks(batches, "html") for row in chunk.to_pylist()):
+            if (pattern := _pattern_of(page["html"])).children:
+                article = article_key(pattern)
+                for part in pattern.walk():
+                    part.texts.clear()
+                yield page["host"], article, pattern, 1
+
+    return _merge_equal_shapes(samples())
+
+
+def _article_shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Align the copies of each article, after which articles need no longer be told apart."""
+
+    def samples() -> Iterator[tuple]:
+        rows = (row for chunk in chunks(batches, "wrapper") for row in chunk.to_pylist())
+        for (host, _), copies in groupby(rows, itemgetter("host", "article")):
+            pattern, n_pages = _merged_by_shape(copies)
+            for part in pattern.walk() if pattern else ():
+                part.articles = 1
+            yield host, 0, pattern, n_pages
+
+    return _merge_equal_shapes(samples())
+
+
+def _merge_equal_shapes(samples: Iterable[tuple[str, int, Pattern | None, int]]) -> Iterator[pa.RecordBatch]:
+    """Merge the samples, each a host, an article, a pattern and its number of pages, that differ only in texts."""
+    merged: dict[tuple[str, int, int], tuple[Pattern | None, int]] = {}
 
     def passed_on() -> pa.RecordBatch:
-        rows = [
-            {"host": host, "shape": shape, "n_pages": each.pages, "wrapper": each.to_json()}
-            for (host, shape), each in merged.items()
-        ]
+        rows = [(*key, n_pages, pattern and pattern.to_json()) for key, (pattern, n_pages) in merged.items()]
         merged.clear()
-        return pa.RecordBatch.from_pylist(rows)
+        *others, wrappers = zip(*rows, strict=True)
+        columns = [*map(pa.array, others), pa.array(wrappers, pa.string())]
+        return pa.record_batch(columns, names=["host", "article", "shape", "n_pages", "wrapper"])
 
     held = 0
-    for page in (row for chunk in chunks(batches, "html") for row in chunk.to_pylist()):
-        pattern = _pattern_of(page["html"])
-        for part in pattern.walk():
-            part.texts.clear()
-        key = page["host"], key_of(pattern.expression())
+    for host, article, pattern, n_pages in samples:
+        key = host, article, key_of(pattern and pattern.expression())
         if key in merged:
-            generalise(merged[key], pattern)
-        elif pattern.children:
-            merged[key], held = pattern, held + _size(pattern)
+            merged[key] = _merged([merged[key], (pattern, n_pages)])
+        else:
+            merged[key], held = (pattern, n_pages), held + (_size(pattern) if pattern else 1)
         if held > _PARTS_IN_MEMORY:
             held = 0
             yield passed_on()
@@ -170,19 +197,20 @@ def _aligned(patterns: DataFrame) -> DataFrame:
 
 def _counted_parts(pages: DataFrame) -> DataFrame:
     """Sum what the pages say about each part of their host."""
+    schema = to_arrow_schema(StructType.fromDDL(_PART_ROWS))
 
     def list_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, "html"):
             rows = []
             for page in chunk.to_pylist():
                 if (pattern := _pattern_of(page["html"])).children:
-                    counts = part_counts(pattern, page["host"])
-                    rows += [{"host": page["host"], "part": key, **each} for key, each in counts.items()]
+                    source = {"host": page["host"], "article": article_key(pattern)}
+                    rows += [{**source, "part": key, **own} for key, own in part_counts(pattern, page["host"]).items()]
             if rows:
-                yield pa.RecordBatch.from_pylist(rows)
+                yield pa.RecordBatch.from_pylist(rows, schema)
 
     sums = [F.sum(name).alias(name) for name in ("pages", "chars", "link_chars")]
-    counts = F.struct(F.max("repeated").alias("repeated"), *sums)
+    counts = F.struct(F.max("repeated").alias("repeated"), F.count_distinct("article").alias("articles"), *sums)
     parts = map_batches(pages.select("host", "html"), list_parts, _PART_ROWS).groupBy("host", "part")
     return parts.agg(F.sum("pages").alias("n_pages"), F.to_json(counts).alias("wrapper"))
 

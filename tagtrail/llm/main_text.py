@@ -1,11 +1,12 @@
 """Choosing the slots of a page that hold its article, from what its host's wrapper knows about them."""
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
 from tagtrail.llm.html_tokens import TEXT
-from tagtrail.llm.wrappers import Pattern, align, grouped_like
+from tagtrail.llm.wrappers import Pattern, align, grouped_like, key_of
 
 # Elements, and words of classes, ids and roles, that conventionally mark what surrounds an article.
 _FURNITURE_TAGS = frozenset({"aside", "dialog", "footer", "form", "header", "menu", "nav"})
@@ -21,11 +22,20 @@ _FRAME_MARKS = frozenset({"form", "sidebar", "widget"})
 # Elements that lay out a page, as opposed to those that make up its prose.
 _CONTAINERS = frozenset({"article", "center", "div", "form", "main", "section", "table", "tbody", "td", "tr"})
 
-# To be part of the template, a text must be the same on this many of a host's pages and on this share of those with
-# its layout. Fewer may be copies of one article.
-_MIN_TEMPLATE_PAGES = 3
+# To be part of the template, a text must be the same in this many of a host's articles and in this share of those with
+# its layout. Copies of an article count once.
+_MIN_TEMPLATE_ARTICLES = 3
 _MIN_TEMPLATE_SHARE = 0.4
 
+# Dates, times and counters differ between copies of an article. They are short, and marked or worded like this.
+_MAX_STAMP_CHARS = 80
+_STAMP_WORDS = frozenset("byline date dateline meta modified posted published time timestamp updated views".split())
+_MONTH = r"\b(?:jan|feb|mar|apr|may|jun|jul|aug|sep|oct|nov|dec)(?:r?uary|ch|il|e|y|ust|t|t?ember|ober)?\b\.?"
+_STAMP = re.compile(
+    rf"\d[-./]\d\d?[-./]\d|\d:\d\d|{_MONTH} \d|\d\S{{,2}} {_MONTH}|\d (?:\w+ ago|views?|comments?|likes?|shares?)\b",
+    re.IGNORECASE,
+)
+
 # A list whose items are links to this extent is a menu.
 _MENU_LINK_SHARE = 0.9
 
@@ -72,6 +82,32 @@ def main_text(page: Pattern, wrapper: Pattern | None) -> str:
     return " ".join(text for _, text in sorted(entry for region in content for entry in region.own.texts))
 
 
+def article_key(page: Pattern) -> int:
+    """Return a number that copies of an article share, whatever their furniture, dates and counters.
+
+    A declared article is known by its headline, or else by its opening text. Elsewhere a heading may be the name of
+    the site, so the page is known by all its texts.
+    """
+    whole = _weighed(_match(page, page, _prose(page)))
+    if article := _declared_article(whole):
+        headline = [text for heading in article.find("h1") for part in heading.own.walk() for _, text in part.texts]
+        return key_of(*(headline or _lasting_texts(article)[:1]))
+    return key_of(*_lasting_texts(whole))
+
+
+def _lasting_texts(region: _Region) -> list[str]:
+    """Return a region's texts in page order, without dates and counters outside of headlines."""
+    entries, pending = [], [region]
+    for element in pending:
+        pending += element.children
+        tag, *words = element.own.label.split(".")
+        for place, text in (entry for child in element.children for entry in child.own.texts):
+            may_be_stamp = len(text) <= _MAX_STAMP_CHARS and tag not in ("h1", "h2")
+            if not (may_be_stamp and (_STAMP_WORDS.intersection(words) or _STAMP.search(text))):
+                entries.append((place, text))
+    return [text for _, text in sorted(entries)]
+
+
 def _tag(part: Pattern) -> str:
     return part.label.partition(".")[0]
 
@@ -93,13 +129,13 @@ def _match(own: Pattern, known: Pattern, page_prose: int, in_article: bool = Fal
 
 def _weighed(page: _Region) -> _Region:
     """Mark a page's template and weigh its regions. Its layout is as common as the most common place of its texts."""
-    layout = max((text.known.pages for text in page.find(TEXT)), default=0)
-    needed, regions = max(_MIN_TEMPLATE_PAGES, _MIN_TEMPLATE_SHARE * layout), [page]
+    layout = max((text.known.articles for text in page.find(TEXT)), default=0)
+    needed, regions = max(_MIN_TEMPLATE_ARTICLES, _MIN_TEMPLATE_SHARE * layout), [page]
     for region in regions:
         regions += region.children
     for region in reversed(regions):
         known = region.known
-        region.is_template = region.own.digest == known.digest and known.pages >= needed
+        region.is_template = region.own.digest == known.digest and known.articles >= needed
         weight = (known.chars - known.link_chars) / known.pages * (_TEMPLATE_WEIGHT if region.is_template else 1)
         region.weight = weight + sum(map(_counted, region.children))
     return page
@@ -133,11 +169,16 @@ def _is_story(region: _Region, parent: _Region) -> bool:
     return {"h1", "p"} <= region.tags and region.weight > _TEMPLATE_WEIGHT * parent.weight
 
 
+def _declared_article(page: _Region) -> _Region | None:
+    declared = (region for region in page.find("article") if "h1" in region.tags or not region.known.repeated)
+    with_prose = (region for region in declared if region.weight)
+    return max(with_prose, key=lambda region: ("h1" in region.tags, region.weight), default=None)
+
+
 def _article(page: _Region) -> _Region:
     """Find the article: an element that says it is one, or else the least container that holds most of the prose."""
-    declared = (region for region in page.find("article") if "h1" in region.tags or not region.known.repeated)
-    if with_prose := [region for region in declared if region.weight]:
-        return max(with_prose, key=lambda region: ("h1" in region.tags, region.weight))
+    if declared := _declared_article(page):
+        return declared
     region = next((region for region in page.find("main") if region.weight), page)
     while containers := [child for child in region.children if child.tag in _CONTAINERS]:
         stories = [child for child in containers if _is_story(child, region)]

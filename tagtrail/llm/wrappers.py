@@ -24,7 +24,7 @@ _LONGEST_GROUP = 4
 _VARIES = -1
 
 # What is kept of a part when a wrapper is stored part by part.
-_COUNTED = ("repeated", "pages", "chars", "link_chars")
+_COUNTED = ("repeated", "pages", "articles", "chars", "link_chars")
 
 
 @dataclass
@@ -32,6 +32,7 @@ class Pattern:
     """An element, a group of several, or a text, with what the pages that have it say about it.
 
     `chars` and `link_chars` sum its own text over those `pages`, and `digest` hashes that text while it is constant.
+    `articles` counts the same pages, but all copies of an article as one.
     In the pattern of a single page, `texts` are the texts that it stands for, each with its place in the page.
     """
 
@@ -40,6 +41,7 @@ class Pattern:
     optional: bool = False
     repeated: bool = False
     pages: int = 1
+    articles: int = 1
     chars: int = 0
     link_chars: int = 0
     digest: int = 0
@@ -103,7 +105,7 @@ def page_pattern(root: Block) -> Pattern:
 
     pattern = convert(root)
     for part in pattern.walk():
-        part.pages = 1
+        part.pages = part.articles = 1
         part.digest = xxhash.xxh3_64_intdigest("\n".join(text for _, text in part.texts).encode()) if part.texts else 0
     return pattern
 
@@ -129,6 +131,7 @@ def generalise(wrapper: Pattern, sample: Pattern) -> None:
     wrapper.optional |= sample.optional
     wrapper.repeated |= sample.repeated
     wrapper.pages += sample.pages
+    wrapper.articles += sample.articles
     wrapper.chars += sample.chars
     wrapper.link_chars += sample.link_chars
     wrapper.texts += sample.texts

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tagtrail.llm import html_extraction
 from tagtrail.llm.html_extraction import extract_main_text, infer_wrappers
 from tagtrail.llm.html_tokens import read_blocks
-from tagtrail.llm.main_text import main_text
+from tagtrail.llm.main_text import article_key, main_text
 from tagtrail.llm.queries import page_texts
 from tagtrail.llm.wrappers import generalise, page_pattern
 from tests.llm.support import duck, prose, table
@@ -156,6 +156,35 @@ def test_what_only_copies_of_one_article_share_is_no_template(spark):
     assert tuples(extract_main_text(pages(spark, rows)), "page_id", "text")[0] == (0, "Body Quote")
 
 
+@pytest.mark.parametrize("by_parts", [False, True])
+def test_copies_and_near_copies_stay_whole_however_much_of_a_host_they_are(spark, by_parts):
+    copied = {
+        "<article><p>Body<blockquote>Quote</blockquote></article><footer>{0}": "Body Quote",
+        "<article><h1>Head</h1><div class=date>Day {0}</div><p>Body": "Head Day {0} Body",
+        "<article><h1>Head</h1><p>Draft {0}<h2>Part</h2><h3 id={1}>End": "Head Draft {0} Part End",
+        "<article><div>May {0}, 2024</div><p>Body<ul><li>Item": "May {0}, 2024 Body Item",
+        "<div><h1>Head</h1><div>2024-05-0{0}</div><p>Body": "Head 2024-05-0{0} Body",
+    }
+    shared = "<article><h1>Head {0}</h1><p>Story {0}{1}<div>Tell your friends"
+    cases = [("//shared", shared.format(no, ""), f"Head {no} Story {no}") for no in range(1, 4)]
+    cases += [("//shared", shared.format(0, "<pre>Code</pre>"), "Head 0 Story 0 Code")] * 20
+    for kind, (page, text) in enumerate(copied.items()):
+        for others in (0, 8):
+            url = f"//host{kind}.{others}"
+            cases += [(url, page.format(no, slug(no)), text.format(no)) for no in range(1, 7)]
+            cases += [(url, f"<article><p>Story {no}", f"Story {no}") for no in range(others)]
+    rows = [case[:2] for case in cases]
+    headings = "".join(f"<h4 id={slug(no)}>w{no}</h4>" for no in range(1100))
+    crowding = [(url, headings) for url in dict(rows) if by_parts]
+    wrappers = infer_wrappers(pages(spark, rows + crowding).repartition(3))
+    extracted = extract_main_text(pages(spark, rows), wrappers)
+    assert tuples(extracted, "page_id", "text") == [(no, case[2]) for no, case in enumerate(cases)]
+
+
+def test_the_name_of_a_site_does_not_make_its_pages_copies():
+    assert len({article_key(pattern(f"<div><h1>Site</h1><div><p>Story {no}")) for no in range(3)}) == 3
+
+
 @settings(max_examples=300, deadline=None, database=None)
 @given(st.lists(st.sampled_from(["<p>", "</p>", "<div>", "</div>", "<h2>", "</h2>", "<ul>", "<li>", "</ul>", None])))
 def test_folding_repeats_keeps_every_text_in_order(tokens):
