@@ -5,13 +5,11 @@ Inline markup dissolves into its text. Scripts, styles, comments and the like ar
 
 import html
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 
 TEXT = "#text"
 
-# Elements nested deeper than this only separate texts, which keeps recursion bounded.
-_MAX_DEPTH = 64
-
 # HTML elements by how they are parsed and laid out.
 _UNSHOWN = "script|style|title|textarea|noscript|template|iframe|svg|select|button"
 _BREAKS = frozenset({"br", "hr"})
@@ -58,13 +56,18 @@ def read_blocks(page: str) -> Block:
     """Return the root of a page. Unclosed elements end with their parent, and stray end tags are ignored."""
     root = Block("body")
     open_tags, open_blocks, texts = ["body"], [root], []
-    done, link_chars, in_link = 0, 0, False
+    done, link_chars, in_link, n_open = 0, 0, False, Counter()
 
     def end_text() -> None:
         if text := " ".join("".join(texts).split()):
             open_blocks[-1].children.append(Block(TEXT, text=text, link_chars=min(link_chars, len(text))))
         texts.clear()
 
+    def end_element() -> str:
+        open_blocks.pop()
+        n_open[open_tags[-1]] -= 1
+        return open_tags.pop()
+
     for markup in _MARKUP.finditer(page):
         if done < markup.start():
             texts.append(_unescaped(page[done : markup.start()]))
@@ -79,14 +82,14 @@ def read_blocks(page: str) -> Block:
             link_chars = 0
             if not markup["slash"]:
                 while open_tags[-1] == "p" or open_tags[-1] in _HEADINGS or open_tags[-1] in _ENDS.get(tag, ()):
-                    del open_tags[-1], open_blocks[-1]
-                block = open_blocks[-1]
-                if len(open_blocks) < _MAX_DEPTH:
-                    block.children.append(block := Block(_label(tag, markup["attributes"])))
+                    end_element()
+                open_blocks[-1].children.append(block := Block(_label(tag, markup["attributes"])))
                 open_tags.append(tag)
                 open_blocks.append(block)
-            elif tag in (innermost := open_tags[: -_MAX_DEPTH - 1 : -1]):
-                del open_tags[-1 - innermost.index(tag) :], open_blocks[-1 - innermost.index(tag) :]
+                n_open[tag] += 1
+            elif n_open[tag]:
+                while end_element() != tag:
+                    pass
                 in_link = False
     texts.append(_unescaped(page[done:]))
     end_text()

@@ -2,8 +2,8 @@
 
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import cached_property
+from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from tagtrail.llm.html_tokens import TEXT
 from tagtrail.llm.wrappers import Pattern, align, grouped_like, key_of
@@ -46,35 +46,61 @@ _RECORD_WEIGHT = 0.25
 
 @dataclass(eq=False)
 class _Region:
-    """A part of one page, with the part of the wrapper that matches it and its typical amount of prose."""
+    """A part of one page, with the part of the wrapper that matches it and its typical amount of prose.
+
+    `tags` are its own tag and all that occur below it.
+    """
 
     own: Pattern
     known: Pattern
     children: list["_Region"]
     is_template: bool = False
     weight: float = 0
+    tags: set[str] = field(default_factory=set)
 
     @property
     def tag(self) -> str:
         return _tag(self.own)
 
-    @cached_property
-    def tags(self) -> set[str]:
-        """Its own tag and all that occur below it."""
-        return {self.tag}.union(*(child.tags for child in self.children))
-
     def find(self, tag: str) -> Iterator["_Region"]:
         """Yield the regions with a tag, from this one down."""
-        if self.tag == tag:
-            yield self
-        for child in self.children:
-            if tag in child.tags:
-                yield from child.find(tag)
+        pending = [self]
+        while pending:
+            if (region := pending.pop()).tag == tag:
+                yield region
+            pending += reversed(region.children)
+
+
+class _Content(NamedTuple):
+    """The characters and tags of a part and all below it."""
+
+    chars: int
+    link_chars: int
+    tags: set[str]
+
+    @property
+    def prose(self) -> int:
+        return self.chars - self.link_chars
+
+
+class _Contents:
+    """Sums up each part of a page and its wrapper at most once, however many elements are around it."""
+
+    def __init__(self) -> None:
+        self._by_id: dict[int, _Content] = {}
+
+    def of(self, top: Pattern) -> _Content:
+        for part in () if id(top) in self._by_id else reversed(list(top.walk())):
+            chars, link_chars, tags = part.chars, part.link_chars, {_tag(part)}
+            for inner in (self._by_id[id(child)] for child in part.children):
+                chars, link_chars, tags = chars + inner.chars, link_chars + inner.link_chars, tags | inner.tags
+            self._by_id[id(part)] = _Content(chars, link_chars, tags)
+        return self._by_id[id(top)]
 
 
 def main_text(page: Pattern, wrapper: Pattern | None) -> str:
     """Return the texts of the article's slots in page order. Parts that the wrapper lacks are judged by themselves."""
-    article = _article(_weighed(_match(page, wrapper or page, _prose(page))))
+    article = _article(_weighed(_match(page, wrapper or page)))
     headline = {text for heading in article.find("h1") for text in heading.find(TEXT)}
     body = [text for text in article.find(TEXT) if text not in headline]
     # Where nothing below the headline varies, the pages are copies of one article rather than a template.
@@ -88,7 +114,7 @@ def article_key(page: Pattern) -> int:
     A declared article is known by its headline, or else by its opening text. Elsewhere a heading may be the name of
     the site, so the page is known by all its texts.
     """
-    whole = _weighed(_match(page, page, _prose(page)))
+    whole = _weighed(_match(page, page))
     if article := _declared_article(whole):
         headline = [text for heading in article.find("h1") for part in heading.own.walk() for _, text in part.texts]
         return key_of(*(headline or _lasting_texts(article)[:1]))
@@ -112,19 +138,26 @@ def _tag(part: Pattern) -> str:
     return part.label.partition(".")[0]
 
 
-def _prose(part: Pattern) -> int:
-    return sum(text.chars - text.link_chars for text in part.walk())
-
-
-def _match(own: Pattern, known: Pattern, page_prose: int, in_article: bool = False) -> _Region:
+def _match(page: Pattern, wrapper: Pattern) -> _Region:
     """Align a page with the wrapper, leaving out the furniture. Of an article's own header, the headline stays."""
-    in_article, children = in_article or _tag(own) in ("article", "main"), []
-    for counterpart, part in align(known.children, grouped_like(own.children, known.children)):
-        if part and not (_is_furniture(part, page_prose) or _is_menu(counterpart or part)):
-            children.append(_match(part, counterpart or part, page_prose, in_article))
-        elif part and in_article and "header" in part.label.split("."):
-            children += _match(part, counterpart or part, page_prose, in_article).find("h1")
-    return _Region(own, known, children)
+    root, contents, headers = _Region(page, wrapper, []), _Contents(), []
+    pending = [(root, False)]
+    for region, in_article in pending:
+        in_article, known = in_article or region.tag in ("article", "main"), region.known.children
+        for counterpart, part in align(known, grouped_like(region.own.children, known)):
+            if not part:
+                continue
+            child = _Region(part, counterpart or part, [])
+            if _is_furniture(part, page, contents) or _is_menu(child.known, contents):
+                if not (in_article and "header" in part.label.split(".")):
+                    continue
+                headers.append((region, len(region.children)))
+            region.children.append(child)
+            if part.children:
+                pending.append((child, in_article))
+    for region, at in reversed(headers):
+        region.children[at : at + 1] = list(region.children[at].find("h1"))
+    return root
 
 
 def _weighed(page: _Region) -> _Region:
@@ -138,10 +171,11 @@ def _weighed(page: _Region) -> _Region:
         region.is_template = region.own.digest == known.digest and known.articles >= needed
         weight = (known.chars - known.link_chars) / known.pages * (_TEMPLATE_WEIGHT if region.is_template else 1)
         region.weight = weight + sum(map(_counted, region.children))
+        region.tags = {region.tag}.union(*(child.tags for child in region.children))
     return page
 
 
-def _is_furniture(part: Pattern, page_prose: int) -> bool:
+def _is_furniture(part: Pattern, page: Pattern, contents: _Contents) -> bool:
     """Tell whether an element is marked as furniture, unless it plainly wraps the article."""
     tag, *words = part.label.split(".")
     marks = _FURNITURE_TAGS.intersection([tag]) | _FURNITURE_WORDS.intersection(words)
@@ -149,14 +183,14 @@ def _is_furniture(part: Pattern, page_prose: int) -> bool:
         return False
     if tag in _FURNITURE_TAGS and tag not in _CONTAINERS:
         return True
-    inside = set(map(_tag, part.walk()))
-    is_frame = marks <= _FRAME_MARKS and not inside.isdisjoint(("article", "h1")) and 2 * _prose(part) > page_prose
+    inside = contents.of(part).tags
+    may_be_frame = marks <= _FRAME_MARKS and not inside.isdisjoint(("article", "h1"))
+    is_frame = may_be_frame and 2 * contents.of(part).prose > contents.of(page).prose
     return not (is_frame or "main" in inside or {"article", "h1"} <= inside)
 
 
-def _is_menu(part: Pattern) -> bool:
-    texts = list(part.walk()) if _tag(part) in ("ul", "ol") else []
-    return sum(text.link_chars for text in texts) > _MENU_LINK_SHARE * sum(text.chars for text in texts)
+def _is_menu(part: Pattern, contents: _Contents) -> bool:
+    return _tag(part) in ("ul", "ol") and contents.of(part).link_chars > _MENU_LINK_SHARE * contents.of(part).chars
 
 
 def _counted(region: _Region) -> float:
@@ -183,12 +217,21 @@ def _article(page: _Region) -> _Region:
     while containers := [child for child in region.children if child.tag in _CONTAINERS]:
         stories = [child for child in containers if _is_story(child, region)]
         inner = max(stories or containers, key=_counted)
+        if not stories and _runs_on(region, inner):
+            break
         if not stories and (2 * _counted(inner) <= region.weight or _has_headline_outside(region, inner)):
             break
         region = inner
     return region
 
 
+def _runs_on(region: _Region, inner: _Region) -> bool:
+    """Tell whether like elements of prose are nested one in the next, as they are if their end tags are missing."""
+    opening = region.own.opening
+    is_chain = inner.own.opening == opening and any(child.own.opening == opening for child in inner.children)
+    return is_chain and region.children[0].tag not in _CONTAINERS
+
+
 def _has_headline_outside(region: _Region, inner: _Region) -> bool:
     others = (heading for child in region.children if child is not inner for heading in child.find("h1"))
     return any(not text.is_template for heading in others for text in heading.find(TEXT))

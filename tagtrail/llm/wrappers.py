@@ -4,6 +4,7 @@ This follows Crescenzi, Mecca and Merialdo, "RoadRunner: Towards Automatic Data
 (2001). A wrapper starts as one page and is generalised by aligning it with the next. Where texts differ, the text
 becomes a slot. Where tags differ, a run that repeats its neighbour becomes a repeated group, and any other run an
 optional one. Token streams are balanced, so no group crosses the bounds of an element and a wrapper is a tree.
+Broken pages nest to any depth, so trees are traversed without recursion.
 """
 
 import json
@@ -11,7 +12,6 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from difflib import SequenceMatcher
-from itertools import count
 
 import xxhash
 
@@ -71,39 +71,47 @@ class Pattern:
 
     def expression(self) -> str:
         """Write the pattern as a regular expression, in which `#text` is constant and `#slot` varies."""
-        inner = "".join(child.expression() for child in self.children)
-        if self.label == TEXT:
-            inner = "#slot" if self.is_slot else TEXT
-        elif not self.is_group:
-            inner = f"<{self.label}>{inner}</>"
-        suffix = ("", "?", "+", "*")[self.optional + 2 * self.repeated]
-        return f"({inner}){suffix}" if suffix else inner
+        written, pending = [], [self]
+        while pending:
+            if isinstance(part := pending.pop(), str):
+                written.append(part)
+                continue
+            if part.label == TEXT:
+                start, end = "#slot" if part.is_slot else TEXT, ""
+            else:
+                start, end = ("", "") if part.is_group else (f"<{part.label}>", "</>")
+            suffix = ("", "?", "+", "*")[part.optional + 2 * part.repeated]
+            written.append(f"({start}" if suffix else start)
+            pending += [f"{end}){suffix}" if suffix else end, *reversed(part.children)]
+        return "".join(written)
 
     def to_json(self) -> str:
-        """Serialise the pattern without its texts."""
-        return json.dumps(self, default=_stored_fields, separators=(",", ":"))
+        """Serialise the pattern without its texts, as a flat list of its parts."""
+        return json.dumps([_stored_fields(part) for part in self.walk()], separators=(",", ":"))
 
 
 def from_json(text: str) -> Pattern:
     """Read what `Pattern.to_json` wrote."""
-
-    def restore(fields: list) -> Pattern:
-        return Pattern(fields[0], [restore(child) for child in fields[1]], *fields[2:])
-
-    return restore(json.loads(text))
+    restored = []
+    for label, n_children, *fields in reversed(json.loads(text)):
+        restored.append(Pattern(label, [restored.pop() for _ in range(n_children)], *fields))
+    return restored.pop()
 
 
 def page_pattern(root: Block) -> Pattern:
     """Return the expression for one page, with its repeats folded. Elements without text are left out."""
-    places = count()
-
-    def convert(block: Block) -> Pattern:
+    blocks, pending, converted = [], [root], []
+    while pending:
+        blocks.append(pending.pop())
+        pending += reversed(blocks[-1].children)
+    for place, block in reversed(list(enumerate(blocks))):
         if block.label == TEXT:
-            return Pattern(TEXT, chars=len(block.text), link_chars=block.link_chars, texts=[(next(places), block.text)])
-        children = [child for child in map(convert, block.children) if child.children or child.texts]
-        return Pattern(block.label, _fold_repeats(children))
-
-    pattern = convert(root)
+            texts = [(place, block.text)]
+            converted.append(Pattern(TEXT, chars=len(block.text), link_chars=block.link_chars, texts=texts))
+        else:
+            children = [child for _ in block.children if (child := converted.pop()).children or child.texts]
+            converted.append(Pattern(block.label, _fold_repeats(children)))
+    pattern = converted.pop()
     for part in pattern.walk():
         part.pages = part.articles = 1
         part.digest = xxhash.xxh3_64_intdigest("\n".join(text for _, text in part.texts).encode()) if part.texts else 0
@@ -128,23 +136,25 @@ def align(
 
 def generalise(wrapper: Pattern, sample: Pattern) -> None:
     """Change `wrapper` so that it also matches all that `sample` does, taking over parts of `sample`."""
-    wrapper.optional |= sample.optional
-    wrapper.repeated |= sample.repeated
-    wrapper.pages += sample.pages
-    wrapper.articles += sample.articles
-    wrapper.chars += sample.chars
-    wrapper.link_chars += sample.link_chars
-    wrapper.texts += sample.texts
-    if wrapper.digest != sample.digest:
-        wrapper.digest = _VARIES
-    known, seen, merged = wrapper.children, sample.children, []
-    for own, other in align(grouped_like(known, seen), grouped_like(seen, known)):
-        if own and other:
-            generalise(own, other)
-        else:
-            (own or other).optional = True
-        merged.append(own or other)
-    wrapper.children = merged
+    pending = [(wrapper, sample)]
+    while pending:
+        part, match = pending.pop()
+        part.optional |= match.optional
+        part.repeated |= match.repeated
+        part.pages += match.pages
+        part.articles += match.articles
+        part.chars += match.chars
+        part.link_chars += match.link_chars
+        part.texts += match.texts
+        if part.digest != match.digest:
+            part.digest = _VARIES
+        known, seen, part.children = part.children, match.children, []
+        for own, other in align(grouped_like(known, seen), grouped_like(seen, known)):
+            if own and other:
+                pending.append((own, other))
+            else:
+                (own or other).optional = True
+            part.children.append(own or other)
 
 
 def grouped_like(parts: list[Pattern], model: list[Pattern]) -> list[Pattern]:
@@ -227,4 +237,5 @@ def _group(run: list[Pattern]) -> Pattern:
 
 
 def _stored_fields(part: Pattern) -> list:
-    return [value for name, value in vars(part).items() if name != "texts"]
+    counts = part.pages, part.articles, part.chars, part.link_chars
+    return [part.label, len(part.children), part.optional, part.repeated, *counts, part.digest]

@@ -14,7 +14,7 @@ from tagtrail.llm.html_extraction import extract_main_text, infer_wrappers
 from tagtrail.llm.html_tokens import read_blocks
 from tagtrail.llm.main_text import article_key, main_text
 from tagtrail.llm.queries import page_texts
-from tagtrail.llm.wrappers import generalise, page_pattern
+from tagtrail.llm.wrappers import from_json, generalise, page_pattern
 from tests.llm.support import duck, prose, table
 from tests.support import session_conf, tuples
 
@@ -104,6 +104,22 @@ def test_single_pages_however_broken(spark):
     assert tuples(extracted, "page_id", "text") == list(enumerate(SINGLE_PAGES.values()))
 
 
+@pytest.mark.parametrize("depth", [70, 5000])
+def test_elements_keep_their_meaning_and_their_end_tags_at_any_depth(depth):
+    unclosed, words = "<div>" * depth, [f"w{no}" for no in range(depth)]
+    cases = {
+        f"<article>{unclosed}Body</article><footer>no</footer><div class=ad>no</div>": "Body",
+        f"<nav>{unclosed}no</nav><article><h1>Head</h1><p>Body</article>": "Head Body",
+        f"{unclosed}<p>no<article><header><h1>Head</h1>no</header>Body<div class=ad>no</div></article>": "Head Body",
+        "".join(f"<div><p>{word}" for word in words): " ".join(words),
+    }
+    for page, text in cases.items():
+        wrapper = from_json(pattern(page).to_json())
+        generalise(wrapper, pattern(page))
+        assert wrapper.expression() == pattern(page).expression()
+        assert main_text(pattern(page), wrapper) == main_text(pattern(page), None) == text
+
+
 def test_wrappers_find_articles_that_nothing_marks(spark, sites):
     rows, articles = sites
     assert tuples(extract_main_text(pages(spark, rows)), "page_id", "text") == articles
