@@ -58,7 +58,7 @@ def encode_pieces(
 ) -> DataFrame:
     """Add `token_ids`, the ids of each whole `text` without start or end tokens, using `threads` threads per task.
 
-    With `verify`, also add `parity`, whether the sentencepiece library gives every word of the text the same ids, and
+    With `verify`, also add `parity`, whether the sentencepiece library gives the whole text the same ids, and
     `round_trip`, whether the ids decode to the text. A model that normalises text rightly fails the latter.
 
     A null text counts as empty and has no ids. Each row gives one row, repeated or not, with the columns in `keep`
@@ -118,22 +118,18 @@ class _Decoder:
 
 
 class _VerifyingEncoder:
-    """Encodes, compares each new word with the original model's ids, and decodes again."""
+    """Encodes, compares each text's ids with those that the original model gives the uncut text, and decodes again."""
 
     def __init__(self, codec: PieceCodec, tokenizer: Tokenizer) -> None:
         self._original = SentencePieceProcessor(model_proto=codec.proto)
-        self._encoder = TextEncoder(tokenizer, codec.cutting, self._compare)
+        self._encoder = TextEncoder(tokenizer, codec.cutting)
         self._decoder = _Decoder(codec, tokenizer)
-        self._deviating: set[bytes] = set()
 
     def encode(self, texts: pa.Array) -> list:
-        ids, parity = _as_lists(self._encoder.encode(texts)), np.ones(len(texts), bool)
-        if self._deviating:
-            words = self._encoder.words(texts)
-            deviates = pc.is_in(words.flatten(), pa.array(list(self._deviating), pa.large_binary()))
-            parity[words.value_parent_indices().filter(deviates).to_numpy()] = False
-        return [ids, parity, pc.equal(self._decoder.decode(ids), texts.fill_null(""))]
-
-    def _compare(self, words: Sequence[bytes], texts: list[str], ids: list[bytes]) -> None:
-        expected = (array("I", each).tobytes() for each in self._original.encode(texts, num_threads=1))
-        self._deviating.update(word for word, got, wanted in zip(words, ids, expected, strict=True) if got != wanted)
+        encoded, texts = self._encoder.encode(texts), texts.fill_null("")
+        expected = pa.array(map(self._original_ids, texts.cast(pa.binary()).to_pylist()), encoded.type)
+        ids = _as_lists(encoded)
+        return [ids, pc.equal(encoded, expected), pc.equal(self._decoder.decode(ids), texts)]
+
+    def _original_ids(self, text: bytes) -> bytes:
+        return array("I", self._original.encode(text.decode(errors="replace"))).tobytes()

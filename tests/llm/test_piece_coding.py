@@ -88,6 +88,12 @@ def test_verification_notices_a_faulty_back_end_and_a_lossy_text(spark, codec):
     assert tuples(checked, "doc_id", "parity", "round_trip") == [(0, True, True), (1, False, True), (2, True, False)]
 
 
+def test_verification_notices_a_wrong_cut_between_rightly_encoded_words(spark, codec):
+    faulty = replace(codec, cutting=codec.cutting._replace(at_marks=True))
+    checked = encode_pieces(documents(spark, ["hello there", "hello, there", "", None]), faulty, verify=True)
+    assert tuples(checked, "doc_id", "parity") == [(0, True), (1, False), (2, True), (3, True)]
+
+
 def test_the_query_encodes_every_document(spark, data_dir, proto):
     encoded, docs = by_id(piece_encodings(spark, data_dir)), duck(data_dir, "FROM documents")
     expected = SentencePieceProcessor(model_proto=proto).encode([doc["text"] for doc in docs])
